@@ -1,0 +1,197 @@
+"""One small ridge regression per user or product: the step behind training and folding in.
+
+With the vectors ``x`` of the other side fixed, an id with ``n`` ratings gets the vector ``v`` that
+minimises ``sum((score - v.x)^2) + regularisation * n * |v|^2``.
+
+Ids are dealt into blocks of bounded size. The ratings stay in their block, and a fixed vector is
+shuffled once to each block that needs it, not once per rating. An id with too many ratings is
+cut into pieces in different blocks; each piece yields partial normal equations, and those are
+added up and solved afterwards.
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfrank.functions.arrays import runs, to_lists, to_matrix, to_values
+from shelfrank.functions.numbers import hash_bucket
+from shelfrank.operators.joins import oversized_groups, with_pieces
+from shelfrank.operators.ratings import OTHER_KEY
+from shelfrank.session import parallelism
+from shelfrank.sources.scratch import materialize
+
+# A block holds about this many vector values at most: its rated pairs times the rank.
+BLOCK_VALUES = 50_000_000
+
+# Fewer rated pairs than this are worth neither a block nor a piece of their own.
+MIN_ROWS = 8_000
+
+# Vector values handed to numpy at a time.
+_CHUNK_VALUES = 500_000
+
+
+class RidgeBlocks:
+    """The result of ``pair_totals``, laid out for solving the vectors of the ids in ``key``."""
+
+    def __init__(self, pairs: DataFrame, key: str, rank: int, pair_count: int) -> None:
+        self._blocks = max(
+            math.ceil(pair_count * rank / BLOCK_VALUES),
+            min(parallelism(pairs), pair_count // MIN_ROWS + 1),
+        )
+        rows = pairs.selectExpr(
+            f"{key} AS id", f"{OTHER_KEY[key]} AS other_id", "rating_count", "score_sum"
+        )
+        oversized = oversized_groups(rows, ["id"], max(MIN_ROWS, pair_count // self._blocks // 4))
+        self._any_split = not oversized.isEmpty()
+        if self._any_split:
+            rows = with_pieces(rows, oversized, ["id"])
+        else:
+            rows = rows.withColumn("pieces", F.lit(1))
+        piece = hash_bucket(F.col("pieces"), "other_id")
+        block = (hash_bucket(self._blocks, "id") + piece) % self._blocks
+        self._rows = (
+            rows.withColumns({"block": block, "is_split": F.col("pieces") > 1})
+            .drop("pieces")
+            .repartitionById(self._blocks, "block")
+            .sortWithinPartitions("block", "id")
+        )
+        self._routes = self._rows.select("block", "other_id").distinct().toDF("to_block", "id")
+
+    def __enter__(self) -> "RidgeBlocks":
+        """Cache the layout, for solving more than once."""
+        self._rows.persist()
+        self._routes.persist()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._routes.unpersist()
+        self._rows.unpersist()
+
+    def solve(
+        self, fixed: DataFrame, regularisation: float, shared_gram: np.ndarray | None = None
+    ) -> DataFrame:
+        """``id, rating_count, features, explained`` given the ``fixed`` vectors of the other side.
+
+        Ratings without a fixed vector do not count. The new vectors have the precision of the
+        fixed ones. ``explained`` is the id's sum of squared scores minus its sum of squared errors.
+        ``shared_gram`` is added to the normal equations of every id.
+        """
+        solver = _Solver(regularisation, shared_gram, dict(fixed.dtypes)["features"])
+        sent = self._routes.join(fixed.select("id", "features"), "id")
+        sent = sent.repartitionById(self._blocks, "to_block")
+        solved = (
+            self._rows.groupBy("block")
+            .cogroup(sent.groupBy("to_block"))
+            .applyInArrow(
+                lambda rows, vectors: solver.solve_block(rows, vectors),
+                f"{solver.ddl}, equations array<double>",
+            )
+        )
+        if not self._any_split:
+            return solved.drop("equations")
+
+        def solve_pieces(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from solver.solve_pieces(pieces).to_batches()
+
+        solved = materialize(solved)
+        is_piece = F.col("equations").isNotNull()
+        joined_up = solved.where(is_piece).groupBy("id").applyInArrow(solve_pieces, solver.ddl)
+        return solved.where(~is_piece).drop("equations").unionByName(joined_up)
+
+
+class _Solver:
+    """The linear algebra inside a task. Ids with equally many pairs are solved as one stack."""
+
+    def __init__(self, regularisation: float, shared_gram: np.ndarray | None, vector_type: str):
+        self._regularisation = regularisation
+        self._shared_gram = shared_gram
+        self._precision = np.float32 if vector_type == "array<float>" else np.float64
+        self.ddl = f"id bigint, rating_count bigint, features {vector_type}, explained double"
+
+    def solve_block(self, rows: pa.Table, vectors: pa.Table) -> pa.Table:
+        """Vectors for the whole ids of a block, and ``equations`` for its pieces of split ids."""
+        results = [self._no_rows()]
+        rows = rows.append_column("vector", pc.index_in(rows["other_id"], vectors["id"]))
+        rows = rows.drop_null().sort_by([("id", "ascending"), ("other_id", "ascending")])
+        if not len(rows):
+            return results[0]
+        fixed = to_matrix(vectors["features"])
+        ids, vector_of, counts, sums, is_split = (
+            to_values(rows[name]) for name in ("id", "vector", "rating_count", "score_sum", "is_split")
+        )
+        weights = np.sqrt(counts)
+
+        def weighted(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return fixed[vector_of[at]] * weights[at, None], (sums[at] / weights[at])[..., None]
+
+        starts, lengths = runs(ids)
+        totals = np.add.reduceat(counts, starts)
+        whole = ~is_split[starts]
+        features, explained = np.zeros((len(starts), fixed.shape[1])), np.zeros(len(starts))
+        for stack in _stacks(np.flatnonzero(whole), lengths, fixed.shape[1]):
+            design, targets = weighted(starts[stack, None] + np.arange(lengths[stack[0]]))
+            features[stack], explained[stack] = self._least_squares(design, targets, totals[stack])
+        results.append(self._table(ids[starts], totals, features, explained).filter(whole))
+        for piece in np.flatnonzero(~whole):
+            design, targets = weighted(starts[piece] + np.arange(lengths[piece]))
+            equations = to_lists((design.T @ np.hstack([design, targets])).reshape(1, -1))
+            piece_row = {"id": ids[starts[[piece]]], "rating_count": totals[[piece]]}
+            results.append(pa.table({**piece_row, "equations": equations}))
+        return pa.concat_tables(results, promote_options="default")
+
+    def solve_pieces(self, pieces: Iterator[pa.RecordBatch]) -> pa.Table:
+        """The vector of one split id."""
+        equations, total = 0.0, 0
+        for batch in pieces:
+            equations = equations + to_matrix(batch["equations"]).sum(axis=0)
+            total = total + to_values(batch["rating_count"]).sum(keepdims=True)
+        rank = math.isqrt(len(equations))
+        gram, moments = np.split(equations.reshape(1, rank, rank + 1), [rank], axis=2)
+        solution = self._normal_equations(gram, moments, total)
+        return self._table(to_values(batch["id"])[:1], total, *solution)
+
+    def _least_squares(
+        self, design: np.ndarray, targets: np.ndarray, totals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        _, pairs, rank = design.shape
+        if pairs >= rank or self._shared_gram is not None:
+            return self._normal_equations(design.mT @ design, design.mT @ targets, totals)
+        # Most ids have fewer pairs than the rank. The dual system is then the smaller one.
+        penalties = self._regularisation * totals[:, None, None]
+        duals = np.linalg.solve(design @ design.mT + penalties * np.eye(pairs), targets)
+        explained = (targets**2 - (penalties * duals) ** 2).sum(axis=(1, 2))
+        return (duals.mT @ design)[:, 0], explained
+
+    def _normal_equations(
+        self, gram: np.ndarray, moments: np.ndarray, totals: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        penalties = self._regularisation * totals[:, None, None]
+        if self._shared_gram is not None:
+            gram = gram + self._shared_gram
+        vectors = np.linalg.solve(gram + penalties * np.eye(gram.shape[1]), moments)
+        return vectors[..., 0], (vectors * (moments + penalties * vectors)).sum(axis=(1, 2))
+
+    def _table(
+        self, ids: np.ndarray, totals: np.ndarray, features: np.ndarray, explained: np.ndarray
+    ) -> pa.Table:
+        columns = [ids, totals, to_lists(features.astype(self._precision)), explained]
+        return pa.table(columns, names=["id", "rating_count", "features", "explained"])
+
+    def _no_rows(self) -> pa.Table:
+        no_ids, no_vectors = np.empty(0, dtype=np.int64), np.empty((0, 0))
+        table = self._table(no_ids, no_ids, no_vectors, np.empty(0))
+        return table.append_column("equations", to_lists(no_vectors))
+
+
+def _stacks(members: np.ndarray, lengths: np.ndarray, rank: int) -> Iterator[np.ndarray]:
+    """Split ``members`` into groups of equal length, each small enough to stay in the CPU cache."""
+    members = members[np.argsort(lengths[members], kind="stable")]
+    for start, count in zip(*runs(lengths[members])):
+        step = max(1, _CHUNK_VALUES // (max(lengths[members[start]], rank) * rank))
+        for first in range(start, start + count, step):
+            yield members[first : min(first + step, start + count)]
