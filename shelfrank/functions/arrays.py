@@ -1,5 +1,7 @@
 """Conversions between Arrow columns and numpy arrays, for code that runs inside tasks."""
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,13 +9,53 @@ import pyarrow.compute as pc
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 
+@dataclass(frozen=True)
+class VectorFormat:
+    """Vectors of ``element`` type ('float' or 'double'), held as arrays or ``packed`` into bytes.
+
+    Spark moves bytes between tasks many times faster, but cannot look inside them.
+    """
+
+    element: str = "double"
+    packed: bool = False
+
+    @property
+    def ddl(self) -> str:
+        return "binary" if self.packed else f"array<{self.element}>"
+
+    def encode(self, matrix: np.ndarray) -> pa.Array:
+        matrix = matrix.astype(self._dtype)
+        return pa.array(map(bytes, matrix), pa.binary()) if self.packed else to_lists(matrix)
+
+    def decode(self, column: ArrowColumn) -> np.ndarray:
+        """One matrix row per vector of a non-empty column, be it packed or not."""
+        if pa.types.is_list(column.type):
+            return to_matrix(column)
+        return np.frombuffer(b"".join(to_values(column)), self._dtype).reshape(len(column), -1)
+
+    @property
+    def _dtype(self) -> type:
+        return np.float32 if self.element == "float" else np.float64
+
+
 def to_values(column: ArrowColumn) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def list_values(column: ArrowColumn) -> np.ndarray:
+    """The elements of all lists of a column, end to end."""
+    return to_values(pc.list_flatten(column))
+
+
+def list_spans(column: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
+    """Start and length of every list within ``list_values``."""
+    lengths = to_values(pc.list_value_length(column)).astype(np.int64)
+    return np.cumsum(lengths) - lengths, lengths
+
+
 def to_matrix(column: ArrowColumn) -> np.ndarray:
     """A non-empty column of equally long lists, as one matrix row per list."""
-    return to_values(pc.list_flatten(column)).reshape(len(column), -1)
+    return list_values(column).reshape(len(column), -1)
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -41,3 +83,9 @@ def places_in_runs(keys: np.ndarray) -> np.ndarray:
     """The place of every key within its run of equal keys, from 0."""
     starts, lengths = runs(keys)
     return np.arange(len(keys)) - np.repeat(starts, lengths)
+
+
+def groups_of_equal(keys: np.ndarray) -> list[np.ndarray]:
+    """For each distinct key in ascending order, the places where it occurs."""
+    order = np.argsort(keys, kind="stable")
+    return np.split(order, runs(keys[order])[0])[1:]

@@ -17,9 +17,14 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def order_value(score: Column | str) -> Column:
-    """A computed score as it is compared when ordering: without floating-point noise."""
-    return F.round(score, ORDER_DECIMALS)
+def order_value(column: str) -> Column:
+    """A computed score as it is compared when ordering: without floating-point noise.
+
+    ``round`` does the same by way of decimal text, which is too slow for a sort key. Numbers too
+    large to have that many decimals stay as they are.
+    """
+    score, scale = F.col(column), 10.0**ORDER_DECIMALS
+    return F.when(F.abs(score) < 2**53 / scale, F.rint(score * scale) / scale).otherwise(score)
 
 
 def hash_bucket(buckets: Column | int, *values: Column | str) -> Column:

@@ -1,8 +1,11 @@
 """Expressions on factor vectors held as arrays. Arithmetic is in double precision."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfrank.functions.arrays import VectorFormat
 from shelfrank.functions.numbers import is_finite
 
 
@@ -19,6 +22,17 @@ def dot(left: Column, right: Column) -> Column:
     return _total(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
 
 
+def packed_dot(left: Column, right: Column) -> Column:
+    """The dot product of single-precision vectors that are packed into bytes and never null."""
+    decode = VectorFormat("float", packed=True).decode
+
+    @F.arrow_udf("double")
+    def row_dots(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        return pa.array(np.einsum("ij,ij->i", decode(lefts), decode(rights), dtype=np.float64))
+
+    return row_dots(left, right)
+
+
 def distance(left: Column, right: Column) -> Column:
     return F.sqrt(_total(F.transform(difference(left, right), lambda gap: gap * gap)))
 

@@ -6,22 +6,22 @@ The objective is that of Spark ML's estimator (see ``spark_ml``). Unlike the est
 
 import math
 from collections.abc import Iterator
-from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import to_matrix
+from shelfrank.functions.arrays import VectorFormat
 from shelfrank.functions.numbers import uniform_draw
+from shelfrank.functions.ridge import Ridge
 from shelfrank.operators.factors import FactorModel
 from shelfrank.operators.joins import lookup_join
-from shelfrank.operators.ratings import PAIR, pair_totals
-from shelfrank.operators.ridge import RidgeBlocks
-from shelfrank.session import concurrently
+from shelfrank.operators.rating_blocks import RatingBlocks
+from shelfrank.operators.ratings import OTHER_KEY, pair_totals
+from shelfrank.session import parallelism
 from shelfrank.settings import AlsSettings
 from shelfrank.sources.scratch import materialize
 
@@ -42,89 +42,73 @@ class FittedModel(FactorModel):
     errors: DataFrame
 
 
-class TrainingSet:
-    """Ratings laid out once for any number of fits. Use it in a ``with`` block."""
-
-    def __init__(self, ratings: DataFrame, max_rank: int, implicit: bool = False) -> None:
-        pairs = pair_totals(ratings)
-        if implicit:
-            # A rated pair has preference 1 and confidence 1 + rating_count (Hu et al., 2008).
-            pairs = pairs.withColumn("score_sum", F.col("rating_count") + 1.0)
-        self._implicit = implicit
-        self._pairs = materialize(pairs)
-        pair_count, self.rating_count, self.mean_score, self._square_sum = self._pairs.agg(
-            F.count("*"),
-            F.zeroifnull(F.sum("rating_count")),
-            F.sum("score_sum") / F.sum("rating_count"),
-            F.sum("square_sum"),
-        ).first()
-        layouts = [partial(RidgeBlocks, self._pairs, key, max_rank, pair_count) for key in PAIR]
-        self._by_user, self._by_product = concurrently(ratings.sparkSession, layouts)
-        self._caches = ExitStack()
-
-    def __enter__(self) -> "TrainingSet":
-        self._caches.enter_context(self._by_user)
-        self._caches.enter_context(self._by_product)
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._caches.close()
-
-    def fit(self, settings: AlsSettings, start: DataFrame | None = None) -> FittedModel:
-        """Solve all users and then all products, ``settings.iterations`` times.
-
-        Products start from random vectors. Given ``start`` (``id, features``) they start from
-        those instead, or from zeros where it has none, and the model keeps double precision.
-        Each iteration is stored, so a lost executor costs one iteration at most.
-        """
-        if settings.implicit != self._implicit:
-            raise ValueError("the ratings were laid out for the other kind of feedback")
-        products = self._start_vectors(settings, start)
-        errors = []
-        for iteration in range(1, settings.iterations + 1):
-            users = _half_step(self._by_user, products, settings)
-            if settings.implicit or iteration == settings.iterations:
-                users = materialize(users)
-            products = materialize(_half_step(self._by_product, users, settings))
-            errors.append(products.agg(F.lit(iteration).alias("iteration"), self._train_rmse()))
-        return FittedModel(
-            users.select(*VECTOR_COLUMNS),
-            products.select(*VECTOR_COLUMNS),
-            settings,
-            reduce(DataFrame.unionByName, errors),
-        )
-
-    def _start_vectors(self, settings: AlsSettings, start: DataFrame | None) -> DataFrame:
-        products = self._pairs.select(F.col("product_id").alias("id")).distinct()
-        if start is None:
-            return products.withColumn("features", _random_vector(settings))
-        zeros = F.array_repeat(F.lit(0.0), settings.rank)
-        features = F.coalesce(F.col("features").cast("array<double>"), zeros)
-        return products.join(start, "id", "left").select("id", features.alias("features"))
-
-    def _train_rmse(self) -> Column:
-        if self._implicit or not self.rating_count:
-            return F.lit(None).cast("double").alias("train_rmse")
-        squared_error = F.greatest(self._square_sum - F.sum("explained"), F.lit(0.0))
-        return F.sqrt(squared_error / self.rating_count).alias("train_rmse")
-
-
 def fit(
     ratings: DataFrame, settings: AlsSettings = AlsSettings(), start: DataFrame | None = None
 ) -> FittedModel:
-    """Fit one model on the trainable ratings, repeats included."""
-    with TrainingSet(ratings, settings.rank, settings.implicit) as training_set:
-        return training_set.fit(settings, start)
+    """Fit one model on the trainable ratings, repeats included.
+
+    Products start from random vectors. Given ``start`` (``id, features``) they start from those
+    instead, or from zeros where it has none, and the model keeps double precision.
+    """
+    pairs = pair_totals(ratings)
+    if settings.implicit:
+        # A rated pair has preference 1 and confidence 1 + rating_count (Hu et al., 2008).
+        pairs = pairs.withColumn("score_sum", F.col("rating_count") + 1.0)
+    with RatingBlocks(pairs, settings.rank, parallelism(ratings)) as blocks:
+        return alternate(blocks, settings, start)
+
+
+def alternate(
+    blocks: RatingBlocks,
+    settings: AlsSettings,
+    start: DataFrame | None = None,
+    packed: bool = False,
+) -> FittedModel:
+    """Solve all users and then all products, ``settings.iterations`` times.
+
+    Each iteration is stored, so a lost executor costs one iteration at most. Vectors travel
+    between iterations as bytes; with ``packed``, the model's vectors are left that way too.
+    """
+    element = "float" if start is None else "double"
+
+    def solve(key: str, fixed: DataFrame, form: VectorFormat) -> DataFrame:
+        unrated = _gram_matrix(fixed, settings.rank, form) if settings.implicit else None
+        return blocks.solve(key, fixed, Ridge(settings.regularisation, unrated), form)
+
+    products = _start_vectors(blocks.ids("product_id"), settings, start)
+    history = []
+    for iteration in range(1, settings.iterations + 1):
+        is_last = iteration == settings.iterations
+        form = VectorFormat(element, packed or not is_last)
+        users = solve("user_id", products, form)
+        if is_last or settings.implicit:
+            users = materialize(users)
+        products = materialize(solve("product_id", users, form))
+        errors = products.select("rating_count", "squared_error")
+        history.append(errors.withColumn("iteration", F.lit(iteration)))
+
+    mean_square = F.greatest(F.sum("squared_error"), F.lit(0.0)) / F.sum("rating_count")
+    rmse = F.when(F.lit(not settings.implicit), F.sqrt(mean_square)).alias("train_rmse")
+    errors = reduce(DataFrame.unionByName, history).groupBy("iteration").agg(rmse)
+    return FittedModel(
+        users.select(*VECTOR_COLUMNS), products.select(*VECTOR_COLUMNS), settings, errors
+    )
 
 
 def fold_in(
     ratings: DataFrame, key: str, fixed: DataFrame, settings: AlsSettings = AlsSettings()
 ) -> DataFrame:
-    """Double-precision vectors for the ids in column ``key``, while the other side stays fixed."""
-    pairs = materialize(pair_totals(ratings))
-    fixed = fixed.withColumn("features", F.col("features").cast("array<double>"))
-    blocks = RidgeBlocks(pairs, key, settings.rank, pairs.count())
-    return blocks.solve(fixed, settings.regularisation).select(*VECTOR_COLUMNS)
+    """Double-precision vectors for the ids in column ``key``, while the other side stays fixed.
+
+    Ratings whose other id has no vector in ``fixed`` do not count.
+    """
+    other_key = OTHER_KEY[key]
+    known = fixed.select(F.col("id").alias(other_key))
+    pairs = lookup_join(pair_totals(ratings), known, other_key, "left_semi")
+    blocks = RatingBlocks(pairs, settings.rank, parallelism(ratings))
+    addressed = blocks.ids(other_key).join(fixed.select("id", "features"), "id")
+    solved = blocks.solve(key, addressed, Ridge(settings.regularisation), VectorFormat())
+    return solved.select(*VECTOR_COLUMNS)
 
 
 def fold_in_new_products(
@@ -136,18 +120,32 @@ def fold_in_new_products(
     return fold_in(new_ratings, "product_id", model.users, settings)
 
 
-def _half_step(blocks: RidgeBlocks, fixed: DataFrame, settings: AlsSettings) -> DataFrame:
-    shared_gram = _gram_matrix(fixed, settings.rank) if settings.implicit else None
-    return blocks.solve(fixed, settings.regularisation, shared_gram)
+def _start_vectors(ids: DataFrame, settings: AlsSettings, start: DataFrame | None) -> DataFrame:
+    if start is None:
+        return ids.withColumn("features", _random_vector(settings))
+    zeros = F.array_repeat(F.lit(0.0), settings.rank)
+    features = F.coalesce(F.col("features").cast("array<double>"), zeros)
+    return ids.join(start.select("id", "features"), "id", "left").withColumn("features", features)
+
 
+def _random_vector(settings: AlsSettings) -> Column:
+    """A vector of length about 1 that depends only on the id and the seed."""
+    width = math.sqrt(12 / settings.rank)
 
-def _gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
+    def value(index: Column) -> Column:
+        noise = (uniform_draw(settings.seed, "id", index) - 0.5) * width
+        return (noise + F.when(index == 1, _COMMON_COMPONENT).otherwise(0.0)).cast("float")
+
+    return F.transform(F.sequence(F.lit(1), F.lit(settings.rank)), value)
+
+
+def _gram_matrix(vectors: DataFrame, rank: int, form: VectorFormat) -> np.ndarray:
     """The sum of the vectors' outer products, which stands in for all the unrated pairs."""
 
     def partition_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gram = np.zeros((rank, rank))
         for batch in batches:
-            matrix = to_matrix(batch["features"]).astype(np.float64)
+            matrix = form.decode(batch["features"]).astype(np.float64)
             gram += matrix.T @ matrix
         yield pa.record_batch({"cell": np.arange(gram.size), "value": gram.ravel()})
 
@@ -156,14 +154,3 @@ def _gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
     for cell, value in partials.groupBy("cell").sum("value").collect():
         gram.flat[cell] = value
     return gram
-
-
-def _random_vector(settings: AlsSettings) -> Column:
-    """A vector of length about 1 that depends only on the id and the seed."""
-    width = math.sqrt(12 / settings.rank)
-
-    def value(index: Column) -> Column:
-        noise = (uniform_draw(settings.seed, "id", index) - 0.5) * width
-        return (noise + F.when(index == 1, _COMMON_COMPONENT).otherwise(0.0)).cast("float")
-
-    return F.transform(F.sequence(F.lit(1), F.lit(settings.rank)), value)

@@ -17,7 +17,8 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
     if the id had ``damping`` further ratings with no residual.
     """
     pairs = materialize(pair_totals(ratings).drop("square_sum"))
-    rows, mean = pairs.agg(F.sum("rating_count"), F.sum("score_sum") / F.sum("rating_count")).first()
+    count = F.sum("rating_count")
+    rows, mean = pairs.agg(count, F.sum("score_sum") / count).first()
 
     def offsets(key: str, others: DataFrame | None) -> DataFrame:
         joined = pairs.withColumn("bias", F.lit(0.0))
@@ -26,8 +27,7 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
             joined = lookup_join(pairs, others.selectExpr(f"id AS {other_key}", "bias"), other_key)
         residual = F.col("score_sum") - F.col("rating_count") * (F.lit(mean) + F.col("bias"))
         return joined.groupBy(F.col(key).alias("id")).agg(
-            F.sum("rating_count").alias("rating_count"),
-            (F.sum(residual) / (F.sum("rating_count") + damping)).alias("bias"),
+            count.alias("rating_count"), (F.sum(residual) / (count + damping)).alias("bias")
         )
 
     users = None

@@ -29,16 +29,19 @@ class FactorModel:
     users: DataFrame
     products: DataFrame
 
+    def with_vectors(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
+        """Add ``user_vector, product_vector`` to rows with a ``user_id`` and a ``product_id``."""
+        users = self.users.selectExpr("id AS user_id", "features AS user_vector")
+        products = self.products.selectExpr("id AS product_id", "features AS product_vector")
+        return lookup_join(lookup_join(pairs, users, "user_id", how), products, "product_id", how)
+
     def predict(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
         """Add the unclipped ``prediction`` to rows with a ``user_id`` and a ``product_id``.
 
         Rows that lack a vector vanish. With ``how="left"`` they stay, with a null prediction,
         and ``has_user`` tells which of the two vectors is missing.
         """
-        users = self.users.selectExpr("id AS user_id", "features AS user_vector")
-        products = self.products.selectExpr("id AS product_id", "features AS product_vector")
-        joined = lookup_join(lookup_join(pairs, users, "user_id", how), products, "product_id", how)
         added = [dot(F.col("user_vector"), F.col("product_vector")).alias("prediction")]
         if how == "left":
             added.append(F.col("user_vector").isNotNull().alias("has_user"))
-        return joined.select(*pairs.columns, *added)
+        return self.with_vectors(pairs, how).select(*pairs.columns, *added)

@@ -1,7 +1,7 @@
 """Training, tuning, saving and loading factor models."""
 
 from collections.abc import Callable
-from dataclasses import asdict
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from shelfrank.operators import als, tuning
 from shelfrank.operators.als import FittedModel
 from shelfrank.operators.factors import FactorModel, usable_vectors
 from shelfrank.operators.ratings import dense_index, random_split
-from shelfrank.session import concurrently
+from shelfrank.session import concurrently, local_frame
 from shelfrank.settings import RANK, SEED, AlsSettings, Grid
 from shelfrank.sources.keys import KeySet
 from shelfrank.sources.scratch import materialize
@@ -20,13 +20,14 @@ from shelfrank.tables import PRODUCT_FACTORS, RATING_DDL, USER_FACTORS
 
 Solver = Callable[[DataFrame, AlsSettings], FittedModel]
 
-# One row per iteration of the saved model: the settings, and the training error reached.
-TRAINING_LOG = Table(
-    "training_log",
-    "rank int, iterations int, regularisation double, implicit boolean, seed bigint, "
-    "iteration int, train_rmse double",
+# The settings of the saved model in one row, and its training error after each iteration.
+MODEL_SETTINGS = Table(
+    "model_settings",
+    "rank int, iterations int, regularisation double, implicit boolean, seed bigint",
     versioned=True,
 )
+TRAINING_ERRORS = Table("training_errors", "iteration int, train_rmse double")
+
 GRID_RESULTS = Table("grid_results", tuning.GRID_RESULT_DDL)
 
 TRAIN_RATINGS = Table("train_ratings", RATING_DDL)
@@ -67,11 +68,12 @@ def tune(ratings: DataFrame, target: Warehouse, grid: Grid = Grid()) -> AlsSetti
 
 def model_tables(model: FittedModel) -> dict[Table, DataFrame]:
     """What is stored of a model."""
-    settings = {name: F.lit(value) for name, value in asdict(model.settings).items()}
+    spark = model.users.sparkSession
     return {
         USER_FACTORS: model.users.withColumnRenamed("id", "user_id"),
         PRODUCT_FACTORS: model.products.withColumnRenamed("id", "product_id"),
-        TRAINING_LOG: model.errors.withColumns(settings),
+        MODEL_SETTINGS: local_frame(spark, [astuple(model.settings)], MODEL_SETTINGS.ddl),
+        TRAINING_ERRORS: model.errors,
     }
 
 
@@ -92,8 +94,10 @@ def load_product_vectors(warehouse: Warehouse) -> DataFrame:
 
 
 def stored_rank(warehouse: Warehouse) -> int:
-    """The rank of the saved model. An imported model has no log, and has the default rank."""
-    return warehouse.read(TRAINING_LOG).first()["rank"] if warehouse.exists(TRAINING_LOG) else RANK
+    """The rank of the saved model. An imported model has no settings, and the default rank."""
+    if not warehouse.exists(MODEL_SETTINGS):
+        return RANK
+    return warehouse.read(MODEL_SETTINGS).first()["rank"]
 
 
 def store_split(
