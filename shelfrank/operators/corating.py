@@ -1,17 +1,19 @@
 """Similar products by the users they share.
 
-Joining the ratings to themselves would shuffle every pair within every user's basket. Instead,
-products are dealt into blocks, a basket is sent once to each block that owns one of its products,
-and a task counts the partners of one product at a time and keeps only the best.
-
-Two things keep this balanced, and neither changes the result. The raters of a best seller are
-split over several blocks, whose partial counts Spark adds up. And the basket of the single busiest
-account is never expanded: a pair needs two shared users, so it is always found through another
-user, and a flag on each product tells whether that account adds one more.
+Joining the ratings to themselves would make a row of every pair within every user's basket.
+Instead, products are dealt into blocks, a basket is sent once to each block that owns one of its
+products, and a task counts the partners of one product at a time and keeps only the best.
+
+Three things keep this balanced, and none of them changes the result:
+
+- The raters of a best seller are split over several blocks, whose partial counts Spark adds up.
+- A large basket is cut into chunks, so it is never gathered in one row.
+- The basket of the single busiest account is not sent at all. A pair needs two shared users, so it
+  is always found through another user, and a flag on each product tells whether that account adds
+  one more.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import runs, to_values
+from shelfrank.functions.arrays import groups_of_equal, list_spans, list_values, runs, to_values
 from shelfrank.functions.numbers import hash_bucket, order_value
-from shelfrank.operators.joins import lookup_join
+from shelfrank.operators.joins import lookup_join, spread
 from shelfrank.operators.ranking import top_per_group
 from shelfrank.operators.ratings import rated_pairs, trainable
 from shelfrank.session import parallelism
@@ -31,24 +33,24 @@ from shelfrank.sources.scratch import materialize
 MIN_SHARED_USERS = 2
 
 # A block visits about this many basket entries, and receives no more than it visits.
-BLOCK_VISITS = 16_000_000
+MAX_BLOCK_VISITS = 16_000_000
 MIN_BLOCK_VISITS = 500_000
 
+# Products per chunk of a basket.
+CHUNK_PRODUCTS = 5_000
+
 _COUNTS_DDL = "product_id bigint, other_id bigint, shared bigint, bonus bigint, scale double"
 
 
 def corating_neighbours(ratings: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """``product_id, pos, other_id, shared_users, sim``, by the cosine of the sets of raters."""
-    pairs = materialize(rated_pairs(trainable(ratings)))
-    baskets, blocks = _routed_baskets(pairs)
-
-    def count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _count_partners(pa.concat_batches(list(batches)), length)
-
+    entries, blocks = _basket_entries(materialize(rated_pairs(trainable(ratings))))
+    owned = entries.select("block", "user_id", "product_id", "is_split")
     counts = (
-        baskets.repartitionById(blocks, "block")
+        owned.repartitionById(blocks, "block")
         .groupBy("block")
-        .applyInArrow(count_block, _COUNTS_DDL)
+        .cogroup(_routed_chunks(entries).repartitionById(blocks, "reader").groupBy("reader"))
+        .applyInArrow(lambda own, chunks: _count_partners(own, chunks, length), _COUNTS_DDL)
         .groupBy("product_id", "other_id", "scale")
         .agg((F.sum("shared") + F.max("bonus")).alias("shared_users"))
         .where(F.col("shared_users") >= MIN_SHARED_USERS)
@@ -58,82 +60,93 @@ def corating_neighbours(ratings: DataFrame, length: int = LIST_LENGTH) -> DataFr
     return best.select("product_id", "pos", "other_id", "shared_users", "sim")
 
 
-def _routed_baskets(pairs: DataFrame) -> tuple[DataFrame, int]:
-    """A copy of each basket for every ``block`` that needs it, and the number of blocks.
+def _basket_entries(pairs: DataFrame) -> tuple[DataFrame, int]:
+    """The rated pairs that can lead to a result, and the number of blocks.
 
-    A basket is three parallel arrays: ``products``, their numbers of ``raters``, and whether the
-    busiest account rated them. ``owned`` lists the places of the block's own products in them.
+    A pair has the ``block`` that counts it for its product, and the ``chunk`` of its user's basket.
+    It also has the product's ``raters``, whether the busiest account is one of them, and whether
+    the product ``is_split`` over blocks.
     """
-    activity = pairs.groupBy("user_id").agg(F.count("*").cast("double").alias("size"))
     size = F.col("size")
+    activity = pairs.groupBy("user_id").agg(F.count("*").cast("double").alias("size"))
     busiest, visits = activity.agg(
         F.max(F.struct(size, "user_id")).getField("user_id"),
         F.zeroifnull(F.sum(size * size) - F.max(size * size)),
     ).first()
-    blocks = max(
-        math.ceil(visits / BLOCK_VISITS), min(parallelism(pairs), int(visits / MIN_BLOCK_VISITS) + 1)
-    )
+    busy_tasks = min(parallelism(pairs), int(visits / MIN_BLOCK_VISITS) + 1)
+    blocks = max(math.ceil(visits / MAX_BLOCK_VISITS), busy_tasks)
     piece_visits = max(MIN_BLOCK_VISITS, visits / blocks / 4)
 
+    sized = lookup_join(pairs, activity, "user_id")
     is_busiest = F.col("user_id") == F.lit(busiest)
-    own_visits = F.sum(F.when(~is_busiest, size))
-    products = lookup_join(pairs, activity, "user_id").groupBy("product_id").agg(
+    products = sized.groupBy("product_id").agg(
         F.count("*").alias("raters"),
         F.bool_or(is_busiest).alias("by_busiest"),
-        F.ceil(own_visits / piece_visits).alias("pieces"),
+        F.ceil(F.sum(F.when(~is_busiest, size)) / piece_visits).alias("pieces"),
     )
     products = products.where(F.col("raters") >= MIN_SHARED_USERS)
-    block = (hash_bucket(blocks, "product_id") + hash_bucket(F.col("pieces"), "user_id")) % blocks
-    entry = F.struct(*products.columns, block.alias("block"))
-    baskets = (
-        lookup_join(pairs.where(~is_busiest), products, "product_id")
-        .groupBy("user_id")
-        .agg(F.collect_list(entry).alias("entries"))
-        .where(F.size("entries") > 1)
-        .select(
-            F.col("entries.product_id").alias("products"),
-            "entries.raters",
-            "entries.by_busiest",
-            F.transform("entries", lambda one: one.pieces > 1).alias("is_split"),
-            F.col("entries.block").alias("owners"),
+    piece = hash_bucket(F.col("pieces"), "user_id")
+    entries = lookup_join(sized.where(~is_busiest & (size > 1)), products, "product_id").select(
+        *pairs.columns,
+        "raters",
+        "by_busiest",
+        (F.col("pieces") > 1).alias("is_split"),
+        ((hash_bucket(blocks, "product_id") + piece) % blocks).alias("block"),
+        hash_bucket(F.ceil(size / CHUNK_PRODUCTS), "product_id").alias("chunk"),
+    )
+    return materialize(entries), blocks
+
+
+def _routed_chunks(entries: DataFrame) -> DataFrame:
+    """A copy of every chunk of a basket for each ``reader``, a block that needs the basket."""
+    content = F.collect_list(F.struct("product_id", "raters", "by_busiest"))
+    chunks = (
+        spread(entries, "user_id", "chunk")
+        .groupBy("user_id", "chunk")
+        .agg(
+            content.product_id.alias("products"),
+            content.raters.alias("raters"),
+            content.by_busiest.alias("by_busiest"),
         )
     )
-    return baskets.withColumn("block", F.explode(F.array_distinct("owners"))), blocks
+    readers = entries.select("user_id", F.col("block").alias("reader")).distinct()
+    return lookup_join(chunks, readers, "user_id").drop("chunk")
 
 
-def _count_partners(baskets: pa.RecordBatch, length: int) -> pa.RecordBatch:
+def _count_partners(owned: pa.Table, chunks: pa.Table, length: int) -> pa.Table:
     """Shared users per pair, for the block's own products.
 
     Of a whole product only the partners that can reach its list are returned. ``bonus`` is the
     busiest account's share, and ``scale`` is what turns shared users into a cosine.
     """
-    raters, by_busiest, is_split, owners = (
-        to_values(pc.list_flatten(baskets[name]))
-        for name in ("raters", "by_busiest", "is_split", "owners")
-    )
-    encoded = pc.list_flatten(baskets["products"]).dictionary_encode()
+    chunks = chunks.sort_by("user_id")
+    # Within the task, products go by small codes that index arrays.
+    encoded = pc.list_flatten(chunks["products"]).combine_chunks().dictionary_encode()
     codes, product_ids = to_values(encoded.indices), to_values(encoded.dictionary)
-    an_entry = np.empty(len(product_ids), dtype=np.int64)
-    an_entry[codes] = np.arange(len(codes))
-    raters, by_busiest = raters[an_entry].astype(np.float64), by_busiest[an_entry]
-
-    ends = np.cumsum(to_values(pc.list_value_length(baskets["products"])))
-    contents = np.split(codes, ends[:-1])
-    owned = np.flatnonzero(owners == baskets["block"][0].as_py())
-    owned = owned[np.argsort(codes[owned])]
+    raters, by_busiest = np.empty(len(product_ids)), np.empty(len(product_ids), dtype=bool)
+    raters[codes] = list_values(chunks["raters"])
+    by_busiest[codes] = list_values(chunks["by_busiest"])
+
+    users = to_values(chunks["user_id"])
+    first_chunks, _ = runs(users)
+    baskets = np.split(codes, list_spans(chunks["products"])[0][first_chunks[1:]])
+    basket_of = np.searchsorted(users[first_chunks], to_values(owned["user_id"]))
+    own_codes = to_values(pc.index_in(owned["product_id"], encoded.dictionary))
+    is_split = to_values(owned["is_split"])
+
     found = []
-    for entries in np.split(owned, runs(codes[owned])[0][1:]):
-        product = codes[entries[0]]
-        visited = np.concatenate([contents[at] for at in np.searchsorted(ends, entries, "right")])
+    for rows in groups_of_equal(own_codes):
+        product = own_codes[rows[0]]
+        visited = np.concatenate([baskets[at] for at in basket_of[rows]])
         others, shared = np.unique(visited[visited != product], return_counts=True)
         bonus = (by_busiest[others] & by_busiest[product]).astype(np.int64)
         scale = np.sqrt(raters[others] * raters[product])
-        kept = slice(None) if is_split[entries[0]] else _contenders(shared + bonus, scale, length)
+        kept = slice(None) if is_split[rows[0]] else _contenders(shared + bonus, scale, length)
         columns = np.full(len(others), product), others, shared, bonus, scale
         found.append([column[kept] for column in columns])
-    products, others, *figures = map(np.concatenate, zip(*found))
+    products, others, *figures = map(np.concatenate, zip(*found, strict=True))
     names = ["product_id", "other_id", "shared", "bonus", "scale"]
-    return pa.record_batch([product_ids[products], product_ids[others], *figures], names=names)
+    return pa.table([product_ids[products], product_ids[others], *figures], names=names)
 
 
 def _contenders(shared: np.ndarray, scale: np.ndarray, length: int) -> np.ndarray:

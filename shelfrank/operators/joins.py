@@ -58,7 +58,7 @@ def salted_join(
 
     The output of such a key can be huge while its input is too small for adaptive execution to
     notice. So each side cuts its frequent keys into pieces, and sends its rows to every piece of
-    the other side.
+    the other side. Neither side is broadcast, which would leave the work to a few scan tasks.
     """
     oversized = {
         "left_piece": oversized_groups(left, keys, rows_per_piece),
@@ -73,5 +73,5 @@ def salted_join(
         return side
 
     salted_keys = [*keys, *oversized]
-    left = spread(salted(left, "left_piece", "right_piece"), *salted_keys)
+    left = spread(salted(left, "left_piece", "right_piece"), *salted_keys).hint("merge")
     return left.join(salted(right, "right_piece", "left_piece"), salted_keys).drop(*oversized)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.vectors import has_direction
@@ -32,11 +32,12 @@ def approximate_top_products(
     model: FactorModel, length: int = LIST_LENGTH, recall: float = cells.RECALL, seed: int = SEED
 ) -> DataFrame:
     """About ``recall`` of the rows of ``top_products``, without scoring every pair."""
-    return cells.approximate_best(model.users, model.products, length, recall, seed).toDF(*_USER_LIST)
+    best = cells.approximate_best(model.users, model.products, length, recall, seed)
+    return best.toDF(*_USER_LIST)
 
 
 def top_users(model: FactorModel, without: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-    """Each product's users with the highest positive prediction, except its raters in ``without``."""
+    """Each product's users with the highest positive prediction, but no rater from ``without``."""
     barred = rated_pairs(without).toDF("other_id", "id")
     tiling = full_tiling(model.products, model.users, barred)
     return tiling.best(length, cosine=False).toDF("product_id", "pos", "user_id", "score")
@@ -66,20 +67,21 @@ def nearest(products: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
 
 def threshold_sweep(products: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """Size and coverage of the similarity table at each threshold, from a single search."""
-    counts = F.array(*[F.count_if(F.col("sim") > threshold) for threshold in thresholds])
-    lists = similar_pairs(products, min(thresholds)).groupBy("product_id").agg(counts.alias("sizes"))
-    summaries = [
-        F.struct(
+    products = _with_direction(products)
+    count = products.count()
+    lists = full_tiling(products, products, counts=(count, count)).count_above(thresholds)
+
+    def summary(threshold: float, size: Column) -> Column:
+        return F.struct(
             F.lit(float(threshold)).alias("threshold"),
-            F.count_if(F.col("sizes")[index] > 0).alias("covered"),
-            F.zeroifnull(F.sum(F.col("sizes")[index])).alias("pairs"),
-            F.zeroifnull(F.max(F.col("sizes")[index])).alias("longest_list"),
+            F.count("*").alias("products"),
+            F.count_if(size > 0).alias("covered"),
+            F.zeroifnull(F.sum(size)).alias("pairs"),
+            F.zeroifnull(F.max(size)).alias("longest_list"),
         )
-        for index, threshold in enumerate(thresholds)
-    ]
-    total = _with_direction(products).agg(F.count("*")).scalar().alias("products")
-    rows = lists.agg(F.array(*summaries).alias("rows")).select(F.inline("rows"))
-    return rows.select("threshold", total, "covered", "pairs", "longest_list")
+
+    rows = [summary(one, F.col("counts")[index]) for index, one in enumerate(thresholds)]
+    return lists.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def _with_direction(vectors: DataFrame) -> DataFrame:

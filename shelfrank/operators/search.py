@@ -20,13 +20,20 @@ from shelfrank.operators.tiles import Tiling
 from shelfrank.session import concurrently, parallelism
 
 
-def full_tiling(queries: DataFrame, items: DataFrame, barred: DataFrame | None = None) -> Tiling:
+def full_tiling(
+    queries: DataFrame,
+    items: DataFrame,
+    barred: DataFrame | None = None,
+    counts: tuple[int, int] | None = None,
+) -> Tiling:
     """Tiles in which each query meets each item once, except the distinct ``barred`` pairs.
 
     A barred pair (``id, other_id``) goes to its one tile, so neither a user who has rated
-    everything nor a product that everyone has rated is ever gathered in one place.
+    everything nor a product that everyone has rated is ever gathered in one place. The two sides
+    are counted, unless their rough ``counts`` are given.
     """
-    query_count, item_count = concurrently(queries.sparkSession, [queries.count, items.count])
+    spark = queries.sparkSession
+    query_count, item_count = counts or concurrently(spark, [queries.count, items.count])
     item_blocks = _blocks(item_count)
     tasks = _useful_tasks(queries, query_count * item_count)
     waves = math.ceil(_blocks(query_count) * item_blocks / tasks)

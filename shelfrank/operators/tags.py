@@ -59,14 +59,15 @@ def similar_by_tags(catalog: DataFrame, threshold: float = SIMILARITY_THRESHOLD)
 
 def _tag_sets(catalog: DataFrame) -> DataFrame:
     """``product_id, tags``, with tags replaced by their rank in rarity and sorted by it."""
-    tagged = materialize(catalog.select("product_id", F.explode(labels(F.col("tags"))).alias("tag")))
+    tag = F.explode(labels(F.col("tags"))).alias("tag")
+    tagged = materialize(catalog.select("product_id", tag))
     ranks = number_rows(tagged.groupBy("tag").count(), ["count", "tag"], "rarity").drop("count")
     by_product = lookup_join(tagged, ranks, "tag").groupBy("product_id")
     return materialize(by_product.agg(F.sort_array(F.collect_list("rarity")).alias("tags")))
 
 
 def _short_candidates(sets: DataFrame, bound: Fraction) -> DataFrame:
-    """Each set looks for partners of every size up to its own, with a prefix fitted to that size."""
+    """Each set looks for partners of every size up to its own, with a prefix for each size."""
     size, partner_size = F.size("tags"), F.col("partner_size")
     width = F.least(F.lit(_SIGNATURE_WIDTH), _overlap_needed(partner_size, partner_size, bound))
     overlap = _overlap_needed(size, partner_size, bound)
@@ -80,30 +81,37 @@ def _long_candidates(long_sets: DataFrame, sets: DataFrame, bound: Fraction) ->
     """Each long set looks for partners up to its own size, with one prefix for all their sizes."""
     size = F.size("tags")
     with_smallest_partner = F.floor(size * float(bound**2)).cast("int")
-    with_shortest_seeker = _overlap_needed(F.greatest(size, F.lit(_MAX_SHORT_SIZE + 1)), size, bound)
+    shortest_seeker = F.greatest(size, F.lit(_MAX_SHORT_SIZE + 1))
+    with_shortest_seeker = _overlap_needed(shortest_seeker, size, bound)
     seekers = _with_signatures(long_sets, with_smallest_partner, F.lit(1))
     return _meet(seekers, _with_signatures(sets, with_shortest_seeker, F.lit(1)))
 
 
 def _with_signatures(sets: DataFrame, overlap: Column, width: Column) -> DataFrame:
-    """One row per ``signature``: each choice of ``width`` tags that can start a shared overlap."""
-    rows = sets.withColumns(
-        {
-            "slack": F.size("tags") - overlap,
-            "width": width,
-            "passed": F.lit(0),
-            "signature": F.array().cast("array<bigint>"),
-        }
-    ).where(F.col("slack") >= 0)
+    """One row per ``signature``: each choice of ``width`` tags that can start a shared overlap.
+
+    Tags are chosen one at a time, rarest first. ``slack`` is how many may still be passed over.
+    """
+    start = {
+        "width": width,
+        "slack": F.size("tags") - overlap,
+        "next_place": F.lit(1),
+        "signature": F.array().cast("array<bigint>"),
+    }
+    rows = sets.withColumns(start).where(F.col("slack") >= 0)
     for chosen in range(_SIGNATURE_WIDTH):
-        is_open = F.col("width") > chosen
-        choices = F.slice("tags", F.col("passed") + chosen + 1, F.col("slack") - F.col("passed") + 1)
-        choice = F.posexplode(F.when(is_open, choices).otherwise(F.array(F.lit(None))))
-        longer = F.when(is_open, F.array_append("signature", F.col("tag")))
-        rows = rows.select("*", choice.alias("skipped", "tag")).withColumns(
-            {"passed": F.col("passed") + F.col("skipped"), "signature": F.coalesce(longer, "signature")}
-        ).drop("skipped", "tag")
-    return rows.drop("slack", "width", "passed")
+        choices = F.when(F.col("width") > chosen, F.slice("tags", "next_place", F.col("slack") + 1))
+        after_choice = {
+            "slack": F.col("slack") - F.col("passed"),
+            "next_place": F.col("next_place") + F.col("passed") + 1,
+            "signature": F.nvl2("tag", F.array_append("signature", F.col("tag")), "signature"),
+        }
+        rows = (
+            rows.select("*", F.posexplode_outer(choices).alias("passed", "tag"))
+            .withColumns(after_choice)
+            .drop("passed", "tag")
+        )
+    return rows.drop("width", "slack", "next_place")
 
 
 def _meet(seekers: DataFrame, partners: DataFrame, *keys: str) -> DataFrame:

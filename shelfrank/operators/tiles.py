@@ -7,7 +7,7 @@ error. Each candidate is scored again in double precision, pair by pair, so a pa
 score in any tile and equal vectors tie exactly.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import places_in_runs, runs, to_matrix, to_values, unit_rows
+from shelfrank.functions.arrays import (
+    groups_of_equal,
+    places_in_runs,
+    to_lists,
+    to_matrix,
+    to_values,
+    unit_rows,
+)
 from shelfrank.functions.numbers import order_value
 from shelfrank.operators.ranking import top_per_group
 from shelfrank.settings import ORDER_DECIMALS
@@ -27,8 +34,10 @@ TILE_SIDE = 65_536
 # A task is not worth starting for fewer scores than this.
 MIN_TILE_SCORES = 1_000_000
 
+# Scores that a task holds at a time.
+PANEL_SCORES = 4_000_000
+
 _MAX_TASKS = 200_000
-_PANEL_SCORES = 4_000_000
 _RESCORED_AT_ONCE = 4_096
 _QUERY, _ITEM, _BARRED = range(3)
 
@@ -42,7 +51,8 @@ class Tiling:
         single_pass: whether each query meets all of its items in one tile.
         barred: ``tile, id, other_id``, distinct pairs of query and item that must not match.
 
-    If both sides have a ``cells`` array, a query only meets the items of the cells it names.
+    In place of ``barred``, both sides may have a ``cells`` array. A query then only meets the
+    items of the cells that it names.
     """
 
     queries: DataFrame
@@ -56,7 +66,8 @@ class Tiling:
 
         By dot product, only positive scores count. By cosine, an id does not match itself.
         """
-        found = self._run(lambda tile: tile.best(length), cosine, "pos int, ")
+        ddl = "id bigint, other_id bigint, score double, pos int"
+        found = self._run(lambda tile: tile.best(length), cosine, ddl)
         if not self.single_pass:
             score = order_value("score") if cosine else F.col("score")
             found = top_per_group(found, ["id"], [score.desc(), "other_id"], length)
@@ -64,11 +75,17 @@ class Tiling:
 
     def above(self, threshold: float) -> DataFrame:
         """``id, other_id, score`` for the different ids whose cosine exceeds the threshold."""
-        return self._run(lambda tile: tile.above(threshold), True, "")
+        ddl = "id bigint, other_id bigint, score double"
+        return self._run(lambda tile: tile.above(threshold), True, ddl)
+
+    def count_above(self, thresholds: Sequence[float]) -> DataFrame:
+        """``id, counts``: per threshold, how many rows ``above`` would give for the query."""
+        ddl = "id bigint, counts array<bigint>"
+        per_tile = self._run(lambda tile: tile.count_above(thresholds), True, ddl)
+        sums = [F.sum(F.col("counts")[index]) for index in range(len(thresholds))]
+        return per_tile.groupBy("id").agg(F.array(*sums).alias("counts"))
 
-    def _run(
-        self, search: Callable[["_Tile"], Iterator[dict]], cosine: bool, extra_ddl: str
-    ) -> DataFrame:
+    def _run(self, search: Callable[["_Tile"], Iterator], cosine: bool, ddl: str) -> DataFrame:
         def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = pa.Table.from_batches(list(batches))
             queries, items, barred = (
@@ -77,12 +94,12 @@ class Tiling:
             if len(queries) and len(items):
                 yield from map(pa.record_batch, search(_Tile(queries, items, barred, cosine)))
 
-        rows = self.queries.withColumns({"role": F.lit(_QUERY), "other_id": F.col("id")})
+        rows = self.queries.withColumn("role", F.lit(_QUERY))
         for role, frame in ((_ITEM, self.items), (_BARRED, self.barred)):
             if frame is not None:
-                rows = rows.unionByName(frame.withColumn("role", F.lit(role)), True)
+                labelled = frame.withColumn("role", F.lit(role))
+                rows = rows.unionByName(labelled, allowMissingColumns=True)
         tiles = rows.repartitionById(min(self.count, _MAX_TASKS), "tile").groupBy("tile")
-        ddl = f"id bigint, {extra_ddl}other_id bigint, score double"
         return tiles.applyInArrow(search_tile, ddl)
 
 
@@ -90,85 +107,96 @@ class _Tile:
     """The vectors of one tile. Queries are called rows and items columns, as in their product."""
 
     def __init__(self, queries: pa.Table, items: pa.Table, barred: pa.Table, cosine: bool) -> None:
+        # In this order a cell is a range of columns, with the copies of any vector at its end.
+        copies, cells = _copy_numbers(items), _cells_of(items)[:, 0]
+        order = np.lexsort((copies, cells))
+        items, self._copies, self._cells = items.take(order), copies[order], cells[order]
+
         self._cosine = cosine
         self._probes = _cells_of(queries)
-        items = items.take(np.lexsort((to_values(items["id"]), _cells_of(items)[:, 0])))
-        self._item_cells = _cells_of(items)[:, 0]
+        self._barred_rows, self._barred_columns = _barred_places(barred, queries, items)
         self._query_ids, self._item_ids = to_values(queries["id"]), to_values(items["id"])
+        self._queries = to_matrix(queries["features"]).astype(np.float64)
+        self._items = to_matrix(items["features"]).astype(np.float64)
+        self._query_norms = np.linalg.norm(self._queries, axis=1)
+        self._item_norms = np.linalg.norm(self._items, axis=1)
 
-        prepare = unit_rows if cosine else np.float64
-        self._queries = prepare(to_matrix(queries["features"]))
-        self._items = prepare(to_matrix(items["features"]))
         # Rough scores are scaled into [-1, 1], which keeps each query's order of the items.
-        longest = np.linalg.norm(self._items, axis=1).max() or 1.0
+        scaled = unit_rows(self._items) if cosine else self._items / (self._item_norms.max() or 1)
+        self._rough_items = scaled.astype(np.float32)
         self._rough_queries = unit_rows(self._queries).astype(np.float32)
-        self._rough_items = (self._items / longest).astype(np.float32)
-        self._margin = (self._items.shape[1] + 4) * np.finfo(np.float32).eps
-
-        # A query's own id is its other_id, so the queries double as the list of self pairs.
-        barred = pa.concat_tables([barred, queries]) if cosine else barred
-        places = pa.table(
-            {
-                "row": pc.index_in(barred["id"], queries["id"]),
-                "column": pc.index_in(barred["other_id"], items["id"]),
-            }
-        )
-        places = places.drop_null().sort_by("row")
-        self._barred_rows, self._barred_columns = map(to_values, places.columns)
+        self._margin = (scaled.shape[1] + 4) * np.finfo(np.float32).eps
 
     def best(self, length: int) -> Iterator[dict]:
-        # Rough scores that a candidate must beat. A zero query has no positive score at all.
+        # One more than asked for, since a query may find itself.
+        wanted = length + 1
+        # The rough scores that a candidate must beat. A zero query has no positive score at all.
         bars = np.full(len(self._queries), -np.inf if self._cosine else -self._margin, np.float32)
-        bars[~self._rough_queries.any(axis=1)] = np.inf
-        copies_needed = length + np.bincount(self._barred_rows, minlength=len(bars))
-        copy_numbers = self._copy_numbers()
+        bars[self._query_norms == 0] = np.inf
         for chunk in self._chunks():
             found = []
-            for rows, first_column, rough in self._panels(chunk):
-                bars[rows] = np.maximum(bars[rows], _attained(rough, length) - self._margin)
-                found.append(_entries_above(rough, bars[rows, None], rows, first_column))
-            rows, columns, rough = map(np.concatenate, zip(*found))
-            contends = (rough > bars[rows]) & (copy_numbers[columns] < copies_needed[rows])
+            for rows, first_column, rough in self._panels(chunk, max_copies=wanted):
+                bars[rows] = np.maximum(bars[rows], _attained(rough, wanted) - self._margin)
+                found.append(_entries_above(bars[rows, None], rows, first_column, rough))
+            rows, columns, rough = self._joined(found)
+            contends = rough > bars[rows]
             yield self._ranked(rows[contends], columns[contends], length)
 
     def above(self, threshold: float) -> Iterator[dict]:
-        bar = np.float32(threshold - self._margin)
         for chunk in self._chunks():
-            found = [_entries_above(rough, bar, *place) for *place, rough in self._panels(chunk)]
-            rows, columns, _ = map(np.concatenate, zip(*found))
+            rows, columns, _ = self._nearly_above(chunk, threshold)
             scores = self._exact_scores(rows, columns)
             yield self._matches(rows, columns, scores, scores > threshold)
 
-    def _chunks(self) -> Iterator[np.ndarray]:
-        """Consecutive rows that have about ``_PANEL_SCORES`` scores between them."""
-        cell_sizes = np.bincount(self._item_cells, minlength=self._probes.max() + 1)
-        scores_so_far = np.cumsum(cell_sizes[self._probes].sum(axis=1))
-        for start, count in zip(*runs(scores_so_far // _PANEL_SCORES)):
-            yield np.arange(start, start + count)
-
-    def _panels(self, chunk: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
-        """Per probed cell: the rows that probe it, its first column, and their rough scores."""
-        probes = self._probes[chunk]
-        by_cell = np.argsort(probes, axis=None, kind="stable")
-        cells = probes.ravel()[by_cell]
+    def count_above(self, thresholds: Sequence[float]) -> Iterator[dict]:
+        for chunk in self._chunks():
+            rows, columns, rough = self._nearly_above(chunk, min(thresholds))
+            scores = rough.astype(np.float64)
+            unsure = np.any([abs(scores - one) <= self._margin for one in thresholds], axis=0)
+            scores[unsure] = self._exact_scores(rows[unsure], columns[unsure])
+            places = rows - chunk[0]
+            counts = [np.bincount(places[scores > one], minlength=len(chunk)) for one in thresholds]
+            yield {"id": self._query_ids[chunk], "counts": to_lists(np.column_stack(counts))}
+
+    def _chunks(self) -> list[np.ndarray]:
+        """Runs of consecutive rows that have about ``PANEL_SCORES`` scores between them."""
+        cell_sizes = np.bincount(self._cells, minlength=self._probes.max() + 1)
+        return groups_of_equal(np.cumsum(cell_sizes[self._probes].sum(axis=1)) // PANEL_SCORES)
+
+    def _panels(
+        self, chunk: np.ndarray, max_copies: int | None = None
+    ) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """Per probed cell: the rows that probe it, its first column, and their rough scores.
+
+        With ``max_copies``, a row sees only about that many unbarred items of any one vector.
+        """
         barred = slice(*np.searchsorted(self._barred_rows, [chunk[0], chunk[-1] + 1]))
-        barred_rows, barred_columns = self._barred_rows[barred], self._barred_columns[barred]
-        for start, count in zip(*runs(cells)):
-            rows = chunk[by_cell[start : start + count] // probes.shape[1]]
-            first, end = np.searchsorted(self._item_cells, cells[start] + np.int32([0, 1]))
+        barred_rows = self._barred_rows[barred] - chunk[0]
+        barred_columns = self._barred_columns[barred]
+        most_barred = np.bincount(barred_rows).max(initial=0)
+        probes = self._probes[chunk]
+        for places in groups_of_equal(probes.ravel()):
+            rows, cell = chunk[places // probes.shape[1]], probes.flat[places[0]]
+            first, end = np.searchsorted(self._cells, [cell, cell + 1])
+            if max_copies is not None:
+                end = first + np.searchsorted(self._copies[first:end], max_copies + most_barred)
             rough = self._rough_queries[rows] @ self._rough_items[first:end].T
-            inside = np.flatnonzero((barred_columns >= first) & (barred_columns < end))
-            at = np.searchsorted(rows, barred_rows[inside]).clip(max=count - 1)
-            probed = rows[at] == barred_rows[inside]
-            rough[at[probed], barred_columns[inside][probed] - first] = -np.inf
+            if most_barred:
+                shown = barred_columns < end
+                rough[barred_rows[shown], barred_columns[shown]] = -np.inf
             yield rows, first, rough
 
-    def _copy_numbers(self) -> np.ndarray:
-        """For each item, how many items have the same vector and a lower id, and so beat it."""
-        as_bytes = np.ascontiguousarray(self._items).view(f"V{self._items[0].nbytes}").ravel()
-        vectors = np.unique(as_bytes, return_inverse=True)[1]
-        order = np.lexsort((self._item_ids, vectors))
-        return places_in_runs(vectors[order])[np.argsort(order)]
+    def _nearly_above(self, chunk: np.ndarray, threshold: float) -> list[np.ndarray]:
+        bar = np.float32(threshold - self._margin)
+        return self._joined([_entries_above(bar, *panel) for panel in self._panels(chunk)])
+
+    def _joined(self, found: list[tuple]) -> list[np.ndarray]:
+        """Rows, columns and rough scores of several panels. By cosine, self pairs are left out."""
+        rows, columns, _ = entries = [np.concatenate(parts) for parts in zip(*found, strict=True)]
+        if not self._cosine:
+            return entries
+        differs = self._query_ids[rows] != self._item_ids[columns]
+        return [values[differs] for values in entries]
 
     def _ranked(self, rows: np.ndarray, columns: np.ndarray, length: int) -> dict:
         scores = self._exact_scores(rows, columns)
@@ -179,11 +207,13 @@ class _Tile:
         return {**self._matches(rows, columns, scores, order[wins]), "pos": places[wins] + 1}
 
     def _exact_scores(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        scores = np.empty(len(rows))
+        dots = np.empty(len(rows))
         for start in range(0, len(rows), _RESCORED_AT_ONCE):
             part = slice(start, start + _RESCORED_AT_ONCE)
-            scores[part] = (self._queries[rows[part]] * self._items[columns[part]]).sum(axis=1)
-        return scores.clip(-1, 1) if self._cosine else scores
+            dots[part] = (self._queries[rows[part]] * self._items[columns[part]]).sum(axis=1)
+        if not self._cosine:
+            return dots
+        return (dots / (self._query_norms[rows] * self._item_norms[columns])).clip(-1, 1)
 
     def _matches(
         self, rows: np.ndarray, columns: np.ndarray, scores: np.ndarray, chosen: np.ndarray
@@ -201,22 +231,40 @@ def _cells_of(vectors: pa.Table) -> np.ndarray:
     return np.zeros((len(vectors), 1), dtype=np.int32)
 
 
-def _attained(scores: np.ndarray, length: int) -> np.ndarray | float:
-    """Per row, a high score that ``length`` of its entries reach.
+def _copy_numbers(items: pa.Table) -> np.ndarray:
+    """For each item, how many items have the same vector and a lower id, and so beat it."""
+    matrix = to_matrix(items["features"])
+    _, vectors = np.unique(matrix.view(f"V{matrix[0].nbytes}").ravel(), return_inverse=True)
+    order = np.lexsort((to_values(items["id"]), vectors))
+    return places_in_runs(vectors[order])[np.argsort(order)]
+
+
+def _barred_places(barred: pa.Table, queries: pa.Table, items: pa.Table) -> np.ndarray:
+    """The rows and the columns of the barred pairs, in order of row."""
+    if not len(barred):
+        return np.empty((2, 0), dtype=np.int64)
+    rows = pc.index_in(barred["id"], queries["id"])
+    columns = pc.index_in(barred["other_id"], items["id"])
+    places = pa.table({"row": rows, "column": columns}).drop_null().sort_by("row")
+    return np.array([to_values(column) for column in places.columns], dtype=np.int64)
+
+
+def _attained(scores: np.ndarray, count: int) -> np.ndarray | float:
+    """Per row, a high score that ``count`` of its entries reach.
 
     Taking it from the maxima of column groups is nearly as tight as a full selection, and faster.
     """
     rows, columns = scores.shape
-    if columns < length:
+    if columns < count:
         return -np.inf
-    groups = 12 * length
+    groups = 12 * count
     if columns >= 2 * groups:
         scores = scores[:, : columns - columns % groups].reshape(rows, -1, groups).max(axis=1)
-    return np.partition(scores, -length, axis=1)[:, -length]
+    return np.partition(scores, -count, axis=1)[:, -count]
 
 
 def _entries_above(
-    rough: np.ndarray, bar: np.ndarray, rows: np.ndarray, first_column: int
+    bar: np.ndarray, rows: np.ndarray, first_column: int, rough: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     hits = np.flatnonzero(rough > bar)
     at, columns = np.divmod(hits, rough.shape[1])
