@@ -1,8 +1,9 @@
-"""The most frequent products in fixed space: a mergeable Misra-Gries summary (Agarwal et al., 2012).
+"""The most frequent products in fixed space.
 
-A summary is one row, or no row before anything has been counted. Its counters are never too high,
-and are too low by ``undercount`` at most. With ``k`` counters that is no more than
-``total / (k + 1)``, in whatever batches the counts arrive.
+This is a mergeable Misra-Gries summary (Agarwal et al., 2012). It is one row, or no row before
+anything has been counted. Its counters are never too high, and are too low by ``undercount`` at
+most. With ``k`` counters that is no more than ``total / (k + 1)``, in whatever batches the counts
+arrive.
 """
 
 from decimal import Decimal
@@ -31,8 +32,9 @@ def absorb(summary: DataFrame, counts: DataFrame, counters: int = COUNTERS) -> D
     # Taking the first count that does not fit off all counts leaves at most ``counters`` of them.
     cut = F.zeroifnull(F.get("largest", counters)["count"])
     survivors = F.filter("largest", lambda one: one["count"] > cut)
+    lowered = F.transform(survivors, lambda one: one.withField("count", one["count"] - cut))
     return largest.select(
-        F.transform(survivors, lambda one: one.withField("count", one["count"] - cut)).alias("counters"),
+        lowered.alias("counters"),
         (_sum(summary, "total") + _sum(counts, "count")).alias("total"),
         (_sum(summary, "undercount") + cut).alias("undercount"),
     )
@@ -41,8 +43,8 @@ def absorb(summary: DataFrame, counts: DataFrame, counters: int = COUNTERS) -> D
 def frequent_products(summary: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """``product_id, estimate, total_messages`` of all products that may have ``min_share``."""
     counters = summary.select(F.inline("counters"), "total", "undercount")
-    may_reach = F.col("count") + F.col("undercount") >= F.col("total") * F.lit(Decimal(str(min_share)))
-    return counters.where(may_reach).selectExpr(
+    needed = F.col("total") * F.lit(Decimal(str(min_share)))
+    return counters.where(F.col("count") + F.col("undercount") >= needed).selectExpr(
         "product_id", "count AS estimate", "total AS total_messages"
     )
 

@@ -23,8 +23,8 @@ def from_history(ratings: DataFrame, length: int = RECENT_LENGTH) -> DataFrame:
 
 def to_lists(recents: DataFrame) -> DataFrame:
     """The form of the key-value store: ``list_key`` and ``entries`` of ``product:score``."""
-    entry = F.concat_ws(":", "product_id", "score").alias("text")
-    lists = recents.groupBy("user_id").agg(collect_in_order(entry).getField("text").alias("entries"))
+    entries = collect_in_order(F.concat_ws(":", "product_id", "score").alias("text"))
+    lists = recents.groupBy("user_id").agg(entries.text.alias("entries"))
     return lists.select(recent_key(F.col("user_id")).alias("list_key"), "entries")
 
 
@@ -35,6 +35,7 @@ def pushed(recents: DataFrame, events: DataFrame, length: int = RECENT_LENGTH) -
     be passed in again with further events, even ones that arrive out of order.
     """
     events = events.select("user_id", "product_id", "score", "msg_no")
-    entries = recents.withColumnRenamed("pos", "old_pos").unionByName(events, True)
+    entries = recents.withColumnRenamed("pos", "old_pos")
+    entries = entries.unionByName(events, allowMissingColumns=True)
     latest = top_per_group(entries, ["user_id"], [F.desc_nulls_last("msg_no"), "old_pos"], length)
     return latest.select("user_id", "pos", "product_id", "score", "msg_no")

@@ -1,8 +1,11 @@
 """The similarity store: one row per product, with ``recs`` holding its similar products.
 
-Its flat form has one row ``product_id, other_id, sim`` per ordered pair.
+Its flat form has one row ``product_id, other_id, sim`` per ordered pair. An entry without a product
+or a finite score is broken and ignored. Of a product listed twice, the last entry counts.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,28 +17,32 @@ _PAIR = ["product_id", "other_id"]
 
 
 def flatten(lists: DataFrame) -> DataFrame:
-    """The pairs of a store, without a shuffle. Of a product listed twice, the last entry counts."""
-    return lists.select("product_id", F.inline(_effective(F.col("recs"))).alias("other_id", "sim"))
+    """The pairs that count, without a shuffle. Further columns of the store are kept."""
+    return _as_pairs(lists, _effective(F.col("recs")))
+
+
+def as_pairs(ranked_lists: DataFrame) -> DataFrame:
+    """As ``flatten``, for a store in which every entry is known to count."""
+    return _as_pairs(ranked_lists, F.col("recs"))
 
 
 def ranked(lists: DataFrame) -> DataFrame:
-    """The store as online scoring reads it: only effective entries, the most similar first."""
+    """The store with only the entries that count: the most similar first, ties by product."""
     keyed = F.transform(
-        _effective(F.col("recs")), lambda entry: _sortable(entry.score, entry.product_id, entry.score)
+        _effective(F.col("recs")), lambda one: _sortable(one.score, one.product_id, one.score)
     )
-    return lists.select("product_id", F.sort_array(keyed).getField("entry").alias("recs"))
+    return lists.withColumn("recs", F.sort_array(keyed).getField("entry"))
 
 
 def nest(pairs: DataFrame) -> DataFrame:
-    """A ranked store from computed pairs. Lists are complete, so none is longer than the catalog."""
+    """A ranked store from computed pairs. Lists are complete, and bounded by the catalog."""
     keyed = _sortable(order_value("sim"), F.col("other_id"), F.col("sim"))
     recs = F.sort_array(F.collect_list(keyed)).getField("entry")
     return pairs.groupBy("product_id").agg(recs.alias("recs"))
 
 
-def as_pairs(ranked_lists: DataFrame) -> DataFrame:
-    """The pairs of a store that holds only effective entries."""
-    return ranked_lists.select("*", F.inline("recs").alias("other_id", "sim")).drop("recs")
+def unbroken(recs: Column) -> Column:
+    return F.filter(recs, lambda entry: entry.product_id.isNotNull() & is_finite(entry.score))
 
 
 def differences(old_pairs: DataFrame, new_pairs: DataFrame, tolerance: float = 1e-4) -> DataFrame:
@@ -60,7 +67,7 @@ def audit(
     entry_counts = lists.select(
         "product_id",
         F.size(recs).cast("bigint").alias("entries"),
-        (F.size(recs) - F.size(_unbroken(recs))).cast("bigint").alias("broken"),
+        (F.size(recs) - F.size(unbroken(recs))).cast("bigint").alias("broken"),
     )
     pairs = flatten(lists)
     reverse = pairs.selectExpr("other_id AS product_id", "product_id AS other_id", "1 AS answered")
@@ -78,23 +85,30 @@ def audit(
     return counts.withColumn("pairs", repeated).withColumnRenamed("pairs", "repeated")
 
 
-def _unbroken(recs: Column) -> Column:
-    return F.filter(recs, lambda entry: entry.product_id.isNotNull() & is_finite(entry.score))
+def _as_pairs(lists: DataFrame, entries: Column) -> DataFrame:
+    return lists.select("*", F.inline(entries).alias("other_id", "sim")).drop("recs")
 
 
 def _effective(recs: Column) -> Column:
-    """Each product's last unbroken entry, found by sorting the list by product and place."""
-    placed = F.transform(
-        _unbroken(recs),
-        lambda entry, place: F.struct(entry.product_id.alias("id"), place, entry.alias("entry")),
-    )
+    """Each product's last unbroken entry, in no particular order."""
 
-    def last_of_each(entries: Column) -> Column:
-        is_last = F.filter(entries, lambda one, at: ~one.id.eqNullSafe(F.get(entries, at + 1).id))
+    def last_of_each(placed: Column) -> Column:
+        is_last = F.filter(placed, lambda one, at: ~one.id.eqNullSafe(F.get(placed, at + 1).id))
         return is_last.getField("entry")
 
-    # Going through a one-element array sorts the list once instead of once per entry.
-    return F.transform(F.array(F.sort_array(placed)), last_of_each)[0]
+    def without_repeats(entries: Column) -> Column:
+        placed = F.transform(
+            entries, lambda one, at: F.struct(one.product_id.alias("id"), at, one.alias("entry"))
+        )
+        has_repeats = F.size(F.array_distinct(entries.product_id)) < F.size(entries)
+        return F.when(has_repeats, _let(F.sort_array(placed), last_of_each)).otherwise(entries)
+
+    return _let(unbroken(recs), without_repeats)
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def _sortable(order: Column, product_id: Column, score: Column) -> Column:

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from shelfrank.operators import recents, similar_lists
+from shelfrank.operators import recents
 from shelfrank.operators.catalog import product_rows
 from shelfrank.operators.parsing import accepted, parse_messages
-from shelfrank.sources.scratch import materialize
 from shelfrank.sources.streams import Folder
 from shelfrank.sources.warehouse import Warehouse
 from shelfrank.tables import (
     APP_LOGS,
     PRODUCT_LINES,
+    RATING_LINES,
     RATING_MESSAGES,
     RATINGS,
     RECENT_LISTS,
@@ -21,6 +21,10 @@ from shelfrank.tables import (
 class Inputs(Warehouse):
     """A warehouse that also holds the delivered files and archives of the two streams."""
 
+    def delivered_files(self) -> tuple[DataFrame, DataFrame]:
+        """The lines of the catalog file and of the rating file."""
+        return self.read(PRODUCT_LINES), self.read(RATING_LINES)
+
     def ratings(self) -> DataFrame:
         return self.read(RATINGS)
 
@@ -34,9 +38,8 @@ class Inputs(Warehouse):
     def recents(self) -> DataFrame:
         return recents.from_lists(self.read(RECENT_LISTS))
 
-    def ranked_lists(self) -> DataFrame:
-        """The similarity store, cleaned and sorted once for the several joins of online scoring."""
-        return materialize(similar_lists.ranked(self.read(SIMILAR_LISTS)))
+    def similar_lists(self) -> DataFrame:
+        return self.read(SIMILAR_LISTS)
 
     def log_stream(self) -> Folder:
         return Folder(self.location(APP_LOGS), self.format)

@@ -1,28 +1,34 @@
 """Loading, checking and repairing the stored data."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfrank.operators import ratings, similar_lists
 from shelfrank.operators.factors import stack_kinds
-from shelfrank.plans import loading, models, stores
+from shelfrank.operators.serving import latest_documents
+from shelfrank.plans import documents, loading, models, stores
 from shelfrank.queries import sql
 from shelfrank.queries.inputs import Inputs
+from shelfrank.sources.documents import DocumentStore
 from shelfrank.sources.keys import KeySet
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, new_folder
 from shelfrank.sources.warehouse import Warehouse
-from shelfrank.tables import PRODUCT_LINES, PRODUCTS, RATING_LINES, RATINGS, SIMILAR_LISTS
+from shelfrank.tables import PRODUCT_LINES, PRODUCTS, RATING_LINES, RATINGS, STORED_RECS
 
 
 def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the catalog file and the rating file, and describe the two stored tables."""
     inputs, target = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    loading.load_files(inputs.read(PRODUCT_LINES), inputs.read(RATING_LINES), target)
+    loading.load_files(*inputs.delivered_files(), target)
     return loading.load_summary(target)
 
 
 LOAD_TABLES_SQL = f"""
 SELECT 'product' AS table_name, (SELECT count(*) FROM product_lines) AS lines_read,
-       count(*) AS rows_stored, (SELECT count(*) FROM product_lines) - count(*) AS lines_quarantined,
+       count(*) AS rows_stored,
+       (SELECT count(*) FROM product_lines) - count(*) AS lines_quarantined,
        count(DISTINCT product_id) AS products, NULL AS users, NULL AS score_sum
 FROM {sql.PRODUCTS}
 UNION ALL
@@ -56,7 +62,7 @@ LOAD_RATINGS_SQL = f"SELECT * FROM {sql.DELIVERED}"
 def load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of either file that a load rejects, with the reason."""
     inputs, target = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    loading.check_files(inputs.read(PRODUCT_LINES), inputs.read(RATING_LINES), target)
+    loading.check_files(*inputs.delivered_files(), target)
     return target.read(loading.LOAD_QUARANTINE)
 
 
@@ -87,7 +93,8 @@ SELECT user_id, product_id, score, ts,
 FROM (SELECT * FROM {sql.TRAINABLE} UNION ALL BY NAME SELECT * FROM {sql.DELIVERED})
 WINDOW pair AS (PARTITION BY user_id, product_id)
 QUALIFY row_number() OVER (
-    PARTITION BY user_id, product_id ORDER BY ts DESC NULLS LAST, line_no DESC NULLS LAST, score DESC) = 1
+    PARTITION BY user_id, product_id
+    ORDER BY ts DESC NULLS LAST, line_no DESC NULLS LAST, score DESC) = 1
 """
 
 
@@ -148,6 +155,39 @@ GROUP BY kind, id
 """
 
 
+def exchange_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export four tables as the application's collections, and count what can be read back."""
+    inputs, store = Inputs(spark, data_dir), DocumentStore(new_folder(spark, "documents"))
+    contents = {
+        "Product": inputs.products(),
+        "Rating": inputs.ratings(),
+        "ProductRecs": inputs.similar_lists(),
+        "StreamRecs": latest_documents(inputs.read(STORED_RECS)),
+    }
+    documents.export_collections(spark, contents, store)
+
+    def counted(name: str) -> DataFrame:
+        rows = documents.read_collection(spark, store, name)
+        entries = F.size("recs") if "recs" in rows.columns else F.lit(0)
+        return rows.agg(
+            F.lit(name).alias("collection"),
+            F.count("*").alias("documents"),
+            F.zeroifnull(F.sum(entries)).alias("list_entries"),
+        )
+
+    return reduce(DataFrame.unionByName, map(counted, contents))
+
+
+EXCHANGE_DOCUMENTS_SQL = f"""
+SELECT 'Product' AS collection, count(*) AS documents, 0 AS list_entries FROM {sql.PRODUCTS}
+UNION ALL SELECT 'Rating', count(*), 0 FROM ratings
+UNION ALL SELECT 'ProductRecs', count(*), CAST(coalesce(sum(len(recs)), 0) AS BIGINT)
+FROM similar_lists
+UNION ALL SELECT 'StreamRecs', count(*), CAST(coalesce(sum(len(recs)), 0) AS BIGINT)
+FROM {sql.LATEST_DOCUMENTS}
+"""
+
+
 def compact_stored_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online store after dropping the documents that racing writers left behind."""
     return stores.compact_documents(Inputs(spark, data_dir), Warehouse.scratch(spark))
@@ -159,7 +199,7 @@ COMPACT_STORED_RECS_SQL = f"SELECT * FROM {sql.LATEST_DOCUMENTS}"
 def audit_similar_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broken, repeated, weak, one-way and unlisted entries of each similarity list."""
     inputs = Inputs(spark, data_dir)
-    return similar_lists.audit(inputs.read(SIMILAR_LISTS), inputs.products())
+    return similar_lists.audit(inputs.similar_lists(), inputs.products())
 
 
 AUDIT_SIMILAR_LISTS_SQL = f"""

@@ -12,7 +12,7 @@ from shelfrank.queries.inputs import Inputs
 from shelfrank.settings import LIST_LENGTH, AlsSettings
 from shelfrank.sources.table import Table
 from shelfrank.sources.warehouse import Warehouse
-from shelfrank.tables import PRODUCT_FACTORS, PRODUCT_LINES, RATING_LINES, SIMILAR_LISTS, USER_RECS
+from shelfrank.tables import PRODUCT_FACTORS, SIMILAR_LISTS, USER_RECS
 
 # 2024-10-01 00:00 UTC in epoch seconds.
 HOLDOUT_START = 1_727_740_800
@@ -32,13 +32,14 @@ def offline_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
             F.slice(recs, 1, LIST_LENGTH).alias("recs"),
         )
 
-    return stack_kinds(with_lists(model.users, USER_RECS), with_lists(model.products, SIMILAR_LISTS))
+    users = with_lists(model.users, USER_RECS)
+    return stack_kinds(users, with_lists(model.products, SIMILAR_LISTS))
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole batch path on the two delivered files, and report on each rated product."""
     inputs, target = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    nightly.run_nightly(lambda: (inputs.read(PRODUCT_LINES), inputs.read(RATING_LINES)), target, "1")
+    nightly.run_nightly(inputs.delivered_files, target, run_id="first")
     return nightly.product_report(target)
 
 
@@ -124,8 +125,9 @@ def model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MODEL_RMSE_SQL = f"""
-SELECT count(*) AS rating_count, count(*) - count(v) AS no_user, count(v) - count(miss) AS no_product,
-       count(miss) AS scored_rows, sqrt(avg(miss * miss)) AS rmse, avg(abs(miss)) AS mae
+SELECT count(*) AS rating_count, count(*) - count(v) AS no_user,
+       count(v) - count(miss) AS no_product, count(miss) AS scored_rows,
+       sqrt(avg(miss * miss)) AS rmse, avg(abs(miss)) AS mae
 FROM (SELECT u.v, score - list_dot_product(u.v, p.v) AS miss FROM {sql.TRAINABLE}
       LEFT JOIN {sql.USER_VECTORS} u USING (user_id)
       LEFT JOIN {sql.PRODUCT_VECTORS} p USING (product_id))
@@ -147,9 +149,10 @@ per_user AS (
     SELECT k, user_id, count(*) AS liked, count(*) FILTER (pos <= k) AS hits,
            coalesce(sum(1 / log2(pos + 1)) FILTER (pos <= k), 0) AS gain
     FROM liked GROUP BY k, user_id)
-SELECT k, count(user_id) AS users, avg(hits / k) AS precision_at_k, avg(hits / liked) AS recall_at_k,
-       avg(sign(hits)) AS hit_rate,
-       avg(gain / list_sum(list_transform(range(least(k, liked)), lambda i: 1 / log2(i + 2)))) AS ndcg
+SELECT k, count(user_id) AS users, avg(hits / k) AS precision_at_k,
+       avg(hits / liked) AS recall_at_k, avg(sign(hits)) AS hit_rate,
+       avg(gain / list_sum(list_transform(range(least(k, liked)), lambda i: 1 / log2(i + 2))))
+           AS ndcg
 FROM (SELECT unnest([5, 10, 20]) AS k) LEFT JOIN per_user USING (k) GROUP BY k
 """
 

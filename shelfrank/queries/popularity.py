@@ -76,9 +76,11 @@ TRENDING_PRODUCTS_SQL = f"""
 WITH counts AS (SELECT *, yearmonth // 100 * 12 + yearmonth % 100 AS months FROM {_MONTHLY_COUNTS}),
 gains AS (
     SELECT now.yearmonth, now.product_id, now.rating_count,
-           coalesce(before.rating_count, 0) AS previous_count, now.rating_count - previous_count AS gain
+           coalesce(before.rating_count, 0) AS previous_count,
+           now.rating_count - previous_count AS gain
     FROM counts now
-    LEFT JOIN counts before ON before.product_id = now.product_id AND before.months = now.months - 1)
+    LEFT JOIN counts before
+        ON before.product_id = now.product_id AND before.months = now.months - 1)
 SELECT yearmonth, {sql.position("yearmonth", "gain DESC, product_id")}, product_id, rating_count,
        previous_count, gain
 FROM gains WHERE gain > 0 QUALIFY pos <= 20

@@ -12,12 +12,14 @@ def integer(text: str) -> str:
 
 def decimal(text: str) -> str:
     text = unpad(text)
-    return rf"""CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    return f"""CASE WHEN regexp_full_match({text}, '{pattern}')
         AND isfinite(TRY_CAST({text} AS DOUBLE)) THEN TRY_CAST({text} AS DOUBLE) END"""
 
 
 def yearmonth(ts: str, zone: str = "UTC") -> str:
-    local = f"timezone('{zone}', to_timestamp(CASE WHEN {ts} BETWEEN 0 AND 253402300799 THEN {ts} END))"
+    valid = f"CASE WHEN {ts} BETWEEN 0 AND 253402300799 THEN {ts} END"
+    local = f"timezone('{zone}', to_timestamp({valid}))"
     return f"CAST(year({local}) * 100 + month({local}) AS INT)"
 
 
@@ -26,6 +28,10 @@ def labels(text: str) -> str:
     return f"list_distinct(list_filter({pieces}, lambda piece: piece <> ''))"
 
 
+def position(partition: str, order: str) -> str:
+    return f"CAST(row_number() OVER (PARTITION BY {partition} ORDER BY {order}) AS INT) AS pos"
+
+
 def parsed_ratings(table: str, column: str, separator: str) -> str:
     """All rows of a table, with the fields ``f`` of a text column and the rating they hold."""
     return f"""(
@@ -46,12 +52,15 @@ def _vectors(table: str, key: str) -> str:
         WHERE len(features) = 50 AND len(list_filter(features, lambda x: isfinite(x))) = 50)"""
 
 
-WELL_FORMED = "user_id IS NOT NULL AND product_id IS NOT NULL AND score IS NOT NULL AND ts IS NOT NULL"
+WELL_FORMED = (
+    "user_id IS NOT NULL AND product_id IS NOT NULL AND score IS NOT NULL AND ts IS NOT NULL"
+)
 ARRIVAL = "CAST(floor(epoch_us(received_at) / 1e6) AS BIGINT)"
 ARRIVAL_DAY = "CAST(make_timestamp(epoch_us(received_at)) AS DATE)"
 
 TRAINABLE = """(
-    SELECT * FROM ratings WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND isfinite(score))"""
+    SELECT * FROM ratings
+    WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND isfinite(score))"""
 
 EVENTS = events("rating_messages")
 
@@ -65,7 +74,8 @@ PRODUCTS = f"""(
     FROM (SELECT line_no, string_split(line, '^') AS f FROM product_lines)
     WHERE len(f) >= 7 AND product_id IS NOT NULL)"""
 
-CATALOG = f"(SELECT * FROM {PRODUCTS} QUALIFY line_no = max(line_no) OVER (PARTITION BY product_id))"
+CATALOG = f"""(
+    SELECT * FROM {PRODUCTS} QUALIFY line_no = max(line_no) OVER (PARTITION BY product_id))"""
 
 PAYLOADS = f"""(
     SELECT log_no AS msg_no, received_at,
@@ -98,7 +108,8 @@ PRODUCT_VECTORS = _vectors("product_factors", "product_id")
 COSINES = f"""(
     WITH sized AS (
         SELECT *, sqrt(list_dot_product(v, v)) AS size FROM {PRODUCT_VECTORS} WHERE size > 0)
-    SELECT a.product_id, b.product_id AS other_id, list_dot_product(a.v, b.v) / (a.size * b.size) AS sim
+    SELECT a.product_id, b.product_id AS other_id,
+           list_dot_product(a.v, b.v) / (a.size * b.size) AS sim
     FROM sized a JOIN sized b ON a.product_id <> b.product_id)"""
 
 POSITIVE_PREDICTIONS = f"""(
@@ -106,18 +117,12 @@ POSITIVE_PREDICTIONS = f"""(
     FROM {USER_VECTORS} u JOIN {PRODUCT_VECTORS} p ON list_dot_product(u.v, p.v) > 0)"""
 
 USER_LISTS = f"""(
-    SELECT user_id,
-           CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS INT) AS pos,
-           product_id, score
+    SELECT user_id, {position("user_id", "score DESC, product_id")}, product_id, score
     FROM {POSITIVE_PREDICTIONS} QUALIFY pos <= 20)"""
 
 
-def position(partition: str, order: str) -> str:
-    return f"CAST(row_number() OVER (PARTITION BY {partition} ORDER BY {order}) AS INT) AS pos"
-
-
 def period_statistics(added: str) -> str:
-    """Count and mean per product, by month and for all time, of the history plus further ratings."""
+    """Count and mean per product, by month and for all time, of the history plus ``added``."""
     return f"""
     WITH rated AS (
         SELECT product_id, score, ts FROM ratings WHERE product_id IS NOT NULL
@@ -133,7 +138,8 @@ def candidates(requests: str, pairs: str = STORED_PAIRS, rated: str = "ratings")
     return f"""(
         SELECT user_id, product_id, {position("user_id, product_id", "sim DESC, other_id")},
                other_id AS candidate_id, sim
-        FROM (SELECT DISTINCT user_id, product_id FROM {requests}) q JOIN {pairs} s USING (product_id)
+        FROM (SELECT DISTINCT user_id, product_id FROM {requests}) q
+        JOIN {pairs} s USING (product_id)
         WHERE NOT EXISTS (
             SELECT 1 FROM {rated} r WHERE r.user_id = q.user_id AND r.product_id = s.other_id)
         QUALIFY pos <= 20)"""

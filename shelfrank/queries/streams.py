@@ -1,7 +1,6 @@
 """The streaming jobs, each run over the archived stream until it is drained."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfrank.operators.heavy_hitters import frequent_products
 from shelfrank.operators.parsing import RATING_COLUMNS
@@ -15,22 +14,16 @@ from shelfrank.queries import sql
 from shelfrank.queries.inputs import Inputs
 from shelfrank.sources.warehouse import Warehouse
 from shelfrank.streaming import ingest, live, logs, model_tracking, popularity
-from shelfrank.streaming.online import OnlineJob, StatefulOnlineJob, online_lists
+from shelfrank.streaming.online import OnlineJob, StatefulOnlineJob, online_entries, online_lists
 from shelfrank.streaming.retraining import RETRAINING_LOG
 from shelfrank.streaming.runner import DRAIN
 from shelfrank.streaming.similarity import PublishedSimilarity
-from shelfrank.tables import SIMILAR_LISTS, STORED_RECS
+from shelfrank.tables import STORED_RECS
 
 # 2025-01-01 00:00 UTC in epoch seconds.
 SWAP_TIME = 1_735_689_600
 
 
-def _stored_entries(target: Warehouse, *extras: str) -> DataFrame:
-    """The online store, one row per entry. An empty list shows as one row with ``pos`` 0."""
-    entries = unnest_lists(online_lists(target), keep_empty=True)
-    return entries.select("user_id", "pos", "product_id", "score", *extras)
-
-
 def _deciding(events: str) -> str:
     return f"""(
         SELECT * FROM {events} WHERE product_id IN (SELECT product_id FROM similar_lists)
@@ -64,7 +57,7 @@ def online_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's list after the online job has worked through the rating stream."""
     inputs, target = Inputs(spark, data_dir), Warehouse.scratch(spark)
     OnlineJob(inputs, target).start(inputs.message_stream(), DRAIN)
-    return _stored_entries(target)
+    return online_entries(target)
 
 
 ONLINE_RECOMMEND_SQL = f"WITH deciding AS {_deciding(sql.EVENTS)} {_entries(_DECIDING_SCORES)}"
@@ -74,7 +67,7 @@ def logs_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's list after the live path has run on raw logs, with the deciding log line."""
     inputs, target = Inputs(spark, data_dir), Warehouse.scratch(spark)
     live.start_live_path(inputs.log_stream(), inputs, target, DRAIN)
-    return _stored_entries(target, "msg_no").withColumnRenamed("msg_no", "log_no")
+    return online_entries(target, "msg_no").withColumnRenamed("msg_no", "log_no")
 
 
 LOGS_TO_RECOMMENDATIONS_SQL = f"""
@@ -91,7 +84,7 @@ def continuous_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs, target = Inputs(spark, data_dir), Warehouse.scratch(spark)
     live.start_learning_loop(inputs.log_stream(), inputs, target, DRAIN)
-    entries = _stored_entries(target, "msg_no", "sim_version").withColumnRenamed("msg_no", "log_no")
+    entries = online_entries(target, "msg_no", "sim_version").withColumnRenamed("msg_no", "log_no")
     chosen = target.read(RETRAINING_LOG).where("is_best")
     return entries.join(chosen, "sim_version", "left").select(
         *entries.columns, "factor_rank", "reg_lambda", "rmse", "baseline_rmse"
@@ -112,7 +105,8 @@ lists AS (
     SELECT user_id, msg_no,
            coalesce(list(struct_pack(product_id, score) ORDER BY pos) FILTER (pos > 0), []) AS recs
     FROM ({_entries(_DECIDING_SCORES, ", msg_no")}) GROUP BY 1, 2
-    UNION ALL SELECT user_id, NULL, recs FROM {sql.LATEST_DOCUMENTS} ANTI JOIN deciding USING (user_id)),
+    UNION ALL
+    SELECT user_id, NULL, recs FROM {sql.LATEST_DOCUMENTS} ANTI JOIN deciding USING (user_id)),
 counts AS (
     SELECT user_id, count(recs) AS applied, count(*) - count(recs) AS skipped
     FROM {sql.EVENTS} LEFT JOIN similar_lists USING (product_id) GROUP BY user_id)
@@ -125,12 +119,13 @@ def stream_recommend_stateful(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's list when the stream itself keeps their recent and rated products current."""
     inputs, target = Inputs(spark, data_dir), Warehouse.scratch(spark)
     StatefulOnlineJob(inputs, target).start(inputs.message_stream(), DRAIN)
-    return _stored_entries(target, "msg_no")
+    return online_entries(target, "msg_no")
 
 
 STREAM_RECOMMEND_STATEFUL_SQL = f"""
 WITH deciding AS {_deciding(sql.EVENTS)},
-known AS (SELECT e.* FROM {sql.EVENTS} e JOIN deciding d USING (user_id) WHERE e.msg_no <= d.msg_no),
+known AS (
+    SELECT e.* FROM {sql.EVENTS} e JOIN deciding d USING (user_id) WHERE e.msg_no <= d.msg_no),
 rated AS (SELECT user_id, product_id FROM ratings UNION SELECT user_id, product_id FROM known),
 recents AS (
     SELECT * FROM (SELECT * FROM known UNION ALL BY NAME SELECT * FROM {sql.RECENTS})
@@ -144,10 +139,10 @@ def stream_similarity_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's list when the stored model's similarity takes over at the start of 2025."""
     inputs, target = Inputs(spark, data_dir), Warehouse.scratch(spark)
     published = PublishedSimilarity(target)
-    published.publish(1, ranked(inputs.read(SIMILAR_LISTS)))
+    published.publish(1, ranked(inputs.similar_lists()))
     published.publish(2, similar_lists_of(load_product_vectors(inputs)), SWAP_TIME)
     OnlineJob(inputs, target, published).start(inputs.message_stream(), DRAIN)
-    return _stored_entries(target, "sim_version")
+    return online_entries(target, "sim_version")
 
 
 STREAM_SIMILARITY_SWAP_SQL = f"""
@@ -199,8 +194,10 @@ def stream_recent_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_RECENT_RATINGS_SQL = f"""
-SELECT user_id, {sql.position("user_id", "msg_no DESC NULLS LAST, place")}, product_id, score, msg_no
-FROM (SELECT * FROM {sql.EVENTS} UNION ALL BY NAME SELECT * RENAME (pos AS place) FROM {sql.RECENTS})
+SELECT user_id, {sql.position("user_id", "msg_no DESC NULLS LAST, place")},
+       product_id, score, msg_no
+FROM (SELECT * FROM {sql.EVENTS}
+      UNION ALL BY NAME SELECT * RENAME (pos AS place) FROM {sql.RECENTS})
 QUALIFY pos <= 21
 """
 

@@ -1,4 +1,4 @@
-"""Small metadata files on whatever file system the session can reach (HDFS, object store, disk)."""
+"""Small metadata files on any file system that the session can reach."""
 
 import json
 import uuid

@@ -5,36 +5,39 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.operators.joins import lookup_join
+
 # Up to this many ids become a filter that the scan applies; up to this many are broadcast.
 MAX_LISTED_KEYS = 1_000
 MAX_BROADCAST_KEYS = 2_000_000
 
 
 class KeySet:
-    """The distinct ids of one column, counted once and then applied to any number of tables.
+    """The ids in one column of a frame, to be applied to any number of tables.
 
     A few ids are pushed into the scan, where they skip folders and row groups. More are
     broadcast, so the table is still not shuffled. Beyond that it is an ordinary semi join.
+    The frame is counted to choose between these, unless ``at_most`` bounds its rows.
     """
 
-    def __init__(self, frame: DataFrame, column: str) -> None:
-        self._keys = frame.select(F.col(column).alias("wanted_key")).dropna().distinct()
-        self._listed = [key for (key,) in self._keys.head(MAX_LISTED_KEYS + 1)]
-        if len(self._listed) > MAX_LISTED_KEYS:
-            self._listed = None
-            if self._keys.count() <= MAX_BROADCAST_KEYS:
-                self._keys = F.broadcast(self._keys)
+    def __init__(self, frame: DataFrame, column: str, at_most: int | None = None) -> None:
+        keys = frame.select(F.col(column).alias("key")).dropna()
+        rows = keys.count() if at_most is None else at_most
+        self._listed = {key for (key,) in keys.collect()} if rows <= MAX_LISTED_KEYS else None
+        self._keys = F.broadcast(keys) if rows <= MAX_BROADCAST_KEYS else keys.distinct()
+
+    def restrict(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows whose ``column`` is one of the ids."""
+        if self._listed is not None:
+            return rows.where(_is_among(column, self._listed))
+        return _semi_join(rows, self._keys.toDF(column))
 
-    def restrict(self, rows: DataFrame, column: str, prefix: str | None = None) -> DataFrame:
-        """The rows whose ``column`` is one of the ids, or is ``prefix`` followed by one."""
+    def restrict_by_name(self, rows: DataFrame, column: str, prefix: str) -> DataFrame:
+        """The rows whose text ``column`` is ``prefix`` followed by one of the ids."""
         if self._listed is not None:
-            if prefix is None:
-                return rows.where(_is_among(column, self._listed))
             return rows.where(F.col(column).isin([f"{prefix}{key}" for key in self._listed]))
-        wanted = F.col("wanted_key")
-        if prefix is not None:
-            wanted = F.concat(F.lit(prefix), wanted.cast("string"))
-        return rows.join(self._keys, F.col(column) == wanted, "left_semi")
+        name = F.concat(F.lit(prefix), F.col("key").cast("string"))
+        return _semi_join(rows, self._keys.select(name.alias(column)))
 
     def in_buckets(self, column: str, buckets: int) -> Column:
         """Whether ``column`` names a bucket that may hold one of the ids."""
@@ -43,7 +46,11 @@ class KeySet:
         return _is_among(column, {key % buckets for key in self._listed})
 
 
+def _semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    return lookup_join(rows, wanted, wanted.columns, "left_semi").select(*rows.columns)
+
+
 def _is_among(column: str, numbers: Iterable[int]) -> Column:
     """``isin`` for integers, sent to the JVM in one call instead of one call per value."""
-    listed = ", ".join(f"{number:d}" for number in numbers)
+    listed = ", ".join(f"{number:d}" for number in sorted(numbers))
     return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)

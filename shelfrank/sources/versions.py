@@ -51,9 +51,9 @@ class _Commit:
 class VersionedFolder:
     """The committed versions of one table."""
 
-    def __init__(self, spark: SparkSession, location: str, table: Table) -> None:
+    def __init__(self, spark: SparkSession, root: str, table: Table) -> None:
         self._spark = spark
-        self._root = f"{location}/_versions"
+        self._root = root
         self._table = table
 
     def exists(self) -> bool:

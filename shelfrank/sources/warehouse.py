@@ -14,6 +14,8 @@ from shelfrank.sources.scratch import new_folder
 from shelfrank.sources.table import Table
 from shelfrank.sources.versions import Batch, VersionedFolder
 
+FORMATS = ("parquet", "orc", "json")
+
 _BUCKET = "key_bucket"
 _SELF_DESCRIBING = ("parquet", "orc")
 
@@ -22,10 +24,13 @@ _SELF_DESCRIBING = ("parquet", "orc")
 class Warehouse:
     """Tables kept as ``<root>/<name>.<format>``, each a file or a folder.
 
+    A versioned table is written to ``<root>/<name>.versions``. Until that happens, a plain table
+    of the same name, such as an imported one, is read in its place.
+
     Attributes:
-        format: file format of the tables that are not versioned.
-        buckets: folders per table that is stored for lookup; best a prime.
-        locations: tables that lie somewhere else, by name.
+        format: file format of the plain tables.
+        buckets: folders per plain table that is stored for lookup; best a prime.
+        locations: plain tables that lie somewhere else, by name.
     """
 
     spark: SparkSession
@@ -47,7 +52,7 @@ class Warehouse:
         return f"{self.root}/_progress/{job}"
 
     def exists(self, table: Table) -> bool:
-        return self._is_committed(table) or self._has_plain(table)
+        return self._is_committed(table) or files.exists(self.spark, self.location(table))
 
     def read(self, table: Table, keys: KeySet | None = None) -> DataFrame:
         """The table, with its schema checked; with ``keys``, only rows of those lookup keys."""
@@ -78,7 +83,7 @@ class Warehouse:
 
     def upsert(self, table: Table, changes: DataFrame, batch: Batch) -> None:
         """Merge at most one row per key into a versioned table, atomically and exactly once."""
-        if self._has_plain(table) and not self._is_committed(table):
+        if files.exists(self.spark, self.location(table)) and not self._is_committed(table):
             self.write(table, self.read(table))
         self._versions(table).upsert(changes, batch)
 
@@ -98,23 +103,18 @@ class Warehouse:
 
     def _write_plain(self, table: Table, rows: DataFrame) -> None:
         if table.lookup_key is None:
-            rows.write.save(self.location(table), self.format, "overwrite")
+            rows.write.format(self.format).mode("overwrite").save(self.location(table))
             return
         # Rebalancing gives the bucket of a very frequent key several writers.
-        (
+        arranged = (
             rows.withColumn(_BUCKET, F.pmod(table.lookup_key, F.lit(self.buckets)).cast("int"))
             .hint("rebalance", _BUCKET)
             .sortWithinPartitions(_BUCKET, table.lookup_key)
-            .write.save(self.location(table), self.format, "overwrite", partitionBy=_BUCKET)
         )
+        writer = arranged.write.partitionBy(_BUCKET).option("partitionOverwriteMode", "static")
+        writer.format(self.format).mode("overwrite").save(self.location(table))
         files.create_json(self.spark, self._layout_file(table), {"buckets": self.buckets})
 
-    def _has_plain(self, table: Table) -> bool:
-        location = self.location(table)
-        return files.is_file(self.spark, location) or bool(
-            files.matching(self.spark, f"{location}/[^_.]*")
-        )
-
     def _stored_buckets(self, table: Table) -> int | None:
         if table.lookup_key and files.exists(self.spark, self._layout_file(table)):
             return files.read_json(self.spark, self._layout_file(table))["buckets"]
@@ -129,4 +129,4 @@ class Warehouse:
     def _versions(self, table: Table) -> VersionedFolder:
         if not table.versioned:
             raise ValueError(f"{table.name} is not a versioned table")
-        return VersionedFolder(self.spark, self.location(table), table)
+        return VersionedFolder(self.spark, f"{self.root}/{table.name}.versions", table)

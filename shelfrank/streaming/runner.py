@@ -54,6 +54,14 @@ def stopped_on_error() -> Iterator[list[StreamingQuery]]:
         raise
 
 
+def follow(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    with stopped_on_error() as running:
+        running.extend(queries)
+        while running:
+            running[:] = [query for query in running if not query.awaitTermination(timeout=1)]
+
+
 def batch_writer(
     stream: DataFrame, target: Warehouse, job: str, handle: BatchHandler
 ) -> DataStreamWriter:

@@ -35,7 +35,9 @@ PRODUCT_FACTORS = Table(
 
 # Each user's offline list, and each product's similar products.
 USER_RECS = Table("user_recs", f"user_id bigint, {RECS_DDL}")
-SIMILAR_LISTS = Table("similar_lists", f"product_id bigint, {RECS_DDL}", "product_id", versioned=True)
+SIMILAR_LISTS = Table(
+    "similar_lists", f"product_id bigint, {RECS_DDL}", "product_id", versioned=True
+)
 
 # Online lists as a document store leaves them: a user can have several documents.
 STORED_RECS = Table(
