@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -31,7 +33,7 @@ def assert_same_rows(
 ) -> None:
     """The same rows in any order, with floating-point values within the tolerance."""
     actual, expected = sorted_rows(actual), sorted_rows(expected)
-    for found, wanted in zip(actual, expected):
+    for found, wanted in zip(actual, expected, strict=False):
         assert _agree(found, wanted, tolerance), f"found {found}, expected {wanted}"
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
@@ -42,6 +44,14 @@ def sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     return sorted(map(_plain, rows), key=_order)
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """Run the frame, and return its physical plan as adaptive execution left it."""
+    frame.collect()
+    with redirect_stdout(StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))
@@ -58,7 +68,7 @@ def _order(value):
 
 def _agree(found, wanted, tolerance: float) -> bool:
     if isinstance(found, tuple) and isinstance(wanted, tuple):
-        pairs = zip(found, wanted)
+        pairs = zip(found, wanted, strict=False)
         return len(found) == len(wanted) and all(_agree(a, b, tolerance) for a, b in pairs)
     if isinstance(found, float) and isinstance(wanted, float):
         both_nan = math.isnan(found) and math.isnan(wanted)
