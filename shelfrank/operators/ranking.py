@@ -55,10 +55,12 @@ def nest_lists(entries: DataFrame, *keys: str) -> DataFrame:
 
 def unnest_lists(lists: DataFrame, column: str = "recs", keep_empty: bool = False) -> DataFrame:
     """One row per entry, with ``pos`` from 1. A kept empty list gives ``pos`` 0 and nulls."""
-    explode = F.posexplode_outer if keep_empty else F.posexplode
     others = [name for name in lists.columns if name != column]
-    entries = lists.select(*others, explode(column).alias("index", "entry"))
-    return entries.select(*others, F.coalesce(F.col("index") + 1, F.lit(0)).alias("pos"), "entry.*")
+    # Ahead of an inner explode, Catalyst would compute the list twice more to filter on it.
+    entries = lists.select(*others, F.posexplode_outer(column).alias("index", "entry"))
+    if not keep_empty:
+        entries = entries.where(F.col("index").isNotNull())
+    return entries.select(*others, F.zeroifnull(F.col("index") + 1).alias("pos"), "entry.*")
 
 
 def latest_per_key(frame: DataFrame, key: str, order: str, *extras: Column) -> DataFrame:

@@ -34,11 +34,16 @@ def ranked(lists: DataFrame) -> DataFrame:
     return lists.withColumn("recs", F.sort_array(keyed).getField("entry"))
 
 
-def nest(pairs: DataFrame) -> DataFrame:
+def nest(pairs: DataFrame, owner: str = "product_id") -> DataFrame:
     """A ranked store from computed pairs. Lists are complete, and bounded by the catalog."""
     keyed = _sortable(order_value("sim"), F.col("other_id"), F.col("sim"))
     recs = F.sort_array(F.collect_list(keyed)).getField("entry")
-    return pairs.groupBy("product_id").agg(recs.alias("recs"))
+    return pairs.groupBy(owner).agg(recs.alias("recs"))
+
+
+def list_key(lists: DataFrame) -> list[str]:
+    """The columns that identify a list: its owner, and any others, such as a version."""
+    return [name for name in lists.columns if name != "recs"]
 
 
 def unbroken(recs: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.text import labels
-from shelfrank.operators.joins import lookup_join, salted_join
+from shelfrank.operators.joins import lookup_join, salted_join, spread
 from shelfrank.operators.ranking import number_rows
 from shelfrank.operators.search import mirrored
 from shelfrank.settings import SIMILARITY_THRESHOLD
@@ -62,7 +62,7 @@ def _tag_sets(catalog: DataFrame) -> DataFrame:
     tag = F.explode(labels(F.col("tags"))).alias("tag")
     tagged = materialize(catalog.select("product_id", tag))
     ranks = number_rows(tagged.groupBy("tag").count(), ["count", "tag"], "rarity").drop("count")
-    by_product = lookup_join(tagged, ranks, "tag").groupBy("product_id")
+    by_product = spread(lookup_join(tagged, ranks, "tag"), "product_id").groupBy("product_id")
     return materialize(by_product.agg(F.sort_array(F.collect_list("rarity")).alias("tags")))
 
 

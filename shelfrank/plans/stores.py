@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from shelfrank.operators import online, recents, serving
+from shelfrank.operators import prefill, recents, serving
 from shelfrank.operators.catalog import current_catalog
 from shelfrank.operators.parsing import accepted, parse_recent_entries, rejected
 from shelfrank.operators.ranking import nest_lists
@@ -58,7 +58,7 @@ def compact_documents(source: Warehouse, target: Warehouse) -> DataFrame:
 
 def prefill_lists(source: Warehouse, target: Warehouse, rules: OnlineRules = OnlineRules()) -> None:
     """Replace the lists with which the online store can start before any message has arrived."""
-    entries = online.lists_from_recents(
+    entries = prefill.lists_from_recents(
         recents.from_lists(source.read(RECENT_LISTS), rules.recents),
         source.read(SIMILAR_LISTS),
         source.read(RATINGS),
