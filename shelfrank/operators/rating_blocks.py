@@ -39,7 +39,7 @@ from shelfrank.operators.ratings import OTHER_KEY, PAIR
 from shelfrank.sources.scratch import materialize
 
 # Roughly the most that one task holds: rated pairs, and values of the vectors sent to it.
-MAX_BLOCK_PAIRS = 2_000_000
+MAX_BLOCK_PAIRS = 1_000_000
 MAX_BLOCK_VALUES = 50_000_000
 
 # Fewer rated pairs than this are worth neither a block nor a piece of their own.
@@ -186,7 +186,7 @@ def _solve_block(ridge: Ridge, form: VectorFormat, ids: pa.Table, vectors: pa.Ta
 
     def problems(stack: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = starts[stack, None] + np.arange(lengths[stack[0]])
-        return fixed[vector_of[at]] * weights[at, None], targets[at, None]
+        return fixed.take(vector_of[at], axis=0) * weights[at, None], targets[at, None]
 
     features, explained = np.zeros((len(ids), rank)), np.zeros(len(ids))
     for stack in _stacks(np.flatnonzero(~is_split), lengths, rank):

@@ -36,7 +36,8 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
 
 def pair_totals(ratings: DataFrame) -> DataFrame:
     """Count, sum and sum of squares of the scores per user and product: all a model needs."""
-    return trainable(ratings).groupBy(*PAIR).agg(
+    by_pair = trainable(ratings).groupBy(*PAIR)
+    return by_pair.agg(
         F.count("*").alias("rating_count"),
         F.sum("score").alias("score_sum"),
         F.sum(F.col("score") * F.col("score")).alias("square_sum"),

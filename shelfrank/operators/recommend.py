@@ -17,15 +17,18 @@ _PRODUCT_PAIR = ("product_id", "other_id", "sim")
 
 
 def top_products(
-    model: FactorModel, length: int = LIST_LENGTH, without: DataFrame | None = None
+    model: FactorModel,
+    length: int = LIST_LENGTH,
+    without: DataFrame | None = None,
+    positive_only: bool = True,
 ) -> DataFrame:
-    """Each user's products with the highest positive prediction; ties go to the lower id.
+    """Each user's products with the highest prediction; ties go to the lower id.
 
     The pairs found in the ratings ``without`` are removed before the list is cut.
     """
     barred = None if without is None else rated_pairs(without).toDF("id", "other_id")
     tiling = full_tiling(model.users, model.products, barred)
-    return tiling.best(length, cosine=False).toDF(*_USER_LIST)
+    return tiling.best(length, positive_only=positive_only).toDF(*_USER_LIST)
 
 
 def approximate_top_products(
@@ -40,7 +43,7 @@ def top_users(model: FactorModel, without: DataFrame, length: int = LIST_LENGTH)
     """Each product's users with the highest positive prediction, but no rater from ``without``."""
     barred = rated_pairs(without).toDF("other_id", "id")
     tiling = full_tiling(model.products, model.users, barred)
-    return tiling.best(length, cosine=False).toDF("product_id", "pos", "user_id", "score")
+    return tiling.best(length).toDF("product_id", "pos", "user_id", "score")
 
 
 def similar_pairs(products: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
@@ -61,7 +64,7 @@ def approximate_similar_pairs(
 def nearest(products: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """Each product's most similar other products by cosine, however low that may be."""
     products = _with_direction(products)
-    neighbours = full_tiling(products, products).best(length, cosine=True)
+    neighbours = full_tiling(products, products).best(length, cosine=True, positive_only=False)
     return neighbours.toDF("product_id", "pos", "other_id", "sim")
 
 

@@ -61,13 +61,13 @@ class Tiling:
     single_pass: bool = False
     barred: DataFrame | None = None
 
-    def best(self, length: int, cosine: bool) -> DataFrame:
+    def best(self, length: int, cosine: bool = False, positive_only: bool = True) -> DataFrame:
         """``id, pos, other_id, score``: each query's best items, ties going to the lower id.
 
-        By dot product, only positive scores count. By cosine, an id does not match itself.
+        The score is the dot product, or else the ``cosine``, by which no id matches itself.
         """
         ddl = "id bigint, other_id bigint, score double, pos int"
-        found = self._run(lambda tile: tile.best(length), cosine, ddl)
+        found = self._run(lambda tile: tile.best(length, positive_only), ddl, cosine)
         if not self.single_pass:
             score = order_value("score") if cosine else F.col("score")
             found = top_per_group(found, ["id"], [score.desc(), "other_id"], length)
@@ -76,16 +76,16 @@ class Tiling:
     def above(self, threshold: float) -> DataFrame:
         """``id, other_id, score`` for the different ids whose cosine exceeds the threshold."""
         ddl = "id bigint, other_id bigint, score double"
-        return self._run(lambda tile: tile.above(threshold), True, ddl)
+        return self._run(lambda tile: tile.above(threshold), ddl, cosine=True)
 
     def count_above(self, thresholds: Sequence[float]) -> DataFrame:
         """``id, counts``: per threshold, how many rows ``above`` would give for the query."""
         ddl = "id bigint, counts array<bigint>"
-        per_tile = self._run(lambda tile: tile.count_above(thresholds), True, ddl)
+        per_tile = self._run(lambda tile: tile.count_above(thresholds), ddl, cosine=True)
         sums = [F.sum(F.col("counts")[index]) for index in range(len(thresholds))]
         return per_tile.groupBy("id").agg(F.array(*sums).alias("counts"))
 
-    def _run(self, search: Callable[["_Tile"], Iterator], cosine: bool, ddl: str) -> DataFrame:
+    def _run(self, search: Callable[["_Tile"], Iterator], ddl: str, cosine: bool) -> DataFrame:
         def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = pa.Table.from_batches(list(batches))
             queries, items, barred = (
@@ -127,12 +127,13 @@ class _Tile:
         self._rough_queries = unit_rows(self._queries).astype(np.float32)
         self._margin = (scaled.shape[1] + 4) * np.finfo(np.float32).eps
 
-    def best(self, length: int) -> Iterator[dict]:
+    def best(self, length: int, positive_only: bool) -> Iterator[dict]:
         # One more than asked for, since a query may find itself.
         wanted = length + 1
+        floor = 0.0 if positive_only else -np.inf
         # The rough scores that a candidate must beat. A zero query has no positive score at all.
-        bars = np.full(len(self._queries), -np.inf if self._cosine else -self._margin, np.float32)
-        bars[self._query_norms == 0] = np.inf
+        bars = np.full(len(self._queries), floor - self._margin, np.float32)
+        bars[positive_only & (self._query_norms == 0)] = np.inf
         for chunk in self._chunks():
             found = []
             for rows, first_column, rough in self._panels(chunk, max_copies=wanted):
@@ -140,7 +141,7 @@ class _Tile:
                 found.append(_entries_above(bars[rows, None], rows, first_column, rough))
             rows, columns, rough = self._joined(found)
             contends = rough > bars[rows]
-            yield self._ranked(rows[contends], columns[contends], length)
+            yield self._ranked(rows[contends], columns[contends], length, floor)
 
     def above(self, threshold: float) -> Iterator[dict]:
         for chunk in self._chunks():
@@ -198,12 +199,12 @@ class _Tile:
         differs = self._query_ids[rows] != self._item_ids[columns]
         return [values[differs] for values in entries]
 
-    def _ranked(self, rows: np.ndarray, columns: np.ndarray, length: int) -> dict:
+    def _ranked(self, rows: np.ndarray, columns: np.ndarray, length: int, floor: float) -> dict:
         scores = self._exact_scores(rows, columns)
         values = scores.round(ORDER_DECIMALS) if self._cosine else scores
         order = np.lexsort((self._item_ids[columns], -values, rows))
         places = places_in_runs(rows[order]).astype(np.int32)
-        wins = (places < length) & (self._cosine | (scores[order] > 0))
+        wins = (places < length) & (scores[order] > floor)
         return {**self._matches(rows, columns, scores, order[wins]), "pos": places[wins] + 1}
 
     def _exact_scores(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:

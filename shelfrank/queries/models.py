@@ -88,7 +88,8 @@ def als_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each user is likely to rate next, learned without scores, and whether they then did."""
     inputs = Inputs(spark, data_dir)
     ratings = trainable(inputs.ratings())
-    lists = recommend.top_products(als.fit(ratings, AlsSettings(implicit=True)), without=ratings)
+    model = als.fit(ratings, AlsSettings(implicit=True))
+    lists = recommend.top_products(model, without=ratings, positive_only=False)
     hits = rated_pairs(inputs.events()).withColumn("hit", F.lit(True))
     return lists.join(hits, list(PAIR), "left").select(*lists.columns, "hit").fillna(False)
 

@@ -45,15 +45,15 @@ class Table:
     def conform(self, frame: DataFrame) -> DataFrame:
         """Check names and types, and select the table's columns.
 
-        32-bit numbers are widened. Vectors keep the precision they have.
+        32-bit numbers are widened, and vectors are given the table's precision.
         """
         types = dict(frame.dtypes)
         columns = []
         for field in self.schema:
             found, wanted = types.get(field.name, "missing"), field.dataType.simpleString()
-            if found == wanted or {found, wanted} == _VECTOR_TYPES:
+            if found == wanted:
                 columns.append(field.name)
-            elif _widened(found) == wanted:
+            elif _widened(found) == wanted or {found, wanted} == _VECTOR_TYPES:
                 columns.append(F.col(field.name).cast(wanted))
             else:
                 raise SchemaError(f"{self.name}.{field.name} should be {wanted} but is {found}")

@@ -14,6 +14,7 @@ from shelfrank.settings import AlsSettings, Grid
 from tests import brute_force
 from tests.brute_force import assert_same_vectors, flipped, refit, triples, usable, vectors_of
 from tests.compare import assert_same_rows, sorted_rows
+from tests.shop import write_tables
 
 
 @pytest.fixture(params=["one_block", "split_ids"])
@@ -158,6 +159,23 @@ def test_implicit_lists_hit_far_more_often_than_random_ones(spark, sample_shop):
     assert sum(row.hit for row in rows) >= 2 * sum(20 / unrated[user] for user in findable)
 
 
+def test_implicit_lists_hold_all_unrated_products_of_a_small_catalog(spark, tmp_path):
+    pairs = {(user, product) for user in range(12) for product in range(8)}
+    rated = {(user, product) for user, product in pairs if (user + 1) * product % 5 < 2}
+    data_dir = write_tables(tmp_path, {"ratings": [(*pair, 1.0, 0) for pair in rated]})
+    rows = models.als_implicit(spark, data_dir).collect()
+    assert_same_rows([(row.user_id, row.product_id) for row in rows], pairs - rated)
+    assert min(row.score for row in rows) < 0
+
+
+def test_continued_model_can_be_loaded_and_continued_again(odd_shop, target):
+    once, twice = AlsSettings(iterations=1), AlsSettings(iterations=2)
+    saved.continue_training(odd_shop.ratings(), odd_shop, target, once)
+    in_steps = saved.continue_training(odd_shop.ratings(), target, target, once)
+    at_once = als.fit(odd_shop.ratings(), twice, saved.load_product_vectors(odd_shop))
+    assert_same_vectors(vectors_of(in_steps.products), vectors_of(at_once.products), 1e-4)
+
+
 def test_biases_equal_ten_iterations_in_python(spark, odd_shop):
     rows = triples(odd_shop.ratings())
     mean = sum(score for _, _, score in rows) / len(rows)
@@ -166,7 +184,7 @@ def test_biases_equal_ten_iterations_in_python(spark, odd_shop):
         grouped = defaultdict(list)
         for key, other, score in own_first:
             grouped[key].append(score - mean - other_biases.get(other, (0, 0.0))[1])
-        return {key: (len(all_), sum(all_) / (len(all_) + 10)) for key, all_ in grouped.items()}
+        return {key: (len(own), sum(own) / (len(own) + 10)) for key, own in grouped.items()}
 
     users = {}
     for _ in range(10):

@@ -10,18 +10,20 @@ WITHOUT_SQL = [query for query in all_queries().values() if not sql_of(query)]
 
 
 @pytest.mark.parametrize("query", WITH_SQL)
-@pytest.mark.parametrize("shop", ["odd_shop", "sample_shop"])
+@pytest.mark.parametrize("shop", ["odd_shop", pytest.param("sample_shop", marks=pytest.mark.slow)])
 def test_query_matches_its_sql(spark, request, shop, query):
     data_dir = request.getfixturevalue(shop).root
     rows = assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
     assert rows > 0
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("query", WITH_SQL)
 def test_query_matches_its_sql_on_empty_tables(spark, empty_shop, query):
     assert_matches_sql(query(spark, empty_shop.root), sql_of(query), empty_shop.root)
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("query", WITHOUT_SQL)
 def test_other_query_runs_on_empty_tables(spark, empty_shop, query):
     expected_rows = {"tune_als": 12}.get(query.__name__, 0)

@@ -206,6 +206,7 @@ def test_folded_in_users_fit_their_stored_and_streamed_ratings(spark, odd_shop,
         assert_same_rows(result.drop("features"), Counter(row[0] for row in rows).items())
 
 
+@pytest.mark.slow
 def test_learning_loop_gives_the_same_in_batches_as_at_once(spark, odd_shop, log_lines, target):
     plan = Retraining(grid=Grid(ranks=(3,), regularisations=(0.1, 0.5), iterations=1))
 
