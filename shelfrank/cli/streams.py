@@ -68,7 +68,11 @@ def filter_logs(run: Run, pace: Pace) -> Queries:
     options.SCORING,
     switch("--stateful", "keep recent and rated products current from the stream"),
     switch("--published", "use the versions of publish-similarity, not the source's store"),
-    option("--start-from", "lists that a new store begins with", choices=("stored", "prefilled")),
+    option(
+        "--start-from",
+        "begin a new store with the source's stored lists, or with what prefill left in the target",
+        choices=("stored", "prefilled"),
+    ),
 )
 def online(run: Run, pace: Pace) -> Queries:
     """Replace a user's stored list whenever they rate."""
@@ -194,4 +198,4 @@ def fold_in_users(run: Run, pace: Pace) -> Queries:
 def _initial_lists(run: Run) -> DataFrame | None:
     if run.args.start_from == "stored":
         return latest_documents(run.source.read(STORED_RECS))
-    return run.source.read(PREFILLED_RECS) if run.args.start_from == "prefilled" else None
+    return run.target.read(PREFILLED_RECS) if run.args.start_from == "prefilled" else None
