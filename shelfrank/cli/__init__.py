@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from shelfrank.cli import batch, streams
@@ -14,6 +15,8 @@ from shelfrank.sources.table import SchemaError
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("shelfrank").setLevel(logging.INFO)
     spark = build_session(f"shelfrank {args.command}", args.master)
     try:
         with scratch_scope(spark):

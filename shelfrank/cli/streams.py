@@ -123,7 +123,6 @@ def publish_similarity(run: Run) -> None:
     published = PublishedSimilarity(run.target)
     version = max(published.versions(), default=0) + 1
     published.publish(version, ranked(run.source.read(SIMILAR_LISTS)), since)
-    print(f"published version {version}")
 
 
 @stream_command(_MESSAGES, options.WRITES)

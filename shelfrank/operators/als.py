@@ -4,6 +4,7 @@ The objective is that of Spark ML's estimator (see ``spark_ml``). Unlike the est
 64-bit ids, spreads a best seller's ratings over many tasks, and can start from stored vectors.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from shelfrank.session import parallelism
 from shelfrank.settings import AlsSettings
 from shelfrank.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 VECTOR_COLUMNS = ("id", "rating_count", "features")
 
 # Random start vectors share this much of one direction, which takes up the mean score at once.
@@ -84,8 +87,9 @@ def alternate(
         if is_last or settings.implicit:
             users = materialize(users)
         products = materialize(solve("product_id", users, form))
-        errors = products.select("rating_count", "squared_error")
-        history.append(errors.withColumn("iteration", F.lit(iteration)))
+        losses = products.select("rating_count", "squared_error")
+        history.append(losses.withColumn("iteration", F.lit(iteration)))
+        logger.info("finished iteration %d of %s", iteration, settings)
 
     mean_square = F.greatest(F.sum("squared_error"), F.lit(0.0)) / F.sum("rating_count")
     rmse = F.when(F.lit(not settings.implicit), F.sqrt(mean_square)).alias("train_rmse")

@@ -40,3 +40,18 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
         "kind string, id bigint, rating_count bigint, bias double",
     )
     return stack_kinds(users, products).unionByName(mean_row)
+
+
+def predict(biases: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add the predictions ``mean`` and ``biases`` to rows with a user and a product.
+
+    An id that the result of ``fit_biases`` lacks has no offset.
+    """
+    rows, kind = pairs, F.col("kind")
+    for name in ("user", "product"):
+        offsets = biases.where(kind == name).selectExpr(f"id AS {name}_id", f"bias AS {name}_bias")
+        rows = lookup_join(rows, offsets, f"{name}_id", "left")
+    mean = biases.where(kind == "mean").select("bias").scalar()
+    with_offsets = F.col("mean") + F.zeroifnull("user_bias") + F.zeroifnull("product_bias")
+    rows = rows.withColumn("mean", mean)
+    return rows.select(*pairs.columns, "mean", with_offsets.alias("biases"))

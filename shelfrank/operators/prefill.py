@@ -24,6 +24,7 @@ from shelfrank.sources.scratch import materialize
 HUB_LISTINGS = 1_000
 MAX_HUBS = 4
 
+_USER = ["user_id"]
 _OFFER = ["user_id", "candidate_id"]
 
 
@@ -39,16 +40,16 @@ def lists_from_recents(
 
     hubs = _hubs(links)
     is_hub = F.col("recent_id").isin(hubs)
-    matches = salted_join(tallies.where(~is_hub), links, ["recent_id"])
+    terms = online.terms(salted_join(tallies.where(~is_hub), links, ["recent_id"]), _USER)
     if hubs:
-        matches = materialize(matches)
-        matches = matches.unionByName(
-            _hub_matches(matches, tallies.where(is_hub), links.where(is_hub), known, rules)
-        )
+        terms = materialize(online.added_up(terms, _USER))
+        found = terms.select(*_OFFER)
+        matches = _hub_matches(found, known, tallies.where(is_hub), links.where(is_hub), rules)
+        terms = terms.unionByName(online.terms(matches, _USER))
 
-    scored = online.scores(matches, ["user_id"])
+    scored = online.scores(terms, _USER)
     new = scored.join(rated_pairs(known).toDF(*_OFFER), _OFFER, "left_anti")
-    best = online.best_first(new, ["user_id"], rules)
+    best = online.best_first(new, _USER, rules)
     return best.select("user_id", "pos", F.col("candidate_id").alias("product_id"), "score")
 
 
@@ -58,21 +59,18 @@ def _hubs(links: DataFrame) -> list[int]:
 
 
 def _hub_matches(
-    other_matches: DataFrame,
-    tallies: DataFrame,
-    links: DataFrame,
-    known: DataFrame,
-    rules: OnlineRules,
+    found: DataFrame, known: DataFrame, tallies: DataFrame, links: DataFrame, rules: OnlineRules
 ) -> DataFrame:
-    """The matches with hubs, for every candidate that can reach its user's list."""
-    terms = F.struct(*tallies.drop("user_id").columns)
-    profiles = tallies.groupBy("user_id").agg(F.sort_array(F.collect_list(terms)).alias("profile"))
+    """The matches with hubs, for the candidates ``found`` and the others that can reach a list."""
+    profile = F.sort_array(F.collect_list(F.struct(*tallies.drop("user_id").columns)))
+    profiles = materialize(tallies.groupBy("user_id").agg(profile.alias("profile")))
     shared = profiles.select("profile").distinct().select("profile", F.inline("profile"))
-    scored = online.scores(salted_join(shared, links, ["recent_id"]), ["profile"])
-    pairs = scored.selectExpr("profile", "candidate_id AS other_id", "score AS sim")
-
-    found = other_matches.select(*_OFFER).distinct()
+    terms = online.terms(salted_join(shared, links, ["recent_id"]), ["profile"])
+    pairs = online.scores(terms, ["profile"]).withColumnsRenamed(
+        {"candidate_id": "other_id", "score": "sim"}
+    )
     rankings = similar_lists.nest(pairs, owner="profile")
+
     further = with_candidates(profiles, rankings, known.union(found), rules.candidates)
     offers = found.union(further.select("user_id", F.explode("candidates.candidate_id")))
     return lookup_join(offers.join(tallies, "user_id"), links, ["candidate_id", "recent_id"])

@@ -14,8 +14,9 @@ from shelfrank.sources.table import Table
 from shelfrank.sources.warehouse import Warehouse
 from shelfrank.tables import PRODUCT_FACTORS, SIMILAR_LISTS, USER_RECS
 
-# 2024-10-01 00:00 UTC in epoch seconds.
+# Ratings from 2024-10-01 00:00 UTC on are held out, and predicted by a model with these settings.
 HOLDOUT_START = 1_727_740_800
+HOLDOUT_SETTINGS = AlsSettings(regularisation=0.1)
 
 
 def offline_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +25,13 @@ def offline_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     model = offline.refresh_offline(Inputs(spark, data_dir).ratings(), target)
 
     def with_lists(vectors: DataFrame, table: Table) -> DataFrame:
-        recs = F.coalesce("recs", F.array())
-        return vectors.join(target.read(table).toDF("id", "recs"), "id", "left").select(
+        lists = target.read(table).toDF("id", "recs")
+        heads = lists.withColumns({"size": F.size("recs"), "recs": F.slice("recs", 1, LIST_LENGTH)})
+        return vectors.join(heads, "id", "left").select(
             "id",
             "features",
-            F.size(recs).cast("bigint").alias("list_size"),
-            F.slice(recs, 1, LIST_LENGTH).alias("recs"),
+            F.zeroifnull("size").cast("bigint").alias("list_size"),
+            F.coalesce("recs", F.array()).alias("recs"),
         )
 
     users = with_lists(model.users, USER_RECS)
@@ -80,8 +82,14 @@ def als_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest ratings, each with the prediction of a model trained on the older ones."""
-    settings = AlsSettings(regularisation=0.1)
-    return tuning.predict_future(Inputs(spark, data_dir).ratings(), HOLDOUT_START, settings)
+    ratings = Inputs(spark, data_dir).ratings()
+    return tuning.predict_future(ratings, HOLDOUT_START, HOLDOUT_SETTINGS)
+
+
+def compare_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of the factor model on the newest ratings, next to that of two simple baselines."""
+    ratings = Inputs(spark, data_dir).ratings()
+    return tuning.compare_on_future(ratings, HOLDOUT_START, HOLDOUT_SETTINGS)
 
 
 def als_implicit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """What all streaming jobs share: triggers, checkpoints, and exactly-once batches."""
 
+import logging
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +20,8 @@ from shelfrank.sources.versions import Batch
 from shelfrank.sources.warehouse import Warehouse
 from shelfrank.tables import RATING_MESSAGES
 
+logger = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, Batch], None]
 
 
@@ -73,9 +77,11 @@ def batch_writer(
     checkpoint = target.progress_folder(job)
 
     def run(rows: DataFrame, number: int) -> None:
+        started = time.monotonic()
         query_id = files.read_json(target.spark, f"{checkpoint}/metadata")["id"]
         with scratch_scope(target.spark):
             handle(rows, Batch(f"{job}/{query_id}", number))
+        logger.info("%s: batch %d took %.1f s", job, number, time.monotonic() - started)
 
     return stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
 

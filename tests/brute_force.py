@@ -43,6 +43,23 @@ def refit(rows: Iterable[Triple], fixed: Vectors, regularisation: float = 0.01)
     return solved
 
 
+def biases(rows: list[Triple]) -> tuple[float, dict[int, float], dict[int, float]]:
+    """The mean score, and the offsets of users and of products after ten iterations."""
+    mean = sum(score for _, _, score in rows) / len(rows)
+
+    def offsets(own_first: list[Triple], others: dict[int, float]) -> dict[int, float]:
+        residuals = defaultdict(list)
+        for key, other, score in own_first:
+            residuals[key].append(score - mean - others.get(other, 0.0))
+        return {key: sum(own) / (len(own) + 10) for key, own in residuals.items()}
+
+    users = {}
+    for _ in range(10):
+        products = offsets(flipped(rows), users)
+        users = offsets(rows, products)
+    return mean, users, products
+
+
 def rmse(rows: Iterable[Triple], users: Vectors, products: Vectors) -> float:
     errors = [score - users[user] @ products[product] for user, product, score in rows]
     return math.sqrt(np.mean(np.square(errors)))

@@ -1,6 +1,7 @@
 """Training, folding in and tuning, against numpy versions and by held-out error."""
 
-from collections import Counter, defaultdict
+import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -16,6 +17,9 @@ from tests.brute_force import assert_same_vectors, flipped, refit, triples, usab
 from tests.compare import assert_same_rows, sorted_rows
 from tests.shop import write_tables
 
+PAST = f"ts IS NULL OR ts < {models.HOLDOUT_START}"
+FUTURE = f"ts >= {models.HOLDOUT_START}"
+
 
 @pytest.fixture(params=["one_block", "split_ids"])
 def any_layout(request, monkeypatch):
@@ -132,12 +136,11 @@ def test_best_of_the_full_grid_beats_the_mean(spark, sample_shop):
 
 
 def test_future_predictions_beat_the_mean_and_are_null_only_for_new_ids(spark, sample_shop):
-    is_past = F.col("ts").isNull() | (F.col("ts") < models.HOLDOUT_START)
-    users, products, scores = zip(*triples(sample_shop.ratings().where(is_past)), strict=True)
+    users, products, scores = zip(*triples(sample_shop.ratings().where(PAST)), strict=True)
     users, products = set(users), set(products)
 
     result = models.als_holdout_predictions(spark, sample_shop.root).collect()
-    assert_same_rows([row[:4] for row in result], trainable(sample_shop.ratings()).where(~is_past))
+    assert_same_rows([row[:4] for row in result], trainable(sample_shop.ratings()).where(FUTURE))
     for row in result:
         assert (row.prediction is not None) == (row.user_id in users and row.product_id in products)
     scored = np.array([(row.score, row.prediction) for row in result if row.prediction is not None])
@@ -161,7 +164,7 @@ def test_implicit_lists_hit_far_more_often_than_random_ones(spark, sample_shop):
 
 def test_implicit_lists_hold_all_unrated_products_of_a_small_catalog(spark, tmp_path):
     pairs = {(user, product) for user in range(12) for product in range(8)}
-    rated = {(user, product) for user, product in pairs if (user + 1) * product % 5 < 2}
+    rated = set(random.Random(1).sample(sorted(pairs), 45))
     data_dir = write_tables(tmp_path, {"ratings": [(*pair, 1.0, 0) for pair in rated]})
     rows = models.als_implicit(spark, data_dir).collect()
     assert_same_rows([(row.user_id, row.product_id) for row in rows], pairs - rated)
@@ -178,24 +181,29 @@ def test_continued_model_can_be_loaded_and_continued_again(odd_shop, target):
 
 def test_biases_equal_ten_iterations_in_python(spark, odd_shop):
     rows = triples(odd_shop.ratings())
-    mean = sum(score for _, _, score in rows) / len(rows)
-
-    def residuals(own_first: list, other_biases: dict) -> dict:
-        grouped = defaultdict(list)
-        for key, other, score in own_first:
-            grouped[key].append(score - mean - other_biases.get(other, (0, 0.0))[1])
-        return {key: (len(own), sum(own) / (len(own) + 10)) for key, own in grouped.items()}
-
-    users = {}
-    for _ in range(10):
-        products = residuals(flipped(rows), users)
-        users = residuals(rows, products)
+    mean, users, products = brute_force.biases(rows)
     expected = [("mean", 0, len(rows), mean)]
-    expected += [("user", key, *figures) for key, figures in users.items()]
-    expected += [("product", key, *figures) for key, figures in products.items()]
+    for kind, place, offsets in (("user", 0, users), ("product", 1, products)):
+        counts = Counter(row[place] for row in rows)
+        expected += [(kind, key, counts[key], bias) for key, bias in offsets.items()]
     assert_same_rows(models.bias_baseline(spark, odd_shop.root), expected)
 
 
+def test_predictors_are_compared_on_the_same_future_rows(spark, sample_shop):
+    past, future = (triples(sample_shop.ratings().where(side)) for side in (PAST, FUTURE))
+    mean, users, products = brute_force.biases(past)
+    future = [row for row in future if row[0] in users and row[1] in products]
+    misses = np.array([score - mean for _, _, score in future])
+    offsets = np.array([users[user] + products[product] for user, product, _ in future])
+
+    rows = models.compare_predictors(spark, sample_shop.root).collect()
+    found = {row.predictor: row[1:] for row in rows}
+    for predictor, errors in (("mean", misses), ("biases", misses - offsets)):
+        expected = len(future), np.sqrt(np.mean(errors**2)), np.mean(abs(errors))
+        assert found[predictor] == pytest.approx(expected)
+    assert found["factors"][0] == len(future) and found["factors"][1] < found["mean"][1]
+
+
 def test_stored_split_keeps_every_trainable_row_once(spark, odd_shop):
     split = models.split_ratings(spark, odd_shop.root)
     assert_same_rows(split.drop("side"), trainable(odd_shop.ratings()))
