@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.arrays import (
     groups_of_equal,
     places_in_runs,
+    runs,
     to_lists,
     to_matrix,
     to_values,
@@ -38,7 +39,8 @@ MIN_TILE_SCORES = 1_000_000
 PANEL_SCORES = 4_000_000
 
 _MAX_TASKS = 200_000
-_RESCORED_AT_ONCE = 4_096
+_MAX_CHUNK_ROWS = 2_048
+_RESCORED_AT_ONCE = 1_024
 _QUERY, _ITEM, _BARRED = range(3)
 
 
@@ -131,16 +133,17 @@ class _Tile:
         # One more than asked for, since a query may find itself.
         wanted = length + 1
         floor = 0.0 if positive_only else -np.inf
-        # The rough scores that a candidate must beat. A zero query has no positive score at all.
-        bars = np.full(len(self._queries), floor - self._margin, np.float32)
+        # The rough scores that a winner must about reach. A zero query has no positive score.
+        bars = np.full(len(self._queries), floor, np.float32)
         bars[positive_only & (self._query_norms == 0)] = np.inf
         for chunk in self._chunks():
             found = []
             for rows, first_column, rough in self._panels(chunk, max_copies=wanted):
-                bars[rows] = np.maximum(bars[rows], _attained(rough, wanted) - self._margin)
-                found.append(_entries_above(bars[rows, None], rows, first_column, rough))
+                bars[rows] = _raised(bars[rows], rough, wanted)
+                bar = bars[rows, None] - self._margin
+                found.append(_entries_above(bar, rows, first_column, rough))
             rows, columns, rough = self._joined(found)
-            contends = rough > bars[rows]
+            contends = rough > _nth_best(rows, rough, length) - self._margin
             yield self._ranked(rows[contends], columns[contends], length, floor)
 
     def above(self, threshold: float) -> Iterator[dict]:
@@ -160,9 +163,9 @@ class _Tile:
             yield {"id": self._query_ids[chunk], "counts": to_lists(np.column_stack(counts))}
 
     def _chunks(self) -> list[np.ndarray]:
-        """Runs of consecutive rows that have about ``PANEL_SCORES`` scores between them."""
-        cell_sizes = np.bincount(self._cells, minlength=self._probes.max() + 1)
-        return groups_of_equal(np.cumsum(cell_sizes[self._probes].sum(axis=1)) // PANEL_SCORES)
+        """Runs of consecutive rows, few enough that no panel exceeds ``PANEL_SCORES``."""
+        size = np.clip(PANEL_SCORES // np.bincount(self._cells).max(), 1, _MAX_CHUNK_ROWS)
+        return np.split(np.arange(len(self._queries)), range(size, len(self._queries), size))
 
     def _panels(
         self, chunk: np.ndarray, max_copies: int | None = None
@@ -250,18 +253,29 @@ def _barred_places(barred: pa.Table, queries: pa.Table, items: pa.Table) -> np.n
     return np.array([to_values(column) for column in places.columns], dtype=np.int64)
 
 
-def _attained(scores: np.ndarray, count: int) -> np.ndarray | float:
-    """Per row, a high score that ``count`` of its entries reach.
+def _raised(bars: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+    """Each row's bar, raised to a score that ``count`` of its entries reach if that is higher.
 
-    Taking it from the maxima of column groups is nearly as tight as a full selection, and faster.
+    In a wide panel, the maxima of column groups give nearly as high a bar as all entries, faster.
     """
     rows, columns = scores.shape
-    if columns < count:
-        return -np.inf
     groups = 12 * count
     if columns >= 2 * groups:
         scores = scores[:, : columns - columns % groups].reshape(rows, -1, groups).max(axis=1)
-    return np.partition(scores, -count, axis=1)[:, -count]
+    rises = np.count_nonzero(scores > bars[:, None], axis=1) >= count
+    if rises.any():
+        bars[rises] = np.partition(scores[rises], -count, axis=1)[:, -count]
+    return bars
+
+
+def _nth_best(rows: np.ndarray, rough: np.ndarray, n: int) -> np.ndarray:
+    """For each entry, the ``n``-th highest rough score of its row, or the lowest of fewer."""
+    # Rough scores span less than 4, so one sort orders by row and then by falling score.
+    order = np.argsort(4.0 * rows - rough)
+    starts, lengths = runs(rows[order])
+    nth = np.empty_like(rough)
+    nth[order] = np.repeat(rough[order[starts + np.minimum(lengths, n) - 1]], lengths)
+    return nth
 
 
 def _entries_above(

@@ -1,6 +1,6 @@
 """Where a stream comes from or goes to: a folder of files, or a Kafka topic."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +78,11 @@ def parse_channel(address: str) -> Channel:
     return Folder(address.partition("?")[0], **fields)
 
 
+def from_the_start(channel: Channel) -> Channel:
+    """The channel for a first-time reader that must not miss what has been written already."""
+    return replace(channel, starting_offsets="earliest") if isinstance(channel, Topic) else channel
+
+
 def from_records(records: DataFrame, table: Table) -> DataFrame:
     """Kafka records as the position, time of arrival and text of a stream table."""
     position = F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition")
