@@ -23,6 +23,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             args.action(Run(spark, args))
     except (MalformedInput, SchemaError) as error:
         raise SystemExit(f"shelfrank {args.command}: {error}") from error
+    except KeyboardInterrupt:
+        raise SystemExit(f"shelfrank {args.command}: interrupted") from None
 
 
 def build_parser() -> argparse.ArgumentParser:

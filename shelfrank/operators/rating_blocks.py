@@ -57,24 +57,13 @@ class RatingBlocks:
     """
 
     def __init__(self, pairs: DataFrame, rank: int, tasks: int) -> None:
-        dealt = pairs = materialize(pairs)
+        pairs = materialize(pairs)
         pair_count, id_count, most_pairs = _sizes(pairs)
         self._blocks = _block_count(pair_count, id_count, rank, tasks)
         block_pairs = min(pair_count // self._blocks, MAX_BLOCK_VALUES // rank)
         piece_pairs = max(MIN_BLOCK_PAIRS, block_pairs // 4)
         self._split_keys = {key for key, most in most_pairs.items() if most > piece_pairs}
-
-        for key in PAIR:
-            if key in self._split_keys:
-                dealt = with_pieces(dealt, oversized_groups(pairs, [key], piece_pairs), [key])
-            else:
-                dealt = dealt.withColumn("pieces", F.lit(1))
-            piece = hash_bucket(F.col("pieces"), OTHER_KEY[key])
-            placement = {
-                f"{key}_block": (hash_bucket(self._blocks, key) + piece) % self._blocks,
-                f"{key}_is_split": F.col("pieces") > 1,
-            }
-            dealt = dealt.withColumns(placement).drop("pieces")
+        dealt = self._dealt(pairs, piece_pairs)
         self._sides = {key: self._grouped(dealt, key) for key in PAIR}
 
     def __enter__(self) -> "RatingBlocks":
@@ -126,6 +115,22 @@ class RatingBlocks:
         )
         return whole.unionByName(added_up.mapInArrow(partial(_solve_equations, ridge, form), ddl))
 
+    def _dealt(self, pairs: DataFrame, piece_pairs: int) -> DataFrame:
+        """The pairs with, for each side, their block and whether their id is split."""
+        dealt = pairs
+        for key in PAIR:
+            if key in self._split_keys:
+                dealt = with_pieces(dealt, oversized_groups(pairs, [key], piece_pairs), [key])
+            else:
+                dealt = dealt.withColumn("pieces", F.lit(1))
+            piece = hash_bucket(F.col("pieces"), OTHER_KEY[key])
+            placement = {
+                f"{key}_block": (hash_bucket(self._blocks, key) + piece) % self._blocks,
+                f"{key}_is_split": F.col("pieces") > 1,
+            }
+            dealt = dealt.withColumns(placement).drop("pieces")
+        return dealt
+
     def _grouped(self, dealt: DataFrame, key: str) -> DataFrame:
         """One row per id, or per piece of an id, with its rated pairs in parallel arrays."""
         other_key = OTHER_KEY[key]

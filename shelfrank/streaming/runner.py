@@ -24,6 +24,8 @@ logger = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, Batch], None]
 
+_POLL_SECONDS = 0.5
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -63,7 +65,10 @@ def follow(queries: list[StreamingQuery]) -> None:
     with stopped_on_error() as running:
         running.extend(queries)
         while running:
-            running[:] = [query for query in running if not query.awaitTermination(timeout=1)]
+            time.sleep(_POLL_SECONDS)
+            for ended in [query for query in running if not query.isActive]:
+                ended.awaitTermination()
+                running.remove(ended)
 
 
 def batch_writer(

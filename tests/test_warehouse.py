@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.session import local_frame
 from shelfrank.sources import files, keys, versions
 from shelfrank.sources.keys import KeySet
-from shelfrank.sources.scratch import materialize, scratch_scope
+from shelfrank.sources.scratch import materialize, new_folder, scratch_scope
 from shelfrank.sources.table import SchemaError, Table, newest, summed
 from shelfrank.sources.versions import Batch
 from shelfrank.sources.warehouse import FORMATS
@@ -123,3 +124,10 @@ def test_scratch_scope_removes_only_what_it_made_in_the_shared_folder(spark):
         assert spark.conf.get("spark.checkpoint.dir") in inside
     assert not files.exists(spark, inside)
     assert outside.count() == 3
+
+
+def test_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(cluster, "step")
