@@ -124,11 +124,13 @@ def _probabilities(
 ) -> DataFrame:
     """Each n-gram's ``probability``, that of the ``shorter`` one, and its context's ``backoff``."""
     names = _token_names(length)
-    rare = counts.agg(*[F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)]).first()
-    place = F.least("count", F.lit(3)).cast("int")
+    rare = counts.groupBy("fold").agg(*[F.count_if(F.col("count") == n) for n in (1, 2, 3, 4)])
+    by_fold = {fold: discounts(found) for fold, *found in rare.collect()}
+    table = [one for fold in (0, 1) for one in by_fold.get(fold, FALLBACK_DISCOUNTS)]
+    place = (3 * F.col("fold") + F.least("count", F.lit(3))).cast("int")
     grams = counts.withColumns(
         {
-            "discount": F.element_at(F.lit(list(discounts(rare))), place),
+            "discount": F.element_at(F.lit(table), place),
             "context": _hash_column(_CONTEXT, names[:-1]),
         }
     )
