@@ -6,11 +6,10 @@ probability by their counts (see ``scoring``). Both softmaxes add the weights of
 features to the log of the choice's overall share, so a model without weights is the unigram model.
 """
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -28,6 +27,7 @@ from shelfrank.llm.batches import (
     as_bytes,
     chunks,
     earlier,
+    flat_bytes,
     hash_pairs,
     hash_words,
     split_words,
@@ -38,9 +38,11 @@ from shelfrank.llm.word_counts import END_OF_TEXT
 
 ENDING_BYTES = 3
 
-_TOKENS_PER_BATCH = 4096
+_TOKENS_PER_BATCH = 2000
+_BATCHES_PER_SUM = 12
 # Gradients are added up in this many blocks of the weight table, by as many tasks at most.
 _BLOCKS = 1024
+_SCRAMBLER = 0x9E3779B1
 
 
 @dataclass(frozen=True)
@@ -97,13 +99,19 @@ class MaxentModel:
         return logs
 
     def add_counts(self, tokens: Words, observed: np.ndarray, expected: np.ndarray) -> None:
-        """Add the two sides of the gradient to tables shaped like the weights."""
-        width = self.weights.shape[1]
-        for found in self._choices(tokens, self._slots(tokens)):
-            for starts in found.rows * width:
-                np.add.at(observed.ravel(), starts + found.seen, observed.dtype.type(1))
-                places = starts[:, None] + np.arange(width)
-                np.add.at(expected.ravel(), places.ravel(), found.probabilities.ravel())
+        """Add the two sides of the gradient to tables shaped like the transposed weights.
+
+        Many tokens are added to one choice at a time, whose part of the table fits the CPU cache.
+        """
+        choices = self._choices(tokens, self._slots(tokens))
+        while some := list(islice(choices, _BATCHES_PER_SUM)):
+            rows = np.hstack([found.rows for found in some])
+            seen = np.hstack([found.seen for found in some])
+            np.add.at(observed.ravel(), (seen * len(self.weights) + rows).ravel(), 1.0)
+            chances = np.hstack([found.probabilities.T.astype(float, "C") for found in some])
+            for sums, own_chances in zip(expected, chances, strict=True):
+                for feature_rows in rows:
+                    np.add.at(sums, feature_rows, own_chances)
 
     def _slots(self, tokens: Words) -> np.ndarray:
         own = pc.index_in(tokens.vocabulary, pa.array(self.frequent, pa.binary()))
@@ -157,7 +165,8 @@ def _untrained(counts: DataFrame, settings: MaxentSettings) -> MaxentModel:
     top = counts.orderBy(F.desc("count"), "word").limit(slots // 2).collect()
     frequent = tuple(bytes(row["word"]) for row in top)
     shared = np.ones(slots - len(top))
-    ending = F.crc32(F.substring("word", -ENDING_BYTES, ENDING_BYTES)) % len(shared)
+    last_bytes = F.conv(F.hex(F.substring("word", -ENDING_BYTES, ENDING_BYTES)), 16, 10)
+    ending = F.shiftright(F.zeroifnull(last_bytes.cast("bigint")) * _SCRAMBLER, 16) % len(shared)
     for slot, mass in counts.groupBy(ending).agg(F.sum(F.col("count") + 1)).collect():
         shared[slot] += mass
     own = np.array([row["count"] + 1.0 for row in top])
@@ -194,20 +203,23 @@ def _features(tokens: Words, slots: np.ndarray) -> np.ndarray:
 
 
 def _ending_hashes(words: pa.Array) -> np.ndarray:
-    return np.array([zlib.crc32(word[-ENDING_BYTES:]) for word in as_bytes(words)], np.int64)
+    """The last bytes of each word as a number, scrambled by a multiplication."""
+    data, bounds = flat_bytes(words)
+    data, endings = np.append(data, 0), np.zeros(len(words), np.int64)
+    for back in range(ENDING_BYTES):
+        places = bounds[1:] - 1 - back
+        endings |= data[np.where(places >= bounds[:-1], places, -1)] << 8 * back
+    return endings * _SCRAMBLER >> 16
 
 
 def _gradient_sides(shared: Broadcast, batches: Batches) -> Batches:
-    """A task's observed and expected counts. Only a chunk's are summed in single precision."""
+    """A task's observed and expected counts."""
     model = shared.value
-    totals = np.zeros((2, *model.weights.shape))
-    sums = np.empty(totals.shape, np.float32)
+    totals = np.zeros((2, *model.weights.T.shape))
     for chunk in chunks(batches):
-        sums.fill(0)
-        model.add_counts(read_tokens(chunk["text"]), *sums)
-        totals += sums
+        model.add_counts(read_tokens(chunk["text"]), *totals)
     if totals.any():
-        blocks = np.array_split(totals.reshape(2, -1), _BLOCKS, axis=1)
+        blocks = np.array_split(totals.mT.reshape(2, -1), _BLOCKS, axis=1)
         packed = pa.array([block.astype(np.float32).tobytes() for block in blocks], pa.binary())
         yield pa.record_batch({"block": np.arange(_BLOCKS, dtype=np.int32), "sums": packed})
 
