@@ -7,22 +7,24 @@ window. Each hit is then extended to the windows around it, which are compared w
 A word is a run of digits, letters and characters beyond ASCII, with A-Z in lower case.
 """
 
+import string
 from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.corpus import ascii_lower, keyed_texts, or_empty, store, without
+from shelfrank.llm.corpus import keyed_texts, or_empty, store, without
 
 WINDOW = 10
-WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 # Benchmark windows of up to this size are broadcast, and documents are then not shuffled.
 MAX_BROADCAST_BYTES = 64 << 20
 
 # A fingerprint has its k-gram's place in these low bits, so the least one also tells where it is.
 _PLACE_BITS = 31
 _ROW_BYTES = 64
+_WINDOWS_AT_ONCE = 6
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -43,7 +45,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         _sorted_union(places).alias("places"), _sorted_union(F.col("item_ids")).alias("item_ids")
     )
     hits = hits.select("key", F.size("places").alias("n_hit"), _spans("places"), "item_ids")
-    sizes = texts.select("key", F.regexp_count("text", F.lit(WORD)).cast("bigint").alias("n_words"))
+    sizes = texts.select("key", F.size(_words(F.col("text"))).cast("bigint").alias("n_words"))
     return sizes.join(store(hits), "key", "left").select(
         "key.doc_id",
         "n_words",
@@ -58,31 +60,49 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     return without(docs, found.select("key").distinct())
 
 
-def winnow(words: Column, guarantee: int) -> Column:
-    """The fingerprints of an array of words: one in every run of ``guarantee`` words."""
+def winnow(rows: DataFrame, guarantee: int) -> DataFrame:
+    """A copy of a row for each ``fingerprint`` of its ``words``: one in every ``guarantee`` words.
+
+    A few windows at a time are spelled out as plain columns. Spark compiles those, whereas it
+    would interpret a function over the array at twenty times the cost.
+    """
     gram = (guarantee + 1) // 2
     choices = guarantee - gram + 1
+    last, at = F.size("words") - guarantee, F.col("at")
+    words = [f"word_{n}" for n in range(_WINDOWS_AT_ONCE + guarantee - 1)]
+    grams = [f"gram_{n}" for n in range(_WINDOWS_AT_ONCE + choices - 1)]
+    minima = [f"least_{n}" for n in range(_WINDOWS_AT_ONCE)]
 
-    def starts(width: int) -> Column:
-        return F.sequence(F.lit(1), F.size(words) - width + 1)
+    def gram_hash(n: int) -> Column:
+        return F.shiftleft(F.xxhash64(*words[n : n + gram]), _PLACE_BITS).bitwiseOR(at + n)
 
-    def hashed(start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(F.slice(words, start, gram)), _PLACE_BITS).bitwiseOR(start)
+    def least(n: int) -> Column:
+        return F.least(*grams[n : n + choices]) if choices > 1 else F.col(grams[n])
 
-    def minima(hashes: Column) -> Column:
-        return F.transform(starts(guarantee), lambda at: F.array_min(F.slice(hashes, at, choices)))
+    def if_new(n: int) -> Column:
+        is_new = (at + n <= last) & (F.col(minima[n]) != F.col(minima[n - 1]))
+        return F.when(is_new, F.col(minima[n])) if n else F.col(minima[n])
 
-    # Passing the hashes through a one-element array computes them once, not once per window.
-    kept = F.transform(F.array(F.transform(starts(gram), hashed)), minima)[0]
-    return F.when(F.size(words) >= guarantee, F.array_distinct(kept))
+    strides = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(_WINDOWS_AT_ONCE)))
+    kept = F.explode(F.array(*map(if_new, range(_WINDOWS_AT_ONCE)))).alias("fingerprint")
+    return (
+        rows.withColumn("at", F.explode(strides))
+        .withColumns({name: F.xxhash64(F.get("words", at + n)) for n, name in enumerate(words)})
+        .withColumns({name: gram_hash(n) for n, name in enumerate(grams)})
+        .withColumns({name: least(n) for n, name in enumerate(minima)})
+        .select(*rows.columns, kept)
+        .dropna(subset="fingerprint")
+    )
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0).alias("words")
+    spaces = " " * len(_SEPARATORS)
+    plain = F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + spaces)
+    return F.array_remove(F.split(plain, " "), "").alias("words")
 
 
 def _hash_and_place(fingerprint: Column) -> tuple[Column, Column]:
-    place = fingerprint.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int") - 1
+    place = fingerprint.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
     return F.shiftright(fingerprint, _PLACE_BITS).alias("hash"), place
 
 
@@ -133,18 +153,15 @@ def _matches(
     A hit is extended once per place that its k-gram has in some window, not once per window, so a
     phrase that many items and documents share does not multiply rows.
     """
-    wanted, offset = _hash_and_place(winnow(F.col("words"), guarantee)[0])
-    index = windows.withColumn("words", F.split("phrase", " "))
-    index = store(index.select(wanted, offset.alias("offset"), "length").distinct())
-
     found, place = _hash_and_place(F.col("fingerprint"))
+    opening = F.slice(F.split("phrase", " "), 1, guarantee).alias("words")
+    index = winnow(windows.select("length", opening), guarantee)
+    index = store(index.select(found, place.alias("offset"), "length").distinct())
+
     before = F.least(place, F.lit(guarantee // 2))
     nearby = F.slice("words", place - before + 1, before + longest).alias("nearby")
-    fingerprints = (
-        texts.select("key", _words(F.col("text")))
-        .withColumn("kept", winnow(F.col("words"), guarantee))
-        .select("key", "words", F.explode_outer("kept").alias("fingerprint"))
-        .select("key", found, place.alias("place"), before.alias("before"), nearby)
+    fingerprints = winnow(texts.select("key", _words(F.col("text"))), guarantee).select(
+        "key", found, place.alias("place"), before.alias("before"), nearby
     )
     extended = F.slice("nearby", F.col("before") - F.col("offset") + 1, F.col("length"))
     candidates = fingerprints.join(side(index), "hash").select(
