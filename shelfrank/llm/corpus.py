@@ -7,7 +7,6 @@ need before adding any, so that further columns may have any names.
 """
 
 import pickle
-import string
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,10 +24,6 @@ def or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
 
 
-def ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def document_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
 
@@ -52,6 +47,15 @@ def without(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return keyed_rows(docs).join(store(findings.select("key")), "key", "left_anti").select("row.*")
 
 
+def attach(texts: DataFrame, findings: DataFrame, on: str | list[str], how: str) -> DataFrame:
+    """Join one row of findings per text, by hashing the findings so that no text is sorted.
+
+    Findings grow with the corpus, and their lists are many times larger in memory than their
+    files suggest, so they are never broadcast.
+    """
+    return texts.join(store(findings).hint("shuffle_hash"), on, how)
+
+
 def store(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` into the shared folder, and let Spark free the shuffles that led to it.
 

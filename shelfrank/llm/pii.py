@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm import label_model
-from shelfrank.llm.corpus import keyed_rows, keyed_texts, store
+from shelfrank.llm.corpus import attach, keyed_rows, keyed_texts, store
 from shelfrank.llm.pii_labelers import CONTEXT_CHARS, KINDS, is_base_kind, traits, votes
 
 BASE_KINDS = tuple(kind.name for kind in KINDS if kind.is_base)
@@ -75,7 +75,7 @@ def mask_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
     covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     mask = F.concat(F.lit("<"), F.upper("kind"), F.lit(">")).alias("mask")
     cut = F.when(F.col("start") >= F.col("resume"), F.struct("resume", "start", mask))
-    edits = store(
+    edits = (
         _spans(docs, threshold)
         .withColumn("resume", F.zeroifnull(covered))
         .groupBy("key")
@@ -92,7 +92,7 @@ def mask_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
     # An array of characters, made once, is cut in constant time where a string would be rescanned.
     edited = F.transform(F.array(F.split("row.text", "")), masked)[0]
     text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(edited)
-    rows = keyed_rows(docs).join(edits, "key", "left")
+    rows = attach(keyed_rows(docs), edits, "key", "left")
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
