@@ -31,7 +31,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(location))
+    if not paths:
+        return []
+    # One call to the JVM for all paths, instead of several for each.
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
 
 
 def read_json(spark: SparkSession, path: str) -> dict:

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.numbers import hash_bucket
 from shelfrank.operators.joins import lookup_join
 
 # Up to this many ids become a filter that the scan applies; up to this many are broadcast.
@@ -15,39 +16,39 @@ MAX_BROADCAST_KEYS = 2_000_000
 class KeySet:
     """The ids in one column of a frame, to be applied to any number of tables.
 
-    A few ids are pushed into the scan, where they skip folders and row groups. More are
-    broadcast, so the table is still not shuffled. Beyond that it is an ordinary semi join.
-    The frame is counted to choose between these, unless ``at_most`` bounds its rows.
+    However many they are, only their buckets of a table are opened (see ``layout``). Within those,
+    a few ids are pushed into the scan. More are broadcast, so the table is still not shuffled.
+    Beyond that it is an ordinary semi join. The frame is counted to choose between these, unless
+    ``at_most`` bounds its rows.
     """
 
     def __init__(self, frame: DataFrame, column: str, at_most: int | None = None) -> None:
-        keys = frame.select(F.col(column).alias("key")).dropna()
-        rows = keys.count() if at_most is None else at_most
-        self._listed = {key for (key,) in keys.collect()} if rows <= MAX_LISTED_KEYS else None
-        self._keys = F.broadcast(keys) if rows <= MAX_BROADCAST_KEYS else keys.distinct()
+        self._is_text = dict(frame.dtypes)[column] == "string"
+        key = F.col(column).cast("string" if self._is_text else "bigint")
+        self._keys = frame.select(key.alias("key")).dropna()
+        self._rows = self._keys.count() if at_most is None else at_most
+        is_few = self._rows <= MAX_LISTED_KEYS
+        self._listed = {key for (key,) in self._keys.collect()} if is_few else None
+
+    def with_prefix(self, prefix: str) -> "KeySet":
+        """The texts that consist of ``prefix`` and one of the ids."""
+        name = F.concat(F.lit(prefix), F.col("key").cast("string")).alias("key")
+        return KeySet(self._keys.select(name), "key", self._rows)
 
     def restrict(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` is one of the ids."""
+        if self._listed is not None and self._is_text:
+            return rows.where(F.col(column).isin(sorted(self._listed)))
         if self._listed is not None:
             return rows.where(_is_among(column, self._listed))
-        return _semi_join(rows, self._keys.toDF(column))
-
-    def restrict_by_name(self, rows: DataFrame, column: str, prefix: str) -> DataFrame:
-        """The rows whose text ``column`` is ``prefix`` followed by one of the ids."""
-        if self._listed is not None:
-            return rows.where(F.col(column).isin([f"{prefix}{key}" for key in self._listed]))
-        name = F.concat(F.lit(prefix), F.col("key").cast("string"))
-        return _semi_join(rows, self._keys.select(name.alias(column)))
-
-    def in_buckets(self, column: str, buckets: int) -> Column:
-        """Whether ``column`` names a bucket that may hold one of the ids."""
-        if self._listed is None:
-            return F.lit(True)
-        return _is_among(column, {key % buckets for key in self._listed})
-
-
-def _semi_join(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    return lookup_join(rows, wanted, wanted.columns, "left_semi").select(*rows.columns)
+        wanted = self._keys.toDF(column)
+        wanted = F.broadcast(wanted) if self._rows <= MAX_BROADCAST_KEYS else wanted.distinct()
+        return lookup_join(rows, wanted, column, "left_semi").select(*rows.columns)
+
+    def buckets(self, count: int) -> list[int]:
+        """Those of ``count`` buckets that hold one of the ids."""
+        found = self._keys.select(hash_bucket(count, "key")).distinct().collect()
+        return sorted(bucket for (bucket,) in found)
 
 
 def _is_among(column: str, numbers: Iterable[int]) -> Column:

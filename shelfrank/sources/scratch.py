@@ -26,10 +26,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, and return it as read back from shared storage."""
+    """Compute ``frame`` once, and return it as read back from shared storage.
+
+    Its folder goes at the end of the enclosing ``scratch_scope``, or else of the application.
+    """
     spark = frame.sparkSession
     folder = new_folder(spark, "step")
     frame.write.parquet(folder)
+    if _made_in_scope.get() is None:
+        file_system, location = files.locate(spark, folder)
+        file_system.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

@@ -3,18 +3,20 @@
 A write goes to a slot (a subfolder) that is not in use, and takes effect when its commit file
 appears there. The latest commit lists the slots that make up the table, so a reader sees a write
 whole or not at all, and an upsert costs only its changed rows. Slots that dropped out of the
-table are written again after a grace period, which bounds the folder. A table has one writer at
-a time.
+table are written again after the retention time, which bounds the folder. A table has one writer
+at a time.
 """
 
 import time
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.sources import files
+from shelfrank.sources import files, layout
 from shelfrank.sources.keys import KeySet
 from shelfrank.sources.table import COMMIT_COLUMN, Table
 
@@ -23,9 +25,8 @@ from shelfrank.sources.table import COMMIT_COLUMN, Table
 MAX_LIVE_SLOTS = 12
 SIZE_RATIO = 4
 
-# Readers of a superseded slot have this many further commits, or seconds, to finish.
-GRACE_COMMITS = 30
-GRACE_SECONDS = 6 * 3_600
+# Readers of a superseded slot have this long to finish, however many commits follow meanwhile.
+RETENTION_SECONDS = 3_600
 
 
 class Batch(NamedTuple):
@@ -37,7 +38,7 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class _Commit:
-    """``live`` holds (slot, bytes) and ``retired`` (slot, commit, time), both oldest first."""
+    """``live`` holds (slot, bytes, buckets) and ``retired`` (slot, time), both oldest first."""
 
     number: int = 0
     live: list = field(default_factory=list)
@@ -51,60 +52,65 @@ class _Commit:
 class VersionedFolder:
     """The committed versions of one table."""
 
-    def __init__(self, spark: SparkSession, root: str, table: Table) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, table: Table, bucket_bytes: int, retention: float
+    ) -> None:
         self._spark = spark
         self._root = root
         self._table = table
+        self._bucket_bytes = bucket_bytes
+        self._retention = retention
 
     def exists(self) -> bool:
         return bool(self._commit_files())
 
-    def includes(self, batch: Batch) -> bool:
-        return self._latest().includes(batch)
+    def snapshot(self) -> Callable[[KeySet | None], DataFrame]:
+        """Reads the version that is the latest now, or only its rows with some lookup keys."""
+        return partial(self._read, self._latest().live)
 
-    def read(self, keys: KeySet | None = None) -> DataFrame:
-        """The latest version, or only its rows with the given lookup keys."""
-        live = self._latest().live
-        rows = self._scan(live)
+    def _read(self, live: list, keys: KeySet | None) -> DataFrame:
+        rows = self._scan(live, keys)
         if keys is not None:
             rows = keys.restrict(rows, self._table.lookup_key)
-        needs_merge = sum(size > 0 for _, size in live) > 1
+        needs_merge = sum(size > 0 for _, size, _ in live) > 1
         return self._table.conform(self._merged(rows) if needs_merge else rows)
 
     def start_empty(self) -> None:
         """Commit a first version without rows."""
-        self._record(0, _Commit(number=1, live=[(0, 0)]))
+        self._record(0, _Commit(number=1, live=[(0, 0, 1)]))
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole table. Without a batch, earlier batches are forgotten too."""
         last = self._latest()
         if not last.includes(batch):
-            self._commit(last, rows, 0, batch)
+            size = layout.expected_bytes(rows) if self._table.lookup_key else 0
+            self._commit(last, rows, 0, batch, size)
 
     def upsert(self, changes: DataFrame, batch: Batch) -> None:
         """Apply ``changes``, at most one row per key, unless the batch was applied before."""
         last = self._latest()
         if last.includes(batch):
             return
-        kept = _slots_to_keep([size for _, size in last.live])
+        sizes = [size for _, size, _ in last.live]
+        kept = _slots_to_keep(sizes)
         if kept < len(last.live):
             stamped = self._stamped(changes, last.number + 1)
             changes = self._merged(stamped.unionByName(self._scan(last.live[kept:])))
-        self._commit(last, changes, kept, batch)
-
-    def _commit(self, last: _Commit, rows: DataFrame, kept: int, batch: Batch | None) -> None:
-        """Write ``rows`` in place of all live slots but the first ``kept``."""
-        number = last.number + 1
-        slot, retired = _free_slot(last)
+        self._commit(last, changes, kept, batch, sum(sizes[kept:]))
+
+    def _commit(
+        self, last: _Commit, rows: DataFrame, kept: int, batch: Batch | None, size: int
+    ) -> None:
+        """Write ``rows``, of about ``size`` bytes, in place of all but the first ``kept`` slots."""
+        number, key = last.number + 1, self._table.lookup_key
+        slot, retired = _free_slot(last, self._retention)
         folder = self._folder(slot)
-        rows = self._stamped(rows, number)
-        if self._table.lookup_key:
-            rows = rows.sortWithinPartitions(self._table.lookup_key)
-        rows.write.mode("overwrite").parquet(folder)
+        buckets = layout.bucket_count(size if key else 0, self._bucket_bytes)
+        layout.writer(self._stamped(rows, number), key, buckets).parquet(folder)
         commit = _Commit(
             number=number,
-            live=[*last.live[:kept], (slot, files.size_in_bytes(self._spark, folder))],
-            retired=retired + [(old, number, time.time()) for old, _ in last.live[kept:]],
+            live=[*last.live[:kept], (slot, files.size_in_bytes(self._spark, folder), buckets)],
+            retired=retired + [(old, time.time()) for old, *_ in last.live[kept:]],
             applied={**last.applied, batch.writer: batch.number} if batch else {},
         )
         self._record(slot, commit)
@@ -120,9 +126,10 @@ class VersionedFolder:
     def _commit_files(self) -> list[str]:
         return files.matching(self._spark, f"{self._root}/slot-*/_commit-*.json")
 
-    def _scan(self, slots: list) -> DataFrame:
+    def _scan(self, slots: list, keys: KeySet | None = None) -> DataFrame:
         reader = self._spark.read.schema(f"{self._table.ddl}, {COMMIT_COLUMN} bigint")
-        return reader.parquet(*[self._folder(slot) for slot, _ in slots])
+        buckets = {self._folder(slot): count for slot, _, count in slots}
+        return layout.load(reader.format("parquet"), buckets, keys)
 
     def _stamped(self, rows: DataFrame, number: int) -> DataFrame:
         return self._table.conform(rows).withColumn(COMMIT_COLUMN, F.lit(number).cast("bigint"))
@@ -144,10 +151,10 @@ def _slots_to_keep(sizes: list[int]) -> int:
     return kept
 
 
-def _free_slot(last: _Commit) -> tuple[int, list]:
+def _free_slot(last: _Commit, retention: float) -> tuple[int, list]:
     """A slot that no reader needs, and the retired slots that remain."""
     if last.retired:
-        slot, since_commit, since_time = last.retired[0]
-        if last.number - since_commit >= GRACE_COMMITS or time.time() - since_time >= GRACE_SECONDS:
+        slot, since = last.retired[0]
+        if time.time() - since >= retention:
             return slot, last.retired[1:]
     return len(last.live) + len(last.retired), last.retired

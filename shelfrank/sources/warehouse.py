@@ -1,22 +1,20 @@
 """A location that holds tables. Every job reads from and writes to one of these."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfrank.session import concurrently
-from shelfrank.sources import files
+from shelfrank.sources import files, layout
 from shelfrank.sources.keys import KeySet
 from shelfrank.sources.scratch import new_folder
 from shelfrank.sources.table import Table
-from shelfrank.sources.versions import Batch, VersionedFolder
+from shelfrank.sources.versions import RETENTION_SECONDS, Batch, VersionedFolder
 
 FORMATS = ("parquet", "orc", "json")
 
-_BUCKET = "key_bucket"
 _SELF_DESCRIBING = ("parquet", "orc")
 
 
@@ -29,15 +27,17 @@ class Warehouse:
 
     Attributes:
         format: file format of the plain tables.
-        buckets: folders per plain table that is stored for lookup; best a prime.
+        bucket_bytes: size of a bucket of a table that is stored for lookup.
         locations: plain tables that lie somewhere else, by name.
+        retention_seconds: how long a reader can go on with a version that has been superseded.
     """
 
     spark: SparkSession
     root: str
     format: str = "parquet"
-    buckets: int = 7
+    bucket_bytes: int = layout.BUCKET_BYTES
     locations: Mapping[str, str] = field(default_factory=dict)
+    retention_seconds: float = RETENTION_SECONDS
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -52,14 +52,21 @@ class Warehouse:
         return f"{self.root}/_progress/{job}"
 
     def exists(self, table: Table) -> bool:
-        return self._is_committed(table) or files.exists(self.spark, self.location(table))
+        return self.is_committed(table) or files.exists(self.spark, self.location(table))
+
+    def is_committed(self, table: Table) -> bool:
+        """Whether a versioned table has been written as one."""
+        return table.versioned and self._versions(table).exists()
 
     def read(self, table: Table, keys: KeySet | None = None) -> DataFrame:
         """The table, with its schema checked; with ``keys``, only rows of those lookup keys."""
-        if self._is_committed(table):
-            return self._versions(table).read(keys)
-        rows = table.conform(self._read_plain(table, keys))
-        return rows if keys is None else keys.restrict(rows, table.lookup_key)
+        return self.snapshot(table)(keys)
+
+    def snapshot(self, table: Table) -> Callable[[KeySet | None], DataFrame]:
+        """``read`` for several lookups that must all see the same version of the table."""
+        if self.is_committed(table):
+            return self._versions(table).snapshot()
+        return partial(self._read_plain, table)
 
     def write(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace the table. A versioned table switches at once, and ignores a repeated batch."""
@@ -83,37 +90,29 @@ class Warehouse:
 
     def upsert(self, table: Table, changes: DataFrame, batch: Batch) -> None:
         """Merge at most one row per key into a versioned table, atomically and exactly once."""
-        if files.exists(self.spark, self.location(table)) and not self._is_committed(table):
+        if files.exists(self.spark, self.location(table)) and not self.is_committed(table):
             self.write(table, self.read(table))
         self._versions(table).upsert(changes, batch)
 
-    def includes(self, table: Table, batch: Batch) -> bool:
-        """Whether a versioned table has taken this batch already."""
-        return self._versions(table).includes(batch)
-
     def _read_plain(self, table: Table, keys: KeySet | None) -> DataFrame:
+        rows = table.conform(self._scan_plain(table, keys))
+        return rows if keys is None else keys.restrict(rows, table.lookup_key)
+
+    def _scan_plain(self, table: Table, keys: KeySet | None) -> DataFrame:
         reader = self.spark.read.format(self.format)
         buckets = self._stored_buckets(table)
         if buckets:
-            rows = reader.schema(f"{table.ddl}, {_BUCKET} int").load(self.location(table))
-            return rows if keys is None else rows.where(keys.in_buckets(_BUCKET, buckets))
+            return layout.load(reader.schema(table.ddl), {self.location(table): buckets}, keys)
         if self.format not in _SELF_DESCRIBING:
             reader = reader.schema(table.ddl).option("mode", "FAILFAST")
         return reader.load(self.location(table))
 
     def _write_plain(self, table: Table, rows: DataFrame) -> None:
-        if table.lookup_key is None:
-            rows.write.format(self.format).mode("overwrite").save(self.location(table))
-            return
-        # Rebalancing gives the bucket of a very frequent key several writers.
-        arranged = (
-            rows.withColumn(_BUCKET, F.pmod(table.lookup_key, F.lit(self.buckets)).cast("int"))
-            .hint("rebalance", _BUCKET)
-            .sortWithinPartitions(_BUCKET, table.lookup_key)
-        )
-        writer = arranged.write.partitionBy(_BUCKET).option("partitionOverwriteMode", "static")
-        writer.format(self.format).mode("overwrite").save(self.location(table))
-        files.create_json(self.spark, self._layout_file(table), {"buckets": self.buckets})
+        size = layout.expected_bytes(rows) if table.lookup_key else 0
+        buckets = layout.bucket_count(size, self.bucket_bytes)
+        layout.writer(rows, table.lookup_key, buckets).save(self.location(table), self.format)
+        if table.lookup_key:
+            files.create_json(self.spark, self._layout_file(table), {"buckets": buckets})
 
     def _stored_buckets(self, table: Table) -> int | None:
         if table.lookup_key and files.exists(self.spark, self._layout_file(table)):
@@ -121,12 +120,10 @@ class Warehouse:
         return None
 
     def _layout_file(self, table: Table) -> str:
-        return f"{self.location(table)}/_buckets_of_{table.lookup_key}.json"
-
-    def _is_committed(self, table: Table) -> bool:
-        return table.versioned and self._versions(table).exists()
+        return f"{self.location(table)}/_hash_buckets_of_{table.lookup_key}.json"
 
     def _versions(self, table: Table) -> VersionedFolder:
         if not table.versioned:
             raise ValueError(f"{table.name} is not a versioned table")
-        return VersionedFolder(self.spark, f"{self.root}/{table.name}.versions", table)
+        root = f"{self.root}/{table.name}.versions"
+        return VersionedFolder(self.spark, root, table, self.bucket_bytes, self.retention_seconds)
