@@ -13,6 +13,7 @@ from shelfrank.operators.ratings import dense_index, random_split
 from shelfrank.session import concurrently, local_frame
 from shelfrank.settings import RANK, SEED, AlsSettings, Grid
 from shelfrank.sources.keys import KeySet
+from shelfrank.sources.releases import Releases
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.table import Table
 from shelfrank.sources.warehouse import Warehouse
@@ -45,7 +46,7 @@ def train(
 ) -> FittedModel:
     """Fit a model on the ratings and save it."""
     model = solver(ratings, settings)
-    target.write_all(model_tables(model))
+    save_model(model, target)
     return model
 
 
@@ -53,9 +54,9 @@ def continue_training(
     ratings: DataFrame, source: Warehouse, target: Warehouse, settings: AlsSettings = AlsSettings()
 ) -> FittedModel:
     """Fit and save a model that starts from the product vectors stored in ``source``."""
-    start = usable_vectors(source.read(PRODUCT_FACTORS), "product_id", settings.rank)
+    start = usable_vectors(live_model(source).read(PRODUCT_FACTORS), "product_id", settings.rank)
     model = als.fit(ratings, settings, start)
-    target.write_all(model_tables(model))
+    save_model(model, target)
     return model
 
 
@@ -66,6 +67,37 @@ def tune(ratings: DataFrame, target: Warehouse, grid: Grid = Grid()) -> AlsSetti
     return best
 
 
+def model_releases(warehouse: Warehouse) -> Releases:
+    return Releases(warehouse, "model")
+
+
+def save_model(model: FittedModel, target: Warehouse) -> None:
+    """Make a model the live one, in one step once all its tables are written."""
+    model_releases(target).add(model_tables(model))
+
+
+def live_model(warehouse: Warehouse) -> Warehouse:
+    """Where the live model's tables are: in its release, or in the warehouse if it was imported.
+
+    What is read from the result belongs to one model, whatever is saved in the meantime.
+    """
+    releases = model_releases(warehouse).current().values()
+    return next((release.tables for release in releases if release.is_live), warehouse)
+
+
+def save_vectors(
+    users: DataFrame, products: DataFrame, origin: Warehouse, target: Warehouse
+) -> None:
+    """Make these rows of the two factor tables the live model, with the settings of ``origin``."""
+    if origin.exists(MODEL_SETTINGS):
+        settings, errors = origin.read(MODEL_SETTINGS), origin.read(TRAINING_ERRORS)
+    else:
+        settings = local_frame(target.spark, [(RANK, None, None, None, None)], MODEL_SETTINGS.ddl)
+        errors = local_frame(target.spark, [], TRAINING_ERRORS.ddl)
+    vectors = {USER_FACTORS: users, PRODUCT_FACTORS: products}
+    model_releases(target).add(vectors | {MODEL_SETTINGS: settings, TRAINING_ERRORS: errors})
+
+
 def model_tables(model: FittedModel) -> dict[Table, DataFrame]:
     """What is stored of a model."""
     spark = model.users.sparkSession
@@ -81,23 +113,24 @@ def load_model(
     warehouse: Warehouse, users: KeySet | None = None, products: KeySet | None = None
 ) -> FactorModel:
     """The usable vectors of a saved or imported model, or only those of the given ids."""
-    rank = stored_rank(warehouse)
+    tables = live_model(warehouse)
+    rank = stored_rank(tables)
     return FactorModel(
-        usable_vectors(warehouse.read(USER_FACTORS, users), "user_id", rank),
-        usable_vectors(warehouse.read(PRODUCT_FACTORS, products), "product_id", rank),
+        usable_vectors(tables.read(USER_FACTORS, users), "user_id", rank),
+        usable_vectors(tables.read(PRODUCT_FACTORS, products), "product_id", rank),
     )
 
 
 def load_product_vectors(warehouse: Warehouse) -> DataFrame:
     """The product side of ``load_model``; the warehouse need not hold user vectors."""
-    return usable_vectors(warehouse.read(PRODUCT_FACTORS), "product_id", stored_rank(warehouse))
+    tables = live_model(warehouse)
+    return usable_vectors(tables.read(PRODUCT_FACTORS), "product_id", stored_rank(tables))
 
 
 def stored_rank(warehouse: Warehouse) -> int:
     """The rank of the saved model. An imported model has no settings, and the default rank."""
-    if not warehouse.exists(MODEL_SETTINGS):
-        return RANK
-    return warehouse.read(MODEL_SETTINGS).first()["rank"]
+    tables = live_model(warehouse)
+    return tables.read(MODEL_SETTINGS).first()["rank"] if tables.exists(MODEL_SETTINGS) else RANK
 
 
 def store_split(

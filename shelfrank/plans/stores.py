@@ -6,7 +6,7 @@ from shelfrank.operators import prefill, recents, serving
 from shelfrank.operators.catalog import current_catalog
 from shelfrank.operators.parsing import accepted, parse_recent_entries, rejected
 from shelfrank.operators.ranking import nest_lists
-from shelfrank.plans.models import load_model
+from shelfrank.plans.models import live_model, load_model
 from shelfrank.settings import RECENT_LENGTH, OnlineRules
 from shelfrank.sources.scratch import materialize
 from shelfrank.sources.table import Table
@@ -71,11 +71,12 @@ def export_served_lists(
     online_lists: DataFrame, products: DataFrame, source: Warehouse, target: Warehouse
 ) -> None:
     """Replace the serving table, given one online list per user and the loaded product rows."""
+    model = live_model(source)
     lists = serving.served_lists(
         online_lists,
-        load_model(source),
+        load_model(model),
         source.read(RATINGS),
         current_catalog(products),
-        other_users=source.read(USER_FACTORS),
+        other_users=model.read(USER_FACTORS),
     )
     target.write(SERVED_LISTS, lists)

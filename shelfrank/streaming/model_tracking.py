@@ -11,7 +11,7 @@ from shelfrank.operators import als
 from shelfrank.operators.evaluation import error_totals, with_mean_errors
 from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.parsing import RATING_COLUMNS
-from shelfrank.plans.models import load_model, load_product_vectors, stored_rank
+from shelfrank.plans.models import live_model, load_model, load_product_vectors, stored_rank
 from shelfrank.session import cached
 from shelfrank.settings import AlsSettings
 from shelfrank.sources.keys import KeySet
@@ -20,7 +20,7 @@ from shelfrank.sources.table import Table, newest, summed
 from shelfrank.sources.versions import Batch
 from shelfrank.sources.warehouse import Warehouse
 from shelfrank.streaming.ingest import RATING_EVENTS
-from shelfrank.streaming.runner import Pace, batch_writer, event_stream, event_writer
+from shelfrank.streaming.runner import Pace, event_writer
 from shelfrank.tables import RATINGS
 
 FOLDED_EVENTS = replace(RATING_EVENTS, name="folded_events")
@@ -55,11 +55,12 @@ def start_user_fold_in(
 
     def refit(events: DataFrame, batch: Batch) -> None:
         target.upsert(FOLDED_EVENTS, events, batch)
-        products = load_product_vectors(stores)
+        model = live_model(stores)
+        products = load_product_vectors(model)
         modelled = products.selectExpr("id AS product_id")
         users = KeySet(lookup_join(events, modelled, "product_id", "left_semi"), "user_id")
         streamed = target.read(FOLDED_EVENTS, users).select(*RATING_COLUMNS)
-        settings = AlsSettings(rank=stored_rank(stores), regularisation=regularisation)
+        settings = AlsSettings(rank=stored_rank(model), regularisation=regularisation)
         ratings = stores.read(RATINGS, users).unionByName(streamed)
         vectors = als.fold_in(ratings, "user_id", products, settings)
         target.upsert(LIVE_USER_FACTORS, vectors.withColumnRenamed("id", "user_id"), batch)
@@ -80,7 +81,7 @@ def start_error_tracking(
             target.upsert(DAILY_ERRORS, error_totals(dated, model, "received_day"), batch)
 
     target.create(DAILY_ERRORS)
-    return pace.start(batch_writer(event_stream(source, target), target, "error_tracking", add))
+    return pace.start(event_writer(source, target, "error_tracking", add))
 
 
 def daily_errors(warehouse: Warehouse) -> DataFrame:

@@ -85,9 +85,9 @@ def test_saved_model_reloads_with_its_settings_and_errors(odd_shop, target):
     model = saved.train(odd_shop.ratings(), target, settings)
     pairs = trainable(odd_shop.ratings())
     assert_same_rows(saved.load_model(target).predict(pairs), model.predict(pairs))
-    assert AlsSettings(*target.read(saved.MODEL_SETTINGS).first()) == settings
+    assert AlsSettings(*saved.live_model(target).read(saved.MODEL_SETTINGS).first()) == settings
 
-    errors = dict(target.read(saved.TRAINING_ERRORS).collect())
+    errors = dict(saved.live_model(target).read(saved.TRAINING_ERRORS).collect())
     final = brute_force.rmse(triples(pairs), vectors_of(model.users), vectors_of(model.products))
     assert errors[1] > errors[2] > errors[3] == pytest.approx(final, rel=1e-5)
 

@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from shelfrank.functions.numbers import hash_bucket
 from shelfrank.session import local_frame
-from shelfrank.sources import files, keys, versions
+from shelfrank.sources import files, keys, layout, versions
 from shelfrank.sources.keys import KeySet
+from shelfrank.sources.releases import Releases
 from shelfrank.sources.scratch import materialize, new_folder, scratch_scope
 from shelfrank.sources.table import SchemaError, Table, newest, summed
 from shelfrank.sources.versions import Batch
@@ -37,7 +39,7 @@ def test_schema_check_widens_numbers_and_names_a_wrong_column(spark):
 
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_plain_table_comes_back_unchanged_and_replaces_all_buckets(odd_shop, target, file_format):
-    warehouse = replace(target, format=file_format)
+    warehouse = replace(target, format=file_format, bucket_bytes=2_000)
     warehouse.write(RATINGS, odd_shop.ratings())
     assert_same_rows(warehouse.read(RATINGS), odd_shop.ratings())
     one_user = odd_shop.ratings().where("user_id = -5")
@@ -47,7 +49,7 @@ def test_plain_table_comes_back_unchanged_and_replaces_all_buckets(odd_shop, tar
 
 @pytest.mark.parametrize(
     ("listed", "broadcast", "strategy"),
-    [(10, 10, "PartitionFilters: [key_bucket"), (0, 10, "BroadcastHashJoin"), (0, 0, "SortMerge")],
+    [(10, 10, "PushedFilters: [In(user_id"), (0, 10, "BroadcastHashJoin"), (0, 0, "SortMerge")],
 )
 def test_lookup_strategy_follows_the_number_of_keys(
     spark, odd_shop, target, monkeypatch, configure, listed, broadcast, strategy
@@ -55,14 +57,47 @@ def test_lookup_strategy_follows_the_number_of_keys(
     monkeypatch.setattr(keys, "MAX_LISTED_KEYS", listed)
     monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", broadcast)
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    target.write(RATINGS, odd_shop.ratings())
+    replace(target, bucket_bytes=2_000).write(RATINGS, odd_shop.ratings())
     wanted = [1, 1, -5, -(2**63), 2**63 - 1, 999, None]
     users = KeySet(local_frame(spark, zip(wanted, strict=True), "id bigint"), "id")
-    found = replace(target, buckets=3).read(RATINGS, users)
+    found = target.read(RATINGS, users)
     assert strategy in executed_plan(found)
     assert_same_rows(found, odd_shop.ratings().where(F.col("user_id").isin(wanted)))
 
 
+@pytest.mark.parametrize("table", [LATEST, replace(LATEST, versioned=False)])
+def test_more_than_a_thousand_keys_open_only_their_buckets(spark, target, table):
+    rows = materialize(spark.range(20_000).selectExpr("id AS key", "id AS value"))
+    warehouse = replace(target, bucket_bytes=layout.expected_bytes(rows) // 40 + 1)
+    warehouse.write(table, rows)
+    wanted = rows.where(hash_bucket(40, "key") < 4)
+    found = warehouse.read(table, KeySet(wanted, "key"))
+    assert wanted.count() > keys.MAX_LISTED_KEYS
+    stored = set(warehouse.read(table).inputFiles())
+    assert (len(stored.intersection(found.inputFiles())), len(stored)) == (4, 40)
+    assert_same_rows(found, wanted)
+    assert warehouse.read(table, KeySet(wanted.limit(0), "key")).isEmpty()
+
+
+def test_reader_outlasts_a_hundred_commits(spark, target):
+    target.write(LATEST, rows_of(spark, (1, 10)))
+    opened, later = target.read(LATEST), rows_of(spark, (1, 11))
+    for _ in range(100):
+        target.write(LATEST, later)
+    assert_same_rows(opened, [(1, 10)])
+
+
+def test_old_releases_are_retired_and_their_folders_used_again(spark, target):
+    releases = Releases(replace(target, retention_seconds=0), "totals")
+    for value in range(1, 7):
+        releases.add({TOTALS: rows_of(spark, (1, value))})
+    assert {n: one.is_live for n, one in releases.current().items()} == {5: False, 6: True}
+    assert_same_rows(releases.current()[5].tables.read(TOTALS), [(1, 5)])
+    assert len(list(Path(target.root).glob("totals.releases/slot-*"))) == 3
+    with pytest.raises(LookupError, match="no version 4"):
+        releases.activate(4)
+
+
 def test_batch_applied_twice_counts_once_for_each_writer(spark, target):
     for batch in (Batch("a", 0), Batch("a", 1), Batch("b", 0), Batch("a", 1), Batch("a", 0)):
         target.upsert(TOTALS, rows_of(spark, (1, 10)), batch)
@@ -102,7 +137,7 @@ def test_reader_keeps_its_version_while_the_table_is_replaced(spark, target):
 
 def test_many_upserts_are_merged_into_a_bounded_number_of_folders(spark, target, monkeypatch):
     monkeypatch.setattr(versions, "MAX_LIVE_SLOTS", 3)
-    monkeypatch.setattr(versions, "GRACE_COMMITS", 1)
+    target = replace(target, retention_seconds=0)
     for number in range(14):
         for table in (TOTALS, LATEST):
             target.upsert(table, rows_of(spark, (number % 5, number)), Batch("job", number))
