@@ -3,15 +3,18 @@
 from dataclasses import dataclass, replace
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfrank.sources import files
 from shelfrank.sources.table import Table
 
-# A record's position is its offset times this number plus its partition.
-MAX_TOPIC_PARTITIONS = 4_096
+# A record's position is made of its time in milliseconds since 2020, its partition, and the last
+# digits of its offset. A topic with more partitions than this is refused.
+MAX_TOPIC_PARTITIONS = 1_024
+_OFFSETS_PER_MILLISECOND = 8_192
+_FIRST_MILLISECOND = 1_577_836_800_000
 
 
 @dataclass(frozen=True)
@@ -41,24 +44,33 @@ class Folder:
 class Topic:
     """A Kafka topic of UTF-8 text. It needs the ``spark-sql-kafka`` package on the class path.
 
-    Positions are unique, and ordered within a partition. So a user's messages are in order as
-    long as the topic is keyed by user, or by a constant.
+    A forwarded message keeps its position and time of arrival in two headers, and counts once if
+    it is sent again within ``resend_seconds``. Other records are ordered by their record time,
+    also across partitions. One partition is read by as many tasks as there are cores.
     """
 
     servers: str
     name: str
     starting_offsets: str = "latest"
     records_per_batch: int | None = None
+    resend_seconds: int = 3_600
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
+        records = spark.readStream.format("kafka").options(**self.read_options(spark)).load()
+        rows = from_records(records, table)
+        return without_resent(rows, self.resend_seconds) if "msg_no" in rows.columns else rows
+
+    def read_options(self, spark: SparkSession) -> dict:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": self.starting_offsets,
+            "includeHeaders": "true",
+            "minPartitions": spark.sparkContext.defaultParallelism,
         }
         if self.records_per_batch:
             options["maxOffsetsPerTrigger"] = self.records_per_batch
-        return from_records(spark.readStream.format("kafka").options(**options).load(), table)
+        return options
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """Append at least once, as Spark's Kafka sink does; a repeat has the same header."""
@@ -85,16 +97,40 @@ def from_the_start(channel: Channel) -> Channel:
 
 def from_records(records: DataFrame, table: Table) -> DataFrame:
     """Kafka records as the position, time of arrival and text of a stream table."""
-    position = F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition")
-    rows = records.select(position, "timestamp", F.col("value").cast("string"))
-    return rows.toDF(*table.schema.names)
+
+    def header(name: str) -> Column:
+        found = F.get(F.filter("headers", lambda one: one.key == name), 0)
+        return found.value.cast("string").try_cast("bigint")
+
+    partition = F.when(F.col("partition") < MAX_TOPIC_PARTITIONS, F.col("partition")).otherwise(
+        F.raise_error(f"a topic may have {MAX_TOPIC_PARTITIONS} partitions at most")
+    )
+    moment = (F.unix_millis("timestamp") - _FIRST_MILLISECOND) * MAX_TOPIC_PARTITIONS + partition
+    position = moment * _OFFSETS_PER_MILLISECOND + F.col("offset") % _OFFSETS_PER_MILLISECOND
+    return records.select(
+        F.coalesce(header("msg_no"), position),
+        F.coalesce(F.timestamp_micros(header("received_at")), "timestamp"),
+        F.col("value").cast("string"),
+    ).toDF(*table.schema.names)
+
+
+def without_resent(messages: DataFrame, seconds: int) -> DataFrame:
+    """A stream with each ``msg_no`` once. State expires by reading time, so no row is too late."""
+    clocked = messages.withColumn("read_at", F.current_timestamp())
+    remembered = clocked.withWatermark("read_at", f"{seconds} seconds")
+    return remembered.dropDuplicatesWithinWatermark(["msg_no"]).drop("read_at")
 
 
 def to_records(messages: DataFrame) -> DataFrame:
-    """``msg_no, msg_key, message`` as Kafka records, with ``msg_no`` in a header."""
-    number = F.col("msg_no").cast("string").cast("binary")
+    """Messages as Kafka records, with ``msg_no`` and ``received_at`` in headers."""
+
+    def header(name: str, number: Column) -> Column:
+        value = number.cast("string").cast("binary")
+        return F.struct(F.lit(name).alias("key"), value.alias("value"))
+
+    headers = header("msg_no", F.col("msg_no")), header("received_at", F.unix_micros("received_at"))
     return messages.select(
         F.col("msg_key").cast("binary").alias("key"),
         F.col("message").cast("binary").alias("value"),
-        F.array(F.struct(F.lit("msg_no").alias("key"), number.alias("value"))).alias("headers"),
+        F.array(*headers).alias("headers"),
     )

@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfrank.operators.parsing import accepted, parse_messages, rejected
@@ -14,7 +15,7 @@ from shelfrank.session import cached, concurrently
 from shelfrank.settings import BATCH_INTERVAL
 from shelfrank.sources import files
 from shelfrank.sources.scratch import materialize, scratch_scope
-from shelfrank.sources.streams import Channel
+from shelfrank.sources.streams import Channel, Topic
 from shelfrank.sources.table import Table
 from shelfrank.sources.versions import Batch
 from shelfrank.sources.warehouse import Warehouse
@@ -34,6 +35,11 @@ class Pace:
     interval: str = BATCH_INTERVAL
     drain: bool = False
 
+    def seconds(self) -> Column:
+        """The length of the interval."""
+        end = F.timestamp_seconds(F.lit(0)) + F.lit(self.interval).cast("interval")
+        return end.cast("double")
+
     def start(self, *writers: DataStreamWriter) -> list[StreamingQuery]:
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval}
         with stopped_on_error() as queries:
@@ -60,6 +66,14 @@ def stopped_on_error() -> Iterator[list[StreamingQuery]]:
         raise
 
 
+def start_all(*starters: Callable[[], list[StreamingQuery]]) -> list[StreamingQuery]:
+    """Start all jobs in order, or leave none of them running."""
+    with stopped_on_error() as queries:
+        for start in starters:
+            queries.extend(start())
+    return queries
+
+
 def follow(queries: list[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     with stopped_on_error() as running:
@@ -106,18 +120,19 @@ def update_writer(
     return batch_writer(aggregates, target, job, run).outputMode("update")
 
 
-def event_stream(source: Channel, target: Warehouse) -> DataFrame:
-    """The well-formed messages: ``msg_no, received_at, user_id, product_id, score, ts``."""
-    return accepted(parse_messages(source.read(target.spark, RATING_MESSAGES))).drop("message")
-
-
 def event_writer(
     source: Channel, target: Warehouse, job: str, handle: BatchHandler
 ) -> DataStreamWriter:
-    """Pass each batch of well-formed messages to ``handle``, and quarantine the others."""
+    """Pass each batch of well-formed messages to ``handle``, and quarantine the others.
+
+    The handler gets ``msg_no, received_at, user_id, product_id, score, ts``.
+    """
     quarantine = message_quarantine(job)
 
     def sort_out(parsed: DataFrame, batch: Batch) -> None:
+        if isinstance(source, Topic):
+            # Dropping resent records keeps state, for which every batch must be computed whole.
+            parsed = materialize(parsed)
         with cached(parsed):
             concurrently(
                 target.spark,
