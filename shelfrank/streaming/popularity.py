@@ -1,24 +1,26 @@
 """Popularity figures that follow the rating stream."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.functions.times import DAY, HOUR
+from shelfrank.functions.times import DAY, HOUR, period_start
 from shelfrank.operators import heavy_hitters
-from shelfrank.operators.ranking import collect_in_order, top_per_group, unnest_lists
+from shelfrank.operators.parsing import RATING_COLUMNS
+from shelfrank.operators.ranking import collect_in_order, top_per_group
 from shelfrank.operators.statistics import monthly_totals
 from shelfrank.plans.statistics import RATING_TOTALS, start_totals
 from shelfrank.session import cached
 from shelfrank.settings import LIST_LENGTH
 from shelfrank.sources.keys import KeySet
+from shelfrank.sources.scratch import materialize
 from shelfrank.sources.streams import Channel
-from shelfrank.sources.table import Table, newest
+from shelfrank.sources.table import Table, newest, summed
 from shelfrank.sources.versions import Batch
 from shelfrank.sources.warehouse import Warehouse
 from shelfrank.streaming.ingest import RATING_EVENTS
-from shelfrank.streaming.runner import Pace, batch_writer, event_stream, update_writer
-from shelfrank.tables import RATINGS
+from shelfrank.streaming.runner import Pace, event_writer
+from shelfrank.tables import RATING_DDL, RATINGS
 
 # In seconds: the length of a trending window, the step between two, and how far a rating's own
 # time may lie before and after its arrival.
@@ -35,6 +37,15 @@ TRENDING = Table(
     versioned=True,
     merge=newest("window_start"),
 )
+_TOTAL_KEY = ("window_start", "product_id")
+WINDOW_TOTALS = Table(
+    "window_totals",
+    "window_start bigint, product_id bigint, rating_count bigint, score_sum double",
+    "window_start",
+    versioned=True,
+    merge=summed(*_TOTAL_KEY),
+)
+COUNTED_RATINGS = Table("counted_ratings", RATING_DDL, "ts", versioned=True)
 UNTIMELY_EVENTS = Table("untimely_events", RATING_EVENTS.ddl, versioned=True)
 HEAVY_SUMMARY = Table("heavy_summary", heavy_hitters.SUMMARY_DDL, versioned=True)
 
@@ -48,65 +59,50 @@ def start_running_totals(
     def add(events: DataFrame, batch: Batch) -> None:
         target.upsert(RATING_TOTALS, monthly_totals(events), batch)
 
-    return pace.start(batch_writer(event_stream(source, target), target, "running_totals", add))
+    return pace.start(event_writer(source, target, "running_totals", add))
+
+
+def is_timely() -> Column:
+    """Whether an event's own time is close to its arrival. Batch boundaries play no part in it."""
+    arrival = F.unix_seconds("received_at")
+    return F.col("ts").between(arrival - MAX_LATENESS, arrival + MAX_CLOCK_LEAD)
 
 
 def start_trending(
-    source: Channel,
-    target: Warehouse,
-    pace: Pace = Pace(),
-    length: int = LIST_LENGTH,
-    max_disorder: int | None = DAY,
+    source: Channel, target: Warehouse, pace: Pace = Pace(), length: int = LIST_LENGTH
 ) -> list[StreamingQuery]:
     """Keep the most rated products of every sliding window of event time.
 
-    Whether a rating is timely depends on its own two times, not on batch boundaries; the others go
-    to a side table. The watermark only frees state. It trails far enough behind to let every timely
-    rating in, provided that the source is read in order of arrival give or take ``max_disorder``
-    seconds. For an archive in any order pass None, which keeps all state.
+    Ratings that are not timely go to a side table. The stream itself has no state: the counted
+    ratings and the totals are tables, of which a batch looks up only its own seconds and windows.
+    So batches may come in any order, and a repeat is recognised however late it is.
     """
-    events = event_stream(source, target)
-    arrival = F.unix_seconds("received_at")
-    is_timely = F.col("ts").between(arrival - MAX_LATENESS, arrival + MAX_CLOCK_LEAD)
-    timely = events.where(is_timely).select(
-        "user_id", "product_id", "score", F.timestamp_seconds("ts").alias("rated_at")
-    )
-    if max_disorder is not None:
-        delay = MAX_LATENESS + MAX_CLOCK_LEAD + max_disorder + 1
-        timely = timely.withWatermark("rated_at", f"{delay} seconds")
-    window = F.window("rated_at", f"{WINDOW_LENGTH} seconds", f"{WINDOW_STEP} seconds")
-    counts = (
-        timely.dropDuplicates()
-        .groupBy(window, "product_id")
-        .agg(F.count("*").alias("rating_count"), F.avg("score").alias("avg_score"))
-        .withColumn("window_start", F.unix_seconds("window.start"))
-        .drop("window")
-    )
-
-    def rerank(changed: DataFrame, batch: Batch) -> None:
-        # Counts only grow, so the new leaders are among the old ones and the changed products.
-        stored = target.read(TRENDING, KeySet(changed, "window_start"))
-        contenders = (
-            changed.unionByName(unnest_lists(stored, "products").drop("pos"))
-            .groupBy("window_start", "product_id")
-            .agg(
-                F.max("rating_count").alias("rating_count"),
-                F.max_by("avg_score", "rating_count").alias("avg_score"),
-            )
-        )
+
+    def in_windows(ratings: DataFrame) -> DataFrame:
+        last = period_start(F.col("ts"), WINDOW_STEP)
+        starts = F.sequence(last - WINDOW_LENGTH + WINDOW_STEP, last, F.lit(WINDOW_STEP))
+        return ratings.withColumn("window_start", F.explode(starts))
+
+    def count(events: DataFrame, batch: Batch) -> None:
+        target.upsert(UNTIMELY_EVENTS, events.where(~is_timely()), batch)
+        timely = materialize(events.where(is_timely()).select(*RATING_COLUMNS).distinct())
+        counted = target.read(COUNTED_RATINGS, KeySet(timely, "ts"))
+        new = materialize(timely.join(counted, list(RATING_COLUMNS), "left_anti"))
+        sums = F.count("*").alias("rating_count"), F.sum("score").alias("score_sum")
+        # The totals go first: once its ratings are on record, a repeated batch finds none new.
+        target.upsert(WINDOW_TOTALS, in_windows(new).groupBy(*_TOTAL_KEY).agg(*sums), batch)
+        target.upsert(COUNTED_RATINGS, new, batch)
+
+        totals = target.read(WINDOW_TOTALS, KeySet(in_windows(timely), "window_start"))
         order = [F.desc("rating_count"), "product_id"]
-        leaders = top_per_group(contenders, ["window_start"], order, length).groupBy("window_start")
-        products = collect_in_order("product_id", "rating_count", "avg_score").alias("products")
+        leaders = top_per_group(totals, ["window_start"], order, length).groupBy("window_start")
+        mean = (F.col("score_sum") / F.col("rating_count")).alias("avg_score")
+        products = collect_in_order("product_id", "rating_count", mean).alias("products")
         target.upsert(TRENDING, leaders.agg(products), batch)
 
-    def set_aside(untimely: DataFrame, batch: Batch) -> None:
-        target.upsert(UNTIMELY_EVENTS, untimely, batch)
-
-    target.create(TRENDING)
-    return pace.start(
-        update_writer(counts, target, "trending", rerank),
-        batch_writer(events.where(~is_timely), target, "untimely", set_aside),
-    )
+    for table in (TRENDING, COUNTED_RATINGS):
+        target.create(table)
+    return pace.start(event_writer(source, target, "trending", count))
 
 
 def start_heavy_products(
@@ -120,4 +116,4 @@ def start_heavy_products(
             target.write(HEAVY_SUMMARY, summary, batch)
 
     target.create(HEAVY_SUMMARY)
-    return pace.start(batch_writer(event_stream(source, target), target, "heavy_products", absorb))
+    return pace.start(event_writer(source, target, "heavy_products", absorb))
