@@ -8,9 +8,9 @@ Three things keep this balanced, and none of them changes the result:
 
 - The raters of a best seller are split over several blocks, whose partial counts Spark adds up.
 - A large basket is cut into chunks, so it is never gathered in one row.
-- The basket of the single busiest account is not sent at all. A pair needs two shared users, so it
-  is always found through another user, and a flag on each product tells whether that account adds
-  one more.
+- The baskets of the busiest accounts are not sent at all. Each product has a mask of those that
+  rated it, from which their part of any pair follows. Pairs that only they share are alike for all
+  products of one mask, so those are ranked once per mask.
 """
 
 import math
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import groups_of_equal, list_spans, list_values, runs, to_values
 from shelfrank.functions.numbers import hash_bucket, order_value
-from shelfrank.operators.joins import lookup_join, spread
+from shelfrank.operators.joins import lookup_join, salted_join, spread
 from shelfrank.operators.ranking import top_per_group
 from shelfrank.operators.ratings import rated_pairs, trainable
 from shelfrank.session import parallelism
@@ -39,19 +39,25 @@ MIN_BLOCK_VISITS = 500_000
 # Products per chunk of a basket.
 CHUNK_PRODUCTS = 5_000
 
+_VISITS_PER_JOINED_ROW = 30
 _COUNTS_DDL = "product_id bigint, other_id bigint, shared bigint, bonus bigint, scale double"
 
 
 def corating_neighbours(ratings: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """``product_id, pos, other_id, shared_users, sim``, by the cosine of the sets of raters."""
-    entries, blocks = _basket_entries(materialize(rated_pairs(trainable(ratings))))
+    entries, products, blocks = basket_entries(materialize(rated_pairs(trainable(ratings))))
     owned = entries.select("block", "user_id", "product_id", "is_split")
     counts = (
         owned.repartitionById(blocks, "block")
         .groupBy("block")
         .cogroup(_routed_chunks(entries).repartitionById(blocks, "reader").groupBy("reader"))
         .applyInArrow(lambda own, chunks: _count_partners(own, chunks, length), _COUNTS_DDL)
-        .groupBy("product_id", "other_id", "scale")
+    )
+    among_busiest = products.where(F.bit_count("by_busiest") >= MIN_SHARED_USERS)
+    if not among_busiest.isEmpty():
+        counts = counts.unionByName(_partners_by_mask(among_busiest, length))
+    counts = (
+        counts.groupBy("product_id", "other_id", "scale")
         .agg((F.sum("shared") + F.max("bonus")).alias("shared_users"))
         .where(F.col("shared_users") >= MIN_SHARED_USERS)
         .withColumn("sim", F.col("shared_users") / F.col("scale"))
@@ -60,31 +66,30 @@ def corating_neighbours(ratings: DataFrame, length: int = LIST_LENGTH) -> DataFr
     return best.select("product_id", "pos", "other_id", "shared_users", "sim")
 
 
-def _basket_entries(pairs: DataFrame) -> tuple[DataFrame, int]:
-    """The rated pairs that can lead to a result, and the number of blocks.
+def basket_entries(pairs: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The rated pairs that are counted in blocks, the products, and the number of blocks.
 
-    A pair has the ``block`` that counts it for its product, and the ``chunk`` of its user's basket.
-    It also has the product's ``raters``, whether the busiest account is one of them, and whether
-    the product ``is_split`` over blocks.
+    A product has its ``raters``, and the busiest accounts among them as the bits ``by_busiest``.
+    A pair has these too, the ``block`` that counts it for its product, the ``chunk`` of its user's
+    basket, and whether the product ``is_split`` over blocks.
     """
     size = F.col("size")
-    activity = pairs.groupBy("user_id").agg(F.count("*").cast("double").alias("size"))
-    busiest, visits = activity.agg(
-        F.max(F.struct(size, "user_id")).getField("user_id"),
-        F.zeroifnull(F.sum(size * size) - F.max(size * size)),
-    ).first()
+    activity = materialize(pairs.groupBy("user_id").agg(F.count("*").cast("double").alias("size")))
+    busiest = _busiest_accounts(activity)
+    is_busiest = F.col("user_id").isin(busiest)
+    (visits,) = activity.where(~is_busiest).agg(F.zeroifnull(F.sum(size * size))).first()
     busy_tasks = min(parallelism(pairs), int(visits / MIN_BLOCK_VISITS) + 1)
     blocks = max(math.ceil(visits / MAX_BLOCK_VISITS), busy_tasks)
     piece_visits = max(MIN_BLOCK_VISITS, visits / blocks / 4)
 
     sized = lookup_join(pairs, activity, "user_id")
-    is_busiest = F.col("user_id") == F.lit(busiest)
+    bits = [F.when(F.col("user_id") == user, 1 << bit) for bit, user in enumerate(busiest)]
     products = sized.groupBy("product_id").agg(
         F.count("*").alias("raters"),
-        F.bool_or(is_busiest).alias("by_busiest"),
+        F.bit_or(F.coalesce(*bits, F.lit(0).cast("bigint"))).alias("by_busiest"),
         F.ceil(F.sum(F.when(~is_busiest, size)) / piece_visits).alias("pieces"),
     )
-    products = products.where(F.col("raters") >= MIN_SHARED_USERS)
+    products = materialize(products.where(F.col("raters") >= MIN_SHARED_USERS))
     piece = hash_bucket(F.col("pieces"), "user_id")
     entries = lookup_join(sized.where(~is_busiest & (size > 1)), products, "product_id").select(
         *pairs.columns,
@@ -94,7 +99,54 @@ def _basket_entries(pairs: DataFrame) -> tuple[DataFrame, int]:
         ((hash_bucket(blocks, "product_id") + piece) % blocks).alias("block"),
         hash_bucket(F.ceil(size / CHUNK_PRODUCTS), "product_id").alias("chunk"),
     )
-    return materialize(entries), blocks
+    return materialize(entries), products, blocks
+
+
+def _busiest_accounts(activity: DataFrame) -> list[int]:
+    """As many of the busiest accounts as make the work least.
+
+    Setting ``n`` accounts apart replaces the pairs of products in each basket by the pairs of its
+    masks, of which it has ``2 ** (n - 1)`` at most. That stops paying well before 62 bits are used.
+    """
+    accounts = activity.orderBy(F.desc("size"), "user_id").head(62)
+    sizes = np.array([account["size"] for account in accounts])
+
+    def work(count: int) -> float:
+        masks = np.minimum(sizes[:count], 2.0 ** (count - 1) - 1)
+        return _VISITS_PER_JOINED_ROW * (masks**2).sum() + (sizes[count:] ** 2).sum()
+
+    return [account.user_id for account in accounts[: min(range(len(sizes) + 1), key=work)]]
+
+
+def _partners_by_mask(products: DataFrame, length: int) -> DataFrame:
+    """Each product's best partners if only the busiest accounts counted.
+
+    Other users can only raise a similarity. So a partner without them is in a product's list only
+    if it is among these, and within a mask the products with the fewest raters come first.
+    """
+    masks = products.select("by_busiest").distinct()
+    bits = materialize(
+        masks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(62)))).where(
+            F.bit_get("by_busiest", "bit") == 1
+        )
+    )
+    overlaps = (
+        salted_join(bits, bits.withColumnRenamed("by_busiest", "other_mask"), ["bit"])
+        .groupBy("by_busiest", "other_mask")
+        .agg(F.count("*").alias("bonus"))
+        .where(F.col("bonus") >= MIN_SHARED_USERS)
+    )
+    others = top_per_group(products, ["by_busiest"], ["raters", "product_id"], length + 1)
+    others = others.selectExpr("by_busiest AS other_mask", "product_id AS other_id", "raters AS n")
+    order = [F.expr("bonus * bonus / n").desc(), "other_id"]
+    offers = lookup_join(overlaps, others, "other_mask")
+    best = top_per_group(offers, ["by_busiest"], order, length + 1)
+    scale = F.sqrt(F.col("raters").cast("double") * F.col("n")).alias("scale")
+    return (
+        lookup_join(products, best, "by_busiest")
+        .where(F.col("product_id") != F.col("other_id"))
+        .select("product_id", "other_id", F.lit(0).alias("shared"), "bonus", scale)
+    )
 
 
 def _routed_chunks(entries: DataFrame) -> DataFrame:
@@ -117,13 +169,13 @@ def _count_partners(owned: pa.Table, chunks: pa.Table, length: int) -> pa.Table:
     """Shared users per pair, for the block's own products.
 
     Of a whole product only the partners that can reach its list are returned. ``bonus`` is the
-    busiest account's share, and ``scale`` is what turns shared users into a cosine.
+    busiest accounts' share, and ``scale`` is what turns shared users into a cosine.
     """
     chunks = chunks.sort_by("user_id")
     # Within the task, products go by small codes that index arrays.
     encoded = pc.list_flatten(chunks["products"]).combine_chunks().dictionary_encode()
     codes, product_ids = to_values(encoded.indices), to_values(encoded.dictionary)
-    raters, by_busiest = np.empty(len(product_ids)), np.empty(len(product_ids), dtype=bool)
+    raters, by_busiest = np.empty(len(product_ids)), np.empty(len(product_ids), dtype=np.int64)
     raters[codes] = list_values(chunks["raters"])
     by_busiest[codes] = list_values(chunks["by_busiest"])
 
@@ -139,7 +191,7 @@ def _count_partners(owned: pa.Table, chunks: pa.Table, length: int) -> pa.Table:
         product = own_codes[rows[0]]
         visited = np.concatenate([baskets[at] for at in basket_of[rows]])
         others, shared = np.unique(visited[visited != product], return_counts=True)
-        bonus = (by_busiest[others] & by_busiest[product]).astype(np.int64)
+        bonus = np.bitwise_count(by_busiest[others] & by_busiest[product]).astype(np.int64)
         scale = np.sqrt(raters[others] * raters[product])
         kept = slice(None) if is_split[rows[0]] else _contenders(shared + bonus, scale, length)
         columns = np.full(len(others), product), others, shared, bonus, scale

@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import hash_bucket
 from shelfrank.session import parallelism
-
-# Only the largest groups are split, which bounds the broadcast list of them. Any others are
-# processed whole, with the same result.
-MAX_SPLIT_GROUPS = 100_000
+from shelfrank.sources.scratch import materialize
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -36,19 +33,20 @@ def lookup_join(
 
 
 def oversized_groups(frame: DataFrame, keys: Sequence[str], rows_per_piece: int) -> DataFrame:
-    """The keys with more than ``rows_per_piece`` rows, and the ``pieces`` each must be cut into."""
-    return (
+    """The keys with more than ``rows_per_piece`` rows, and the ``pieces`` each must be cut into.
+
+    They are stored, so Spark knows their size and broadcasts them only if they are few.
+    """
+    return materialize(
         frame.groupBy(*keys)
         .agg(F.ceil(F.count("*") / rows_per_piece).cast("int").alias("pieces"))
         .where(F.col("pieces") > 1)
-        .orderBy(F.desc("pieces"), *keys)
-        .limit(MAX_SPLIT_GROUPS)
     )
 
 
 def with_pieces(frame: DataFrame, oversized: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``pieces`` from the result of ``oversized_groups``; it is 1 for ordinary keys."""
-    return frame.join(F.broadcast(oversized), list(keys), "left").fillna(1, ["pieces"])
+    return frame.join(oversized, list(keys), "left").fillna(1, ["pieces"])
 
 
 def salted_join(

@@ -9,20 +9,19 @@ all its raters with all those lists would be quadratic, so a hub is handled in t
   ranked once per such profile, and each user takes the first that are new to them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfrank.functions.numbers import order_value
 from shelfrank.operators import online, similar_lists
 from shelfrank.operators.candidates import with_candidates
-from shelfrank.operators.joins import lookup_join, salted_join
+from shelfrank.operators.joins import lookup_join, oversized_groups, salted_join
 from shelfrank.operators.ratings import PAIR, rated_pairs
 from shelfrank.settings import OnlineRules
 from shelfrank.sources.scratch import materialize
 
-# A hub is in more lists than this. Only the largest few count, so that users share profiles;
-# any others are joined like ordinary products.
+# A hub is in more lists than this.
 HUB_LISTINGS = 1_000
-MAX_HUBS = 4
 
 _USER = ["user_id"]
 _OFFER = ["user_id", "candidate_id"]
@@ -38,13 +37,13 @@ def lists_from_recents(
     tallies = materialize(tallies)
     known = ratings.select(*PAIR).union(tallies.select("user_id", "recent_id"))
 
-    hubs = _hubs(links)
-    is_hub = F.col("recent_id").isin(hubs)
-    terms = online.terms(salted_join(tallies.where(~is_hub), links, ["recent_id"]), _USER)
-    if hubs:
+    hubs = oversized_groups(links, ["recent_id"], HUB_LISTINGS)
+    ordinary = tallies.join(hubs, "recent_id", "left_anti")
+    terms = online.terms(salted_join(ordinary, links, ["recent_id"]), _USER)
+    if not hubs.isEmpty():
         terms = materialize(online.added_up(terms, _USER))
-        found = terms.select(*_OFFER)
-        matches = _hub_matches(found, known, tallies.where(is_hub), links.where(is_hub), rules)
+        of_hubs = [frame.join(hubs, "recent_id", "left_semi") for frame in (tallies, links)]
+        matches = _hub_matches(terms.select(*_OFFER), known, *of_hubs, rules)
         terms = terms.unionByName(online.terms(matches, _USER))
 
     scored = online.scores(terms, _USER)
@@ -53,11 +52,6 @@ def lists_from_recents(
     return best.select("user_id", "pos", F.col("candidate_id").alias("product_id"), "score")
 
 
-def _hubs(links: DataFrame) -> list[int]:
-    listings = links.groupBy("recent_id").count().where(F.col("count") > HUB_LISTINGS)
-    return [row.recent_id for row in listings.orderBy(F.desc("count")).head(MAX_HUBS)]
-
-
 def _hub_matches(
     found: DataFrame, known: DataFrame, tallies: DataFrame, links: DataFrame, rules: OnlineRules
 ) -> DataFrame:
@@ -69,8 +63,14 @@ def _hub_matches(
     pairs = online.scores(terms, ["profile"]).withColumnsRenamed(
         {"candidate_id": "other_id", "score": "sim"}
     )
-    rankings = similar_lists.nest(pairs, owner="profile")
+    # A ranking is needed only as far as its users may have to skip what they have already.
+    taken = known.union(found)
+    skips = profiles.join(taken.groupBy("user_id").count(), "user_id")
+    depths = skips.groupBy("profile").agg((F.max("count") + rules.candidates).alias("depth"))
+    best_first = Window.partitionBy("profile").orderBy(order_value("sim").desc(), "other_id")
+    heads = pairs.withColumn("place", F.row_number().over(best_first)).join(depths, "profile")
+    rankings = similar_lists.nest(heads.where("place <= depth"), owner="profile")
 
-    further = with_candidates(profiles, rankings, known.union(found), rules.candidates)
+    further = with_candidates(profiles, rankings, taken, rules.candidates)
     offers = found.union(further.select("user_id", F.explode("candidates.candidate_id")))
     return lookup_join(offers.join(tallies, "user_id"), links, ["candidate_id", "recent_id"])

@@ -24,6 +24,13 @@ def test_corating_is_exact_with_split_products_and_chunked_baskets(spark, tmp_pa
     assert assert_matches_sql(result, lists.CORATING_SIMILARITY_SQL, data_dir) > 2_000
 
 
+def test_several_huge_accounts_add_no_blocks(spark):
+    huge = spark.range(150_000).selectExpr("id % 3 AS user_id", "id div 3 AS product_id")
+    ordinary = spark.range(2_000).selectExpr("3 + id % 100 AS user_id", "id AS product_id")
+    entries, _, blocks = corating.basket_entries(huge.union(ordinary))
+    assert (entries.count(), blocks) == (2_000, 1)
+
+
 @pytest.mark.parametrize("tenths", [3, 6, 9])
 def test_tag_pairs_equal_comparing_all_sets_of_any_size(spark, tenths):
     draw = random.Random(tenths)

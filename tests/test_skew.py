@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.operators import joins, ranking, rating_blocks, statistics
+from shelfrank.operators import joins, ranking, rating_blocks, spark_ml, statistics
 from shelfrank.operators.ratings import pair_totals
 from shelfrank.queries import online, popularity
 from tests.compare import assert_same_rows, executed_plan
@@ -42,9 +42,10 @@ def test_salted_join_spreads_a_key_that_is_hot_on_both_sides(skewed, configure):
     assert largest_partition_share(joined) < 0.2
 
 
-def test_groups_beyond_the_limit_on_splitting_are_joined_whole(skewed, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_SPLIT_GROUPS", 3)
+def test_groups_are_split_even_if_they_are_too_many_to_broadcast(skewed, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     left = skewed.where("id < 3000 AND key > 0")
+    assert joins.oversized_groups(left, ["key"], 2).count() == 499
     right = left.withColumnRenamed("id", "other")
     assert_same_rows(joins.salted_join(left, right, ["key"], 2), left.join(right, "key"))
 
@@ -72,6 +73,24 @@ def test_best_seller_is_dealt_over_all_training_blocks(skewed, monkeypatch):
     assert {row.block for row in pieces.collect()} == set(range(12))
 
 
+def test_estimator_fits_as_well_with_a_best_seller_in_pieces(sample_shop, monkeypatch):
+    ratings = sample_shop.ratings()
+    whole = spark_ml.fit(ratings)
+    monkeypatch.setattr(spark_ml, "PIECE_RATINGS", 1_000)
+    split = spark_ml.fit(ratings)
+    assert_same_rows(split.products.drop("features"), whole.products.drop("features"))
+    assert split.errors.first().train_rmse < 1.1 * whole.errors.first().train_rmse
+
+
+def test_backfill_scores_from_inputs_that_it_has_read_once(spark, odd_shop, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = executed_plan(online.backfill_online_scores(spark, odd_shop.root))
+    final = plan.partition("== Initial Plan ==")[0]
+    assert "ratings.parquet" not in final and "rating_messages.parquet" not in final
+    assert final.count("- Exchange") <= 17
+
+
 def test_monthly_counts_read_two_columns_and_push_their_filters(sample_shop, configure):
     configure("spark.sql.maxMetadataStringLength", "1000")
     plan = executed_plan(statistics.monthly_counts(sample_shop.ratings()))
