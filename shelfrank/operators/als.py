@@ -74,19 +74,17 @@ def alternate(
     """
     element = "float" if start is None else "double"
 
-    def solve(key: str, fixed: DataFrame, form: VectorFormat) -> DataFrame:
+    def solve(key: str, fixed: DataFrame, form: VectorFormat, stored: bool) -> DataFrame:
         unrated = _gram_matrix(fixed, settings.rank, form) if settings.implicit else None
-        return blocks.solve(key, fixed, Ridge(settings.regularisation, unrated), form)
+        return blocks.solve(key, fixed, Ridge(settings.regularisation, unrated), form, stored)
 
     products = _start_vectors(blocks.ids("product_id"), settings, start)
     history = []
     for iteration in range(1, settings.iterations + 1):
         is_last = iteration == settings.iterations
         form = VectorFormat(element, packed or not is_last)
-        users = solve("user_id", products, form)
-        if is_last or settings.implicit:
-            users = materialize(users)
-        products = materialize(solve("product_id", users, form))
+        users = solve("user_id", products, form, stored=is_last or settings.implicit)
+        products = solve("product_id", users, form, stored=True)
         losses = products.select("rating_count", "squared_error")
         history.append(losses.withColumn("iteration", F.lit(iteration)))
         logger.info("finished iteration %d of %s", iteration, settings)

@@ -79,10 +79,13 @@ class RatingBlocks:
         """``id, readers`` for one side. With ``features`` added, it can be passed to ``solve``."""
         return self._sides[key].select("id", "readers")
 
-    def solve(self, key: str, fixed: DataFrame, ridge: Ridge, form: VectorFormat) -> DataFrame:
+    def solve(
+        self, key: str, fixed: DataFrame, ridge: Ridge, form: VectorFormat, stored: bool = False
+    ) -> DataFrame:
         """``id, rating_count, readers, features, squared_error`` for the ids in column ``key``.
 
-        ``fixed`` holds ``id, readers, features`` of the whole other side.
+        ``fixed`` holds ``id, readers, features`` of the whole other side. A ``stored`` result is
+        written once and no longer depends on ``fixed``.
         """
         ddl = (
             "id bigint, rating_count bigint, readers array<int>, "
@@ -99,7 +102,8 @@ class RatingBlocks:
             )
         )
         if key not in self._split_keys:
-            return solved.drop("equations")
+            whole = solved.drop("equations")
+            return materialize(whole) if stored else whole
 
         solved = materialize(solved)
         whole = solved.where(F.col("equations").isNull()).drop("equations")
