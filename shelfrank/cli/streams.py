@@ -9,14 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfrank.cli import options
 from shelfrank.cli.options import Commands, Options, Run, option, switch
-from shelfrank.functions.times import DAY, HOUR
+from shelfrank.functions.times import HOUR
 from shelfrank.operators import heavy_hitters
 from shelfrank.operators.serving import latest_documents
 from shelfrank.operators.similar_lists import ranked
 from shelfrank.plans.stores import PREFILLED_RECS
 from shelfrank.settings import BATCH_INTERVAL
+from shelfrank.sources.documents import DocumentStore
 from shelfrank.sources.streams import parse_channel
-from shelfrank.streaming import ingest, live, logs, model_tracking, popularity
+from shelfrank.streaming import bursts, ingest, live, logs, model_tracking, popularity, shop
 from shelfrank.streaming.online import OnlineJob, StatefulOnlineJob
 from shelfrank.streaming.retraining import Retraining
 from shelfrank.streaming.runner import Pace, follow
@@ -28,6 +29,7 @@ commands = Commands()
 Queries = list[StreamingQuery]
 
 _ADDRESS = "kafka://host:port/topic or a folder"
+_STORE = "mongodb://host/database, or a folder"
 _LOGS = option("--logs", f"the log stream: {_ADDRESS}", type=parse_channel, required=True)
 _MESSAGES = option(
     "--messages", f"the rating stream: {_ADDRESS}", type=parse_channel, required=True
@@ -68,6 +70,8 @@ def filter_logs(run: Run, pace: Pace) -> Queries:
     options.SCORING,
     switch("--stateful", "keep recent and rated products current from the stream"),
     switch("--published", "use the versions of publish-similarity, not the source's store"),
+    switch("--live-recents", "read what track-recents keeps in the source, not the dump"),
+    option("--store", f"also replace the changed lists in: {_STORE}", type=DocumentStore),
     option(
         "--start-from",
         "begin a new store with the source's stored lists, or with what prefill left in the target",
@@ -78,7 +82,11 @@ def online(run: Run, pace: Pace) -> Queries:
     """Replace a user's stored list whenever they rate."""
     kind = StatefulOnlineJob if run.args.stateful else OnlineJob
     similarity = PublishedSimilarity(run.target) if run.args.published else None
-    job = kind(run.source, run.target, similarity, run.online_rules)
+    if run.args.stateful and run.args.live_recents:
+        raise SystemExit("shelfrank online: --stateful keeps recent ratings itself")
+    job = kind(
+        run.source, run.target, similarity, run.online_rules, run.args.store, run.args.live_recents
+    )
     return job.start(run.args.messages, pace, _initial_lists(run))
 
 
@@ -90,6 +98,19 @@ def live_path(run: Run, pace: Pace) -> Queries:
     )
 
 
+@stream_command(
+    _LOGS,
+    option("--store", f"the shop's collections: {_STORE}", type=DocumentStore, required=True),
+    options.READS_AND_WRITES,
+    options.SCORING,
+)
+def live_shop(run: Run, pace: Pace) -> Queries:
+    """Let each logged rating update the shop's ratings, recent lists and recommendations."""
+    return shop.start_live_shop(
+        run.args.logs, run.args.store, run.source, run.target, pace, run.online_rules
+    )
+
+
 @stream_command(
     _LOGS,
     _FORWARD,
@@ -98,10 +119,12 @@ def live_path(run: Run, pace: Pace) -> Queries:
     options.LISTS,
     options.grid_options(Retraining.grid),
     option("--every-hours", "hours between two trainings", default=Retraining.period // HOUR),
+    switch("--centre-vectors", "subtract the mean product vector before taking cosines"),
 )
 def learning_loop(run: Run, pace: Pace) -> Queries:
     """Run the live path, and retune, retrain and swap the similarity table at intervals."""
-    plan = Retraining(run.args.every_hours * HOUR, run.grid, run.list_rules)
+    period = run.args.every_hours * HOUR
+    plan = Retraining(period, run.grid, run.list_rules, run.args.centre_vectors)
     return live.start_learning_loop(
         run.args.logs, run.source, run.target, pace, run.args.messages, run.online_rules, plan
     )
@@ -150,18 +173,10 @@ def track_statistics(run: Run, pace: Pace) -> Queries:
     return popularity.start_running_totals(run.args.messages, run.source, run.target, pace)
 
 
-@stream_command(
-    _MESSAGES,
-    options.WRITES,
-    options.LENGTH,
-    option("--max-disorder", "seconds by which arrivals may be read out of order", default=DAY),
-)
+@stream_command(_MESSAGES, options.WRITES, options.LENGTH)
 def track_trending(run: Run, pace: Pace) -> Queries:
     """Keep the most rated products of every 24-hour window, with a window every six hours."""
-    args = run.args
-    return popularity.start_trending(
-        args.messages, run.target, pace, args.length, args.max_disorder
-    )
+    return popularity.start_trending(run.args.messages, run.target, pace, run.args.length)
 
 
 @stream_command(
@@ -174,6 +189,18 @@ def track_heavy_products(run: Run, pace: Pace) -> Queries:
     return popularity.start_heavy_products(run.args.messages, run.target, pace, run.args.counters)
 
 
+@stream_command(
+    _MESSAGES,
+    options.WRITES,
+    option("--gap", "most seconds between two ratings of a burst", default=bursts.BurstRules.gap),
+    option("--size", "fewest ratings of a burst", default=bursts.BurstRules.size),
+)
+def track_bursts(run: Run, pace: Pace) -> Queries:
+    """Flag accounts that rate at machine speed, and set their ratings aside."""
+    rules = bursts.BurstRules(run.args.gap, run.args.size)
+    return bursts.start_burst_detection(run.args.messages, run.target, pace, rules)
+
+
 @stream_command(_LOGS, options.WRITES)
 def track_log_health(run: Run, pace: Pace) -> Queries:
     """Count per hour how many log lines carry a usable rating."""

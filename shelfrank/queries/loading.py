@@ -6,16 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators import ratings, similar_lists
+from shelfrank.operators.catalog import current_catalog
 from shelfrank.operators.factors import stack_kinds
 from shelfrank.operators.serving import latest_documents
-from shelfrank.plans import documents, loading, models, stores
+from shelfrank.plans import documents, loading, models, offline, products, statistics, stores
 from shelfrank.queries import sql
 from shelfrank.queries.inputs import Inputs
 from shelfrank.sources.documents import DocumentStore
 from shelfrank.sources.keys import KeySet
 from shelfrank.sources.scratch import materialize, new_folder
 from shelfrank.sources.warehouse import Warehouse
-from shelfrank.tables import PRODUCT_LINES, PRODUCTS, RATING_LINES, RATINGS, STORED_RECS
+from shelfrank.tables import (
+    PRODUCT_LINES,
+    PRODUCTS,
+    RATING_LINES,
+    RATINGS,
+    RATINGS_BY_PRODUCT,
+    SIMILAR_LISTS,
+    STORED_RECS,
+)
 
 
 def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +123,63 @@ GROUP BY user_id
 """
 
 
+def lookup_product_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page of each product that a message names, from tables stored for lookup by product."""
+    inputs, target = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    target.write_all(
+        {
+            PRODUCTS: inputs.products(),
+            RATINGS_BY_PRODUCT: inputs.ratings(),
+            SIMILAR_LISTS: inputs.similar_lists(),
+        }
+    )
+    return products.product_pages(inputs.events(), target)
+
+
+LOOKUP_PRODUCT_PAGES_SQL = f"""
+WITH summaries AS (
+    SELECT product_id, count(*) AS rating_count, count(DISTINCT user_id) AS raters,
+           avg(score) FILTER (isfinite(score)) AS avg_score
+    FROM ratings GROUP BY 1),
+related AS (
+    SELECT p.product_id,
+           list(struct_pack(product_id := other_id, name, sim) ORDER BY sim DESC, other_id) AS best
+    FROM {sql.STORED_PAIRS} p JOIN {sql.CATALOG} c ON c.product_id = other_id
+    WHERE sim > 0.6 AND other_id <> p.product_id GROUP BY 1)
+SELECT product_id, name, image_url, coalesce(rating_count, 0) AS rating_count,
+       coalesce(raters, 0) AS raters, avg_score, coalesce(best[:20], []) AS related
+FROM (SELECT DISTINCT product_id FROM {sql.EVENTS}) LEFT JOIN {sql.CATALOG} USING (product_id)
+LEFT JOIN summaries USING (product_id) LEFT JOIN related USING (product_id)
+"""
+
+
+def retire_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each stored list and vector when unlisted products are taken out."""
+    inputs = Inputs(spark, data_dir)
+    return products.retire_unlisted(inputs.products(), inputs, Warehouse.scratch(spark))
+
+
+RETIRE_PRODUCTS_SQL = f"""
+WITH listed AS (SELECT product_id FROM {sql.PRODUCTS}),
+stores AS (
+    SELECT *, store = 'online' OR owner_id IN (FROM listed) AS stays FROM (
+        SELECT 'similar' AS store, product_id AS owner_id, recs FROM similar_lists
+        UNION ALL SELECT 'online', user_id, recs FROM {sql.LATEST_DOCUMENTS}
+        UNION ALL SELECT 'factors', product_id, NULL FROM product_factors)),
+kept AS (
+    SELECT store, owner_id, list(entry ORDER BY place) AS entries
+    FROM (SELECT *, unnest(recs) AS entry, generate_subscripts(recs, 1) AS place FROM stores)
+    WHERE entry.product_id IN (FROM listed) GROUP BY 1, 2),
+cleaned AS (
+    SELECT *, IF(stays AND store <> 'factors', coalesce(entries, []), NULL) AS remaining
+    FROM stores LEFT JOIN kept USING (store, owner_id))
+SELECT store, owner_id,
+       IF(stays, IF(len(remaining) < len(recs), 'trimmed', 'kept'), 'deleted') AS outcome,
+       len(recs) - len(remaining) AS removed, remaining AS recs
+FROM cleaned
+"""
+
+
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored ratings fail each of eight checks that matter before training."""
     inputs = Inputs(spark, data_dir)
@@ -156,35 +222,44 @@ GROUP BY kind, id
 
 
 def exchange_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export four tables as the application's collections, and count what can be read back."""
+    """Export all eight collections of the application, and compare what is read back by content."""
     inputs, store = Inputs(spark, data_dir), DocumentStore(new_folder(spark, "documents"))
+    derived = Warehouse.scratch(spark)
+    statistics.refresh_statistics(inputs.ratings(), derived)
+    offline.refresh_user_lists(models.load_model(inputs), derived)
     contents = {
         "Product": inputs.products(),
         "Rating": inputs.ratings(),
         "ProductRecs": inputs.similar_lists(),
-        "StreamRecs": latest_documents(inputs.read(STORED_RECS)),
+        "StreamRecs": inputs.read(STORED_RECS),
     }
+    for name in documents.COLLECTIONS.keys() - contents.keys():
+        contents[name] = derived.read(documents.COLLECTIONS[name].table)
     documents.export_collections(spark, contents, store)
 
-    def counted(name: str) -> DataFrame:
-        rows = documents.read_collection(spark, store, name)
-        entries = F.size("recs") if "recs" in rows.columns else F.lit(0)
-        return rows.agg(
-            F.lit(name).alias("collection"),
-            F.count("*").alias("documents"),
-            F.zeroifnull(F.sum(entries)).alias("list_entries"),
-        )
-
-    return reduce(DataFrame.unionByName, map(counted, contents))
+    current = contents | {
+        "Product": current_catalog(contents["Product"]),
+        "StreamRecs": latest_documents(contents["StreamRecs"]),
+    }
+    reports = (documents.compare_collection(store, name, current[name]) for name in sorted(current))
+    return reduce(DataFrame.unionByName, reports)
 
 
 EXCHANGE_DOCUMENTS_SQL = f"""
-SELECT 'Product' AS collection, count(*) AS documents, 0 AS list_entries FROM {sql.PRODUCTS}
-UNION ALL SELECT 'Rating', count(*), 0 FROM ratings
-UNION ALL SELECT 'ProductRecs', count(*), CAST(coalesce(sum(len(recs)), 0) AS BIGINT)
-FROM similar_lists
-UNION ALL SELECT 'StreamRecs', count(*), CAST(coalesce(sum(len(recs)), 0) AS BIGINT)
-FROM {sql.LATEST_DOCUMENTS}
+WITH sizes(collection, documents, list_entries) AS (
+    SELECT 'Product', count(*), 0 FROM {sql.CATALOG}
+    UNION ALL SELECT 'Rating', count(*), 0 FROM ratings
+    UNION ALL SELECT 'ProductRecs', count(*), sum(len(recs)) FROM similar_lists
+    UNION ALL SELECT 'StreamRecs', count(*), sum(len(recs)) FROM {sql.LATEST_DOCUMENTS}
+    UNION ALL SELECT 'UserRecs', count(DISTINCT user_id), count(*) FROM {sql.USER_LISTS}
+    UNION ALL SELECT 'RateMoreProducts', count(DISTINCT product_id), 0 FROM ratings
+    UNION ALL SELECT 'AverageProducts', count(DISTINCT product_id), 0 FROM ratings
+    UNION ALL SELECT 'RateMoreRecentlyProducts', count(yearmonth), 0
+    FROM (SELECT DISTINCT product_id, {sql.yearmonth("ts")} AS yearmonth FROM ratings)
+    WHERE product_id IS NOT NULL)
+SELECT collection, documents, CAST(coalesce(list_entries, 0) AS BIGINT) AS list_entries,
+       0 AS missing, 0 AS unexpected
+FROM sizes
 """
 
 

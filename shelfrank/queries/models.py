@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators import als, biases, evaluation, recommend, spark_ml, tuning
 from shelfrank.operators.factors import stack_kinds
 from shelfrank.operators.ratings import PAIR, rated_pairs, trainable
-from shelfrank.plans import models, nightly, offline
+from shelfrank.plans import models, nightly, offline, release
 from shelfrank.queries import sql
 from shelfrank.queries.inputs import Inputs
 from shelfrank.settings import LIST_LENGTH, AlsSettings
@@ -73,6 +73,26 @@ def train_als_spark_ml(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_kinds(model.users, model.products)
 
 
+def release_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored model and a new one: their vectors, their errors on live ratings, the winner."""
+    inputs, target = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    release.adopt_model(inputs, target)
+    decision = release.release_if_better(inputs.ratings(), inputs.events(), target)
+    saved = models.model_releases(target).current()
+
+    def described(version: int, rmse: float | None) -> DataFrame:
+        model = models.load_model(saved[version].tables)
+        return stack_kinds(model.users, model.products).select(
+            F.lit(version).alias("model_version"),
+            "*",
+            F.lit(decision["trials"]).cast("bigint").alias("trials"),
+            F.lit(rmse).cast("double").alias("rmse"),
+            F.lit(saved[version].is_live).alias("is_live"),
+        )
+
+    return described(1, decision["previous_rmse"]).unionByName(described(2, decision["rmse"]))
+
+
 def als_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain from the stored product vectors, so that the new model continues the old one."""
     inputs = Inputs(spark, data_dir)
@@ -170,7 +190,8 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each product is recommended and rated, to reveal popularity bias."""
     inputs = Inputs(spark, data_dir)
     lists = recommend.top_products(models.load_model(inputs))
-    return evaluation.exposure(lists, inputs.ratings(), inputs.read(PRODUCT_FACTORS))
+    products = models.live_model(inputs).read(PRODUCT_FACTORS)
+    return evaluation.exposure(lists, inputs.ratings(), products)
 
 
 RECOMMENDATION_EXPOSURE_SQL = f"""

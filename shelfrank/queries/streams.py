@@ -7,13 +7,16 @@ from shelfrank.operators.parsing import RATING_COLUMNS
 from shelfrank.operators.ranking import unnest_lists
 from shelfrank.operators.serving import latest_documents
 from shelfrank.operators.similar_lists import ranked
+from shelfrank.plans.documents import export_collections
 from shelfrank.plans.models import load_product_vectors
 from shelfrank.plans.offline import similar_lists_of
 from shelfrank.plans.statistics import current_statistics
 from shelfrank.queries import sql
 from shelfrank.queries.inputs import Inputs
+from shelfrank.sources.documents import DocumentStore
+from shelfrank.sources.scratch import new_folder
 from shelfrank.sources.warehouse import Warehouse
-from shelfrank.streaming import ingest, live, logs, model_tracking, popularity
+from shelfrank.streaming import bursts, ingest, live, logs, model_tracking, popularity, shop
 from shelfrank.streaming.online import OnlineJob, StatefulOnlineJob, online_entries, online_lists
 from shelfrank.streaming.retraining import RETRAINING_LOG
 from shelfrank.streaming.runner import DRAIN
@@ -38,6 +41,9 @@ def _entries(scores: str, extras: str = "") -> str:
 
 
 _DECIDING_SCORES = sql.online_scores(sql.candidates("deciding"))
+_TIMELY = f"""(
+    SELECT DISTINCT user_id, product_id, score, ts FROM {sql.EVENTS}
+    WHERE ts BETWEEN {sql.ARRIVAL} - 86400 AND {sql.ARRIVAL} + 300)"""
 
 
 def filter_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +97,47 @@ def continuous_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_live_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ratings, recent list and document after the logs have updated the shop."""
+    inputs, target = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    documents = DocumentStore(new_folder(spark, "documents"))
+    contents = {"Rating": inputs.ratings(), "StreamRecs": inputs.read(STORED_RECS)}
+    export_collections(spark, contents, documents)
+    shop.start_live_shop(inputs.log_stream(), documents, inputs, target, DRAIN)
+    return shop.shop_users(documents, target)
+
+
+RUN_LIVE_SHOP_SQL = f"""
+WITH added AS (
+    SELECT user_id, product_id, score, ts, min(msg_no) AS msg_no FROM {sql.events(sql.PAYLOADS)}
+    ANTI JOIN ratings USING (user_id, product_id, score, ts) GROUP BY ALL),
+deciding AS {_deciding("added")},
+known AS (SELECT e.* FROM added e JOIN deciding d USING (user_id) WHERE e.msg_no <= d.msg_no),
+rated AS (SELECT user_id, product_id FROM ratings UNION SELECT user_id, product_id FROM known),
+recents AS (
+    SELECT * FROM (SELECT * FROM known UNION ALL BY NAME SELECT * FROM {sql.RECENTS})
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY msg_no DESC NULLS LAST, pos) <= 21),
+scores AS {sql.online_scores(sql.candidates("deciding", rated="rated"), recents="recents")},
+lists AS (
+    SELECT user_id, msg_no AS log_no,
+           coalesce(list(struct_pack(product_id, score) ORDER BY pos) FILTER (pos > 0), []) AS recs
+    FROM ({_entries("scores", ", msg_no")}) GROUP BY 1, 2
+    UNION ALL
+    SELECT user_id, NULL, recs FROM {sql.LATEST_DOCUMENTS} ANTI JOIN deciding USING (user_id)),
+latest AS (
+    SELECT user_id,
+           list(struct_pack(product_id, score) ORDER BY msg_no DESC NULLS LAST, pos)[:21] AS entries
+    FROM (SELECT * FROM added UNION ALL BY NAME SELECT * FROM {sql.RECENTS}) GROUP BY 1),
+counts AS (
+    SELECT user_id, count(*) AS rating_count
+    FROM (SELECT user_id FROM ratings UNION ALL SELECT user_id FROM added)
+    WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT user_id, coalesce(rating_count, 0) AS rating_count, coalesce(entries, []) AS recents, recs,
+       log_no
+FROM counts FULL JOIN latest USING (user_id) FULL JOIN lists USING (user_id)
+"""
+
+
 def stream_upsert_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The online store after the job has run on top of the lists that were stored before."""
     inputs, target = Inputs(spark, data_dir), Warehouse.scratch(spark)
@@ -213,20 +260,15 @@ STREAM_STATISTICS_SQL = sql.period_statistics(sql.EVENTS)
 
 
 def stream_trending_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 most rated products of each 24-hour window, with a window every six hours.
-
-    The files of an archive need not be in order of arrival, so no state is let go.
-    """
+    """The 20 most rated products of each 24-hour window, with a window every six hours."""
     target = Warehouse.scratch(spark)
     source = Inputs(spark, data_dir).message_stream()
-    popularity.start_trending(source, target, DRAIN, max_disorder=None)
+    popularity.start_trending(source, target, DRAIN)
     return unnest_lists(target.read(popularity.TRENDING), "products")
 
 
 STREAM_TRENDING_WINDOWS_SQL = f"""
-WITH timely AS (
-    SELECT DISTINCT user_id, product_id, score, ts FROM {sql.EVENTS}
-    WHERE ts BETWEEN {sql.ARRIVAL} - 86400 AND {sql.ARRIVAL} + 300)
+WITH timely AS {_TIMELY}
 SELECT window_start, {sql.position("window_start", "count(*) DESC, product_id")}, product_id,
        count(*) AS rating_count, avg(score) AS avg_score
 FROM (SELECT *, (ts // 21600 - unnest(range(4))) * 21600 AS window_start FROM timely)
@@ -234,6 +276,23 @@ GROUP BY window_start, product_id QUALIFY pos <= 20
 """
 
 
+def stream_rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of 20 or more ratings by one user with at most 30 seconds between two."""
+    target = Warehouse.scratch(spark)
+    bursts.start_burst_detection(Inputs(spark, data_dir).message_stream(), target, DRAIN)
+    return bursts.stored_bursts(target)
+
+
+STREAM_RATING_BURSTS_SQL = f"""
+WITH gaps AS (SELECT *, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) AS gap FROM {_TIMELY}),
+runs AS (
+    SELECT *, count(*) FILTER (gap > 30) OVER (PARTITION BY user_id ORDER BY ts) AS run FROM gaps)
+SELECT user_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS rating_count,
+       count(DISTINCT product_id) AS products, avg(score) AS avg_score
+FROM runs GROUP BY user_id, run HAVING count(*) >= 20
+"""
+
+
 def stream_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products with about 0.2% of the stream or more, tracked in fixed memory."""
     target = Warehouse.scratch(spark)

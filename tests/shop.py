@@ -64,7 +64,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "product_lines": _numbered([*catalog, "", "12^short", "x^n^c^e^u^c^t", "13^^^^^^"]),
         "rating_lines": _numbered(maker.with_repeats([*deliveries, "", "user,product,score,ts"])),
         "app_logs": maker.stream(maker.with_repeats([*map(maker.log_line, arrivals)])),
-        "rating_messages": maker.stream([*messages, None, ""]),
+        "rating_messages": maker.stream([*messages, None, ""]) + _burst(),
         "recent_lists": [
             (key, maker.recent_entries()) for key in [*keys, "uid:7", "userId:07", "userId:+139"]
         ],
@@ -75,6 +75,14 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     }
 
 
+def _burst() -> list[tuple]:
+    """Late messages of the guest, twenty seconds apart."""
+    arrival = STREAM_START + 7 * 86_400
+    received_at = datetime.fromtimestamp(arrival, UTC)
+    texts = (f"{GUEST}|{500 + step % 9}|{1 + step % 5}|{arrival - 20 * step}" for step in range(22))
+    return [(number, received_at, text) for number, text in enumerate(texts, start=10**9)]
+
+
 def _numbered(lines: list[str]) -> list[tuple]:
     return [(2 * index + 1, line) for index, line in enumerate(lines)]
 

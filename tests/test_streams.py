@@ -3,35 +3,55 @@
 from collections import Counter
 from collections.abc import Callable
 from datetime import UTC, datetime
+from itertools import permutations
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
+from shelfrank.functions.times import DAY
 from shelfrank.operators.heavy_hitters import frequent_products
 from shelfrank.operators.parsing import RATING_COLUMNS, parse_messages, rejected
 from shelfrank.operators.ranking import unnest_lists
+from shelfrank.operators.recommend import similar_pairs
 from shelfrank.operators.serving import latest_documents
-from shelfrank.operators.similar_lists import ranked
+from shelfrank.operators.similar_lists import flatten, ranked
+from shelfrank.plans.documents import export_collections
 from shelfrank.plans.models import load_product_vectors
 from shelfrank.plans.offline import similar_lists_of
 from shelfrank.plans.statistics import current_statistics
 from shelfrank.queries import sql, streams
+from shelfrank.queries.inputs import Inputs
+from shelfrank.session import local_frame
 from shelfrank.settings import Grid
 from shelfrank.sources import versions
-from shelfrank.sources.streams import Folder, Topic, from_records, parse_channel, to_records
+from shelfrank.sources.documents import DocumentStore
+from shelfrank.sources.releases import Releases
+from shelfrank.sources.streams import (
+    Folder,
+    Topic,
+    from_records,
+    parse_channel,
+    to_records,
+    without_resent,
+)
 from shelfrank.sources.warehouse import Warehouse
-from shelfrank.streaming import ingest, live, logs, model_tracking, popularity
+from shelfrank.streaming import bursts, ingest, live, logs, model_tracking, popularity, shop
 from shelfrank.streaming.online import OnlineJob, StatefulOnlineJob, online_entries, online_lists
-from shelfrank.streaming.retraining import RETRAINING_LOG, Retraining
+from shelfrank.streaming.retraining import RETRAINING_LOG, Retraining, start_retraining
 from shelfrank.streaming.runner import DRAIN, Pace, batch_writer, follow, message_quarantine
 from shelfrank.streaming.similarity import PublishedSimilarity
-from shelfrank.tables import APP_LOGS, RATING_MESSAGES, STORED_RECS
+from shelfrank.tables import APP_LOGS, RATING_MESSAGES, SIMILAR_LISTS, STORED_RECS
 from tests.brute_force import assert_same_vectors, refit, triples, vectors_of
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.feed import Feed, forget_last_batch
+from tests.shop import write_tables
 
 QUICK = Pace(interval="100 milliseconds")
+EVERY_ORDER = [
+    order if order == (2, 0, 1) else pytest.param(order, marks=pytest.mark.slow)
+    for order in permutations(range(3))
+]
 
 
 @pytest.fixture(autouse=True)
@@ -71,10 +91,26 @@ def test_online_job_upserts_an_existing_store_in_any_order_of_batches(odd_shop,
     assert_matches_sql(stored, streams.STREAM_UPSERT_RECS_SQL, odd_shop.root)
 
 
-def test_stateful_job_remembers_users_across_a_restart(odd_shop, messages, target):
-    run_with_crash(
-        messages, target, lambda source: StatefulOnlineJob(odd_shop, target).start(source, DRAIN)
-    )
+def test_late_deciding_message_finds_the_ratings_before_it(spark, tmp_path, target):
+    texts = ["7|50|5|1", "7|100|4|1", *(f"7|{product}|3|1" for product in range(900, 922))]
+    arrival = datetime(2025, 1, 1, tzinfo=UTC)
+    tables = {
+        "similar_lists": [(100, [(1, 0.9)]), (1, [(50, 0.8)])],
+        "rating_messages": [(number, arrival, text) for number, text in enumerate(texts, 1)],
+    }
+    stores = Inputs(spark, write_tables(tmp_path, tables))
+    job = StatefulOnlineJob(stores, target)
+    for number, part in enumerate(["msg_no <> 2", "msg_no = 2"]):
+        job.process(stores.events().where(part), versions.Batch("test", number))
+    assert_same_rows(online_entries(target), [(7, 1, 1, 4.0)])
+
+
+@pytest.mark.parametrize("order", EVERY_ORDER, ids=str)
+def test_stateful_job_remembers_users_across_a_restart(odd_shop, messages, target, order):
+    def start(source):
+        StatefulOnlineJob(odd_shop, target).start(source, DRAIN)
+
+    run_with_crash(messages, target, start, order)
     entries = online_entries(target, "msg_no")
     assert_matches_sql(entries, streams.STREAM_RECOMMEND_STATEFUL_SQL, odd_shop.root)
 
@@ -142,11 +178,12 @@ def test_running_totals_count_each_message_once(odd_shop, messages, target):
     assert_matches_sql(current_statistics(target), streams.STREAM_STATISTICS_SQL, odd_shop.root)
 
 
-def test_trending_watermark_loses_no_timely_rating(odd_shop, messages, target):
+def test_trending_loses_no_timely_rating_and_keeps_no_stream_state(odd_shop, messages, target):
     def start(source):
-        popularity.start_trending(source, target, DRAIN, max_disorder=0)
+        (query,) = popularity.start_trending(source, target, DRAIN)
+        assert query.lastProgress.stateOperators == []
 
-    run_with_crash(messages, target, start)
+    run_with_crash(messages, target, start, order=(2, 0, 1))
     entries = unnest_lists(target.read(popularity.TRENDING), "products")
     assert_matches_sql(entries, streams.STREAM_TRENDING_WINDOWS_SQL, odd_shop.root)
     is_timely = f"ts - {sql.ARRIVAL} BETWEEN -86400 AND 300"
@@ -206,7 +243,6 @@ def test_folded_in_users_fit_their_stored_and_streamed_ratings(spark, odd_shop,
         assert_same_rows(result.drop("features"), Counter(row[0] for row in rows).items())
 
 
-@pytest.mark.slow
 def test_learning_loop_gives_the_same_in_batches_as_at_once(spark, odd_shop, log_lines, target):
     plan = Retraining(grid=Grid(ranks=(3,), regularisations=(0.1, 0.5), iterations=1))
 
@@ -223,6 +259,69 @@ def test_learning_loop_gives_the_same_in_batches_as_at_once(spark, odd_shop, log
     assert_same_rows(online_lists(target), online_lists(at_once), 1e-5)
 
 
+def test_running_online_job_takes_over_what_retraining_publishes(odd_shop, messages, target):
+    assert (len(Retraining().grid.settings()), Retraining().centre_vectors) == (12, False)
+    plan = Retraining(period=3 * DAY, grid=Grid(ranks=(3,), regularisations=(0.1,), iterations=1))
+    published = PublishedSimilarity(target)
+    published.publish(1, ranked(odd_shop.similar_lists()))
+    messages.deliver(0, 1)
+    running = start_retraining(messages.channel, odd_shop, target, QUICK, plan)
+    running += OnlineJob(odd_shop, target, published).start(messages.channel, QUICK)
+    try:
+        running[0].processAllAvailable()
+        running[0].stop()
+        messages.deliver(2)
+        running[1].processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    version, release = max(Releases(target, "similarity").current().items())
+    assert online_lists(target).agg(F.max("sim_version")).first()[0] == version > 1
+    pairs = flatten(release.tables.read(SIMILAR_LISTS))
+    assert_same_rows(pairs, similar_pairs(load_product_vectors(target)))
+
+
+def test_live_shop_updates_its_stores_once(spark, odd_shop, log_lines, target, tmp_path):
+    documents = DocumentStore(str(tmp_path / "documents"))
+    contents = {"Rating": odd_shop.ratings(), "StreamRecs": odd_shop.read(STORED_RECS)}
+    export_collections(spark, contents, documents)
+
+    def start(source):
+        shop.start_live_shop(source, documents, odd_shop, target, DRAIN)
+
+    run_with_crash(log_lines, target, start, order=(1, 2, 0))
+    assert_matches_sql(shop.shop_users(documents, target), streams.RUN_LIVE_SHOP_SQL, odd_shop.root)
+    times = target.read(shop.BATCH_TIMES).select("batch_no", "interval_seconds")
+    assert_same_rows(times, [(0, 2.0), (1, 2.0)])
+
+
+def test_online_job_reads_the_recents_that_another_job_keeps(spark, tmp_path, target):
+    arrival = datetime(2025, 1, 1, tzinfo=UTC)
+    tables = {
+        "similar_lists": [(100, [(1, 0.9)]), (1, [(50, 0.8)])],
+        "rating_messages": [(1, arrival, "7|50|5|1"), (2, arrival, "7|100|4|1")],
+    }
+    stores = Inputs(spark, write_tables(tmp_path, tables))
+    ingest.start_recent_lists(stores.message_stream(), stores, stores, DRAIN)
+    OnlineJob(stores, target, live_recents=True).start(stores.message_stream(), DRAIN)
+    assert_same_rows(online_entries(target), [(7, 1, 1, 4.0)])
+
+
+def test_late_rating_joins_two_runs_into_one_burst(tmp_path, target):
+    arrival = datetime.fromtimestamp(200, UTC)
+    times = [0, 30, 30, 90, 100, 110, 60, 141, 501]
+    rows = [(n, arrival, f"7|{n % 3}|{n % 2 + 1}|{ts}") for n, ts in enumerate(times)]
+    write_tables(tmp_path, {"rating_messages": rows})
+    feed = Feed(str(tmp_path / "rating_messages.parquet"), tmp_path / "feed")
+
+    def start(source):
+        bursts.start_burst_detection(source, target, DRAIN, bursts.BurstRules(size=3))
+
+    run_with_crash(feed, target, start, order=(0, 1, 0, 2))
+    assert_same_rows(bursts.stored_bursts(target), [(7, 0, 110, 7, 3, 10 / 7)])
+    assert_same_rows(target.read(bursts.BURST_RATINGS).select("ts"), zip(times[:7], strict=True))
+
+
 def test_continuous_retraining_serves_lists_from_models_that_beat_the_mean(spark, sample_shop):
     entries = streams.continuous_retraining(spark, sample_shop.root)
     filled = entries.where("pos > 0").select("sim_version", "rmse", "baseline_rmse").distinct()
@@ -260,3 +359,41 @@ def test_messages_survive_the_trip_through_kafka_records(odd_shop):
     assert received.dtypes == odd_shop.read(RATING_MESSAGES).dtypes
     in_order = [frame.orderBy("msg_no").select("message").collect() for frame in (sent, received)]
     assert in_order[0] == in_order[1]
+    assert_same_rows(received, sent.drop("msg_key"))
+
+
+def test_resent_record_counts_once_also_after_a_restart(odd_shop, messages, target):
+    class Replayed(Topic):
+        """Stands in for a broker: the delivered files become records."""
+
+        def read(self, spark, table):
+            sent = messages.channel.read(spark, table).withColumn("msg_key", F.lit("key"))
+            some = F.length("key")
+            stamps = {"offset": some, "partition": some, "timestamp": F.timestamp_seconds(some)}
+            return without_resent(from_records(to_records(sent).withColumns(stamps), table), 3_600)
+
+    def start(_):
+        ingest.start_event_log(Replayed("", ""), target, DRAIN)
+
+    run_with_crash(messages, target, start, order=(0, 1, 0, 2))
+    events = target.read(ingest.RATING_EVENTS).select("msg_no", *RATING_COLUMNS)
+    assert_matches_sql(events, streams.STREAM_PARSE_MESSAGES_SQL, odd_shop.root)
+
+
+def test_later_record_comes_later_whatever_its_partition(spark):
+    def lines(*places):
+        rows = [
+            (partition, offset, datetime(2025, 1, 1, 0, 0, second, tzinfo=UTC), b"%d" % n, None)
+            for n, (partition, offset, second) in enumerate(places)
+        ]
+        ddl = (
+            "partition int, offset bigint, timestamp timestamp, value binary, "
+            "headers array<struct<key: string, value: binary>>"
+        )
+        return from_records(local_frame(spark, rows, ddl), APP_LOGS).orderBy("log_no").collect()
+
+    found = lines((5, 900_000, 1), (5, 900_001, 1), (6, 7, 1), (0, 3, 2))
+    assert [row.line for row in found] == ["0", "1", "2", "3"]
+    with pytest.raises(PySparkException, match="partitions at most"):
+        lines((1_024, 0, 0))
+    assert Topic("broker", "log").read_options(spark)["minPartitions"] > 1
