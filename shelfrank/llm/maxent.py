@@ -9,7 +9,7 @@ features to the log of the choice's overall share, so a model without weights is
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -39,7 +39,6 @@ from shelfrank.llm.word_counts import END_OF_TEXT
 ENDING_BYTES = 3
 
 _TOKENS_PER_BATCH = 2000
-_BATCHES_PER_SUM = 12
 # Gradients are added up in this many blocks of the weight table, by as many tasks at most.
 _BLOCKS = 1024
 _SCRAMBLER = 0x9E3779B1
@@ -98,20 +97,20 @@ class MaxentModel:
             logs[found.tokens] += np.log10(chances, dtype=np.float64)
         return logs
 
-    def add_counts(self, tokens: Words, observed: np.ndarray, expected: np.ndarray) -> None:
-        """Add the two sides of the gradient to tables shaped like the transposed weights.
-
-        Many tokens are added to one choice at a time, whose part of the table fits the CPU cache.
-        """
-        choices = self._choices(tokens, self._slots(tokens))
-        while some := list(islice(choices, _BATCHES_PER_SUM)):
-            rows = np.hstack([found.rows for found in some])
-            seen = np.hstack([found.seen for found in some])
-            np.add.at(observed.ravel(), (seen * len(self.weights) + rows).ravel(), 1.0)
-            chances = np.hstack([found.probabilities.T.astype(float, "C") for found in some])
-            for sums, own_chances in zip(expected, chances, strict=True):
-                for feature_rows in rows:
-                    np.add.at(sums, feature_rows, own_chances)
+    def count_features(self, tokens: Words) -> np.ndarray:
+        """The observed and the expected count of every weight, whose difference is its gradient."""
+        observed, expected = counts = np.zeros((2, *self.weights.shape), np.float32)
+        # Scattering costs the same per element of any type, so two choices go as one number.
+        unit = np.float32 if expected.shape[1] % 2 else np.complex64
+        expected = expected.view(unit)
+        for found in self._choices(tokens, self._slots(tokens)):
+            chances = found.probabilities.view(unit)
+            columns = np.tile(np.arange(chances.shape[1]), len(chances))
+            for rows in found.rows:
+                np.add.at(observed.ravel(), rows * observed.shape[1] + found.seen, np.float32(1))
+                places = np.repeat(rows * chances.shape[1], chances.shape[1]) + columns
+                np.add.at(expected.ravel(), places, chances.ravel())
+        return counts
 
     def _slots(self, tokens: Words) -> np.ndarray:
         own = pc.index_in(tokens.vocabulary, pa.array(self.frequent, pa.binary()))
@@ -213,13 +212,13 @@ def _ending_hashes(words: pa.Array) -> np.ndarray:
 
 
 def _gradient_sides(shared: Broadcast, batches: Batches) -> Batches:
-    """A task's observed and expected counts."""
+    """A task's observed and expected counts. Only a chunk's are summed in single precision."""
     model = shared.value
-    totals = np.zeros((2, *model.weights.T.shape))
+    totals = np.zeros((2, *model.weights.shape))
     for chunk in chunks(batches):
-        model.add_counts(read_tokens(chunk["text"]), *totals)
+        totals += model.count_features(read_tokens(chunk["text"]))
     if totals.any():
-        blocks = np.array_split(totals.mT.reshape(2, -1), _BLOCKS, axis=1)
+        blocks = np.array_split(totals.reshape(2, -1), _BLOCKS, axis=1)
         packed = pa.array([block.astype(np.float32).tobytes() for block in blocks], pa.binary())
         yield pa.record_batch({"block": np.arange(_BLOCKS, dtype=np.int32), "sums": packed})
 

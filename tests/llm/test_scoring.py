@@ -53,14 +53,13 @@ def test_counts_are_the_gradient_of_the_likelihood():
     weights = draw.normal(0, 0.3, (16, 3)).astype(np.float32)
     model = MaxentModel((b"a", b"b", b""), draw.integers(1, 9, (3, 3)).astype(float), weights)
     tokens = read_tokens(pa.array(["a b a rare", "", "B other"]))
-    observed, expected = np.zeros((2, 3, 16))
-    model.add_counts(tokens, observed, expected)
+    observed, expected = model.count_features(tokens)
     before = model.log10_shares(tokens).sum()
     for place in np.ndindex(weights.shape):
         weights[place] += 0.001
         slope = (model.log10_shares(tokens).sum() - before) * math.log(10) / 0.001
         weights[place] -= 0.001
-        assert slope == pytest.approx((observed - expected).T[place], abs=0.02)
+        assert slope == pytest.approx(observed[place] - expected[place], abs=0.02)
 
 
 def test_nothing_to_learn_from(spark):
