@@ -36,7 +36,7 @@ from shelfrank.llm.batches import (
     whole_groups,
     window_places,
 )
-from shelfrank.llm.corpus import KEY_DDL, keyed_texts, store
+from shelfrank.llm.corpus import KEY_DDL, attach, keyed_texts, store
 from shelfrank.llm.regions import shared_regions
 from shelfrank.operators.joins import spread
 
@@ -76,7 +76,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("cuts"))
     )
-    return texts.join(store(cuts), "key", "left").mapInArrow(_kept_words, _KEPT_DDL)
+    return attach(texts, cuts, "key", "left").mapInArrow(_kept_words, _KEPT_DDL)
 
 
 class PassageAutomaton:

@@ -29,7 +29,7 @@ from shelfrank.llm.batches import (
     split_words,
     window_places,
 )
-from shelfrank.llm.corpus import KEY_DDL, store
+from shelfrank.llm.corpus import KEY_DDL, attach, store
 
 SITES_PER_LANE = 128
 # More lanes than this would only repeat a passage within a task; the lanes get longer instead.
@@ -64,7 +64,7 @@ def _regions(texts: DataFrame, window: int, phrase: int) -> DataFrame:
         .groupBy("key", "start")
         .agg(F.sort_array(F.collect_set(mark)).alias("marks"))
     )
-    marked = texts.join(store(marks), ["key", "start"])
+    marked = attach(texts, marks, ["key", "start"], "inner")
     return store(marked.mapInArrow(partial(_cut, window), _REGIONS_DDL))
 
 
