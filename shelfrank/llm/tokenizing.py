@@ -4,26 +4,29 @@ Ids travel as bytes, four little-endian bytes each, which Spark moves far faster
 """
 
 import json
-from collections.abc import Sequence
-from itertools import filterfalse, pairwise
+import struct
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shelfrank.llm.batches import as_bytes, bounds_of
+from shelfrank.functions.arrays import to_values
+from shelfrank.llm.batches import as_bytes, flat_bytes, split_words
 from shelfrank.llm.corpus import share
 
 ID_TYPE = np.dtype("<u4")
 # A worker remembers the ids of this many words, in about 130 bytes each.
 REMEMBERED_WORDS = 1_300_000
 
-_WORDS_PER_CALL = 200
+# Words of these letters are neither changed nor split on their way to the tokenizer's model.
+_PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _STOPS = b".,"
-_PROBE = "It's 42  WORDS,\tsaid Émile.\n\n(No., yes...) 'S a.b, İ 漢字 x\u0301 \u0301y \r\n"
+_PROBE = "It's 42  WORDS,\tsaid Émile. größer\n\n(No., yes...) 'S a.b, İ 漢字 x\u0301 \u0301y \r\n"
 
 
 class TextEncoder:
@@ -42,10 +45,11 @@ class TextEncoder:
         self._known: dict[bytes, bytes] = {}
         settings = json.loads(definition)
         self._special = [token["content"].encode().lower() for token in settings["added_tokens"]]
-        probe = _PROBE.encode()
-        self._by_word = bool(settings["model"].get("end_of_word_suffix")) and (
-            self._word_by_word(probe.lower()) == self._whole(probe)
-        )
+        splitter = self._tokenizer.pre_tokenizer
+        self._by_word = bool(splitter and settings["model"].get("end_of_word_suffix"))
+        if self._by_word:
+            self._spelling = {ord(x): splitter.pre_tokenize_str(x)[0][0] for x in _PLAIN_LETTERS}
+            self._by_word = self._word_by_word(pa.array([_PROBE])) == [self._whole(_PROBE.encode())]
 
     @classmethod
     def broadcast(cls, spark: SparkSession, tokenizer_file: str, end_id: int) -> Broadcast:
@@ -54,44 +58,63 @@ class TextEncoder:
         return share(spark, cls(definition, end_id))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        return [self._encode_one(text) + self._end for text in as_bytes(texts)]
+        if not self._by_word:
+            return [self._whole(text) + self._end for text in as_bytes(texts)]
+        return [
+            (self._whole(text) if self._may_be_special(text) else ids) + self._end
+            for text, ids in zip(as_bytes(texts), self._word_by_word(texts), strict=True)
+        ]
 
-    def _encode_one(self, text: bytes) -> bytes:
-        lowered = text.lower()
-        if self._by_word and not any(token in lowered for token in self._special):
-            return self._word_by_word(lowered)
-        return self._whole(text)
+    def _may_be_special(self, text: bytes) -> bool:
+        """Special tokens, unlike words, are told apart by their case."""
+        return any(map(text.lower().__contains__, self._special))
 
     def _whole(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
-    def _word_by_word(self, text: bytes) -> bytes:
-        known, words = self._known, text.split()
+    def _word_by_word(self, texts: pa.Array) -> list[bytes]:
         # The words met last are the least likely to come again.
-        while len(known) > REMEMBERED_WORDS:
-            known.popitem()
-        new = {word: _parts(word) for word in filterfalse(known.__contains__, words)}
-        unknown = list({part for parts in new.values() for part in parts if part not in known})
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[start : start + _WORDS_PER_CALL])
-        for word, parts in new.items():
-            if len(parts) == 2:
-                known[word] = known[parts[0]] + known[parts[1]]
-        return b"".join(map(known.__getitem__, words))
-
-    def _learn(self, words: Sequence[bytes]) -> None:
-        """Encode many words in one call, and tell their ids apart by the tokens' offsets."""
-        spelled = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(" ".join(spelled), add_special_tokens=False)
-        word_starts = bounds_of([len(word) + 1 for word in spelled])
-        bounds = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        pieces = [ids[start:end] for start, end in pairwise((bounds * ID_TYPE.itemsize).tolist())]
-        self._known.update(zip(words, pieces, strict=True))
-
-
-def _parts(word: bytes) -> tuple[bytes, ...]:
-    """A word, or its letters and the stops after them, which are tokenized apart anyway."""
-    stem = word.rstrip(_STOPS)
-    return (stem, word[len(stem) :]) if stem != word and stem[-1:].isalpha() else (word,)
+        while len(self._known) > REMEMBERED_WORDS:
+            self._known.popitem()
+        words = split_words(texts, lower=True)
+        stems, stops = (self._ids_of(parts) for parts in _stems_and_stops(words.vocabulary))
+        data, offsets = flat_bytes(pc.binary_join_element_wise(stems, stops, b"").take(words.codes))
+        return [data[start:end].tobytes() for start, end in pairwise(offsets[words.bounds])]
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        encoded = words.dictionary_encode()
+        distinct = as_bytes(encoded.dictionary)
+        ids = pa.array(list(map(self._known.get, distinct)), pa.binary())
+        unknown = distinct[to_values(ids.is_null())]
+        learned = list(map(self._word, unknown))
+        self._known.update(zip(unknown, learned, strict=True))
+        ids = pc.replace_with_mask(ids, ids.is_null(), pa.array(learned, pa.binary()))
+        return ids.take(encoded.indices)
+
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if rest := text.lstrip(_PLAIN_LETTERS):
+            cut = len(text[: -len(rest)].encode())
+            if cut and rest[0].isascii():
+                return self._remembered(word[:cut]) + self._remembered(word[cut:])
+            return self._whole(word)
+        ids = [token.id for token in self._tokenizer.model.tokenize(text.translate(self._spelling))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _remembered(self, word: bytes) -> bytes:
+        if word not in self._known:
+            self._known[word] = self._word(word)
+        return self._known[word]
+
+
+def _stems_and_stops(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Split off a last full stop or comma that follows a letter, as the tokenizer would anyway."""
+    data, bounds = flat_bytes(words)
+    last, before = data[bounds[1:] - 1], data[np.maximum(bounds[1:] - 2, bounds[:-1])]
+    has_stop = np.isin(last, list(_STOPS)) & (before >= ord("a")) & (before <= ord("z"))
+    cuts = np.repeat(bounds, 2)[1:].astype(np.int32)
+    cuts[1::2] -= has_stop
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    halves = pa.Array.from_buffers(pa.binary(), 2 * len(words), buffers)
+    return tuple(halves.take(np.arange(first, len(halves), 2)) for first in (0, 1))

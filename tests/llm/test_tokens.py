@@ -19,7 +19,7 @@ from shelfrank.llm.tokenizing import ID_TYPE, TextEncoder
 from tests.compare import assert_same_rows
 from tests.llm.samples import documents, odd_rows, prose
 
-PIECES = [*" \n\t.,'!sStA1İΣß漢😀́ \x85\x1c", "<|endoftext|>", "<|ENDOFTEXT|>", "word"]
+PIECES = [*" \n\t.,'!sStA1İΣß漢😀́ \x85\x1c", "<|endoftext|>", "<|ENDOFTEXT|>", "wörd"]
 
 
 def unpacked(ids):
