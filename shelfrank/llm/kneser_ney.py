@@ -210,8 +210,10 @@ def _look_up(tokenize: Tokenize, order: int, arrays: Broadcast, batches: Batches
         kinds, firsts = number_distinct(_hash_rows(_GRAM, grams))
         logs = np.zeros(len(firsts))
         for wanted in _entry_hashes(grams[firsts]):
-            places = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-            logs += np.where(hashes[places] == wanted, weights[places], 0)
+            # Searching in ascending order keeps the arrays' pages in the CPU cache.
+            distinct, numbers = np.unique(wanted, return_inverse=True)
+            places = np.minimum(np.searchsorted(hashes, distinct), len(hashes) - 1)
+            logs += np.where(hashes[places] == distinct, weights[places], 0)[numbers]
         sums = np.add.reduceat(logs[kinds], bounds[:-1])
         yield pa.record_batch({"key": chunk["key"], "weights": sums, "tokens": np.diff(bounds)})
 
