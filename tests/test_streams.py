@@ -368,7 +368,7 @@ def test_resent_record_counts_once_also_after_a_restart(odd_shop, messages, targ
 
         def read(self, spark, table):
             sent = messages.channel.read(spark, table).withColumn("msg_key", F.lit("key"))
-            some = F.length("key")
+            some = F.length("value")
             stamps = {"offset": some, "partition": some, "timestamp": F.timestamp_seconds(some)}
             return without_resent(from_records(to_records(sent).withColumns(stamps), table), 3_600)
 
