@@ -88,7 +88,7 @@ def test_backfill_scores_from_inputs_that_it_has_read_once(spark, odd_shop, conf
     plan = executed_plan(online.backfill_online_scores(spark, odd_shop.root))
     final = plan.partition("== Initial Plan ==")[0]
     assert "ratings.parquet" not in final and "rating_messages.parquet" not in final
-    assert final.count("- Exchange") <= 17
+    assert final.count("- Exchange") <= 16
 
 
 def test_monthly_counts_read_two_columns_and_push_their_filters(sample_shop, configure):
