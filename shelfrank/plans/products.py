@@ -20,8 +20,8 @@ from shelfrank.sources.table import Table
 from shelfrank.sources.warehouse import Warehouse
 from shelfrank.tables import (
     PRODUCT_FACTORS,
+    PRODUCT_RATINGS,
     PRODUCTS,
-    RATINGS_BY_PRODUCT,
     RECS_DDL,
     SIMILAR_LISTS,
     STORED_RECS,
@@ -50,7 +50,7 @@ def product_pages(
     wanted = KeySet(products, "product_id")
     entries = current_catalog(warehouse.read(PRODUCTS, wanted))
     summaries = (
-        warehouse.read(RATINGS_BY_PRODUCT, wanted)
+        warehouse.read(PRODUCT_RATINGS, wanted)
         .groupBy("product_id")
         .agg(
             F.count("*").alias("rating_count"),

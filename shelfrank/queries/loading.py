@@ -18,10 +18,10 @@ from shelfrank.sources.scratch import materialize, new_folder
 from shelfrank.sources.warehouse import Warehouse
 from shelfrank.tables import (
     PRODUCT_LINES,
+    PRODUCT_RATINGS,
     PRODUCTS,
     RATING_LINES,
     RATINGS,
-    RATINGS_BY_PRODUCT,
     SIMILAR_LISTS,
     STORED_RECS,
 )
@@ -129,7 +129,7 @@ def lookup_product_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     target.write_all(
         {
             PRODUCTS: inputs.products(),
-            RATINGS_BY_PRODUCT: inputs.ratings(),
+            PRODUCT_RATINGS: inputs.ratings(),
             SIMILAR_LISTS: inputs.similar_lists(),
         }
     )

@@ -22,7 +22,7 @@ PRODUCTS = Table(
 
 # The rating history. ``ts`` is in epoch seconds, and any column may be null.
 RATINGS = Table("ratings", RATING_DDL, lookup_key="user_id")
-RATINGS_BY_PRODUCT = Table("ratings_by_product", RATING_DDL, lookup_key="product_id")
+PRODUCT_RATINGS = Table("ratings_by_product", RATING_DDL, lookup_key="product_id")
 
 # A dump of the key-value store that holds each user's latest ratings.
 RECENT_LISTS = Table("recent_lists", "list_key string, entries array<string>", "list_key")
