@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from shelfrank.operators import als, rating_blocks, tuning
 from shelfrank.operators.ratings import random_split, trainable
 from shelfrank.plans import models as saved
 from shelfrank.queries import models
+from shelfrank.queries.inputs import Inputs
 from shelfrank.settings import AlsSettings, Grid
 from tests import brute_force
 from tests.brute_force import assert_same_vectors, flipped, refit, triples, usable, vectors_of
@@ -162,6 +164,22 @@ def test_implicit_lists_hit_far_more_often_than_random_ones(spark, sample_shop):
     assert sum(row.hit for row in rows) >= 2 * sum(20 / unrated[user] for user in findable)
 
 
+@pytest.mark.slow
+def test_implicit_lists_of_a_large_catalog_beat_the_most_rated_products(spark, sample_root):
+    shop = Inputs(spark, str(sample_root / "sf0.1"))
+    ratings = triples(shop.ratings())
+    rated = {(user, product) for user, product, _ in ratings}
+    live = {(user, product) for user, product, _ in triples(shop.events())}
+    popular = [product for product, _ in Counter(row[1] for row in ratings).most_common()]
+    assert len(popular) >= 4_000
+    popular_hits = sum(
+        (user, product) in live
+        for user in {user for user, _ in rated}
+        for product in islice((one for one in popular if (user, one) not in rated), 20)
+    )
+    assert models.als_implicit(spark, shop.root).where("hit").count() > popular_hits
+
+
 def test_implicit_lists_hold_all_unrated_products_of_a_small_catalog(spark, tmp_path):
     pairs = {(user, product) for user in range(12) for product in range(8)}
     rated = set(random.Random(1).sample(sorted(pairs), 45))
