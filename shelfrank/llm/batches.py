@@ -29,6 +29,8 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
         ends = np.cumsum(to_values(pc.binary_length(batch[column])), dtype=np.int64)
         for start, length in zip(*runs(ends // CHUNK_BYTES), strict=True):
             yield batch.slice(start, length)
+        # Workers outlive their tasks, and Arrow would keep the most that any of them has needed.
+        pa.default_memory_pool().release_unused()
 
 
 def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

@@ -16,7 +16,11 @@ from shelfrank.sources.scratch import materialize
 
 KEY_DDL = "key struct<doc_id: bigint, text_hash: bigint>"
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is stored: free its shuffles at the end, and hand Python little text at a time.
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
+}
 
 
 def or_empty(column: str) -> Column:
@@ -64,12 +68,14 @@ def store(frame: DataFrame) -> DataFrame:
     shuffles of its own, so adaptive execution is free to split its hot keys.
     """
     settings = frame.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+    before = {name: settings.get(name) for name in _WHILE_STORING}
     try:
+        for name, value in _WHILE_STORING.items():
+            settings.set(name, value)
         return materialize(frame)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def share(spark: SparkSession, model: object) -> Broadcast:
