@@ -97,9 +97,8 @@ class MaxentModel:
             logs[found.tokens] += np.log10(chances, dtype=np.float64)
         return logs
 
-    def count_features(self, tokens: Words) -> np.ndarray:
-        """The observed and the expected count of every weight, whose difference is its gradient."""
-        observed, expected = counts = np.zeros((2, *self.weights.shape), np.float32)
+    def add_counts(self, tokens: Words, observed: np.ndarray, expected: np.ndarray) -> None:
+        """Add the two sides of the gradient to tables of the weights' shape and type."""
         # Scattering costs the same per element of any type, so two choices go as one number.
         unit = np.float32 if expected.shape[1] % 2 else np.complex64
         expected = expected.view(unit)
@@ -110,7 +109,6 @@ class MaxentModel:
                 np.add.at(observed.ravel(), rows * observed.shape[1] + found.seen, np.float32(1))
                 places = np.repeat(rows * chances.shape[1], chances.shape[1]) + columns
                 np.add.at(expected.ravel(), places, chances.ravel())
-        return counts
 
     def _slots(self, tokens: Words) -> np.ndarray:
         own = pc.index_in(tokens.vocabulary, pa.array(self.frequent, pa.binary()))
@@ -119,16 +117,16 @@ class MaxentModel:
         return np.where(own >= 0, own, shared)[tokens.codes]
 
     def _choices(self, tokens: Words, slots: np.ndarray) -> Iterator[Choices]:
-        features = _features(tokens, slots)
+        features = _features(tokens, slots).view(np.int64)
         classes, members = np.divmod(slots, len(self.masses))
-        # Softmax 0 picks the class, and softmax c + 1 the slot within class c.
+        # Softmax 0 picks the class, and softmax c + 1 the slot within class c. The rows of one
+        # feature for these lie next to each other.
         masses = np.vstack([self.masses.sum(axis=1), self.masses])
         priors = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
         for softmaxes, seen in ((np.zeros_like(classes), classes), (classes + 1, members)):
             for start in range(0, len(slots), _TOKENS_PER_BATCH):
                 batch = slice(start, start + _TOKENS_PER_BATCH)
-                hashes = hash_pairs(features[:, batch], softmaxes[batch].astype(np.uint64))
-                rows = hashes.view(np.int64) & (len(self.weights) - 1)
+                rows = (features[:, batch] + softmaxes[batch]) & (len(self.weights) - 1)
                 scores = priors.take(softmaxes[batch], axis=0)
                 for feature_rows in rows:
                     scores += self.weights.take(feature_rows, axis=0)
@@ -195,10 +193,11 @@ def _updated(model: MaxentModel, texts: DataFrame, settings: MaxentSettings) ->
 def _features(tokens: Words, slots: np.ndarray) -> np.ndarray:
     """Per token: the last word, the last two, the second and third last, and the last slot."""
     hashes = hash_words(tokens.vocabulary)[tokens.codes]
-    last, second, third = (earlier(hashes, tokens.bounds, distance, 0) for distance in (1, 2, 3))
-    last_slot = earlier(slots, tokens.bounds, 1, -1).astype(np.uint64)
-    features = (last, hash_pairs(second, last), second, third, last_slot)
-    return np.array([hash_pairs(values, np.uint64(kind)) for kind, values in enumerate(features)])
+    # The end of a text also stands for what comes before its start.
+    last, second, third = (earlier(hashes, tokens.bounds, back, hashes[-1]) for back in (1, 2, 3))
+    last_slot = earlier(slots + 1, tokens.bounds, 1, 0).view(np.uint64) * _SCRAMBLER >> 16
+    # Only a feature's low bits are used, so each distance takes other bits of a word's hash.
+    return np.array([last, hash_pairs(second, last), second >> 20, third >> 40, last_slot])
 
 
 def _ending_hashes(words: pa.Array) -> np.ndarray:
@@ -215,8 +214,11 @@ def _gradient_sides(shared: Broadcast, batches: Batches) -> Batches:
     """A task's observed and expected counts. Only a chunk's are summed in single precision."""
     model = shared.value
     totals = np.zeros((2, *model.weights.shape))
+    sums = np.empty(totals.shape, np.float32)
     for chunk in chunks(batches):
-        totals += model.count_features(read_tokens(chunk["text"]))
+        sums.fill(0)
+        model.add_counts(read_tokens(chunk["text"]), *sums)
+        totals += sums
     if totals.any():
         blocks = np.array_split(totals.reshape(2, -1), _BLOCKS, axis=1)
         packed = pa.array([block.astype(np.float32).tobytes() for block in blocks], pa.binary())
