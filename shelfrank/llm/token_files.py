@@ -41,6 +41,9 @@ IDS_PER_FILE = 1 << 24
 
 _HEADER = "<8sqq"
 _IDS_PER_READ = 1 << 19
+# The ranges of tasks are bounded by an id and this much of a text, so that very many rows with one
+# id, or none, are spread too. Rows are still ordered by their whole text.
+_RANGE_CHARS = 64
 _WRITTEN_DDL = "task int, number int, name string, n_documents bigint, n_tokens bigint"
 _DOCUMENTS_DDL = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
@@ -68,7 +71,7 @@ def write_token_files(
     write = partial(_write, encoder, _arrow_uri(spark, folder), ids_per_file)
     written = store(
         docs.select(document_id(), or_empty("text"))
-        .repartitionByRange("doc_id")
+        .repartitionByRange("doc_id", F.left("text", F.lit(_RANGE_CHARS)))
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(write, _WRITTEN_DDL)
     )

@@ -113,6 +113,16 @@ def test_files_hold_all_documents_in_order(spark, tmp_path, library_ids, configu
         write_token_files(documents(spark, rows), str(folder), vocabulary_file(), 2)
 
 
+def test_rows_of_one_id_are_written_by_several_tasks(spark, tmp_path, library_ids, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts = sorted([prose(n, 20) for n in range(80)] + [f"{prose(0, 20)} {n}" for n in range(12)])
+    docs = documents(spark, [(None, text) for text in reversed(texts)])
+    write_token_files(docs, str(tmp_path), vocabulary_file(), 2)
+    assert len(list(tmp_path.glob("*.s8b"))) == 4
+    found = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [unpacked(row.ids) for row in found] == [[*library_ids(text), 2] for text in texts]
+
+
 def test_no_documents(spark, tmp_path):
     docs = documents(spark, [])
     assert pack_documents(docs, vocabulary_file(), 1).collect() == []
