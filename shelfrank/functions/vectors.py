@@ -22,6 +22,10 @@ def dot(left: Column, right: Column) -> Column:
     return _total(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
 
 
+def norm(vector: Column) -> Column:
+    return F.sqrt(dot(vector, vector))
+
+
 def packed_dot(left: Column, right: Column) -> Column:
     """The dot product of single-precision vectors that are packed into bytes and never null."""
     decode = VectorFormat("float", packed=True).decode

@@ -9,7 +9,7 @@ from shelfrank.functions.vectors import has_direction
 from shelfrank.operators import cells
 from shelfrank.operators.factors import FactorModel
 from shelfrank.operators.ratings import rated_pairs
-from shelfrank.operators.search import full_tiling, pairs_above
+from shelfrank.operators.search import best_dot_products, full_tiling, pairs_above, triangle_tiling
 from shelfrank.settings import LIST_LENGTH, SEED, SIMILARITY_THRESHOLD
 
 _USER_LIST = ("user_id", "pos", "product_id", "score")
@@ -27,8 +27,8 @@ def top_products(
     The pairs found in the ratings ``without`` are removed before the list is cut.
     """
     barred = None if without is None else rated_pairs(without).toDF("id", "other_id")
-    tiling = full_tiling(model.users, model.products, barred)
-    return tiling.best(length, positive_only=positive_only).toDF(*_USER_LIST)
+    best = best_dot_products(model.users, model.products, length, barred, positive_only)
+    return best.toDF(*_USER_LIST)
 
 
 def approximate_top_products(
@@ -42,8 +42,8 @@ def approximate_top_products(
 def top_users(model: FactorModel, without: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """Each product's users with the highest positive prediction, but no rater from ``without``."""
     barred = rated_pairs(without).toDF("other_id", "id")
-    tiling = full_tiling(model.products, model.users, barred)
-    return tiling.best(length).toDF("product_id", "pos", "user_id", "score")
+    best = best_dot_products(model.products, model.users, length, barred)
+    return best.toDF("product_id", "pos", "user_id", "score")
 
 
 def similar_pairs(products: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
@@ -70,9 +70,7 @@ def nearest(products: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
 
 def threshold_sweep(products: DataFrame, thresholds: Sequence[float]) -> DataFrame:
     """Size and coverage of the similarity table at each threshold, from a single search."""
-    products = _with_direction(products)
-    count = products.count()
-    lists = full_tiling(products, products, counts=(count, count)).count_above(thresholds)
+    lists = triangle_tiling(_with_direction(products)).count_above(thresholds)
 
     def summary(threshold: float, size: Column) -> Column:
         return F.struct(

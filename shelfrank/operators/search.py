@@ -1,8 +1,8 @@
 """Exact vector search.
 
-In fifty dimensions no index can rule pairs out and stay exact, so every pair is scored, but no
-pair becomes a row unless it wins. Vectors are hashed into blocks, and each pair of blocks is a
-tile: the shuffle carries a vector once per block of the other side, tiles are equally large
+In fifty dimensions no index can rule many pairs out and stay exact, so pairs are scored in bulk,
+but no pair becomes a row unless it wins. Vectors are hashed into blocks, and each pair of blocks is
+a tile: the shuffle carries a vector once per block of the other side, tiles are equally large
 whatever the data, and no task holds more than two blocks. Where the catalog is too large for this,
 ``cells`` trades a few percent of the results for far less work.
 
@@ -10,14 +10,64 @@ All inputs have the columns ``id`` and ``features``.
 """
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.numbers import hash_bucket
+from shelfrank.functions.vectors import norm
 from shelfrank.operators import tiles
+from shelfrank.operators.ranking import top_per_group
 from shelfrank.operators.tiles import Tiling
 from shelfrank.session import concurrently, parallelism
+from shelfrank.sources.scratch import Iteration, materialize
+
+# With each band of a search by dot product, this many times as many items have been seen.
+BAND_GROWTH = 4
+
+# Far more than the rounding of a product of two norms.
+_NORM_SLACK = 1 + 1e-9
+_QUANTILE_ERROR = 1e-4
+
+
+def best_dot_products(
+    queries: DataFrame,
+    items: DataFrame,
+    length: int,
+    barred: DataFrame | None = None,
+    positive_only: bool = True,
+) -> DataFrame:
+    """The rows of ``best`` on a ``full_tiling``, without the work that cannot change them.
+
+    Items are searched in bands of falling norm, of which the first fills one block. A query skips
+    a band if its norm times the band's highest is below the last score of its full list. Otherwise
+    that score goes with it, so that a band only returns what improves the list.
+    """
+    spark = queries.sparkSession
+    counts = concurrently(spark, [queries.count, items.count])
+
+    def search(some: DataFrame, band: DataFrame, sizes: tuple[int, int] | None = None) -> DataFrame:
+        return full_tiling(some, band, barred, sizes).best(length, positive_only=positive_only)
+
+    if _blocks(counts[1]) == 1:
+        return search(queries, items, counts)
+
+    size = norm(F.col("features"))
+    items = materialize(items.select("id", "features", size.alias("norm")))
+    loop, found = Iteration(spark), None
+    for highest, lowest in pairwise(_band_edges(items, counts[1])):
+        band = items.where((F.col("norm") >= lowest) & (F.col("norm") < highest))
+        with loop.step():
+            if found is None:
+                found = materialize(search(queries, band))
+                continue
+            bars = found.where(F.col("pos") == length).selectExpr("id", "score AS bar")
+            may_improve = F.col("bar").isNull() | (size * highest * _NORM_SLACK >= F.col("bar"))
+            unsettled = materialize(queries.join(bars, "id", "left").where(may_improve))
+            both = found.union(search(unsettled, band))
+            found = materialize(top_per_group(both, ["id"], [F.desc("score"), "other_id"], length))
+    return found
 
 
 def full_tiling(
@@ -55,40 +105,61 @@ def full_tiling(
     )
 
 
+def triangle_tiling(vectors: DataFrame) -> Tiling:
+    """The tiles of a self search on and above the diagonal, which serve a symmetric score."""
+    return _triangle(vectors, _triangle_blocks(vectors))
+
+
 def pairs_above(vectors: DataFrame, threshold: float) -> DataFrame:
     """``id, other_id, score`` for all ordered pairs with a cosine above the threshold.
 
     The cosine is symmetric, so only the tiles on and above the diagonal are computed.
     """
+    blocks = _triangle_blocks(vectors)
+    # A tile on the diagonal finds its pairs in both directions.
+    is_off_diagonal = hash_bucket(blocks, "id") != hash_bucket(blocks, "other_id")
+    is_first_find = is_off_diagonal | (F.col("id") < F.col("other_id"))
+    return mirrored(_triangle(vectors, blocks).above(threshold).where(is_first_find))
+
+
+def mirrored(pairs: DataFrame, left: str = "id", right: str = "other_id") -> DataFrame:
+    """Each pair followed by its reverse."""
+    directions = F.array(
+        F.struct(left, right), F.struct(F.col(right).alias(left), F.col(left).alias(right))
+    )
+    return pairs.select(F.inline(directions), *pairs.drop(left, right).columns)
+
+
+def _band_edges(items: DataFrame, count: int) -> list[float]:
+    """Falling values of ``norm``. They only divide the work, so they need not be exact."""
+    bands = math.ceil(math.log(_blocks(count), BAND_GROWTH))
+    shares = [max(0.0, 1 - tiles.TILE_SIDE * BAND_GROWTH**band / count) for band in range(bands)]
+    edges = items.approxQuantile("norm", shares, _QUANTILE_ERROR)
+    return sorted({math.inf, *edges, 0.0}, reverse=True)
+
+
+def _triangle_blocks(vectors: DataFrame) -> int:
     count = vectors.count()
-    tasks = _useful_tasks(vectors, count * count // 2)
-    blocks = max(_blocks(count), math.isqrt(4 * tasks - 1))
+    return max(_blocks(count), math.isqrt(4 * _useful_tasks(vectors, count * count // 2) - 1))
+
+
+def _triangle(vectors: DataFrame, blocks: int) -> Tiling:
     own, partner = hash_bucket(blocks, "id"), F.col("partner")
 
     def tile(low: Column, high: Column) -> Column:
         return F.when(low <= high, F.shiftright(high * (high + 1), 1) + low).alias("tile")
 
-    tiling = Tiling(
+    return Tiling(
         queries=_copies(vectors, blocks, tile(own, partner)).dropna(subset="tile"),
         items=_copies(vectors, blocks, tile(partner, own)).dropna(subset="tile"),
         count=blocks * (blocks + 1) // 2,
     )
-    # A tile on the diagonal finds its pairs in both directions.
-    is_first_find = (own != hash_bucket(blocks, "other_id")) | (F.col("id") < F.col("other_id"))
-    return mirrored(tiling.above(threshold).where(is_first_find))
-
-
-def mirrored(pairs: DataFrame, left: str = "id", right: str = "other_id") -> DataFrame:
-    """Each pair followed by its reverse."""
-    directions = F.array(
-        F.struct(left, right), F.struct(F.col(right).alias(left), F.col(left).alias(right))
-    )
-    return pairs.select(F.inline(directions), *pairs.drop(left, right).columns)
 
 
 def _copies(vectors: DataFrame, partner_blocks: int, tile: Column) -> DataFrame:
     partners = F.explode(F.sequence(F.lit(0), F.lit(partner_blocks - 1)))
-    return vectors.withColumn("partner", partners).select(tile, "id", "features")
+    sent = [name for name in ("id", "features", "bar") if name in vectors.columns]
+    return vectors.withColumn("partner", partners).select(tile, *sent)
 
 
 def _blocks(vectors: int) -> int:

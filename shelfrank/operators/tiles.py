@@ -54,7 +54,8 @@ class Tiling:
         barred: ``tile, id, other_id``, distinct pairs of query and item that must not match.
 
     In place of ``barred``, both sides may have a ``cells`` array. A query then only meets the
-    items of the cells that it names.
+    items of the cells that it names. Queries may have a ``bar``, a score that they have reached
+    elsewhere; ``best`` then leaves out what falls clearly short of it.
     """
 
     queries: DataFrame
@@ -81,7 +82,11 @@ class Tiling:
         return self._run(lambda tile: tile.above(threshold), ddl, cosine=True)
 
     def count_above(self, thresholds: Sequence[float]) -> DataFrame:
-        """``id, counts``: per threshold, how many rows ``above`` would give for the query."""
+        """``id, counts``: per threshold, the partners that ``above`` finds for a vector.
+
+        A pair counts for its item too, unless that is also a query of the tile. So the tiles of
+        one triangle give the counts of a whole self search.
+        """
         ddl = "id bigint, counts array<bigint>"
         per_tile = self._run(lambda tile: tile.count_above(thresholds), ddl, cosine=True)
         sums = [F.sum(F.col("counts")[index]) for index in range(len(thresholds))]
@@ -127,6 +132,7 @@ class _Tile:
         scaled = unit_rows(self._items) if cosine else self._items / (self._item_norms.max() or 1)
         self._rough_items = scaled.astype(np.float32)
         self._rough_queries = unit_rows(self._queries).astype(np.float32)
+        self._rough_bars = _bars_of(queries, self._query_norms * self._item_norms.max())
         self._margin = (scaled.shape[1] + 4) * np.finfo(np.float32).eps
 
     def best(self, length: int, positive_only: bool) -> Iterator[dict]:
@@ -134,7 +140,7 @@ class _Tile:
         wanted = length + 1
         floor = 0.0 if positive_only else -np.inf
         # The rough scores that a winner must about reach. A zero query has no positive score.
-        bars = np.full(len(self._queries), floor, np.float32)
+        bars = np.maximum(self._rough_bars, floor)
         bars[positive_only & (self._query_norms == 0)] = np.inf
         for chunk in self._chunks():
             found = []
@@ -153,14 +159,18 @@ class _Tile:
             yield self._matches(rows, columns, scores, scores > threshold)
 
     def count_above(self, thresholds: Sequence[float]) -> Iterator[dict]:
+        ids = np.concatenate([self._query_ids, self._item_ids])
+        counts = np.zeros((len(ids), len(thresholds)), np.int64)
         for chunk in self._chunks():
             rows, columns, rough = self._nearly_above(chunk, min(thresholds))
             scores = rough.astype(np.float64)
             unsure = np.any([abs(scores - one) <= self._margin for one in thresholds], axis=0)
             scores[unsure] = self._exact_scores(rows[unsure], columns[unsure])
-            places = rows - chunk[0]
-            counts = [np.bincount(places[scores > one], minlength=len(chunk)) for one in thresholds]
-            yield {"id": self._query_ids[chunk], "counts": to_lists(np.column_stack(counts))}
+            ends = np.array([rows, columns + len(self._query_ids)])
+            for index, one in enumerate(thresholds):
+                counts[:, index] += np.bincount(ends[:, scores > one].ravel(), minlength=len(ids))
+        distinct, firsts = np.unique(ids, return_index=True)
+        yield {"id": distinct, "counts": to_lists(counts[firsts])}
 
     def _chunks(self) -> list[np.ndarray]:
         """Runs of consecutive rows, few enough that no panel exceeds ``PANEL_SCORES``."""
@@ -235,6 +245,15 @@ def _cells_of(vectors: pa.Table) -> np.ndarray:
     return np.zeros((len(vectors), 1), dtype=np.int32)
 
 
+def _bars_of(queries: pa.Table, scales: np.ndarray) -> np.ndarray:
+    """The queries' bars for dot products on the scale of their rough scores."""
+    bars = np.full(len(queries), -np.inf)
+    if "bar" in queries.column_names:
+        given = to_values(queries["bar"].fill_null(-np.inf))
+        bars = np.divide(given, scales, out=bars, where=scales > 0).clip(-2, 2)
+    return bars.astype(np.float32)
+
+
 def _copy_numbers(items: pa.Table) -> np.ndarray:
     """For each item, how many items have the same vector and a lower id, and so beat it."""
     matrix = to_matrix(items["features"])

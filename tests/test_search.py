@@ -6,11 +6,12 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from shelfrank.operators import tiles
+from shelfrank.operators import search, tiles
 from shelfrank.plans import offline
 from shelfrank.plans.models import load_product_vectors
 from shelfrank.queries import lists, sql
 from shelfrank.queries.registry import sql_of
+from shelfrank.session import local_frame
 from tests.brute_force import vectors_of
 from tests.compare import assert_matches_sql, assert_same_rows, duckdb_result
 
@@ -39,6 +40,32 @@ def test_exact_search_does_not_depend_on_the_tiling(spark, odd_shop, monkeypatch
     assert_matches_sql(query(spark, odd_shop.root), sql_of(query), odd_shop.root)
 
 
+@pytest.mark.parametrize("positive_only", [True, False])
+def test_short_items_are_skipped_and_no_list_changes(spark, monkeypatch, positive_only):
+    """Small whole numbers give many ties, also between bands, and some zero vectors."""
+    draw = np.random.default_rng(0)
+    queries = draw.integers(-1, 3, (150, 3))
+    items = draw.integers(-2, 3, (120, 3)) * draw.choice([1, 1, 2, 4], (120, 1))
+    expected = [
+        (query, pos, int(item), float(scores[item]))
+        for query, scores in enumerate(queries @ items.T)
+        for pos, item in enumerate(np.argsort(-scores, kind="stable")[:5], 1)
+        if scores[item] > 0 or not positive_only
+    ]
+    searched, full_tiling = [], search.full_tiling
+
+    def counted_tiling(some, band, *more):
+        searched.append(some.count() * band.count())
+        return full_tiling(some, band, *more)
+
+    monkeypatch.setattr(search, "full_tiling", counted_tiling)
+    monkeypatch.setattr(tiles, "TILE_SIDE", 15)
+    ddl = "id bigint, features array<float>"
+    sides = (local_frame(spark, enumerate(side.tolist()), ddl) for side in (queries, items))
+    assert_same_rows(search.best_dot_products(*sides, 5, positive_only=positive_only), expected)
+    assert len(searched) == 3 and sum(searched) < 0.6 * len(queries) * len(items)
+
+
 def test_approximate_user_lists_have_true_scores_and_most_of_the_best(spark, tiled_dir):
     _, predictions = duckdb_result(f"SELECT * FROM {sql.POSITIVE_PREDICTIONS}", tiled_dir)
     true_scores = {(user, product): score for user, product, score in predictions}
