@@ -1,7 +1,9 @@
 """Quality rules: plain measures of a text, then a band of perplexity for each language.
 
 The n-gram model is counted on the corpus itself. Text that the others predict far too well is
-boilerplate, a menu or shouting; text that they predict far too badly is noise.
+boilerplate, a menu or shouting; text that they predict far too badly is noise. In a corpus of
+only dozens of texts, two that share a long passage also predict each other that well, so remove
+repeated passages first there.
 """
 
 from dataclasses import dataclass
@@ -63,8 +65,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     symbols, lines with a word that repeat an earlier line, and words in repeated 3-word phrases.
 
     A null text is empty. Null and empty languages form one language, and a language in which all
-    texts fail the base rules has no band. Repeated rows are each counted and get equal verdicts,
-    and a null id is passed on. Other columns are ignored, and no rows give no rows.
+    texts fail the base rules has no band. Copies and repeated rows get equal verdicts; each counts
+    in the model, and their text counts once in the band. A null id is passed on. Other columns are
+    ignored, and no rows give no rows.
     """
     verdict = ("base_failed", "kept", "perplexity", "lower", "upper")
     return _verdicts(docs, rules).select("key.doc_id", *MEASURES, *verdict)
@@ -91,8 +94,13 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """``lang, lower, upper``. The quartiles come from a histogram with steps of 0.1 percent."""
-    histogram = scored.groupBy("lang", F.round(F.log("perplexity"), 3).alias("level")).count()
+    """``lang, lower, upper``. The quartiles come from a histogram with steps of 0.1 percent.
+
+    They are those of the distinct texts, or else junk with enough copies would set the standard.
+    """
+    level = F.round(F.log(F.min("perplexity")), 3).alias("level")
+    texts = scored.groupBy("lang", "key.text_hash").agg(level)
+    histogram = texts.groupBy("lang", "level").count()
     low, high = (F.percentile("level", share, F.col("count")) for share in (0.25, 0.75))
     margin = F.greatest(rules.fence * (high - low), F.log(F.lit(rules.min_margin)))
     return histogram.groupBy("lang").agg(

@@ -54,12 +54,23 @@ class WordClasses:
 
 
 def fit_word_classes(texts: DataFrame, share: float = COMMON_SHARE) -> WordClasses:
-    """From ``lang, text``: a word is common if it makes up ``share`` of some language."""
-    counts = store(count_words(texts, by="lang"))
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+    """From ``key, lang, text``: a word is common if it is ``share`` of both halves of a language.
+
+    The halves are drawn by the hash of a text, so all its copies lie in one of them. However many
+    there are, they cannot make its rare words common.
+    """
+    half = F.concat(F.col("key.text_hash").bitwiseAND(1).cast("string"), "lang")
+    counts = store(count_words(texts.withColumn("half", half), by="half"))
+    totals = counts.groupBy("half").agg(F.sum("count").alias("total"))
     corpus = counts.agg(F.sum("count")).first()[0] or 0
-    frequent = counts.where(F.col("count") >= max(MIN_COUNT, CORPUS_SHARE * corpus))
-    common = frequent.join(totals, "lang").where(F.col("count") >= share * F.col("total"))
+    common = (
+        counts.where(2 * F.col("count") >= max(MIN_COUNT, CORPUS_SHARE * corpus))
+        .join(totals, "half")
+        .where(F.col("count") >= share * F.col("total"))
+        .groupBy(F.substr("half", F.lit(2)).alias("lang"), "word")
+        .agg(F.count("*").alias("halves"))
+        .where("halves = 2")
+    )
     return WordClasses(tuple(sorted({bytes(word) for (word,) in common.select("word").collect()})))
 
 

@@ -115,5 +115,15 @@ def test_measures_and_bands(spark):
     assert by_id[204].lower is None
 
 
+@pytest.mark.parametrize("is_junk", [True, False])
+def test_a_text_with_very_many_copies_changes_no_verdict(spark, is_junk):
+    clean = [(n, prose(n, 150)) for n in range(80)]
+    junk = [(n, shouting(n)) for n in range(200, 208)]
+    copies = [(n, shouting(300) if is_junk else prose(300, 150)) for n in range(300, 345)]
+    found = assess_quality(documents(spark, [*clean, *junk, *copies]))
+    kept = clean if is_junk else [*clean, *copies]
+    assert_same_rows(found.where("kept").select("doc_id"), [row[:1] for row in kept])
+
+
 def test_no_documents(spark):
     assert assess_quality(documents(spark, [])).collect() == []
