@@ -8,7 +8,6 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +21,16 @@ from shelfrank.operators.factors import FactorModel
 from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.rating_blocks import RatingBlocks
 from shelfrank.operators.ratings import OTHER_KEY, pair_totals
-from shelfrank.session import parallelism
+from shelfrank.session import local_frame, parallelism
 from shelfrank.settings import AlsSettings
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import Iteration
 
 logger = logging.getLogger(__name__)
 
 VECTOR_COLUMNS = ("id", "rating_count", "features")
 
+_ERRORS_DDL = "iteration int, train_rmse double"
+
 # Random start vectors share this much of one direction, which takes up the mean score at once.
 _COMMON_COMPONENT = 0.5
 
@@ -65,12 +66,13 @@ def alternate(
     blocks: RatingBlocks,
     settings: AlsSettings,
     start: DataFrame | None = None,
-    packed: bool = False,
+    trial: bool = False,
 ) -> FittedModel:
     """Solve all users and then all products, ``settings.iterations`` times.
 
-    Each iteration is stored, so a lost executor costs one iteration at most. Vectors travel
-    between iterations as bytes; with ``packed``, the model's vectors are left that way too.
+    Each iteration is stored until the next one is, so a lost executor costs one at most. Vectors
+    travel between iterations as bytes. A ``trial`` is judged on other ratings and not kept, so its
+    vectors are left that way and its training errors are null.
     """
     element = "float" if start is None else "double"
 
@@ -79,19 +81,18 @@ def alternate(
         return blocks.solve(key, fixed, Ridge(settings.regularisation, unrated), form, stored)
 
     products = _start_vectors(blocks.ids("product_id"), settings, start)
-    history = []
+    spark = products.sparkSession
+    loop, history = Iteration(spark), []
     for iteration in range(1, settings.iterations + 1):
         is_last = iteration == settings.iterations
-        form = VectorFormat(element, packed or not is_last)
-        users = solve("user_id", products, form, stored=is_last or settings.implicit)
-        products = solve("product_id", users, form, stored=True)
-        losses = products.select("rating_count", "squared_error")
-        history.append(losses.withColumn("iteration", F.lit(iteration)))
+        form = VectorFormat(element, trial or not is_last)
+        with loop.step():
+            users = solve("user_id", products, form, stored=is_last or settings.implicit)
+            products = solve("product_id", users, form, stored=True)
+        history.append((iteration, None if trial or settings.implicit else _train_rmse(products)))
         logger.info("finished iteration %d of %s", iteration, settings)
 
-    mean_square = F.greatest(F.sum("squared_error"), F.lit(0.0)) / F.sum("rating_count")
-    rmse = F.when(F.lit(not settings.implicit), F.sqrt(mean_square)).alias("train_rmse")
-    errors = reduce(DataFrame.unionByName, history).groupBy("iteration").agg(rmse)
+    errors = local_frame(spark, [] if blocks.is_empty else history, _ERRORS_DDL)
     return FittedModel(
         users.select(*VECTOR_COLUMNS), products.select(*VECTOR_COLUMNS), settings, errors
     )
@@ -122,6 +123,11 @@ def fold_in_new_products(
     return fold_in(new_ratings, "product_id", model.users, settings)
 
 
+def _train_rmse(solved: DataFrame) -> float | None:
+    mean_square = F.greatest(F.sum("squared_error"), F.lit(0.0)) / F.sum("rating_count")
+    return solved.agg(F.sqrt(mean_square)).first()[0]
+
+
 def _start_vectors(ids: DataFrame, settings: AlsSettings, start: DataFrame | None) -> DataFrame:
     if start is None:
         return ids.withColumn("features", _random_vector(settings))

@@ -7,7 +7,7 @@ from shelfrank.operators.factors import stack_kinds
 from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.ratings import OTHER_KEY, pair_totals
 from shelfrank.session import local_frame
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import Iteration, materialize
 
 
 def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0) -> DataFrame:
@@ -30,9 +30,10 @@ def fit_biases(ratings: DataFrame, iterations: int = 10, damping: float = 10.0)
             count.alias("rating_count"), (F.sum(residual) / (count + damping)).alias("bias")
         )
 
-    users = None
+    loop, users = Iteration(ratings.sparkSession), None
     for _ in range(iterations):
-        products = materialize(offsets("product_id", users))
+        with loop.step():
+            products = materialize(offsets("product_id", users))
         users = offsets("user_id", products)
     mean_row = local_frame(
         ratings.sparkSession,

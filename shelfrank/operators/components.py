@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators.joins import lookup_join
 from shelfrank.operators.similar_lists import flatten
 from shelfrank.settings import SIMILARITY_THRESHOLD
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import Iteration, materialize
 
 
 def product_groups(lists: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
@@ -39,9 +39,12 @@ def lowest_connected(links: DataFrame) -> DataFrame:
     An id that is the lowest of its component has no row.
     """
     ends = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
-    edges = materialize(links.select(*ends).where(F.col("high") != F.col("low")).distinct())
+    loop = Iteration(links.sparkSession)
+    with loop.step():
+        edges = materialize(links.select(*ends).where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        with loop.step():
+            edges = materialize(_small_star(_large_star(edges)))
     return edges
 
 

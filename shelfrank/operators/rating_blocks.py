@@ -59,6 +59,7 @@ class RatingBlocks:
     def __init__(self, pairs: DataFrame, rank: int, tasks: int) -> None:
         pairs = materialize(pairs)
         pair_count, id_count, most_pairs = _sizes(pairs)
+        self.is_empty = pair_count == 0
         self._blocks = _block_count(pair_count, id_count, rank, tasks)
         block_pairs = min(pair_count // self._blocks, MAX_BLOCK_VALUES // rank)
         piece_pairs = max(MIN_BLOCK_PAIRS, block_pairs // 4)

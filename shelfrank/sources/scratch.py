@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.sources import files
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+_made_in_step: ContextVar[list[str] | None] = ContextVar("step_folders", default=None)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh location under ``spark.checkpoint.dir`` that nothing else uses."""
     folder = f"{_shared_root(spark)}/shelfrank-{label}-{uuid.uuid4().hex}"
-    made = _made_in_scope.get()
-    if made is not None:
-        made.append(folder)
+    for made in (_made_in_scope.get(), _made_in_step.get()):
+        if made is not None:
+            made.append(folder)
     return folder
 
 
@@ -51,9 +52,36 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _made_in_scope.reset(token)
-        for folder in made:
-            file_system, location = files.locate(spark, folder)
-            file_system.delete(location, True)
+        _remove(spark, made)
+
+
+class Iteration:
+    """A loop in which each step reads only what the step before it has stored.
+
+    Once a step is complete, the folders that the one before it made are removed. So the loop
+    holds two steps at most, however long it runs.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._latest: list[str] = []
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        made: list[str] = []
+        token = _made_in_step.set(made)
+        try:
+            yield
+        finally:
+            _made_in_step.reset(token)
+        _remove(self._spark, self._latest)
+        self._latest = made
+
+
+def _remove(spark: SparkSession, made: list[str]) -> None:
+    for folder in made:
+        file_system, location = files.locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def _shared_root(spark: SparkSession) -> str:

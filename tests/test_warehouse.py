@@ -13,7 +13,7 @@ from shelfrank.session import local_frame
 from shelfrank.sources import files, keys, layout, versions
 from shelfrank.sources.keys import KeySet
 from shelfrank.sources.releases import Releases
-from shelfrank.sources.scratch import materialize, new_folder, scratch_scope
+from shelfrank.sources.scratch import Iteration, materialize, new_folder, scratch_scope
 from shelfrank.sources.table import SchemaError, Table, newest, summed
 from shelfrank.sources.versions import Batch
 from shelfrank.sources.warehouse import FORMATS
@@ -161,6 +161,18 @@ def test_scratch_scope_removes_only_what_it_made_in_the_shared_folder(spark):
     assert outside.count() == 3
 
 
+def test_an_iteration_keeps_its_latest_complete_step(spark):
+    start = materialize(spark.range(1))
+    loop, steps = Iteration(spark), [start]
+    for _ in range(3):
+        with loop.step():
+            steps.append(materialize(steps[-1].selectExpr("id + 1 AS id")))
+    with pytest.raises(ZeroDivisionError), loop.step():
+        raise ZeroDivisionError
+    assert [files.exists(spark, one.inputFiles()[0]) for one in steps] == [True, False, False, True]
+    assert_same_rows(steps[-1], [(3,)])
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None
