@@ -7,18 +7,21 @@ repeated passages first there.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.arrays import runs
 from shelfrank.llm.batches import (
     Batches,
     Words,
     as_bytes,
     bounds_of,
     chunks,
+    hash_pairs,
     number_distinct,
     slide,
     split_words,
@@ -132,8 +135,17 @@ def _repeated_words(words: Words) -> np.ndarray:
         return number_distinct(first.astype(np.int64) << 32 | second)[0]
 
     rows, places = window_places(words.bounds, REPEAT_WORDS)
-    phrases = number_pairs(rows, slide(words.codes, REPEAT_WORDS, number_pairs)[places])
-    repeated = places[np.bincount(phrases)[phrases] > 1]
+    hashes = slide(words.codes.astype(np.uint64), REPEAT_WORDS, hash_pairs)[places]
+    suspects = _maybe_repeated(hash_pairs(hashes, rows.view(np.uint64)))
+    windows = places[suspects, None] + np.arange(REPEAT_WORDS)
+    phrases = reduce(number_pairs, words.codes[windows].T, rows[suspects])
     covered = np.zeros(len(words.codes), bool)
-    covered[repeated[:, None] + np.arange(REPEAT_WORDS)] = True
+    covered[windows[np.bincount(phrases)[phrases] > 1]] = True
     return np.diff(bounds_of(covered)[words.bounds])
+
+
+def _maybe_repeated(hashes: np.ndarray) -> np.ndarray:
+    """The places of the hashes whose upper half occurs again. The lower one carries the place."""
+    ordered = np.sort(hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64))
+    _, lengths = runs(ordered >> 32)
+    return ordered[np.repeat(lengths > 1, lengths)].astype(np.uint32)

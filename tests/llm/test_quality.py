@@ -5,7 +5,8 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from shelfrank.llm import kneser_ney
+from shelfrank.llm import kneser_ney, quality
+from shelfrank.llm.batches import split_words
 from shelfrank.llm.corpus import keyed_texts
 from shelfrank.llm.kneser_ney import END, START, KneserNey, discounts
 from shelfrank.llm.quality import assess_quality
@@ -87,6 +88,15 @@ def test_arrays_and_join_give_the_textbook_perplexity(spark, monkeypatch):
     assert_same_rows(model.perplexities(texts).select("key.doc_id", "perplexity"), expected)
 
 
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_repeated_phrases_are_compared_word_for_word(monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(quality, "hash_pairs", lambda first, second: first * 0)
+    for texts in (["", "a b"], ["a b c"], [*["a b c d"] * 2, "a a a a", prose(1, 900, "a b c")]):
+        found = quality._repeated_words(split_words(pa.array(texts)))
+        assert found.tolist() == [measures(text)[4] for text in texts]
+
+
 def test_measures_and_bands(spark):
     english = [(n, prose(n, 150)) for n in range(60)]
     terse = [(n, prose(n, 150, common="der"), "de") for n in range(100, 130)]
