@@ -36,18 +36,26 @@ def find_near_duplicates(
     names no component, so a component of only such rows has a null id. Other columns are ignored,
     and no rows give no rows.
     """
-    members = _members(docs, shingle_words, radius)
-    return members.select("key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
+    rows, rooted, keepers = _components(docs, shingle_words, radius)
+    names = rooted.join(keepers, "root").selectExpr("fingerprint", "key.doc_id AS component_id")
+    return rows.join(names, "fingerprint").select("key.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
-    """One row of each component, with all its columns: that of the least id, then by content."""
-    keepers = _members(docs, shingle_words, radius).select(F.col("keeper").alias("key")).distinct()
-    kept = keyed_rows(docs).join(store(keepers), "key", "left_semi")
-    repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
-    return kept.withColumn("copy", F.row_number().over(repeats)).where("copy = 1").select("row.*")
+    """One row of each component, with all its columns: that of the least id, then by content.
+
+    Only rows that share their id and text with another are ranked; no other text is sorted.
+    """
+    *_, keepers = _components(docs, shingle_words, radius)
+    single, repeated = (
+        keyed_rows(docs).join(store(keepers.where(kind).select("key")), "key", "left_semi")
+        for kind in ("repeats = 1", "repeats > 1")
+    )
+    by_content = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
+    firsts = repeated.withColumn("copy", F.row_number().over(by_content)).where("copy = 1")
+    return single.select("row.*").union(firsts.select("row.*"))
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -90,18 +98,26 @@ def _ball(radius: int) -> np.ndarray:
     return np.array([sum(1 << bit for bit in bits) for bits in choices], np.uint64).view(np.int64)
 
 
-def _members(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
-    """``key, fingerprint``, and as ``keeper`` the key that stands for the row's component."""
+def _components(
+    docs: DataFrame, shingle_words: int, radius: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's ``key, fingerprint``, each distinct ``fingerprint, root``, and the keepers.
+
+    A keeper has a component's ``root``, the ``key`` that stands for it, and as ``repeats`` the
+    number of rows with that key.
+    """
     ddl = f"{KEY_DDL}, fingerprint bigint"
     rows = store(keyed_texts(docs).mapInArrow(partial(_fingerprints, shingle_words), ddl))
-    rank = F.struct(F.col("key.doc_id").isNull(), "key")
-    distinct = store(rows.groupBy("fingerprint").agg(F.min(rank).alias("best")))
+    keys = rows.groupBy("fingerprint", "key").agg(F.count("*").alias("repeats"))
+    rank = F.struct(F.col("key.doc_id").isNull(), "key", "repeats")
+    distinct = store(keys.groupBy("fingerprint").agg(F.min(rank).alias("best")))
     roots = lowest_connected(store(link_fingerprints(distinct, radius))).toDF("fingerprint", "root")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn(
         "root", F.coalesce("root", "fingerprint")
     )
-    keepers = store(rooted.groupBy("root").agg(F.min("best")["key"].alias("keeper")))
-    return rows.join(rooted.join(keepers, "root").select("fingerprint", "keeper"), "fingerprint")
+    best = rooted.groupBy("root").agg(F.min("best").alias("best"))
+    keepers = store(best.select("root", "best.key", "best.repeats"))
+    return rows, rooted.select("fingerprint", "root"), keepers
 
 
 def _fingerprints(shingle_words: int, batches: Batches) -> Batches:

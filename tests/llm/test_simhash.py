@@ -69,5 +69,12 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(drop_near_duplicates(docs), documents(spark, [rows[1], *rows[4:]]))
 
 
+def test_a_row_repeated_over_many_partitions_stays_once(spark):
+    others = [(n, prose(n, 40)) for n in range(1, 60)]
+    repeats = [(0, prose(0, 40), f"l{n % 7}") for n in range(300)]
+    kept = drop_near_duplicates(documents(spark, [*repeats, *others]).repartition(9))
+    assert_same_rows(kept, documents(spark, [repeats[0], *others]))
+
+
 def test_no_documents(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
