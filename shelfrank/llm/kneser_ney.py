@@ -5,8 +5,8 @@ context has the log of its back-off share, and an n-gram the log of what it gain
 A token's log probability is then the sum of whichever of its contexts and n-grams the model knows,
 each found by a 64-bit hash.
 
-A model knows its own texts by heart, noise best of all. So the texts fall into two folds by their
-hash, each fold has its own counts, and a text is scored by the fold without it and its copies.
+A model knows its own texts by heart, noise and repeated passages best of all. So the words fall
+into folds (see ``folds``), each with its own counts, and a word is scored by the opposite one.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -20,11 +20,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import to_values
-from shelfrank.llm.batches import Batches, chunks, earlier, number_distinct, summed, with_ends
+from shelfrank.llm.batches import (
+    Batches,
+    chunks,
+    earlier,
+    number_distinct,
+    split_words,
+    summed,
+    with_ends,
+)
 from shelfrank.llm.corpus import KEY_DDL, store
+from shelfrank.llm.folds import FOLDS, deal, opposite
 
-# Turns texts into non-negative tokens, end to end, and the bounds between the texts.
-Tokenize = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+# Turns each word into a non-negative token.
+Tokenize = Callable[[pa.Array], np.ndarray]
 
 ORDER = 3
 START, END = -1, -2
@@ -49,7 +58,7 @@ class KneserNey:
     """A model of ``order`` over the tokens of ``tokenize``.
 
     Attributes:
-        entries: the ``hash`` and ``weight`` of each context and n-gram of either fold.
+        entries: the ``hash`` and ``weight`` of each context and n-gram of every fold.
         outcomes: the known tokens and one unknown, which are equally likely when all backs off.
     """
 
@@ -60,10 +69,10 @@ class KneserNey:
 
     @classmethod
     def fit(cls, texts: DataFrame, tokenize: Tokenize, order: int = ORDER) -> "KneserNey":
-        """Count all rows of ``key, text``."""
+        """Count all rows of ``text``."""
         names = ["fold", *_token_names(order)]
         ddl = ", ".join(f"{name} bigint" for name in (*names, "count"))
-        counts = texts.select("key", "text").mapInArrow(partial(_count_grams, tokenize, order), ddl)
+        counts = texts.select("text").mapInArrow(partial(_count_grams, tokenize, order), ddl)
         levels = [store(counts.groupBy(*names).agg(F.sum("count").alias("count")))]
         for length in range(order - 1, 0, -1):
             levels.insert(0, store(_continuation_counts(levels[0], length)))
@@ -126,7 +135,7 @@ def _probabilities(
     names = _token_names(length)
     rare = counts.groupBy("fold").agg(*[F.count_if(F.col("count") == n) for n in (1, 2, 3, 4)])
     by_fold = {fold: discounts(found) for fold, *found in rare.collect()}
-    table = [one for fold in (0, 1) for one in by_fold.get(fold, FALLBACK_DISCOUNTS)]
+    table = [one for fold in range(FOLDS) for one in by_fold.get(fold, FALLBACK_DISCOUNTS)]
     place = (3 * F.col("fold") + F.least("count", F.lit(3))).cast("int")
     grams = counts.withColumns(
         {
@@ -185,10 +194,12 @@ def _grams(
     tokenize: Tokenize, order: int, chunk: pa.RecordBatch, other_fold: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per token a row of a fold, the tokens before it and itself; and the bounds of the texts."""
-    tokens, bounds = with_ends(*tokenize(chunk["text"]), END)
-    folds = (to_values(chunk["key"].field("text_hash")) & 1) ^ other_fold
+    words = split_words(chunk["text"])
+    tokens, bounds = with_ends(tokenize(words.vocabulary)[words.codes], words.bounds, END)
+    folds, families = deal(words)
+    folds = np.insert(folds, words.bounds[1:], families % FOLDS)
     columns = [earlier(tokens, bounds, distance, START) for distance in reversed(range(order))]
-    return np.array([np.repeat(folds, np.diff(bounds)), *columns], np.int64).T, bounds
+    return np.array([opposite(folds) if other_fold else folds, *columns], np.int64).T, bounds
 
 
 def _count_grams(tokenize: Tokenize, order: int, batches: Batches) -> Batches:

@@ -1,9 +1,8 @@
 """Quality rules: plain measures of a text, then a band of perplexity for each language.
 
-The n-gram model is counted on the corpus itself. Text that the others predict far too well is
-boilerplate, a menu or shouting; text that they predict far too badly is noise. In a corpus of
-only dozens of texts, two that share a long passage also predict each other that well, so remove
-repeated passages first there.
+The n-gram model is counted on the corpus itself. Text that it predicts far too well is a list, a
+menu or shouting; text that it predicts far too badly is noise. Prose does not become predictable
+by being repeated in other documents, so copies and shared passages are left to deduplication.
 """
 
 from dataclasses import dataclass
@@ -28,6 +27,7 @@ from shelfrank.llm.batches import (
     window_places,
 )
 from shelfrank.llm.corpus import KEY_DDL, keyed_texts, or_empty, store, without
+from shelfrank.llm.folds import FAMILY_BIT, deal
 from shelfrank.llm.kneser_ney import ORDER, KneserNey
 from shelfrank.llm.word_classes import COMMON_SHARE, fit_word_classes
 
@@ -35,6 +35,8 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 3
 
+# A family is scored by the folds of one side, and only perplexities from equal counts compare.
+_BAND_KEY = ["lang", "side"]
 # White space, and the bytes that continue a UTF-8 character.
 _NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
@@ -69,8 +71,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     A null text is empty. Null and empty languages form one language, and a language in which all
     texts fail the base rules has no band. Copies and repeated rows get equal verdicts; each counts
-    in the model, and their text counts once in the band. A null id is passed on. Other columns are
-    ignored, and no rows give no rows.
+    in the model, and a family of near copies counts once in the band. A null id is passed on. Other
+    columns are ignored, and no rows give no rows.
     """
     verdict = ("base_failed", "kept", "perplexity", "lower", "upper")
     return _verdicts(docs, rules).select("key.doc_id", *MEASURES, *verdict)
@@ -84,29 +86,33 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     texts = keyed_texts(docs, or_empty("lang"))
     model = KneserNey.fit(texts, fit_word_classes(texts, rules.common_share), rules.order)
-    ddl = ", ".join([KEY_DDL, "lang string", *(f"{name} bigint" for name in MEASURES)])
+    numbers = (f"{name} bigint" for name in (*MEASURES, "family"))
+    ddl = ", ".join([KEY_DDL, "lang string", *numbers])
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     scored = store(
         texts.mapInArrow(_measure, ddl)
         .withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
+        .withColumn("side", F.col("family").bitwiseAND(FAMILY_BIT))
         .join(store(model.perplexities(texts)), "key")
     )
     bands = store(_bands(scored.where(~F.col("base_failed")), rules))
     kept = ~F.col("base_failed") & F.col("perplexity").between(F.col("lower"), F.col("upper"))
-    return scored.join(bands, "lang", "left").withColumn("kept", kept)
+    return scored.join(bands, _BAND_KEY, "left").withColumn("kept", kept)
 
 
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    """``lang, lower, upper``. The quartiles come from a histogram with steps of 0.1 percent.
+    """Each band's ``lower, upper``. The quartiles come from a histogram with steps of 0.1 percent.
 
-    They are those of the distinct texts, or else junk with enough copies would set the standard.
+    A family enters it once, at the mean of its texts, or else junk with enough copies or near
+    copies would set the standard.
     """
-    level = F.round(F.log(F.min("perplexity")), 3).alias("level")
-    texts = scored.groupBy("lang", "key.text_hash").agg(level)
-    histogram = texts.groupBy("lang", "level").count()
+    # Whole steps add up to the same mean in any order.
+    level = F.round(F.avg(F.round(1000 * F.log("perplexity")))) / 1000
+    families = scored.groupBy(*_BAND_KEY, "family").agg(level.alias("level"))
+    histogram = families.groupBy(*_BAND_KEY, "level").count()
     low, high = (F.percentile("level", share, F.col("count")) for share in (0.25, 0.75))
     margin = F.greatest(rules.fence * (high - low), F.log(F.lit(rules.min_margin)))
-    return histogram.groupBy("lang").agg(
+    return histogram.groupBy(*_BAND_KEY).agg(
         F.exp(low - margin).alias("lower"), F.exp(high + margin).alias("upper")
     )
 
@@ -115,8 +121,9 @@ def _measure(batches: Batches) -> Batches:
     for chunk in chunks(batches):
         words = split_words(chunk["text"])
         plain = np.array([_plain_measures(text) for text in as_bytes(chunk["text"])], np.int64)
-        measures = map(pa.array, (np.diff(words.bounds), *plain.T, _repeated_words(words)))
-        yield pa.record_batch([chunk["key"], chunk["lang"], *measures], ["key", "lang", *MEASURES])
+        numbers = (np.diff(words.bounds), *plain.T, _repeated_words(words), deal(words).families)
+        columns = [chunk["key"], chunk["lang"], *map(pa.array, numbers)]
+        yield pa.record_batch(columns, ["key", "lang", *MEASURES, "family"])
 
 
 def _plain_measures(text: bytes) -> tuple[int, int, int]:

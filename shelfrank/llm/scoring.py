@@ -14,7 +14,7 @@ from shelfrank.functions.arrays import to_values
 from shelfrank.llm.batches import Batches, as_bytes, bounds_of, chunks
 from shelfrank.llm.corpus import document_id, or_empty, share, store
 from shelfrank.llm.maxent import MaxentSettings, read_tokens, train_maxent
-from shelfrank.llm.word_counts import count_words
+from shelfrank.llm.word_counts import count_tokens
 
 # Counts of at most this many of the most frequent words, none longer than this, are broadcast.
 # All other words get theirs by a join, which the frequent ones would make large and skewed.
@@ -43,7 +43,7 @@ def score_documents(
     is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     texts = docs.select(document_id(), is_held_out, or_empty("text"))
     training = texts.where(~F.col("held_out"))
-    counts = store(count_words(training, lower=True))
+    counts = store(count_tokens(training))
     tokens, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     model = train_maxent(training, counts, settings)
 

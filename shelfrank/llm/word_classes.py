@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import to_values
-from shelfrank.llm.batches import flat_bytes, split_words
+from shelfrank.llm.batches import flat_bytes
 from shelfrank.llm.corpus import store
-from shelfrank.llm.word_counts import count_words
+from shelfrank.llm.folds import FOLDS
+from shelfrank.llm.word_counts import count_words_by_fold
 
 COMMON_SHARE = 1e-3
 # A common word also needs this share of the corpus, so there are at most a million of them
@@ -44,32 +45,27 @@ class WordClasses:
 
     common: tuple[bytes, ...] = ()
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The class of every word, and the bounds between the texts."""
-        words = split_words(texts)
-        places = pc.index_in(words.vocabulary, pa.array(self.common, pa.binary()))
-        places = to_values(places.fill_null(-1))
-        classes = np.where(places >= 0, places, len(self.common) + _shapes(words.vocabulary))
-        return classes[words.codes], words.bounds
+    def __call__(self, words: pa.Array) -> np.ndarray:
+        """The class of each word."""
+        places = to_values(pc.index_in(words, pa.array(self.common, pa.binary())).fill_null(-1))
+        return np.where(places >= 0, places, len(self.common) + _shapes(words))
 
 
 def fit_word_classes(texts: DataFrame, share: float = COMMON_SHARE) -> WordClasses:
-    """From ``key, lang, text``: a word is common if it is ``share`` of both halves of a language.
+    """From ``lang, text``: a word is common if it is ``share`` of every fold of a language.
 
-    The halves are drawn by the hash of a text, so all its copies lie in one of them. However many
-    there are, they cannot make its rare words common.
+    So however many copies a text has, they cannot make its rare words common (see ``folds``).
     """
-    half = F.concat(F.col("key.text_hash").bitwiseAND(1).cast("string"), "lang")
-    counts = store(count_words(texts.withColumn("half", half), by="half"))
-    totals = counts.groupBy("half").agg(F.sum("count").alias("total"))
+    counts = store(count_words_by_fold(texts))
+    totals = counts.groupBy("lang", "fold").agg(F.sum("count").alias("total"))
     corpus = counts.agg(F.sum("count")).first()[0] or 0
     common = (
-        counts.where(2 * F.col("count") >= max(MIN_COUNT, CORPUS_SHARE * corpus))
-        .join(totals, "half")
+        counts.where(FOLDS * F.col("count") >= max(MIN_COUNT, CORPUS_SHARE * corpus))
+        .join(totals, ["lang", "fold"])
         .where(F.col("count") >= share * F.col("total"))
-        .groupBy(F.substr("half", F.lit(2)).alias("lang"), "word")
-        .agg(F.count("*").alias("halves"))
-        .where("halves = 2")
+        .groupBy("lang", "word")
+        .agg(F.count("*").alias("folds"))
+        .where(F.col("folds") == FOLDS)
     )
     return WordClasses(tuple(sorted({bytes(word) for (word,) in common.select("word").collect()})))
 

@@ -1,7 +1,9 @@
-"""Exact word counts of a corpus."""
+"""Exact word counts of a corpus.
+
+Tasks add up their own words first, so a frequent word is one row per task in the shuffle.
+"""
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,35 +12,47 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import groups_of_equal, to_values
 from shelfrank.llm.batches import Batches, chunks, split_words, summed
+from shelfrank.llm.folds import FOLDS, deal
 
 # The end of a text is counted as this word, which no text can contain.
 END_OF_TEXT = b""
 
+_FOLD_KEYS = ["lang", "fold", "word"]
+
+
+def count_tokens(texts: DataFrame) -> DataFrame:
+    """``word`` (as bytes, A-Z in lower case) and ``count`` over a ``text`` column without nulls."""
+    counts = texts.select("text").mapInArrow(_count_tokens, "word binary, count bigint")
+    return counts.groupBy("word").agg(F.sum("count").alias("count"))
+
 
-def count_words(texts: DataFrame, by: str | None = None, lower: bool = False) -> DataFrame:
-    """``word`` (as bytes) and ``count`` over a ``text`` column, or per value of the string ``by``.
+def count_words_by_fold(texts: DataFrame) -> DataFrame:
+    """``lang, fold, word, count`` over ``lang, text`` without nulls. Words keep their case."""
+    ddl = "lang string, fold bigint, word binary, count bigint"
+    counts = texts.select("lang", "text").mapInArrow(_count_by_fold, ddl)
+    return counts.groupBy(*_FOLD_KEYS).agg(F.sum("count").alias("count"))
+
+
+def _count_tokens(batches: Batches) -> Batches:
+    def parts() -> Iterator[pa.Table]:
+        for chunk in chunks(batches):
+            words = split_words(chunk["text"], lower=True)
+            tokens = pa.concat_arrays([words.vocabulary, pa.array([END_OF_TEXT])])
+            counts = np.append(np.bincount(words.codes), len(chunk))
+            yield pa.table({"word": tokens, "count": counts})
 
-    Neither column may be null. Tasks add up their own words first, so a frequent word is one row
-    per task in the shuffle.
-    """
-    grouped = texts.select((F.col(by) if by else F.lit("")).alias("group"), "text")
-    counts = grouped.mapInArrow(partial(_count, lower), "group string, word binary, count bigint")
-    keys = [F.col("group").alias(by)] if by else []
-    return counts.groupBy(*keys, "word").agg(F.sum("count").alias("count"))
+    return summed(parts(), ["word"])
 
 
-def _count(lower: bool, batches: Batches) -> Batches:
+def _count_by_fold(batches: Batches) -> Batches:
     def parts() -> Iterator[pa.Table]:
         for chunk in chunks(batches):
-            for rows in groups_of_equal(to_values(chunk["group"].dictionary_encode().indices)):
-                words = split_words(chunk["text"].take(rows), lower)
-                counts = np.append(np.bincount(words.codes), len(rows))
-                yield pa.table(
-                    {
-                        "group": pa.repeat(chunk["group"][rows[0]], len(counts)),
-                        "word": pa.concat_arrays([words.vocabulary, pa.array([END_OF_TEXT])]),
-                        "count": counts,
-                    }
-                )
-
-    return summed(parts(), ["group", "word"])
+            for rows in groups_of_equal(to_values(chunk["lang"].dictionary_encode().indices)):
+                words = split_words(chunk["text"].take(rows))
+                counts = np.bincount(FOLDS * words.codes + deal(words).folds)
+                seen = np.flatnonzero(counts)
+                lang = pa.repeat(chunk["lang"][rows[0]], len(seen))
+                columns = [lang, seen % FOLDS, words.vocabulary.take(seen // FOLDS), counts[seen]]
+                yield pa.table(columns, [*_FOLD_KEYS, "count"])
+
+    return summed(parts(), _FOLD_KEYS)

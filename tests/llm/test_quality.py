@@ -8,6 +8,7 @@ import xxhash
 from shelfrank.llm import kneser_ney, quality
 from shelfrank.llm.batches import split_words
 from shelfrank.llm.corpus import keyed_texts
+from shelfrank.llm.folds import deal
 from shelfrank.llm.kneser_ney import END, START, KneserNey, discounts
 from shelfrank.llm.quality import assess_quality
 from shelfrank.llm.word_classes import WordClasses
@@ -18,17 +19,28 @@ CLASSES = WordClasses((b"a", b"and", b"of", b"the"))
 
 
 def trigrams(text):
-    tokens = [START, START, *CLASSES(pa.array([text or ""]))[0].tolist(), END]
+    tokens = [START, START, *CLASSES(pa.array(words_of(text), pa.binary())).tolist(), END]
     return list(zip(tokens, tokens[1:], tokens[2:], strict=False))
 
 
-def fold_of(text):
-    return xxhash.xxh64_intdigest((text or "").encode(), 42) & 1
+def folds_of(text):
+    """The fold of each word, and of the end."""
+    hashes = [xxhash.xxh3_64_intdigest(word.encode()) for word in words_of(text)]
+    sums = (sum(hashes[max(at - 2, 0) : at + 2]) for at in range(len(hashes)))
+    around = [(total + 2**63) % 2**64 - 2**63 for total in sums]
+    family = min(around, default=2**63 - 1)
+    return [family & 2 | own & 1 for own in (*around, family)]
 
 
-def textbook_model(texts, known):
+def near_copy(text, seed):
+    words = text.split()
+    del words[seed % len(words)]
+    return " ".join(words)
+
+
+def textbook_model(grams, known):
     """The probability of a trigram's last token, by the recursive definition."""
-    counts = {3: Counter(gram for text in texts for gram in trigrams(text))}
+    counts = {3: Counter(grams)}
     for order in (2, 1):
         counts[order] = Counter()
         for gram, count in counts[order + 1].items():
@@ -65,6 +77,15 @@ def measures(text):
     )
 
 
+@pytest.mark.parametrize("texts", [[""], ["", "a", "", "", "b c", prose(1, 40), prose(2, 7), ""]])
+def test_folds_and_families_depend_on_a_text_alone(texts):
+    folds, families = deal(split_words(pa.array(texts)))
+    assert folds.tolist() == [fold for text in texts for fold in folds_of(text)[:-1]]
+    alone = [deal(split_words(pa.array([text]))).families[0] for text in texts]
+    assert families.tolist() == alone
+    assert len(set(alone)) == len(set(texts))
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert discounts([100, 50, 20, 10]) == pytest.approx((0.5, 1.4, 2.0))
     assert discounts([5, 0, 0, 0]) == discounts([1, 1, 100, 1]) == kneser_ney.FALLBACK_DISCOUNTS
@@ -74,11 +95,15 @@ def test_arrays_and_join_give_the_textbook_perplexity(spark, monkeypatch):
     training = [(n, prose(n, 60)) for n in range(30)] + [(30, None)]
     scored = [*training[:3], (40, prose(40, 50)), (41, "NEVER!! 12345 seen?"), (42, "")]
     known = {gram[-1] for _, text in training for gram in trigrams(text)}
+    by_fold = defaultdict(list)
+    for _, text in training:
+        for fold, gram in zip(folds_of(text), trigrams(text), strict=True):
+            by_fold[fold].append(gram)
+    others = [textbook_model(by_fold[fold ^ 3], known) for fold in range(4)]
     expected = []
     for doc_id, text in scored:
-        others = [other for _, other in training if fold_of(other) != fold_of(text)]
-        probability = textbook_model(others, known)
-        logs = [math.log(probability(gram)) for gram in trigrams(text)]
+        tokens = zip(folds_of(text), trigrams(text), strict=True)
+        logs = [math.log(others[fold](gram)) for fold, gram in tokens]
         expected.append((doc_id, math.exp(-sum(logs) / len(logs))))
 
     model = KneserNey.fit(keyed_texts(documents(spark, training)), CLASSES)
@@ -135,5 +160,25 @@ def test_a_text_with_very_many_copies_changes_no_verdict(spark, is_junk):
     assert_same_rows(found.where("kept").select("doc_id"), [row[:1] for row in kept])
 
 
+@pytest.mark.parametrize("is_junk", [True, False])
+def test_a_text_with_very_many_near_copies_changes_no_verdict(spark, is_junk):
+    clean = [(n, prose(n, 150)) for n in range(160)]
+    junk = [(n, shouting(n)) for n in range(200, 216)]
+    original = shouting(300) if is_junk else prose(300, 150)
+    copies = [(n, near_copy(original, n)) for n in range(300, 390)]
+    found = assess_quality(documents(spark, [*clean, *junk, *copies]))
+    kept = clean if is_junk else [*clean, *copies]
+    assert_same_rows(found.where("kept").select("doc_id"), [row[:1] for row in kept])
+
+
+@pytest.mark.parametrize("quoting", [12, 90])
+def test_a_widely_shared_passage_changes_no_verdict(spark, quoting):
+    clean = [(n, prose(n, 150)) for n in range(160)]
+    junk = [(n, shouting(n)) for n in range(200, 216)]
+    quotes = [(n, f"{prose(n, 20)} {prose(299, 130)}") for n in range(300, 300 + quoting)]
+    found = assess_quality(documents(spark, [*clean, *junk, *quotes]))
+    assert_same_rows(found.where("kept").select("doc_id"), [row[:1] for row in [*clean, *quotes]])
+
+
 def test_no_documents(spark):
     assert assess_quality(documents(spark, [])).collect() == []
