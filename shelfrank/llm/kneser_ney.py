@@ -3,7 +3,7 @@
 Every n-gram of every text is counted, and none is pruned. The model is kept in additive form: a
 context has the log of its back-off share, and an n-gram the log of what it gains over backing off.
 A token's log probability is then the sum of whichever of its contexts and n-grams the model knows,
-each found by a 64-bit hash.
+each found by a 64-bit hash, and of the log of its chance when all backs off to its shape.
 
 A model knows its own texts by heart, noise and repeated passages best of all. So the words fall
 into folds (see ``folds``), each with its own counts, and a word is scored by the opposite one.
@@ -59,29 +59,39 @@ class KneserNey:
 
     Attributes:
         entries: the ``hash`` and ``weight`` of each context and n-gram of every fold.
-        outcomes: the known tokens and one unknown, which are equally likely when all backs off.
+        outcomes: the known tokens and one unknown. A shape's share is split into so many parts.
+        shares: of each shape among the known tokens, with one added to every shape.
     """
 
     tokenize: Tokenize
     order: int
     entries: DataFrame
     outcomes: int
+    shares: np.ndarray
 
     @classmethod
-    def fit(cls, texts: DataFrame, tokenize: Tokenize, order: int = ORDER) -> "KneserNey":
-        """Count all rows of ``text``."""
+    def fit(
+        cls, texts: DataFrame, tokenize: Tokenize, order: int = ORDER, shapes: int = 1
+    ) -> "KneserNey":
+        """Count all rows of ``text``. A token's remainder by ``shapes`` is its shape."""
         names = ["fold", *_token_names(order)]
         ddl = ", ".join(f"{name} bigint" for name in (*names, "count"))
         counts = texts.select("text").mapInArrow(partial(_count_grams, tokenize, order), ddl)
         levels = [store(counts.groupBy(*names).agg(F.sum("count").alias("count")))]
         for length in range(order - 1, 0, -1):
             levels.insert(0, store(_continuation_counts(levels[0], length)))
-        outcomes = levels[0].select(*_token_names(1)).distinct().count() + 1
+        (token,) = _token_names(1)
+        shape, known = F.pmod(token, F.lit(shapes)).cast("int"), np.zeros(shapes, np.int64)
+        for number, size in levels[0].select(token).distinct().groupBy(shape).count().collect():
+            known[number] = size
+        outcomes, shares = int(known.sum()) + 1, (known + 1) / (known.sum() + shapes)
+        # One literal, where a list would take a call to the JVM for each shape.
+        base = F.from_json(F.lit(str(shares.tolist())), "array<double>")[shape] / outcomes
         entries, lower = [], None
         for length, level in enumerate(levels, 1):
-            lower = store(_probabilities(level, length, lower, outcomes))
+            lower = store(_probabilities(level, length, lower, base))
             entries.append(_entries(lower, length))
-        return cls(tokenize, order, store(reduce(DataFrame.union, entries)), outcomes)
+        return cls(tokenize, order, store(reduce(DataFrame.union, entries)), outcomes, shares)
 
     def perplexities(self, texts: DataFrame) -> DataFrame:
         """``key, perplexity`` for each distinct key of ``key, text``. The end counts as a token."""
@@ -93,15 +103,15 @@ class KneserNey:
     def _looked_up(self, texts: DataFrame) -> DataFrame:
         table = self.entries.toArrow().sort_by("hash")
         arrays = texts.sparkSession.sparkContext.broadcast(tuple(map(to_values, table.columns)))
-        score = partial(_look_up, self.tokenize, self.order, arrays)
+        score = partial(_look_up, self.tokenize, self.order, self.shares, arrays)
         return texts.mapInArrow(score, f"{KEY_DDL}, weights double, tokens bigint")
 
     def _joined(self, texts: DataFrame) -> DataFrame:
-        ask = partial(_requests, self.tokenize, self.order)
-        requests = texts.mapInArrow(ask, f"{KEY_DDL}, hash bigint, times bigint")
+        ask = partial(_requests, self.tokenize, self.order, self.shares)
+        requests = texts.mapInArrow(ask, f"{KEY_DDL}, hash bigint, times bigint, base double")
         return requests.join(self.entries, "hash", "left").select(
             "key",
-            (F.col("times") * F.col("weight")).alias("weights"),
+            (F.col("base") + F.col("times") * F.zeroifnull("weight")).alias("weights"),
             (F.col("times") / (2 * self.order)).alias("tokens"),
         )
 
@@ -129,7 +139,7 @@ def _continuation_counts(longer: DataFrame, length: int) -> DataFrame:
 
 
 def _probabilities(
-    counts: DataFrame, length: int, lower: DataFrame | None, outcomes: int
+    counts: DataFrame, length: int, lower: DataFrame | None, base: Column
 ) -> DataFrame:
     """Each n-gram's ``probability``, that of the ``shorter`` one, and its context's ``backoff``."""
     names = _token_names(length)
@@ -147,7 +157,7 @@ def _probabilities(
         F.sum("count").alias("total"), (F.sum("discount") / F.sum("count")).alias("backoff")
     )
     if lower is None:
-        grams = grams.withColumn("shorter", F.lit(1 / outcomes))
+        grams = grams.withColumn("shorter", base)
     else:
         suffix = ["fold", *names[1:]]
         grams = grams.join(lower.select(*suffix, F.col("probability").alias("shorter")), suffix)
@@ -214,12 +224,18 @@ def _count_grams(tokenize: Tokenize, order: int, batches: Batches) -> Batches:
     return summed(parts(), names)
 
 
-def _look_up(tokenize: Tokenize, order: int, arrays: Broadcast, batches: Batches) -> Batches:
+def _shape_logs(shares: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    return np.log(shares)[grams[:, -1] % len(shares)]
+
+
+def _look_up(
+    tokenize: Tokenize, order: int, shares: np.ndarray, arrays: Broadcast, batches: Batches
+) -> Batches:
     hashes, weights = arrays.value
     for chunk in chunks(batches):
         grams, bounds = _grams(tokenize, order, chunk, other_fold=True)
         kinds, firsts = number_distinct(_hash_rows(_GRAM, grams))
-        logs = np.zeros(len(firsts))
+        logs = _shape_logs(shares, grams[firsts])
         for wanted in _entry_hashes(grams[firsts]):
             # Searching in ascending order keeps the arrays' pages in the CPU cache.
             distinct, numbers = np.unique(wanted, return_inverse=True)
@@ -229,11 +245,15 @@ def _look_up(tokenize: Tokenize, order: int, arrays: Broadcast, batches: Batches
         yield pa.record_batch({"key": chunk["key"], "weights": sums, "tokens": np.diff(bounds)})
 
 
-def _requests(tokenize: Tokenize, order: int, batches: Batches) -> Batches:
+def _requests(tokenize: Tokenize, order: int, shares: np.ndarray, batches: Batches) -> Batches:
+    """How many ``times`` each text needs each entry. One more row has what its shapes add."""
+    names = ["key", "hash", "times", "base"]
     for chunk in chunks(batches):
         grams, bounds = _grams(tokenize, order, chunk, other_fold=True)
+        base, none = np.add.reduceat(_shape_logs(shares, grams), bounds[:-1]), 0 * bounds[1:]
+        yield pa.record_batch([chunk["key"], none, none, base], names)
         rows = np.repeat(np.arange(len(chunk)), np.diff(bounds))
         for wanted in _entry_hashes(grams):
             groups = pa.table({"row": rows, "hash": wanted}).group_by(["row", "hash"], False)
             row, entry, times = map(to_values, groups.aggregate([([], "count_all")]).columns)
-            yield pa.record_batch({"key": chunk["key"].take(row), "hash": entry, "times": times})
+            yield pa.record_batch([chunk["key"].take(row), entry, times, np.zeros(len(row))], names)

@@ -1,8 +1,9 @@
-"""Quality rules: plain measures of a text, then a band of perplexity for each language.
+"""Quality rules: plain measures of a text, then bands of perplexity for each language.
 
-The n-gram model is counted on the corpus itself. Text that it predicts far too well is a list, a
-menu or shouting; text that it predicts far too badly is noise. Prose does not become predictable
-by being repeated in other documents, so copies and shared passages are left to deduplication.
+Two n-gram models are counted on the corpus itself. That of all words predicts noise far too badly.
+That of word shapes predicts a list, a menu or shouting far too well, even where its words are as
+varied as prose. Prose does not become predictable by being repeated in other documents, so copies
+and shared passages are left to deduplication.
 """
 
 from dataclasses import dataclass
@@ -29,7 +30,7 @@ from shelfrank.llm.batches import (
 from shelfrank.llm.corpus import KEY_DDL, keyed_texts, or_empty, store, without
 from shelfrank.llm.folds import FAMILY_BIT, deal
 from shelfrank.llm.kneser_ney import ORDER, KneserNey
-from shelfrank.llm.word_classes import COMMON_SHARE, fit_word_classes
+from shelfrank.llm.word_classes import COMMON_SHARE, SHAPES, fit_word_classes, word_tokens
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
@@ -37,6 +38,7 @@ REPEAT_WORDS = 3
 
 # A family is scored by the folds of one side, and only perplexities from equal counts compare.
 _BAND_KEY = ["lang", "side"]
+_OF_SHAPES = {name: f"shape_{name}" for name in ("perplexity", "lower", "upper")}
 # White space, and the bytes that continue a UTF-8 character.
 _NOT_WORD_CHARACTERS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
@@ -48,8 +50,8 @@ class QualityRules:
     Attributes:
         min_words: shorter texts fail the base rules.
         max_repeat_percent: so do texts with more of their words in phrases that they repeat.
-        order: of the n-gram model.
-        common_share: rarer words of a language are modelled by their shape.
+        order: of the n-gram models.
+        common_share: in the model of shapes, rarer words of a language stand for their shape.
         fence: a band reaches this many interquartile ranges of log perplexity past the quartiles,
         min_margin: and at least this factor, so that a uniform corpus is not judged too finely.
     """
@@ -66,15 +68,17 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     """Judge every row of ``doc_id, text, lang``, on its whole text.
 
     Returns ``doc_id``, the measures, ``base_failed``, ``kept``, and the ``perplexity`` with its
-    band from ``lower`` to ``upper``, both inclusive. The measures count words, their characters,
-    symbols, lines with a word that repeat an earlier line, and words in repeated 3-word phrases.
+    band from ``lower`` to ``upper``, both inclusive. These three are of the words, and follow again
+    with ``shape_`` in front for the shapes; a kept text lies in both bands. Only shapes can be too
+    predictable, so ``lower`` is 1. The measures count words, their characters, symbols, lines with
+    a word that repeat an earlier line, and words in repeated 3-word phrases.
 
     A null text is empty. Null and empty languages form one language, and a language in which all
     texts fail the base rules has no band. Copies and repeated rows get equal verdicts; each counts
     in the model, and a family of near copies counts once in the band. A null id is passed on. Other
     columns are ignored, and no rows give no rows.
     """
-    verdict = ("base_failed", "kept", "perplexity", "lower", "upper")
+    verdict = ("base_failed", "kept", *_OF_SHAPES, *_OF_SHAPES.values())
     return _verdicts(docs, rules).select("key.doc_id", *MEASURES, *verdict)
 
 
@@ -85,7 +89,8 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     texts = keyed_texts(docs, or_empty("lang"))
-    model = KneserNey.fit(texts, fit_word_classes(texts, rules.common_share), rules.order)
+    words = KneserNey.fit(texts, word_tokens, rules.order, SHAPES)
+    shapes = KneserNey.fit(texts, fit_word_classes(texts, rules.common_share), rules.order)
     numbers = (f"{name} bigint" for name in (*MEASURES, "family"))
     ddl = ", ".join([KEY_DDL, "lang string", *numbers])
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -93,10 +98,19 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         texts.mapInArrow(_measure, ddl)
         .withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
         .withColumn("side", F.col("family").bitwiseAND(FAMILY_BIT))
-        .join(store(model.perplexities(texts)), "key")
+        .join(store(words.perplexities(texts)), "key")
+        .join(store(shapes.perplexities(texts)).withColumnsRenamed(_OF_SHAPES), "key")
+    )
+    passed = scored.where(~F.col("base_failed"))
+    # A near copy that has left its family is known word for word, yet is no worse for that.
+    word_bands = _bands(passed, rules).withColumn("lower", F.lit(1.0))
+    shape_bands = _bands(passed.withColumn("perplexity", F.col("shape_perplexity")), rules)
+    bands = store(word_bands.join(shape_bands.withColumnsRenamed(_OF_SHAPES), _BAND_KEY))
+    kept = (
+        ~F.col("base_failed")
+        & F.col("perplexity").between(F.col("lower"), F.col("upper"))
+        & F.col("shape_perplexity").between(F.col("shape_lower"), F.col("shape_upper"))
     )
-    bands = store(_bands(scored.where(~F.col("base_failed")), rules))
-    kept = ~F.col("base_failed") & F.col("perplexity").between(F.col("lower"), F.col("upper"))
     return scored.join(bands, _BAND_KEY, "left").withColumn("kept", kept)
 
 

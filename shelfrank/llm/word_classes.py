@@ -1,8 +1,10 @@
-"""Reading a text as its common words, with every other word standing for its shape.
+"""Two readings of a text: word for word, and by how it is built.
 
-"The cat sat, purring." reads as ``The``, a short word, a short word with a comma, and a long word
-with a full stop. That keeps how a text is built and drops what it is about, so a rare topic does
-not look like noise. It also closes the alphabet, which lets a model keep all its n-grams.
+``word_tokens`` gives every word a token of its own, so words that nobody else uses stand out.
+
+``WordClasses`` lets all but the common words stand for their shape: "The cat sat, purring." reads
+as ``The``, a short word, a short word with a comma, and a long word with a full stop. That shows
+a menu or a list to be monotonous, however varied its words are.
 """
 
 import string
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import to_values
-from shelfrank.llm.batches import flat_bytes
+from shelfrank.llm.batches import flat_bytes, hash_words
 from shelfrank.llm.corpus import store
 from shelfrank.llm.folds import FOLDS
 from shelfrank.llm.word_counts import count_words_by_fold
@@ -37,6 +39,13 @@ _KINDS = (
     b"\"'()",
 )
 _LENGTH_STEPS = (2, 5, 9, 20)
+SHAPES = (len(_LENGTH_STEPS) + 1) * (len(_KINDS) + 1) ** 3
+
+
+def word_tokens(words: pa.Array) -> np.ndarray:
+    """A non-negative hash of each word, whose remainder by ``SHAPES`` is the word's shape."""
+    hashes = hash_words(words) >> (SHAPES.bit_length() + 1)
+    return hashes.view(np.int64) * SHAPES + _shapes(words)
 
 
 @dataclass(frozen=True)

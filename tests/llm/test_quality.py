@@ -1,4 +1,7 @@
 import math
+import random
+import re
+import string
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -11,15 +14,15 @@ from shelfrank.llm.corpus import keyed_texts
 from shelfrank.llm.folds import deal
 from shelfrank.llm.kneser_ney import END, START, KneserNey, discounts
 from shelfrank.llm.quality import assess_quality
-from shelfrank.llm.word_classes import WordClasses
+from shelfrank.llm.word_classes import SHAPES, WordClasses, word_tokens
 from tests.compare import assert_same_rows
 from tests.llm.samples import documents, odd_rows, prose, shouting, words_of
 
 CLASSES = WordClasses((b"a", b"and", b"of", b"the"))
 
 
-def trigrams(text):
-    tokens = [START, START, *CLASSES(pa.array(words_of(text), pa.binary())).tolist(), END]
+def trigrams(text, tokenize):
+    tokens = [START, START, *tokenize(pa.array(words_of(text), pa.binary())).tolist(), END]
     return list(zip(tokens, tokens[1:], tokens[2:], strict=False))
 
 
@@ -38,7 +41,7 @@ def near_copy(text, seed):
     return " ".join(words)
 
 
-def textbook_model(grams, known):
+def textbook_model(grams, known, shapes):
     """The probability of a trigram's last token, by the recursive definition."""
     counts = {3: Counter(grams)}
     for order in (2, 1):
@@ -51,13 +54,17 @@ def textbook_model(grams, known):
         for gram, count in level.items():
             following[gram[:-1]].append(count)
 
+    sizes, outcomes = Counter(token % shapes for token in known), len(known) + 1
+
     def probability(gram):
-        shorter = probability(gram[1:]) if len(gram) > 1 else 1 / (len(known) + 1)
+        share = (sizes[gram[-1] % shapes] + 1) / (len(known) + shapes)
+        shorter = probability(gram[1:]) if len(gram) > 1 else share / outcomes
         seen, cut, own = following[gram[:-1]], cuts[len(gram)], counts[len(gram)][gram]
         freed = sum(cut[min(count, 3)] for count in seen)
         return (own - cut[min(own, 3)] + freed * shorter) / sum(seen) if seen else shorter
 
-    assert sum(probability((3, 2, token)) for token in [*known, 10**6]) == pytest.approx(1)
+    new = ((outcomes - sizes[n]) * probability((3, 2, 10**6 * shapes + n)) for n in range(shapes))
+    assert sum(probability((3, 2, token)) for token in known) + sum(new) == pytest.approx(1)
     return probability
 
 
@@ -91,22 +98,23 @@ def test_discounts_follow_the_counts_of_counts():
     assert discounts([5, 0, 0, 0]) == discounts([1, 1, 100, 1]) == kneser_ney.FALLBACK_DISCOUNTS
 
 
-def test_arrays_and_join_give_the_textbook_perplexity(spark, monkeypatch):
+@pytest.mark.parametrize(("tokenize", "shapes"), [(CLASSES, 1), (word_tokens, SHAPES)])
+def test_arrays_and_join_give_the_textbook_perplexity(spark, monkeypatch, tokenize, shapes):
     training = [(n, prose(n, 60)) for n in range(30)] + [(30, None)]
     scored = [*training[:3], (40, prose(40, 50)), (41, "NEVER!! 12345 seen?"), (42, "")]
-    known = {gram[-1] for _, text in training for gram in trigrams(text)}
+    known = {gram[-1] for _, text in training for gram in trigrams(text, tokenize)}
     by_fold = defaultdict(list)
     for _, text in training:
-        for fold, gram in zip(folds_of(text), trigrams(text), strict=True):
+        for fold, gram in zip(folds_of(text), trigrams(text, tokenize), strict=True):
             by_fold[fold].append(gram)
-    others = [textbook_model(by_fold[fold ^ 3], known) for fold in range(4)]
+    others = [textbook_model(by_fold[fold ^ 3], known, shapes) for fold in range(4)]
     expected = []
     for doc_id, text in scored:
-        tokens = zip(folds_of(text), trigrams(text), strict=True)
+        tokens = zip(folds_of(text), trigrams(text, tokenize), strict=True)
         logs = [math.log(others[fold](gram)) for fold, gram in tokens]
         expected.append((doc_id, math.exp(-sum(logs) / len(logs))))
 
-    model = KneserNey.fit(keyed_texts(documents(spark, training)), CLASSES)
+    model = KneserNey.fit(keyed_texts(documents(spark, training)), tokenize, shapes=shapes)
     texts = keyed_texts(documents(spark, scored + scored[:1]))
     assert_same_rows(model.perplexities(texts).select("key.doc_id", "perplexity"), expected)
     monkeypatch.setattr(kneser_ney, "MAX_BROADCAST_ENTRIES", 0)
@@ -144,10 +152,26 @@ def test_measures_and_bands(spark):
     by_id = {row.doc_id: row for row in found}
     clean = [by_id[row[0]] for row in [*english, *terse, (203,), (904,), (905,)]]
     assert [row for row in clean if not row.kept] == []
-    assert by_id[100].lower < by_id[0].lower
+    assert by_id[100].shape_lower < by_id[0].shape_lower
     assert not any(by_id[n].kept or by_id[n].base_failed for n in (200, 201))
-    assert by_id[200].perplexity < by_id[200].lower and by_id[201].perplexity > by_id[201].upper
-    assert by_id[204].lower is None
+    assert by_id[200].shape_perplexity < by_id[200].shape_lower
+    assert by_id[201].shape_perplexity > by_id[201].shape_upper
+    assert all(by_id[n].perplexity > by_id[n].upper for n in (200, 201))
+    assert by_id[204].lower is None and by_id[204].shape_lower is None
+
+
+def test_random_letters_in_the_shape_of_prose_are_noise(spark):
+    draw = random.Random(0)
+
+    def scrambled(word):
+        return "".join(draw.choices(string.ascii_lowercase, k=len(word[0])))
+
+    clean = [(n, prose(n, 1_000)) for n in range(300)]
+    # Made up for the test: prose whose longer words are replaced by random letters.
+    noise = [(n, re.sub("[a-zé]{4,}", scrambled, prose(n, 1_000))) for n in range(300, 305)]
+    found = assess_quality(documents(spark, [*clean, *noise])).collect()
+    assert sorted(row.doc_id for row in found if row.kept) == list(range(300))
+    assert all(row.perplexity > row.upper for row in found if row.doc_id >= 300)
 
 
 @pytest.mark.parametrize("is_junk", [True, False])
