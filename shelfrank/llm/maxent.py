@@ -1,11 +1,13 @@
 """A hashed maximum-entropy language model with a class-factored softmax (Goodman, 2001).
 
 The next word is predicted as a class and then a slot within that class. The most frequent words
-have a slot each. All others share the remaining slots by their ending, and divide a slot's
-probability by their counts (see ``scoring``). Both softmaxes add the weights of the same hashed
+have a slot each. All others share the remaining slots by their checksum, and a tree leads from
+a slot to each word (see ``word_trees``). Both softmaxes add the weights of the same hashed
 features to the log of the choice's overall share, so a model without weights is the unigram model.
 """
 
+import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -27,7 +29,6 @@ from shelfrank.llm.batches import (
     as_bytes,
     chunks,
     earlier,
-    flat_bytes,
     hash_pairs,
     hash_words,
     split_words,
@@ -36,7 +37,8 @@ from shelfrank.llm.batches import (
 from shelfrank.llm.corpus import share, store
 from shelfrank.llm.word_counts import END_OF_TEXT
 
-ENDING_BYTES = 3
+# One task trains the tree of a slot, so there is a slot for at most about this many tokens.
+TOKENS_PER_SLOT = 125_000
 
 _TOKENS_PER_BATCH = 2000
 # Gradients are added up in this many blocks of the weight table, by as many tasks at most.
@@ -46,7 +48,7 @@ _SCRAMBLER = 0x9E3779B1
 
 @dataclass(frozen=True)
 class MaxentSettings:
-    """The size of the model and the course of its training.
+    """The size of the model and the course of its training. What is None follows the corpus.
 
     Attributes:
         classes: the number of classes, and of slots in each.
@@ -57,13 +59,21 @@ class MaxentSettings:
         damping: a count added to both sides of a step, which holds rare features back.
     """
 
-    classes: int = 32
-    hash_bits: int = 16
-    steps: int = 3
+    classes: int | None = None
+    hash_bits: int | None = None
+    steps: int | None = None
     passes: int = 1
     rate: float = 0.3
     damping: float = 3.0
 
+    def sized_for(self, tokens: int) -> "MaxentSettings":
+        """With all sizes set. The table grows with the root of ``tokens``, as a vocabulary does."""
+        classes = self.classes or max(32, math.ceil(math.sqrt(tokens / TOKENS_PER_SLOT)))
+        rows = 2048 * math.sqrt(tokens + 1) / classes
+        hash_bits = self.hash_bits or max(16, round(math.log2(rows)))
+        steps = self.steps or max(3, math.ceil(tokens**0.25 / 8))
+        return replace(self, classes=classes, hash_bits=hash_bits, steps=steps)
+
 
 class Choices(NamedTuple):
     """One softmax for a batch of tokens: each feature's row, and what was seen and expected."""
@@ -76,7 +86,7 @@ class Choices(NamedTuple):
 
 @dataclass(frozen=True)
 class MaxentModel:
-    """Its size is set by the settings alone, whatever the corpus.
+    """The two upper levels of the model, which lead to a slot.
 
     Attributes:
         frequent: the words that have the first slots to themselves.
@@ -90,7 +100,7 @@ class MaxentModel:
 
     def log10_shares(self, tokens: Words) -> np.ndarray:
         """Each token's probability in its context, per unit of its add-one count."""
-        slots = self._slots(tokens)
+        slots = self.slots(tokens)
         logs = -np.log10(self.masses.ravel()[slots])
         for found in self._choices(tokens, slots):
             chances = found.probabilities[np.arange(len(found.seen)), found.seen]
@@ -102,7 +112,7 @@ class MaxentModel:
         # Scattering costs the same per element of any type, so two choices go as one number.
         unit = np.float32 if expected.shape[1] % 2 else np.complex64
         expected = expected.view(unit)
-        for found in self._choices(tokens, self._slots(tokens)):
+        for found in self._choices(tokens, self.slots(tokens)):
             chances = found.probabilities.view(unit)
             columns = np.tile(np.arange(chances.shape[1]), len(chances))
             for rows in found.rows:
@@ -110,10 +120,10 @@ class MaxentModel:
                 places = np.repeat(rows * chances.shape[1], chances.shape[1]) + columns
                 np.add.at(expected.ravel(), places, chances.ravel())
 
-    def _slots(self, tokens: Words) -> np.ndarray:
+    def slots(self, tokens: Words) -> np.ndarray:
         own = pc.index_in(tokens.vocabulary, pa.array(self.frequent, pa.binary()))
         own, first = to_values(own.fill_null(-1)), len(self.frequent)
-        shared = first + _ending_hashes(tokens.vocabulary) % (self.masses.size - first)
+        shared = first + _checksums(tokens.vocabulary) % (self.masses.size - first)
         return np.where(own >= 0, own, shared)[tokens.codes]
 
     def _choices(self, tokens: Words, slots: np.ndarray) -> Iterator[Choices]:
@@ -141,7 +151,7 @@ def train_maxent(texts: DataFrame, counts: DataFrame, settings: MaxentSettings)
 
     In a step, tasks sum the observed and the expected count of every weight over their texts.
     The difference is the gradient of the log-likelihood. The sums are merged block by block, and
-    each weight moves by its gradient relative to its expected count.
+    each weight moves by its gradient relative to its expected count. All sizes must be set.
     """
     model = _untrained(counts, settings)
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(settings.steps))
@@ -162,12 +172,11 @@ def _untrained(counts: DataFrame, settings: MaxentSettings) -> MaxentModel:
     top = counts.orderBy(F.desc("count"), "word").limit(slots // 2).collect()
     frequent = tuple(bytes(row["word"]) for row in top)
     shared = np.ones(slots - len(top))
-    last_bytes = F.conv(F.hex(F.substring("word", -ENDING_BYTES, ENDING_BYTES)), 16, 10)
-    ending = F.shiftright(F.zeroifnull(last_bytes.cast("bigint")) * _SCRAMBLER, 16) % len(shared)
-    for slot, mass in counts.groupBy(ending).agg(F.sum(F.col("count") + 1)).collect():
+    place = F.crc32("word") % len(shared)
+    for slot, mass in counts.groupBy(place).agg(F.sum(F.col("count") + 1)).collect():
         shared[slot] += mass
     own = np.array([row["count"] + 1.0 for row in top])
-    np.subtract.at(shared, _ending_hashes(pa.array(frequent, pa.binary())) % len(shared), own)
+    np.subtract.at(shared, _checksums(pa.array(frequent, pa.binary())) % len(shared), own)
     masses = np.concatenate([own, shared]).reshape(settings.classes, -1)
     weights = np.zeros((1 << settings.hash_bits, settings.classes), np.float32)
     return MaxentModel(frequent, masses, weights)
@@ -182,7 +191,7 @@ def _updated(model: MaxentModel, texts: DataFrame, settings: MaxentSettings) ->
         .sortWithinPartitions("block")
         .mapInArrow(partial(_moves, settings), "block int, move binary")
     )
-    shared.unpersist()
+    shared.destroy()
     weights = model.weights.copy()
     blocks = np.array_split(weights.ravel(), _BLOCKS)
     for block, move in moves.collect():
@@ -200,29 +209,21 @@ def _features(tokens: Words, slots: np.ndarray) -> np.ndarray:
     return np.array([last, hash_pairs(second, last), second >> 20, third >> 40, last_slot])
 
 
-def _ending_hashes(words: pa.Array) -> np.ndarray:
-    """The last bytes of each word as a number, scrambled by a multiplication."""
-    data, bounds = flat_bytes(words)
-    data, endings = np.append(data, 0), np.zeros(len(words), np.int64)
-    for back in range(ENDING_BYTES):
-        places = bounds[1:] - 1 - back
-        endings |= data[np.where(places >= bounds[:-1], places, -1)] << 8 * back
-    return endings * _SCRAMBLER >> 16
+def _checksums(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, as_bytes(words)), np.int64, len(words))
 
 
 def _gradient_sides(shared: Broadcast, batches: Batches) -> Batches:
-    """A task's observed and expected counts. Only a chunk's are summed in single precision."""
+    """A task's observed and expected counts. Each chunk is summed apart, so small terms count."""
     model = shared.value
-    totals = np.zeros((2, *model.weights.shape))
-    sums = np.empty(totals.shape, np.float32)
+    totals, sums = (np.zeros((2, *model.weights.shape), np.float32) for _ in range(2))
     for chunk in chunks(batches):
         sums.fill(0)
         model.add_counts(read_tokens(chunk["text"]), *sums)
         totals += sums
     if totals.any():
-        blocks = np.array_split(totals.reshape(2, -1), _BLOCKS, axis=1)
-        packed = pa.array([block.astype(np.float32).tobytes() for block in blocks], pa.binary())
-        yield pa.record_batch({"block": np.arange(_BLOCKS, dtype=np.int32), "sums": packed})
+        for block, sides in enumerate(np.array_split(totals.reshape(2, -1), _BLOCKS, axis=1)):
+            yield pa.record_batch({"block": np.int32([block]), "sums": [sides.tobytes()]})
 
 
 def _moves(settings: MaxentSettings, batches: Batches) -> Batches:

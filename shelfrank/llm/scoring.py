@@ -15,6 +15,7 @@ from shelfrank.llm.batches import Batches, as_bytes, bounds_of, chunks
 from shelfrank.llm.corpus import document_id, or_empty, share, store
 from shelfrank.llm.maxent import MaxentSettings, read_tokens, train_maxent
 from shelfrank.llm.word_counts import count_tokens
+from shelfrank.llm.word_trees import context_gains
 
 # Counts of at most this many of the most frequent words, none longer than this, are broadcast.
 # All other words get theirs by a join, which the frequent ones would make large and skewed.
@@ -23,7 +24,7 @@ MAX_BROADCAST_WORD_BYTES = 40
 
 _PARTIAL_DDL = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, log_counts double, "
-    "log_shares double, rare array<binary>"
+    "log_shares double, rare array<binary>, digest bigint, n_shared bigint"
 )
 
 
@@ -42,10 +43,12 @@ def score_documents(
     """
     is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     texts = docs.select(document_id(), is_held_out, or_empty("text"))
+    texts = texts.withColumn("digest", F.xxhash64("doc_id", "text"))
     training = texts.where(~F.col("held_out"))
     counts = store(count_tokens(training))
     tokens, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    model = train_maxent(training, counts, settings)
+    model = train_maxent(training, counts, settings.sized_for(tokens))
+    gains = store(context_gains(texts, model, settings.damping))
 
     shared = share(docs.sparkSession, (model, _frequent_counts(counts)))
     scores = texts.mapInArrow(partial(_score, shared), _PARTIAL_DDL)
@@ -57,14 +60,16 @@ def score_documents(
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
     )
     log_counts = F.col("log_counts") + F.zeroifnull("log_rare")
-    return scores.join(rare, "row", "left").select(
+    log_gains = F.col("n_shared") * F.zeroifnull("gain")
+    scores = scores.join(rare, "row", "left").join(gains, "digest", "left")
+    return scores.select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
         (log_counts - F.col("n_tokens") * math.log10(tokens + distinct + 1)).alias("base_score"),
-        (log_counts + F.col("log_shares")).alias("score"),
+        (log_counts + F.col("log_shares") + log_gains).alias("score"),
     )
 
 
@@ -82,7 +87,7 @@ def _frequent_counts(counts: DataFrame) -> dict[bytes, int]:
 
 
 def _score(shared: Broadcast, batches: Batches) -> Batches:
-    """All of each score but the counts of the ``rare`` words, which are listed instead."""
+    """All of each score but the trees' gains and the counts of the listed ``rare`` words."""
     model, frequent = shared.value
     for chunk in chunks(batches):
         tokens = read_tokens(chunk["text"])
@@ -90,6 +95,7 @@ def _score(shared: Broadcast, batches: Batches) -> Batches:
         is_rare = (counts == 0)[tokens.codes]
         rare_bounds = bounds_of(is_rare)[tokens.bounds]
         rare = tokens.vocabulary.take(tokens.codes[is_rare])
+        is_shared = model.slots(tokens) >= len(model.frequent)
         starts = tokens.bounds[:-1]
         yield pa.record_batch(
             {
@@ -100,5 +106,7 @@ def _score(shared: Broadcast, batches: Batches) -> Batches:
                 "log_counts": np.add.reduceat(np.log10(counts + 1)[tokens.codes], starts),
                 "log_shares": np.add.reduceat(model.log10_shares(tokens), starts),
                 "rare": pa.ListArray.from_arrays(rare_bounds.astype(np.int32), rare),
+                "digest": chunk["digest"],
+                "n_shared": np.diff(bounds_of(is_shared)[tokens.bounds]),
             }
         )

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.llm import scoring
+from shelfrank.llm import scoring, word_trees
 from shelfrank.llm.maxent import MaxentModel, MaxentSettings, read_tokens
 from shelfrank.llm.scoring import score_documents
 from tests.compare import assert_same_rows
@@ -48,6 +48,37 @@ def test_skip_features_predict_held_out_text(spark):
     assert all(row.score > shuffled.score + 30 for row in matched)
 
 
+def test_context_tells_apart_the_words_of_one_slot(spark):
+    """All partners are equally frequent, and share two slots with all their leaders."""
+    draw = random.Random(0)
+    texts = (" ".join(f"a{k} b{k} so on" for k in draw.sample(range(40), 40)) for _ in range(200))
+    trials = [(-1 - k, f"a0 b{k} so on") for k in range(40)]
+    docs = documents(spark, [*enumerate(texts), *trials])
+    scores = score_documents(docs, F.col("doc_id") < 0, MaxentSettings(classes=2, hash_bits=12))
+    right, *wrong = scores.where("held_out").orderBy(F.desc("doc_id")).collect()
+    assert all(right.score > row.score + 1 for row in wrong)
+
+
+def test_the_words_of_a_slot_share_exactly_its_probability():
+    draw = np.random.default_rng(0)
+    tokens = np.zeros(1_021, word_trees._TOKEN)
+    tokens["word"] = np.append(draw.integers(20, size=1_000), np.arange(21))
+    tokens["before"][:1_000, 0] = tokens["word"][:1_000]
+    tokens["held_out"][1_000:] = True
+    gains = word_trees._score_slot(pa.table({"tokens": [tokens.tobytes()]}), 3.0)["gain"]
+    shares = np.bincount(tokens["word"].astype(int)) / 1_021 * 10 ** gains.to_numpy()[1_000:]
+    assert shares.sum() == pytest.approx(1, abs=1e-5)
+    assert shares[0] > 0.5
+
+
+def test_the_model_grows_with_the_corpus():
+    small, large = (MaxentSettings().sized_for(tokens) for tokens in (10**6, 10**9))
+    assert small.classes < large.classes
+    assert small.hash_bits < large.hash_bits
+    assert small.steps < large.steps
+    assert SMALL.sized_for(10**9).hash_bits == SMALL.hash_bits
+
+
 def test_counts_are_the_gradient_of_the_likelihood():
     draw = np.random.default_rng(0)
     weights = draw.normal(0, 0.3, (16, 3)).astype(np.float32)
