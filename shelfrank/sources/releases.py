@@ -27,12 +27,13 @@ class Releases:
 
     A version is written to a folder of its own and then announced by one small file, so readers
     get all of its tables or none. Adding a version retires those that have not been live for the
-    warehouse's retention time, and later versions take over their folders. There is one writer
-    at a time.
+    warehouse's retention time, and later versions take over their folders; with ``keep_all``, none
+    is retired. There is one writer at a time.
     """
 
     warehouse: Warehouse
     name: str
+    keep_all: bool = False
 
     def current(self) -> dict[int, Release]:
         """The versions that are not retired, in rising order."""
@@ -41,6 +42,10 @@ class Releases:
             for one in self._latest()[1]
         }
 
+    def first_version(self) -> int:
+        """The version that was added first, be it retired or not."""
+        return files.read_json(self.warehouse.spark, self._path(1))["versions"][0]["version"]
+
     def add(
         self,
         contents: Mapping[Table, DataFrame],
@@ -54,7 +59,7 @@ class Releases:
         slot = next(free for free in count() if all(one["slot"] != free for one in known))
         self._tables(slot).write_all(contents)
         now = time.time()
-        cutoff = now - self.warehouse.retention_seconds
+        cutoff = 0 if self.keep_all else now - self.warehouse.retention_seconds
         kept = [one for one in known if not one["idle_since"] or one["idle_since"] > cutoff]
         kept.append({"version": version, "slot": slot, "notes": notes or {}, "idle_since": now})
         self._announce(number + 1, _with_live(kept, version) if go_live else kept)
@@ -80,9 +85,12 @@ class Releases:
         latest = files.read_json(spark, max(paths)) if paths else {"number": 0, "versions": []}
         return latest["number"], latest["versions"]
 
+    def _path(self, number: int) -> str:
+        return f"{self._root}/_announcement-{number:010}.json"
+
     def _announce(self, number: int, versions: list[dict]) -> None:
-        path = f"{self._root}/_announcement-{number:010}.json"
-        files.create_json(self.warehouse.spark, path, {"number": number, "versions": versions})
+        content = {"number": number, "versions": versions}
+        files.create_json(self.warehouse.spark, self._path(number), content)
 
 
 def _with_live(versions: list[dict], live: int) -> list[dict]:

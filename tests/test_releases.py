@@ -1,13 +1,18 @@
 """Saving, releasing and cleaning models so that readers only ever see whole ones."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfrank.operators.als import FittedModel
+from shelfrank.operators.similar_lists import ranked
 from shelfrank.plans import models, products, release
 from shelfrank.queries import models as queries
 from shelfrank.settings import AlsSettings
+from shelfrank.sources.releases import Releases
+from shelfrank.streaming.similarity import PublishedSimilarity
 from shelfrank.tables import SIMILAR_LISTS
 from tests.brute_force import rmse, triples, vectors_of
 from tests.compare import assert_same_rows
@@ -51,6 +56,28 @@ def test_both_versions_are_judged_on_the_same_messages(spark, odd_shop):
     assert_same_rows(found, [(1, len(trials), old, old <= new), (2, len(trials), new, new < old)])
 
 
+def arrivals(spark):
+    return spark.range(150, 500, 100).withColumn("received_at", F.timestamp_seconds("id"))
+
+
+def test_messages_get_their_version_however_long_publishing_took(spark, odd_shop, target):
+    published = PublishedSimilarity(replace(target, retention_seconds=0))
+    for version in (1, 2, 3, 4):
+        published.publish(version, ranked(odd_shop.similar_lists()), 100 * version)
+    found = published.with_versions(arrivals(spark)).select("id", "sim_version")
+    assert_same_rows(found, [(150, 1), (250, 2), (350, 3), (450, 4)])
+
+
+def test_a_message_whose_version_is_gone_fails(spark, odd_shop, target):
+    retiring = Releases(replace(target, retention_seconds=0), "similarity")
+    for since in (100, 200, 300):
+        retiring.add({SIMILAR_LISTS: ranked(odd_shop.similar_lists())}, {"valid_from": since})
+    found = PublishedSimilarity(target).with_versions(arrivals(spark)).select("id", "sim_version")
+    assert_same_rows(found.where("id > 200"), [(250, 2), (350, 3), (450, 3)])
+    with pytest.raises(PySparkException, match="no longer stored"):
+        found.collect()
+
+
 def test_retiring_again_in_place_changes_nothing(odd_shop, target):
     first = products.retire_unlisted(odd_shop.products(), odd_shop, target)
     lists = target.read(SIMILAR_LISTS).collect()
