@@ -4,7 +4,7 @@ Loose patterns propose candidates, and labelers vote on them (see ``pii_labelers
 votes of the whole corpus, ``label_model`` estimates how reliable each labeler is and trains a
 classifier, which is applied as a column expression. Well-formed e-mail and IP addresses, card
 numbers and international telephone numbers are base spans, which are always reported; the
-classifier adds spans of the other kinds.
+classifier adds looser forms of these, and spans of the other kinds.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm import label_model
 from shelfrank.llm.corpus import attach, keyed_rows, keyed_texts, store
-from shelfrank.llm.pii_labelers import CONTEXT_CHARS, KINDS, is_base_kind, traits, votes
+from shelfrank.llm.pii_labelers import (
+    CONTEXT_CHARS,
+    KINDS,
+    is_base_kind,
+    reported_kind,
+    traits,
+    votes,
+)
 
 BASE_KINDS = tuple(kind.name for kind in KINDS if kind.is_base)
 # An added span must be likelier than this, which votes that cancel out do not reach.
@@ -54,8 +61,8 @@ def find_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
     """``doc_id`` and ``spans`` for every row, by kind in the order of ``KINDS``, then by start.
 
     A span has ``kind, start, end, is_base, probability``, in code points of the whole text with an
-    exclusive end. Spans of different kinds may overlap, but an added one never overlaps a base
-    span. A null or empty text has no spans. Repeated rows each get a row but vote once, and a null
+    exclusive end. Spans may overlap, but an added one never overlaps a base span.
+    A null or empty text has no spans. Repeated rows each get a row but vote once, and a null
     id is passed on. Other columns are ignored, and no rows give no rows.
     """
     order = F.array_position(F.lit([kind.name for kind in KINDS]), F.col("kind"))
@@ -99,12 +106,14 @@ def mask_personal_data(docs: DataFrame, threshold: float = THRESHOLD) -> DataFra
 def find_candidates(docs: DataFrame) -> DataFrame:
     """``key, kind, start, end, is_base``, the votes and the traits of every candidate."""
     in_order = Window.partitionBy("key", "kind").orderBy("number")
-    end = F.sum(F.col("gap") + F.length("value")).over(in_order).cast("int")
+    overlapping = F.col("kind").isin([kind.name for kind in KINDS if kind.overlapping])
+    consumed = F.when(overlapping, 1).otherwise(F.length("value"))
+    start = (F.sum(F.col("gap") + consumed).over(in_order) - consumed).cast("int")
     return (
         _matches(keyed_texts(docs))
         .distinct()
-        .withColumns({"end": end, **votes(), **traits()})
-        .withColumn("start", F.col("end") - F.length("value"))
+        .withColumns({"start": start, **votes(), **traits()})
+        .withColumn("end", F.col("start") + F.length("value"))
         .withColumn("is_base", is_base_kind() & (F.col("regex_for") > 0))
         .drop("number", "gap", "value", "before")
     )
@@ -117,10 +126,12 @@ def _matches(texts: DataFrame) -> DataFrame:
     checked = texts.withColumns({name: text.rlike(needs) for needs, name in checks.items()})
     found, gaps = [], []
     for kind in KINDS:
-        values = F.regexp_extract_all(text, F.lit(kind.pattern), 0)
+        # Looking ahead captures a candidate but consumes only its first character.
+        pattern = f"(?=({kind.pattern}))." if kind.overlapping else kind.pattern
+        values = F.regexp_extract_all(text, F.lit(pattern), int(kind.overlapping))
         values = F.when(F.col(checks[kind.needs]), values).alias("values")
         found.append(F.struct(F.lit(kind.name).alias("kind"), values))
-        gaps.append(F.when(F.col("kind") == kind.name, F.split(text, kind.pattern)))
+        gaps.append(F.when(F.col("kind") == kind.name, F.split(text, pattern)))
     pairs = F.arrays_zip("values", F.coalesce(*gaps).alias("gaps"))
     return (
         checked.select("key", "text", F.inline(F.array(*found)))
@@ -139,7 +150,7 @@ def _matches(texts: DataFrame) -> DataFrame:
 
 
 def _spans(docs: DataFrame, threshold: float) -> DataFrame:
-    """The base spans, and the accepted candidates of other kinds that overlap none of them."""
+    """The base spans, and the accepted candidates of other patterns that overlap none of them."""
     candidates = store(find_candidates(docs))
     probability = SpanClassifier.fit(candidates).probability().alias("probability")
     spans = candidates.select("key", "kind", "start", "end", "is_base", probability).where(
@@ -152,4 +163,4 @@ def _spans(docs: DataFrame, threshold: float) -> DataFrame:
     )
     overlaps = (last_end > F.col("start")) | (next_start < F.col("end"))
     stays = F.col("is_base") | ~F.coalesce(overlaps, F.lit(False))
-    return spans.withColumn("stays", stays).where("stays").drop("stays")
+    return spans.withColumns({"stays": stays, "kind": reported_kind()}).where("stays").drop("stays")

@@ -5,7 +5,8 @@ two of each family (regular expression, gazetteer, context): one votes for, and
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,6 +55,8 @@ class Kind:
         is_base: whether the strict form alone decides, whatever the classifier says.
         lookalike, known, impersonal: patterns of the value that the other labelers look for.
         cues: words that announce such a value.
+        widens: the base kind for which this one proposes looser candidates, and is reported as.
+        overlapping: whether a candidate may start inside another.
     """
 
     name: str
@@ -65,6 +68,8 @@ class Kind:
     known: str | None = None
     impersonal: str | None = None
     cues: str | None = None
+    widens: str | None = None
+    overlapping: bool = False
 
 
 def _matching(pattern: str) -> Rule:
@@ -79,8 +84,8 @@ def _with_digits(fewest: int, most: int) -> Rule:
     return lambda value: F.length(_digits(value)).between(fewest, most)
 
 
-def _is_card_number(value: Column) -> Column:
-    """16 to 19 digits with a right Luhn check digit."""
+def _is_card_number(value: Column, fewest: int = 16) -> Column:
+    """Up to 19 digits with a right Luhn check digit."""
 
     def term(digit: Column, place: Column) -> Column:
         weighted = digit.cast("int") * (1 + place % 2)
@@ -88,10 +93,10 @@ def _is_card_number(value: Column) -> Column:
 
     terms = F.transform(F.split(F.reverse(_digits(value)), ""), term)
     checksum = F.aggregate(terms, F.lit(0), lambda total, one: total + one)
-    return F.when(_with_digits(16, 19)(value), checksum % 10 == 0).otherwise(False)
+    return F.when(_with_digits(fewest, 19)(value), checksum % 10 == 0).otherwise(False)
 
 
-KINDS = (
+_PLAIN_KINDS = (
     Kind(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -179,6 +184,50 @@ KINDS = (
 )
 
 
+def _looser(name: str, pattern: str, **changes: object) -> Kind:
+    """More candidates for a base kind, with its labelers. The classifier decides on them."""
+    (base,) = (kind for kind in _PLAIN_KINDS if kind.name == name)
+    own = {"name": f"loose_{name}", "pattern": pattern, "is_base": False, "widens": name}
+    return replace(base, **own, **changes)
+
+
+KINDS = (
+    *_PLAIN_KINDS,
+    _looser(
+        "email",
+        r"(?<![\p{L}0-9._%+-])[\p{L}0-9._%+-]++(?:@| ?[(\[]at[)\]] ?)[\p{L}0-9-]++"
+        r"(?:(?:\.| ?[(\[]dot[)\]] ?)[\p{L}0-9-]++)++",
+        needs=r"@|[(\[]at[)\]]",
+        well_formed=_matching(r"\p{L}{2}$"),
+    ),
+    _looser(
+        "ip",
+        r"(?<![0-9])[0-9]{1,3}(?:(?:\[\.\]|\.)[0-9]{1,3}){2}\[\.\][0-9]{1,3}(?![0-9])"
+        r"|(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}+(?!\w)",
+        needs=r"\[\.\]|:\p{XDigit}",
+        well_formed=_matching(rf"^{_OCTET}(\[?\.\]?{_OCTET}){{3}}$|^\w{{4}}(.*::|(:\w+){{7}}$)"),
+    ),
+    _looser(
+        "card",
+        r"(?<![0-9])[0-9]{4}(?:[0-9]{9,15}|[ -][0-9]{6}[ -][0-9]{4,5}"
+        r"|(?:[ -][0-9]{4}){2}[ -][0-9]{1,4})(?![0-9])",
+        needs="[0-9]{4}",
+        well_formed=partial(_is_card_number, fewest=13),
+        overlapping=True,
+    ),
+    _looser(
+        "phone",
+        r"(?:\+|00(?<!\w00)(?<![0-9][ .-]00)(?=[0-9]{1,3}[ (./-]))"
+        r"[1-9](?:[ ()./-]{0,2}[0-9]){7,14}(?![0-9])",
+        well_formed=_with_digits(8, 17),
+    ),
+)
+
+
+def reported_kind() -> Column:
+    return F.coalesce(_by_kind(lambda kind: kind.widens and F.lit(kind.widens)), "kind")
+
+
 def is_base_kind() -> Column:
     return F.col("kind").isin([kind.name for kind in KINDS if kind.is_base])
 
@@ -186,9 +235,11 @@ def is_base_kind() -> Column:
 def votes() -> dict[str, Column]:
     """Each labeler's vote: 1 for personal data, -1 against, and 0 where it has no opinion."""
     value = F.col("value")
+    malformed = _by_kind(lambda kind: kind.widens and ~kind.well_formed(value))
+    lookalike = _by_kind(lambda kind: kind.lookalike and value.rlike(kind.lookalike))
     fires = {
         "regex_for": _by_kind(lambda kind: kind.well_formed and kind.well_formed(value)),
-        "regex_against": _by_kind(lambda kind: kind.lookalike and value.rlike(kind.lookalike)),
+        "regex_against": lookalike | malformed,
         "gazetteer_for": _by_kind(lambda kind: kind.known and value.rlike(kind.known)),
         "gazetteer_against": _by_kind(
             lambda kind: kind.impersonal and value.rlike(kind.impersonal)

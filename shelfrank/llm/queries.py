@@ -90,7 +90,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(names, ",")
 
     def counted(kind: str) -> Column:
-        own = F.filter("spans", lambda span: span.kind == kind)
+        own = F.filter(base, lambda span: span.kind == kind)
         return F.size(own).cast("bigint").alias(f"n_{kind}")
 
     base = F.filter("spans", lambda span: span.is_base)
