@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from dataclasses import dataclass
 from typing import NamedTuple
 
 # Elements that start a new block of text, that have no content, and that their like closes.
@@ -14,7 +15,7 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 SELF_ENDING = frozenset("dd dt li td th tr".split())
 
-# Elements, and words in a class, id or role, that mark what surrounds an article.
+# Elements, and words in a class, id or role, that mostly mark what surrounds an article.
 FURNITURE = frozenset("aside button dialog footer form header menu nav select svg".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
@@ -41,8 +42,25 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
+@dataclass(eq=False)
+class Furniture:
+    """An element that ``FURNITURE`` or ``FURNITURE_WORDS`` lists. It may yet hold the article.
+
+    Attributes:
+        label: its name, and the classes, ids and roles that have a listed word.
+        outer: the next such element around it.
+        depth: how many there are, itself included.
+        has_title: whether it encloses an ``h1``, as an article's wrapper does and comments do not.
+    """
+
+    label: str
+    outer: "Furniture | None"
+    depth: int
+    has_title: bool = False
+
+
 class Token(NamedTuple):
-    """A tag, a whole element of furniture, or the text between two tags.
+    """A tag, the start tag of furniture, or the text between two tags.
 
     Attributes:
         kind: "tag", "furniture" or "words".
@@ -51,6 +69,8 @@ class Token(NamedTuple):
         count: 1, or the number of words.
         text: what the token adds to extracted text.
         marked: the closest of ``MARKERS`` around it, or 0.
+        inside: the innermost furniture around it.
+        withheld: within furniture, its text, which counts only if the article lies there too.
     """
 
     kind: str
@@ -59,6 +79,8 @@ class Token(NamedTuple):
     count: int
     text: str
     marked: int
+    inside: Furniture | None
+    withheld: str
 
 
 class _Element(NamedTuple):
@@ -67,7 +89,8 @@ class _Element(NamedTuple):
     holder: str = ""
     style: str = ""
     marked: int = 0
-    is_furniture: bool = False
+    is_hidden: bool = False
+    inside: Furniture | None = None
 
 
 class _OpenElements:
@@ -100,7 +123,7 @@ class _OpenElements:
 
 
 def tokenize(page: str) -> list[Token]:
-    """The tokens of a page, without comments, scripts, styles and what furniture contains."""
+    """The tokens of a page, without comments, scripts, styles and what hidden elements contain."""
     tokens, elements, done = [], _OpenElements(), 0
     for match in _MARKUP.finditer(page):
         _add_words(tokens, elements.top, page[done : match.start()])
@@ -109,7 +132,7 @@ def tokenize(page: str) -> list[Token]:
         if name and not slash:
             _add_start(tokens, elements, name.lower(), attributes)
         elif name and (closed := elements.close(name.lower())):
-            if not closed.is_furniture:
+            if not closed.is_hidden and closed.inside in (None, elements.top.inside):
                 tokens.append(_tag("tag", closed.name, closed.style, elements.top))
         elif name and name.lower() in ("p", "br"):
             _add_words(tokens, elements.top, " ")
@@ -118,11 +141,11 @@ def tokenize(page: str) -> list[Token]:
 
 
 def _add_words(tokens: list[Token], parent: _Element, raw: str) -> None:
-    if raw and not parent.is_furniture:
+    if raw and not parent.is_hidden:
         # Eight digits are beyond Unicode already, and thousands would be refused as a number.
         text = html.unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw
         count = len(text.split())
-        tokens.append(Token("words", parent.holder, parent.style, count, text, parent.marked))
+        tokens.append(_token("words", parent.holder, parent.style, count, text, parent))
 
 
 def _add_start(tokens: list[Token], elements: _OpenElements, name: str, attributes: str) -> None:
@@ -131,26 +154,44 @@ def _add_start(tokens: list[Token], elements: _OpenElements, name: str, attribut
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     style = values.get("class") or parent.style
     # Some sites wrap the whole page in a form.
-    hidden = parent.is_furniture and name != "main"
-    is_furniture = hidden or name in FURNITURE or (bool(values) and _is_furniture(name, values))
-    if not hidden:
-        tokens.append(_tag("furniture" if is_furniture else "tag", name, style, parent))
+    in_hidden, inside = (False, None) if name == "main" else (parent.is_hidden, parent.inside)
+    hints = {} if name in ("html", "body", "main") else values
+    is_hidden = in_hidden or _is_hidden(hints)
+    labels = _listed_labels(hints) if hints else []
+    is_furniture = name in FURNITURE or bool(labels)
+    if not in_hidden:
+        kind = "furniture" if is_furniture or is_hidden else "tag"
+        tokens.append(_tag(kind, name, style, parent))
+    if is_furniture:
+        inside = Furniture(" ".join([name, *labels]), inside, inside.depth + 1 if inside else 1)
+    around = inside if name == "h1" and not is_hidden else None
+    while around and not around.has_title:
+        around.has_title, around = True, around.outer
     if name not in VOID and not attributes.endswith(('"/', "'/", " /")) and attributes != "/":
         block = name if name in BLOCKS else parent.block
         holder = name if name in BLOCKS or name == "a" else parent.holder
         marked = max(parent.marked, MARKERS.get(name, 0))
-        elements.open(_Element(name, block, holder, style, marked, is_furniture))
+        elements.open(_Element(name, block, holder, style, marked, is_hidden, inside))
 
 
 def _tag(kind: str, name: str, style: str, parent: _Element) -> Token:
-    return Token(kind, name, style, 1, " " if name in BLOCKS else "", parent.marked)
+    return _token(kind, name, style, 1, " " if name in BLOCKS else "", parent)
+
+
+def _token(kind: str, element: str, style: str, count: int, text: str, parent: _Element) -> Token:
+    shown, withheld = ("", text) if parent.inside else (text, "")
+    return Token(kind, element, style, count, shown, parent.marked, parent.inside, withheld)
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    return "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
 
 
-def _is_furniture(name: str, values: dict[str, str]) -> bool:
-    if name in ("html", "body", "main"):
-        return False
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return True
+def _listed_labels(values: dict[str, str]) -> list[str]:
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).lower().split()
-    words = (re.split("[-_]", label) for label in labels)
-    return any(LAYOUT_WORDS.isdisjoint(own) and FURNITURE_WORDS.intersection(own) for own in words)
+    words = ((label, re.split("[-_]", label)) for label in labels)
+    return [
+        label
+        for label, own in words
+        if LAYOUT_WORDS.isdisjoint(own) and FURNITURE_WORDS.intersection(own)
+    ]

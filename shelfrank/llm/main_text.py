@@ -4,6 +4,10 @@ Pages that enclose their content in ``article`` or ``main`` label themselves. Co
 gives the chance that a word or tag of some element and class belongs to the content. A word then
 scores that chance, which is positive, and a tag its logarithm, which is negative. The labels are
 not features: a page without such markup is scored in the same way.
+
+Furniture scales the scores within it by its chance of holding the article, which starts low and is
+learned too. A first scan tells in which furniture, if any, the article lies. Only the other
+furniture is left out, and a second scan finds the article's ends.
 """
 
 import math
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.batches import Batches, as_bytes, chunks
 from shelfrank.llm.corpus import or_empty, share
-from shelfrank.llm.html_tokens import Token, tokenize
+from shelfrank.llm.html_tokens import Furniture, Token, tokenize
 
 # Features are hashed into this many buckets, which bounds the model.
 BUCKETS = 1 << 18
@@ -29,6 +33,8 @@ BUCKETS = 1 << 18
 # below and all others with the second. Such a guess weighs as much as the third in tokens.
 PROSE = frozenset("b blockquote br code em h1 h2 h3 h4 h5 h6 i p pre span strong sub sup u".split())
 PROSE_CHANCE, OTHER_CHANCE, PRIOR_TOKENS = 0.9, 0.4, 8
+# The same guess for whether furniture holds the article, without a title in it and with one.
+FURNITURE_CHANCE, TITLED_CHANCE = 0.1, 0.7
 
 
 @dataclass(frozen=True)
@@ -53,6 +59,17 @@ class TokenWeights:
             chance = (content + PRIOR_TOKENS * chance) / (total + PRIOR_TOKENS)
         return chance if kind == "words" else math.log(chance)
 
+    def chances(self, tokens: list[Token]) -> dict[Furniture | None, float]:
+        """For each piece of furniture around the tokens, the chance that it holds the article."""
+        chances: dict[Furniture | None, float] = {None: 1.0}
+        places = _with_outer(token.inside for token in tokens) - {None}
+        for place in sorted(places, key=lambda place: place.depth):
+            content, total = self.counts.get(_buckets(*_feature(place))[0], (0, 0))
+            guess = TITLED_CHANCE if place.has_title else FURNITURE_CHANCE
+            own = (content + PRIOR_TOKENS * guess) / (total + PRIOR_TOKENS)
+            chances[place] = chances[place.outer] * own
+        return chances
+
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights | None = None) -> DataFrame:
     """``page_id, url, text`` for every row, by weights that are fitted on ``pages`` unless given.
@@ -95,16 +112,61 @@ def _count_tokens(batches: Batches) -> Batches:
     for chunk in chunks(batches, "html"):
         seen: Counter[tuple] = Counter()
         for tokens in _tokenized(chunk["html"]):
-            marks = (token.marked for token in tokens if token.kind == "words" and token.count)
-            if closest := max(marks, default=0):
-                for kind, element, style, count, _, marked in tokens:
-                    seen[kind, element, style, marked == closest] += count
+            _count_page(tokens, seen)
         for (*feature, is_content), count in seen.items():
             sums[_buckets(*feature)] += (count * is_content, count)
     used = np.flatnonzero(sums[:, 1])
     yield pa.record_batch({"bucket": used, "content": sums[used, 0], "total": sums[used, 1]})
 
 
+def _with_outer(places: Iterable[Furniture | None]) -> set[Furniture | None]:
+    """These places, all furniture around them, and the page itself as None."""
+    found: set[Furniture | None] = {None}
+    for place in places:
+        while place not in found:
+            found.add(place)
+            place = place.outer
+    return found
+
+
+def _feature(place: Furniture) -> tuple[str, str, str]:
+    return "titled" if place.has_title else "untitled", place.label, ""
+
+
+def _count_page(tokens: list[Token], seen: Counter[tuple]) -> None:
+    """Comments are marked as articles too, so marks count only in the likeliest furniture."""
+    words = [token for token in tokens if token.kind == "words" and token.count]
+    guesses, sums = TokenWeights().chances(words), Counter()
+    for token in words:
+        sums[token.inside] += token.count * guesses[token.inside]
+    likeliest = _with_outer([max(sums, key=sums.get, default=None)])
+    marked = [token for token in words if token.marked and token.inside in likeliest]
+    if not marked:
+        return
+    closest = max(token.marked for token in marked)
+    around = _with_outer(token.inside for token in marked if token.marked == closest)
+    for token in tokens:
+        if token.inside in around:
+            seen[*token[:3], token.marked == closest] += token.count
+    size = sum(token.count for token in marked)
+    for place in guesses.keys() - {None}:
+        seen[*_feature(place), place in around] += size
+
+
+def _article(tokens: list[Token], scores: list[float], weights: TokenWeights) -> str:
+    chances = weights.chances(tokens)
+    scored = list(zip(tokens, scores, strict=True))
+    sums: Counter[Furniture | None] = Counter()
+    for token, score in scored[best_region(own * chances[one.inside] for one, own in scored)]:
+        sums[token.inside] += score
+    # A few words of a menu do not make up for lying in furniture.
+    worthy = (one for one in sums if not one or sums[one] > -one.depth * math.log(FURNITURE_CHANCE))
+    around = _with_outer([max(worthy, key=lambda one: sums[one] * chances[one], default=None)])
+    scored = [(token, score) for token, score in scored if token.inside in around]
+    region = scored[best_region(score for _, score in scored)]
+    return " ".join("".join(token.text + token.withheld for token, _ in region).split())
+
+
 def _extract(shared: Broadcast, batches: Batches) -> Batches:
     for chunk in chunks(batches):
         weights: dict[tuple, float] = {}
@@ -112,6 +174,6 @@ def _extract(shared: Broadcast, batches: Batches) -> Batches:
         for tokens in _tokenized(chunk["text"]):
             for feature in {token[:3] for token in tokens}.difference(weights):
                 weights[feature] = shared.value.weight(*feature)
-            region = best_region(weights[token[:3]] * token.count for token in tokens)
-            texts.append(" ".join("".join(token.text for token in tokens[region]).split()))
+            scores = [weights[token[:3]] * token.count for token in tokens]
+            texts.append(_article(tokens, scores, shared.value))
         yield chunk.set_column(2, "text", pa.array(texts, chunk["text"].type))

@@ -69,6 +69,22 @@ def test_learned_weights_carry_over_to_unmarked_pages(spark):
     assert not set(map(tuple, extract_main_text(unmarked, TokenWeights()).collect())) & {*expected}
 
 
+@pytest.mark.parametrize("container", ["article", "div"])
+def test_an_article_within_furniture_is_found(spark, container):
+    start = f"<{container}><h1>"
+    layouts = [
+        lambda html: html.replace(start, f'<{container} class="post category-social"><h1>'),
+        lambda html: html.replace(start, f'<div class="content-sidebar-wrap">{start}'),
+        lambda html: html.replace("<header>", "<form><header>"),
+    ]
+    cases = [(n, *news_page(n)) for n in range(60)]
+    for n in range(100, 130):
+        html, text = news_page(n, container)
+        cases.append((n, layouts[n % 3](html), text))
+    found = extract_main_text(pages(spark, [(n, "", html) for n, html, _ in cases]))
+    assert_same_rows(found, [(n, "", text) for n, _, text in cases])
+
+
 def test_odd_pages(spark):
     html, text = news_page(1)
     long = [prose(n, 10) for n in range(5_000)]
