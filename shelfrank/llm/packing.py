@@ -2,13 +2,15 @@
 
 Only documents longer than a sequence are cut. The pieces are dealt by hash into groups, and each
 group is packed on its own, longest piece first. A group is large enough to hold the corpus's mix
-of lengths, so it costs about one partly filled sequence in several thousand.
+of lengths, so it leaves about one partly filled sequence. A second pass packs the pieces of each
+group's least filled sequence together.
 """
 
 import math
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -23,6 +25,7 @@ SEQUENCE_TOKENS = 4096
 DOCUMENTS_PER_GROUP = 12_000
 
 _PIECES_DDL = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+_PLACE_DDL = "sequence_id bigint, offset bigint"
 
 
 def pack_documents(
@@ -46,15 +49,26 @@ def pack_documents(
     encoder = TextEncoder.broadcast(docs.sparkSession, tokenizer_file, end_id)
     groups = max(1, math.ceil(docs.count() / documents_per_group))
     identity = ("doc_id", "piece", F.crc32("ids"))
-    placed_ddl = f"{_PIECES_DDL}, sequence_id bigint, offset bigint"
-    return (
+    placed_ddl = f"{_PIECES_DDL}, {_PLACE_DDL}"
+    grouped = (
         docs.select(document_id(), or_empty("text"))
         .mapInArrow(partial(_cut, encoder, capacity), _PIECES_DDL)
         .withColumn("group", F.pmod(F.hash(*identity), F.lit(groups)))
         .repartitionById(groups, "group")
         .sortWithinPartitions(F.desc("length"), *identity)
-        .mapInArrow(partial(_place, capacity, groups), placed_ddl)
     )
+    placed = grouped.mapInArrow(partial(_place, capacity, groups), placed_ddl)
+    if groups == 1:
+        return placed
+    # Both passes read the same shuffle. Only lengths go on, of one sequence per group.
+    moves = (
+        grouped.mapInArrow(partial(_least_filled, capacity, groups), f"{_PLACE_DDL}, length bigint")
+        .repartition(1)
+        .mapInArrow(partial(_repack, capacity), f"{_PLACE_DDL}, moved struct<{_PLACE_DDL}>")
+    )
+    place = {name: F.coalesce(f"moved.{name}", name) for name in ("sequence_id", "offset")}
+    moved = placed.join(F.broadcast(moves), list(place), "left")
+    return moved.withColumns(place).select(placed.columns)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -142,3 +156,24 @@ def _place(capacity: int, groups: int, batches: Batches) -> Batches:
         sequences = numbers * groups + to_values(chunk["group"])
         placed = chunk.drop_columns("group").append_column("sequence_id", pa.array(sequences))
         yield placed.append_column("offset", pa.array(offsets))
+
+
+def _least_filled(capacity: int, groups: int, batches: Batches) -> Batches:
+    """The places and lengths of the pieces in one group's least filled sequence."""
+    names = ["sequence_id", "offset", "length"]
+    if parts := [placed.select(names).to_pandas() for placed in _place(capacity, groups, batches)]:
+        pieces = pd.concat(parts)
+        least = pieces.groupby("sequence_id")["length"].sum().idxmin()
+        yield pa.RecordBatch.from_pandas(pieces[pieces.sequence_id == least], preserve_index=False)
+
+
+def _repack(capacity: int, batches: Batches) -> Batches:
+    """Where the pieces are ``moved``, if they fit into fewer of their sequences."""
+    if parts := [batch.to_pandas() for batch in batches]:
+        names, bins = ["sequence_id", "offset"], BestFit(capacity)
+        pieces = pd.concat(parts).sort_values(["length", *names], ascending=False)
+        numbers, offsets = np.array([bins.place(length) for length in pieces.length], np.int64).T
+        sequences = np.unique(pieces.sequence_id)
+        if bins.bins < len(sequences):
+            moved = pa.StructArray.from_arrays([sequences[numbers], offsets], names)
+            yield pa.record_batch([*pieces[names].to_numpy().T, moved], [*names, "moved"])

@@ -128,3 +128,17 @@ def test_no_documents(spark, tmp_path):
     assert pack_documents(docs, vocabulary_file(), 1).collect() == []
     write_token_files(docs, str(tmp_path), vocabulary_file(), 2)
     assert read_token_files(spark, str(tmp_path)).collect() == []
+
+
+def test_partly_filled_sequences_of_different_groups_are_merged(spark):
+    docs = documents(spark, [(n, prose(n, 5)) for n in range(40)])
+    whole, split = (
+        pack_documents(docs, vocabulary_file(), 1, 500, size).collect() for size in (40, 5)
+    )
+    assert_same_rows([row[:5] for row in split], [row[:5] for row in whole])
+    ends = {}
+    for row in sorted(split, key=lambda row: row.offset):
+        assert row.offset == ends.get(row.sequence_id, 0)
+        ends[row.sequence_id] = row.offset + row.length
+    assert max(ends.values()) <= 500
+    assert len(ends) == len({row.sequence_id for row in whole})
