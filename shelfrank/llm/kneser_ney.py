@@ -1,119 +1,225 @@
 """An interpolated, modified Kneser-Ney n-gram model (Chen and Goodman, 1998), counted by Spark.
 
-Every n-gram of every text is counted, and none is pruned. The model is kept in additive form: a
-context has the log of its back-off share, and an n-gram the log of what it gains over backing off.
-A token's log probability is then the sum of whichever of its contexts and n-grams the model knows,
-each found by a 64-bit hash, and of the log of its chance when all backs off to its shape.
+Every n-gram of every text is counted, and none is pruned. A table of them all would be many times
+the size of the corpus, so only part of the model is stored:
+
+- An n-gram with a rare token in its context is *local*. It is shuffled by the last such token,
+  which brings together all that its count and its context's totals depend on. These are counted
+  again when texts are scored, in the task that the tokens to be scored go to as well.
+- An n-gram whose context is empty or all common tokens is *shared*. Those are stored in shards by
+  their last token, and the totals of their contexts are broadcast. So no task gets all that
+  follows a frequent word.
+
+A large corpus goes through these shuffles a part at a time, and each part's files are freed before
+the next. Contexts and n-grams are told apart by 64-bit hashes.
 
 A model knows its own texts by heart, noise and repeated passages best of all. So the words fall
 into folds (see ``folds``), each with its own counts, and a word is scored by the opposite one.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import to_values
-from shelfrank.llm.batches import (
-    Batches,
-    chunks,
-    earlier,
-    number_distinct,
-    split_words,
-    summed,
-    with_ends,
+from shelfrank.functions.arrays import runs, to_lists, to_values
+from shelfrank.functions.parcels import PARCEL_DDL, opened, pack, parcels, per_group
+from shelfrank.llm.batches import Batches, bounds_of, hash_pairs, number_distinct, ranges
+from shelfrank.llm.corpus import share, store
+from shelfrank.llm.folds import FOLDS, opposite
+from shelfrank.llm.ngrams import (
+    END,
+    START,
+    FoldGrams,
+    Tokenize,
+    map_grams,
+    store_tokens,
+    token_counts,
 )
-from shelfrank.llm.corpus import KEY_DDL, store
-from shelfrank.llm.folds import FOLDS, deal, opposite
-
-# Turns each word into a non-negative token.
-Tokenize = Callable[[pa.Array], np.ndarray]
+from shelfrank.session import parallelism
+from shelfrank.sources.scratch import scratch_scope
 
 ORDER = 3
-START, END = -1, -2
 # Discounts of counts 1, 2 and more, where the counts of counts give no usable estimate.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-# A model of up to this many entries, 16 bytes each, is broadcast. A larger one is joined.
+# Up to this many n-grams, or contexts, are broadcast at a time.
 MAX_BROADCAST_ENTRIES = 4_000_000
-
-_GRAM, _CONTEXT = 0, 1
-# The primes of the XXH64 hash.
-_PRIMES = (
-    0x9E3779B185EBCA87,
-    0xC2B2AE3D27D4EB4F,
-    0x165667B19E3779F9,
-    0x85EBCA77C2B2AE63,
-    0x27D4EB2F165667C5,
+# A task counts about this many tokens, and scores as many.
+TASK_TOKENS = 500_000
+# A corpus of more tokens is taken fold by fold, and a larger fold is scored in several parts.
+MAX_TOKENS_AT_ONCE = 8_000_000
+MAX_PARTS = 3
+# With no more distinct tokens than this, n-grams repeat so often that it pays to store them all.
+SMALL_VOCABULARY = 4_096
+
+_COUNTS, _ASKED = 0, -1
+# Stands for the tokens of a context that no shared n-gram has.
+_RARE = END - 1
+_LOGS_DDL = "row bigint, log double"
+_SHARD_DDL = (
+    f"{PARCEL_DDL}, entries bigint, contexts array<array<bigint>>, spectra array<array<bigint>>"
 )
 
 
+class _Layout(NamedTuple):
+    """Which task gets an n-gram.
+
+    Attributes:
+        common: the common tokens, or None if all are.
+        rounds: the sets of folds that are counted, and scored, one after the other.
+        parts: of a fold that are scored one after the other.
+        copies: of each shard of a fold, among which the tokens that it scores are divided.
+    """
+
+    order: int
+    common: np.ndarray | None
+    rounds: list[list[int]]
+    parts: int
+    copies: np.ndarray
+
+    @property
+    def shards(self) -> int:
+        return len(self.copies)
+
+    def is_rare(self, grams: np.ndarray) -> np.ndarray:
+        """For each token of each context."""
+        contexts = grams[:-1]
+        if self.common is None:
+            return np.zeros(contexts.shape, bool)
+        is_common = pc.is_in(pa.array(contexts.ravel()), pa.array(self.common))
+        return ~to_values(is_common).reshape(contexts.shape)
+
+    def buckets(self, grams: np.ndarray, is_rare: np.ndarray) -> np.ndarray:
+        """A part has as many buckets as there are shards. Shared n-grams are dealt out evenly."""
+        owners = np.arange(grams.shape[1])
+        for tokens, decides in zip(grams, is_rare, strict=False):
+            owners = np.where(decides, tokens, owners)
+        return _dealt(owners, self.parts * self.shards)
+
+
+class _Totals(NamedTuple):
+    """What scoring needs of the whole model.
+
+    Attributes:
+        contexts: the ``_context_totals`` of the shared n-grams.
+        discounts: by fold, length of the n-gram less one, and count up to 3.
+        base: by shape, the chance of a token for which all backs off.
+    """
+
+    contexts: np.ndarray
+    discounts: np.ndarray
+    base: np.ndarray
+
+
 @dataclass(frozen=True)
 class KneserNey:
-    """A model of ``order`` over the tokens of ``tokenize``.
+    """A model over the tokens of ``tokenize``.
 
     Attributes:
-        entries: the ``hash`` and ``weight`` of each context and n-gram of every fold.
-        outcomes: the known tokens and one unknown. A shape's share is split into so many parts.
-        shares: of each shape among the known tokens, with one added to every shape.
+        texts: what it has learned from.
+        tokens: those texts as stored by ``store_tokens``.
+        shards: the hashes and counts of the shared n-grams.
     """
 
     tokenize: Tokenize
-    order: int
-    entries: DataFrame
-    outcomes: int
-    shares: np.ndarray
+    texts: DataFrame
+    tokens: DataFrame
+    layout: _Layout
+    shards: DataFrame
+    totals: _Totals
 
     @classmethod
     def fit(
         cls, texts: DataFrame, tokenize: Tokenize, order: int = ORDER, shapes: int = 1
     ) -> "KneserNey":
-        """Count all rows of ``text``. A token's remainder by ``shapes`` is its shape."""
-        names = ["fold", *_token_names(order)]
-        ddl = ", ".join(f"{name} bigint" for name in (*names, "count"))
-        counts = texts.select("text").mapInArrow(partial(_count_grams, tokenize, order), ddl)
-        levels = [store(counts.groupBy(*names).agg(F.sum("count").alias("count")))]
-        for length in range(order - 1, 0, -1):
-            levels.insert(0, store(_continuation_counts(levels[0], length)))
-        (token,) = _token_names(1)
-        shape, known = F.pmod(token, F.lit(shapes)).cast("int"), np.zeros(shapes, np.int64)
-        for number, size in levels[0].select(token).distinct().groupBy(shape).count().collect():
-            known[number] = size
-        outcomes, shares = int(known.sum()) + 1, (known + 1) / (known.sum() + shapes)
-        # One literal, where a list would take a call to the JVM for each shape.
-        base = F.from_json(F.lit(str(shares.tolist())), "array<double>")[shape] / outcomes
-        entries, lower = [], None
-        for length, level in enumerate(levels, 1):
-            lower = store(_probabilities(level, length, lower, base))
-            entries.append(_entries(lower, length))
-        return cls(tokenize, order, store(reduce(DataFrame.union, entries)), outcomes, shares)
+        """Count all rows of ``key, text``. A token's remainder by ``shapes`` is its shape."""
+        tokens = store_tokens(texts, tokenize, order)
+        with scratch_scope(texts.sparkSession):
+            counts, known = store(token_counts(tokens)), np.zeros(shapes, np.int64)
+            by_shape = counts.where(F.col("token") != START).groupBy(F.pmod("token", F.lit(shapes)))
+            for shape, size in by_shape.count().collect():
+                known[shape] = size
+            layouts = [_layout_for(counts, order)]
+        if known.sum() <= SMALL_VOCABULARY:
+            layouts.insert(0, layouts[0]._replace(common=None))
+        for layout in layouts:
+            shards = _count_shards(tokens, layout)
+            contexts = store(_added_rows(shards, "contexts"))
+            if contexts.count() <= MAX_BROADCAST_ENTRIES:
+                break
+
+        cuts = np.tile((0, *FALLBACK_DISCOUNTS), (FOLDS * order, 1))
+        for level, *counts_of_counts in _added_rows(shards, "spectra").collect():
+            cuts[level, 1:] = discounts(counts_of_counts)
+        # A shape's share, with one added to each, is split among the known tokens and one unknown.
+        base = (known + 1) / (known.sum() + shapes) / (known.sum() + 1)
+        table = np.array([to_values(one) for one in contexts.toArrow().sort_by("key").columns])
+        totals = _Totals(table.astype(np.int64), cuts.reshape(FOLDS, order, -1), base)
+        return cls(tokenize, texts, tokens, layout, shards, totals)
 
     def perplexities(self, texts: DataFrame) -> DataFrame:
         """``key, perplexity`` for each distinct key of ``key, text``. The end counts as a token."""
-        fits = 0 < self.entries.count() <= MAX_BROADCAST_ENTRIES
-        sums = (self._looked_up if fits else self._joined)(texts.select("key", "text"))
-        per_token = F.zeroifnull(F.sum("weights")) / F.sum("tokens")
-        return sums.groupBy("key").agg((self.outcomes / F.exp(per_token)).alias("perplexity"))
-
-    def _looked_up(self, texts: DataFrame) -> DataFrame:
-        table = self.entries.toArrow().sort_by("hash")
-        arrays = texts.sparkSession.sparkContext.broadcast(tuple(map(to_values, table.columns)))
-        score = partial(_look_up, self.tokenize, self.order, self.shares, arrays)
-        return texts.mapInArrow(score, f"{KEY_DDL}, weights double, tokens bigint")
-
-    def _joined(self, texts: DataFrame) -> DataFrame:
-        ask = partial(_requests, self.tokenize, self.order, self.shares)
-        requests = texts.mapInArrow(ask, f"{KEY_DDL}, hash bigint, times bigint, base double")
-        return requests.join(self.entries, "hash", "left").select(
-            "key",
-            (F.col("base") + F.col("times") * F.zeroifnull("weight")).alias("weights"),
-            (F.col("times") / (2 * self.order)).alias("tokens"),
-        )
+        asked = self.tokens
+        if texts is not self.texts:
+            asked = store_tokens(texts, self.tokenize, self.layout.order)
+        totals, rounds = share(texts.sparkSession, self.totals), self._broadcast_rounds()
+        sums = self._looked_up(asked, totals, rounds) if rounds else self._shuffled(asked, totals)
+        logs = reduce(DataFrame.union, sums).groupBy("row").agg(F.sum("log").alias("log"))
+        perplexity = F.exp(-F.sum("log") / F.sum("tokens")).alias("perplexity")
+        return asked.select(F.inline("texts")).join(logs, "row").groupBy("key").agg(perplexity)
+
+    def _broadcast_rounds(self) -> list[list[int]]:
+        """The fewest sets of folds whose n-grams can all be broadcast, if there are such sets."""
+        if self.layout.common is not None:
+            return []
+        entries = np.zeros(FOLDS, np.int64)
+        for group, size in self.shards.select("group", "entries").collect():
+            entries[group // self.layout.shards] += size
+        for rounds in map(_fold_sets, range(1, FOLDS + 1)):
+            if all(entries[folds].sum() <= MAX_BROADCAST_ENTRIES for folds in rounds):
+                return rounds
+        return []
+
+    def _shards_of(self, folds: list[int]) -> DataFrame:
+        fold = F.floor(F.col("group") / self.layout.shards)
+        return self.shards.where(fold.isin(folds)).select("group", "kind", "records")
+
+    def _looked_up(
+        self, asked: DataFrame, totals: Broadcast, rounds: list[list[int]]
+    ) -> Iterator[DataFrame]:
+        for folds in rounds:
+            counts = opened(self._shards_of(folds).toArrow(), 2)
+            counts = counts.take(np.argsort(counts[0]), axis=1)
+            table = asked.sparkSession.sparkContext.broadcast(counts)
+            score, own = partial(_look_up, totals, table), [*map(opposite, folds)]
+            yield store(map_grams(asked, self.layout.order, _LOGS_DDL, (own, score)))
+            table.destroy()
+
+    def _shuffled(self, asked: DataFrame, totals: Broadcast) -> Iterator[DataFrame]:
+        layout, order = self.layout, self.layout.order
+        for folds in layout.rounds:
+            tasks, own = len(folds) * layout.shards, [*map(opposite, folds)]
+            shards = self._shards_of(folds).mapInArrow(partial(_copy_shards, layout), PARCEL_DDL)
+            for part in range(layout.parts):
+                learn = folds, partial(_send_local, layout, part)
+                ask = own, partial(_send_asked, layout, part)
+                if asked is self.tokens:
+                    sent = map_grams(asked, order, PARCEL_DDL, learn, ask)
+                else:
+                    sent = map_grams(self.tokens, order, PARCEL_DDL, learn)
+                    sent = sent.union(map_grams(asked, order, PARCEL_DDL, ask))
+                sent = per_group(sent, tasks, partial(_score_local, layout, totals)).union(shards)
+                copies = len(folds) * int(layout.copies.sum())
+                sent = per_group(sent, copies, partial(_score_shared, layout, totals))
+                yield store(per_group(sent, layout.shards, _add_logs, _LOGS_DDL))
 
 
 def discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
@@ -126,134 +232,241 @@ def discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
     return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
-def _token_names(length: int) -> list[str]:
-    """The columns of an n-gram, named by their distance from its last token."""
-    return [f"back_{distance}" for distance in reversed(range(length))]
-
-
-def _continuation_counts(longer: DataFrame, length: int) -> DataFrame:
-    """After how many different tokens each n-gram occurs; at the start of a text, how often."""
-    names = _token_names(length)
-    count = F.when(F.col(names[0]) == START, F.col("count")).otherwise(1)
-    return longer.groupBy("fold", *names).agg(F.sum(count).alias("count"))
-
-
-def _probabilities(
-    counts: DataFrame, length: int, lower: DataFrame | None, base: Column
-) -> DataFrame:
-    """Each n-gram's ``probability``, that of the ``shorter`` one, and its context's ``backoff``."""
-    names = _token_names(length)
-    rare = counts.groupBy("fold").agg(*[F.count_if(F.col("count") == n) for n in (1, 2, 3, 4)])
-    by_fold = {fold: discounts(found) for fold, *found in rare.collect()}
-    table = [one for fold in range(FOLDS) for one in by_fold.get(fold, FALLBACK_DISCOUNTS)]
-    place = (3 * F.col("fold") + F.least("count", F.lit(3))).cast("int")
-    grams = counts.withColumns(
-        {
-            "discount": F.element_at(F.lit(table), place),
-            "context": _hash_column(_CONTEXT, names[:-1]),
-        }
-    )
-    contexts = grams.groupBy("context").agg(
-        F.sum("count").alias("total"), (F.sum("discount") / F.sum("count")).alias("backoff")
-    )
-    if lower is None:
-        grams = grams.withColumn("shorter", base)
-    else:
-        suffix = ["fold", *names[1:]]
-        grams = grams.join(lower.select(*suffix, F.col("probability").alias("shorter")), suffix)
-    own = (F.col("count") - F.col("discount")) / F.col("total")
-    probability = (own + F.col("backoff") * F.col("shorter")).alias("probability")
-    return grams.join(contexts, "context").select(
-        "fold", *names, "context", "backoff", "shorter", probability
-    )
-
-
-def _entries(grams: DataFrame, length: int) -> DataFrame:
-    gain = F.log(F.col("probability") / (F.col("backoff") * F.col("shorter")))
-    gains = grams.select(_hash_column(_GRAM, _token_names(length)), gain)
-    return gains.union(grams.groupBy("context").agg(F.log(F.min("backoff")))).toDF("hash", "weight")
-
-
-def _hash_column(role: int, names: Sequence[str]) -> Column:
-    return F.xxhash64(F.lit(role).cast("bigint"), "fold", *names)
-
-
-def _hash_rows(role: int, tokens: np.ndarray) -> np.ndarray:
-    """What ``_hash_column`` gives for each row: XXH64 of a value, seeded with the hash so far."""
-    p1, p2, p3, p4, p5 = map(np.uint64, _PRIMES)
-    hashes = np.full(len(tokens), 42, np.uint64)
-    for values in (np.full(len(tokens), role), *tokens.T):
-        lane = values.astype(np.uint64) * p2
-        hashes = (hashes + p5 + 8) ^ ((lane << 31 | lane >> 33) * p1)
-        hashes = (hashes << 27 | hashes >> 37) * p1 + p4
-        hashes = (hashes ^ hashes >> 33) * p2
-        hashes = (hashes ^ hashes >> 29) * p3
-        hashes ^= hashes >> 32
-    return hashes.view(np.int64)
-
-
-def _entry_hashes(grams: np.ndarray) -> Iterator[np.ndarray]:
-    """The entries that add up to the log probability of the last token of each row."""
-    for first in range(1, grams.shape[1]):
-        suffixes = np.hstack([grams[:, :1], grams[:, first:]])
-        yield _hash_rows(_GRAM, suffixes)
-        yield _hash_rows(_CONTEXT, suffixes[:, :-1])
-
-
-def _grams(
-    tokenize: Tokenize, order: int, chunk: pa.RecordBatch, other_fold: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per token a row of a fold, the tokens before it and itself; and the bounds of the texts."""
-    words = split_words(chunk["text"])
-    tokens, bounds = with_ends(tokenize(words.vocabulary)[words.codes], words.bounds, END)
-    folds, families = deal(words)
-    folds = np.insert(folds, words.bounds[1:], families % FOLDS)
-    columns = [earlier(tokens, bounds, distance, START) for distance in reversed(range(order))]
-    return np.array([opposite(folds) if other_fold else folds, *columns], np.int64).T, bounds
-
-
-def _count_grams(tokenize: Tokenize, order: int, batches: Batches) -> Batches:
-    names = ["fold", *_token_names(order)]
-
-    def parts() -> Iterator[pa.Table]:
-        for chunk in chunks(batches):
-            grams, _ = _grams(tokenize, order, chunk, other_fold=False)
-            kinds, firsts = number_distinct(_hash_rows(_GRAM, grams))
-            yield pa.table([*grams[firsts].T, np.bincount(kinds)], [*names, "count"])
-
-    return summed(parts(), names)
-
-
-def _shape_logs(shares: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    return np.log(shares)[grams[:, -1] % len(shares)]
-
-
-def _look_up(
-    tokenize: Tokenize, order: int, shares: np.ndarray, arrays: Broadcast, batches: Batches
-) -> Batches:
-    hashes, weights = arrays.value
-    for chunk in chunks(batches):
-        grams, bounds = _grams(tokenize, order, chunk, other_fold=True)
-        kinds, firsts = number_distinct(_hash_rows(_GRAM, grams))
-        logs = _shape_logs(shares, grams[firsts])
-        for wanted in _entry_hashes(grams[firsts]):
-            # Searching in ascending order keeps the arrays' pages in the CPU cache.
-            distinct, numbers = np.unique(wanted, return_inverse=True)
-            places = np.minimum(np.searchsorted(hashes, distinct), len(hashes) - 1)
-            logs += np.where(hashes[places] == distinct, weights[places], 0)[numbers]
-        sums = np.add.reduceat(logs[kinds], bounds[:-1])
-        yield pa.record_batch({"key": chunk["key"], "weights": sums, "tokens": np.diff(bounds)})
-
-
-def _requests(tokenize: Tokenize, order: int, shares: np.ndarray, batches: Batches) -> Batches:
-    """How many ``times`` each text needs each entry. One more row has what its shapes add."""
-    names = ["key", "hash", "times", "base"]
-    for chunk in chunks(batches):
-        grams, bounds = _grams(tokenize, order, chunk, other_fold=True)
-        base, none = np.add.reduceat(_shape_logs(shares, grams), bounds[:-1]), 0 * bounds[1:]
-        yield pa.record_batch([chunk["key"], none, none, base], names)
-        rows = np.repeat(np.arange(len(chunk)), np.diff(bounds))
-        for wanted in _entry_hashes(grams):
-            groups = pa.table({"row": rows, "hash": wanted}).group_by(["row", "hash"], False)
-            row, entry, times = map(to_values, groups.aggregate([([], "count_all")]).columns)
-            yield pa.record_batch([chunk["key"].take(row), entry, times, np.zeros(len(row))], names)
+def _fold_sets(count: int) -> list[list[int]]:
+    return [folds.tolist() for folds in np.array_split(np.arange(FOLDS), count)]
+
+
+def _layout_for(counts: DataFrame, order: int) -> _Layout:
+    """From ``token, count``. A token is common if it would fill half a task of each fold."""
+    (total,) = counts.agg(F.zeroifnull(F.sum("count"))).first()
+    rounds = _fold_sets(FOLDS if total > MAX_TOKENS_AT_ONCE else 1)
+    parts = min(MAX_PARTS, total // (FOLDS * MAX_TOKENS_AT_ONCE) + 1)
+    shards = max(1, math.ceil(total / (FOLDS * parts * TASK_TOKENS)))
+    if len(rounds) > 1:
+        shards += -shards % parallelism(counts)
+    most = int((MAX_BROADCAST_ENTRIES / FOLDS) ** (1 / max(2, order - 1)))
+    frequent = counts.where(2 * F.col("count") > FOLDS * TASK_TOKENS)
+    top = frequent.orderBy(F.desc("count"), "token").limit(most).collect()
+    common, sizes = np.array(top, np.int64).reshape(-1, 2).T
+    loads = np.bincount(_dealt(common, shards), sizes, shards) / (FOLDS * parts * TASK_TOKENS)
+    return _Layout(order, common, rounds, parts, 1 + loads.astype(np.int64))
+
+
+def _count_shards(tokens: DataFrame, layout: _Layout) -> DataFrame:
+    def counted(folds: list[int]) -> DataFrame:
+        tasks = len(folds) * layout.shards
+        sent = map_grams(tokens, layout.order, PARCEL_DDL, (folds, partial(_send_all, layout)))
+        if layout.common is not None:
+            sent = per_group(sent, tasks * layout.parts, partial(_count_local, layout))
+        return store(per_group(sent, tasks, partial(_count_shared, layout), _SHARD_DDL))
+
+    return reduce(DataFrame.union, map(counted, layout.rounds))
+
+
+def _added_rows(shards: DataFrame, column: str) -> DataFrame:
+    """The sums by ``key`` of a column that lists rows of a key and four numbers."""
+    row = F.col("row")
+    rows = shards.select(F.explode(column).alias("row")).groupBy(row[0].alias("key"))
+    return rows.agg(*(F.sum(row[place]).alias(f"sum_{place}") for place in range(1, 5)))
+
+
+def _dealt(values: np.ndarray, groups: int) -> np.ndarray:
+    return ((hash_pairs(values.view(np.uint64), np.uint64(1)) >> 32) * groups >> 32).view(np.int64)
+
+
+def _hashes(fold: int, grams: np.ndarray) -> np.ndarray:
+    seeds = np.full(grams.shape[1], fold + 1, np.uint64)
+    return reduce(hash_pairs, grams.view(np.uint64), seeds).view(np.int64)
+
+
+def _sums_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct key in ascending order, one of its places and the sum of its values."""
+    order = np.argsort(keys)
+    starts, _ = runs(keys[order])
+    return order[starts], np.add.reduceat(values[order], starts)
+
+
+def _added_up(fold: int, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams, by ascending hash, and their counts. The last row holds the counts."""
+    places, counts = _sums_by(_hashes(fold, counted[:-1]), counted[-1])
+    return counted[:-1].take(places, axis=1), counts
+
+
+def _continued(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """What distinct n-grams add to the shorter ones: 1 each, or at a text's start their count."""
+    return np.vstack([grams[1:], np.where((grams[1:2] == START).any(axis=0), counts, 1)])
+
+
+def _context_totals(fold: int, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """By ascending hash: each context's count, and its n-grams with the counts 1, 2 and more."""
+    hashes, numbers = np.unique(_hashes(fold, grams[:-1]), return_inverse=True)
+    size = len(hashes)
+    kinds = np.bincount((np.minimum(counts, 3) - 1) * size + numbers, minlength=3 * size)
+    totals = np.bincount(numbers, counts).astype(np.int64)
+    return np.vstack([hashes, totals, kinds.reshape(3, size)])
+
+
+def _spectrum(layout: _Layout, fold: int, length: int, counts: np.ndarray) -> list[int]:
+    """A number for the fold and length, and how many n-grams have the counts 1 to 4."""
+    return [fold * layout.order + length - 1, *(np.sum(counts == n) for n in (1, 2, 3, 4))]
+
+
+def _find(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the hashes that are in the ascending first row, and their further rows."""
+    # Searching in ascending order keeps the table's pages in the CPU cache.
+    order = np.argsort(hashes if table.size else hashes[:0])
+    keys, wanted = np.ascontiguousarray(table[0]), hashes[order]
+    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    found = np.flatnonzero(keys[places] == wanted)
+    return order[found], table[1:].take(places[found], axis=1)
+
+
+def _interpolate(
+    chances: np.ndarray,
+    fold: int,
+    grams: np.ndarray,
+    counts: np.ndarray,
+    contexts: np.ndarray,
+    totals: _Totals,
+) -> None:
+    """Add one length of n-grams to ``chances``: the probability so far, and the share left over."""
+    cuts = totals.discounts[fold, len(grams) - 1]
+    so_far, left = chances
+    known, (total, *kinds) = _find(contexts, _hashes(fold, grams[:-1]))
+    seen, (count,) = _find(counts, _hashes(fold, grams)[known])
+    unit = left[known] / total
+    so_far[known[seen]] += unit[seen] * (count - cuts[np.minimum(count, 3)])
+    left[known] = unit * sum(cut * kind for cut, kind in zip(cuts[1:], kinds, strict=True))
+
+
+def _unscored(grams: np.ndarray) -> np.ndarray:
+    return np.repeat([[0.0], [1.0]], grams.shape[1], axis=1)
+
+
+def _final_logs(
+    chances: np.ndarray, fold: int, grams: np.ndarray, counts: np.ndarray, totals: _Totals
+) -> np.ndarray:
+    """The log probabilities, once the shared n-grams and the shapes are added to ``chances``."""
+    for first in range(len(grams)):
+        _interpolate(chances, fold, grams[first:], counts, totals.contexts, totals)
+    return np.log(chances[0] + chances[1] * totals.base[grams[-1] % len(totals.base)])
+
+
+def _to_shards(layout: _Layout, fold: int, counted: np.ndarray) -> pa.RecordBatch:
+    groups = fold * layout.shards + _dealt(counted[-2], layout.shards)
+    return parcels(groups, counted, kind=len(counted) - 1)
+
+
+def _send_all(layout: _Layout, found: FoldGrams) -> pa.RecordBatch:
+    grams, counts = _added_up(found.fold, np.vstack([found.grams, np.ones_like(found.rows)]))
+    counted = np.vstack([grams, counts])
+    if layout.common is None:
+        return _to_shards(layout, found.fold, counted)
+    buckets = layout.buckets(grams, layout.is_rare(grams))
+    return parcels(found.fold * layout.parts * layout.shards + buckets, counted)
+
+
+def _count_local(layout: _Layout, group: int, rows: pa.Table) -> Batches:
+    """Pass on what a bucket adds to the shared n-grams, and the spectra of its local ones."""
+    fold, counted = group // (layout.parts * layout.shards), opened(rows, layout.order + 1)
+    spectra = []
+    for length in range(layout.order, 0, -1):
+        grams, counts = _added_up(fold, counted)
+        is_local = layout.is_rare(grams).any(axis=0)
+        yield _to_shards(layout, fold, np.vstack([grams, counts]).compress(~is_local, axis=1))
+        spectra.append(_spectrum(layout, fold, length, counts[is_local]))
+        counted = _continued(grams, counts).compress(is_local, axis=1)
+    shard = fold * layout.shards + group % layout.shards
+    yield parcels(np.full(len(spectra), shard), np.array(spectra).T)
+
+
+def _count_shared(layout: _Layout, group: int, rows: pa.Table) -> Batches:
+    """A shard, from parcels whose kind is the length of their n-grams, or 0 for spectra."""
+    fold, counted = group // layout.shards, np.empty((layout.order + 1, 0), np.int64)
+    tables, contexts, spectra = [], [], [opened(rows, 5).T]
+    for length in range(layout.order, 0, -1):
+        grams, counts = _added_up(fold, np.hstack([counted, opened(rows, length + 1, length)]))
+        tables.append([_hashes(fold, grams), counts])
+        contexts.append(_context_totals(fold, grams, counts).T)
+        spectra.append(_spectrum(layout, fold, length, counts))
+        counted = _continued(grams, counts)
+    table = np.hstack(tables)
+    shard = {
+        "group": np.int32([group]),
+        "kind": np.int32([_COUNTS]),
+        "records": [pack(table.take(np.argsort(table[0]), axis=1))],
+        "entries": [table.shape[1]],
+    }
+    for name, listed in (("contexts", np.vstack(contexts)), ("spectra", np.vstack(spectra))):
+        shard[name] = pa.ListArray.from_arrays([0, len(listed)], to_lists(listed))
+    yield pa.record_batch(shard)
+
+
+def _first_copies(layout: _Layout) -> np.ndarray:
+    """The group of the first copy of each shard of each fold, and then the number of groups."""
+    return bounds_of(np.tile(layout.copies, FOLDS))
+
+
+def _copy_shards(layout: _Layout, batches: Batches) -> Batches:
+    for batch in batches:
+        shards = to_values(batch["group"])
+        copies = layout.copies[shards % layout.shards]
+        groups = pa.array(ranges(_first_copies(layout)[shards], copies), pa.int32())
+        yield batch.take(np.repeat(np.arange(len(batch)), copies)).set_column(0, "group", groups)
+
+
+def _send_local(layout: _Layout, part: int, found: FoldGrams) -> pa.RecordBatch:
+    is_rare = layout.is_rare(found.grams)
+    buckets = layout.buckets(found.grams, is_rare)
+    sent = np.flatnonzero((buckets // layout.shards == part) & is_rare.any(axis=0))
+    groups = (found.fold - part) * layout.shards + buckets[sent]
+    return parcels(groups, found.grams.take(sent, axis=1))
+
+
+def _send_asked(layout: _Layout, part: int, found: FoldGrams) -> pa.RecordBatch:
+    buckets = layout.buckets(found.grams, layout.is_rare(found.grams))
+    sent = np.flatnonzero(buckets // layout.shards == part)
+    groups = (opposite(found.fold) - part) * layout.shards + buckets[sent]
+    return parcels(groups, np.vstack([found.grams.take(sent, axis=1), found.rows[sent]]), _ASKED)
+
+
+def _score_local(layout: _Layout, totals: Broadcast, group: int, rows: pa.Table) -> Batches:
+    """Count a bucket's local n-grams, and send its tokens to their shards with those chances."""
+    fold, learned = group // layout.shards, opened(rows, layout.order)
+    counted = np.vstack([learned, np.ones_like(learned[0])])
+    asked, (text_rows,) = np.split(opened(rows, layout.order + 1, _ASKED), [layout.order])
+    chances = _unscored(asked)
+    for length in range(layout.order, 1, -1):
+        grams, counts = _added_up(fold, counted)
+        table = np.array([_hashes(fold, grams), counts])
+        contexts = _context_totals(fold, grams, counts)
+        _interpolate(chances, fold, asked[-length:], table, contexts, totals.value)
+        counted = _continued(grams, counts).compress(layout.is_rare(grams[1:]).any(axis=0), axis=1)
+    asked[:-1][np.logical_or.accumulate(layout.is_rare(asked)[::-1])[::-1]] = _RARE
+    shards = _dealt(asked[-1], layout.shards)
+    copies = np.arange(len(shards)) % layout.copies[shards]
+    groups = _first_copies(layout)[fold * layout.shards + shards] + copies
+    yield parcels(groups, np.vstack([asked, text_rows, chances.view(np.int64)]), _ASKED)
+
+
+def _score_shared(layout: _Layout, totals: Broadcast, group: int, rows: pa.Table) -> Batches:
+    fold = group // int(layout.copies.sum())
+    grams, (text_rows,), chances = np.split(opened(rows, layout.order + 3, _ASKED), [-3, -2])
+    logs = _final_logs(chances.view(np.float64), fold, grams, opened(rows, 2), totals.value)
+    places, sums = _sums_by(text_rows, logs)
+    records = np.array([text_rows[places], sums.view(np.int64)])
+    yield parcels(_dealt(records[0], layout.shards), records)
+
+
+def _add_logs(_: int, rows: pa.Table) -> Batches:
+    text_rows, logs = opened(rows, 2)
+    places, sums = _sums_by(text_rows, logs.view(np.float64))
+    yield pa.record_batch({"row": text_rows[places], "log": sums})
+
+
+def _look_up(totals: Broadcast, table: Broadcast, found: FoldGrams) -> pa.RecordBatch:
+    kinds, firsts = number_distinct(_hashes(found.fold, found.grams))
+    grams = found.grams.take(firsts, axis=1)
+    logs = _final_logs(_unscored(grams), opposite(found.fold), grams, table.value, totals.value)
+    starts, _ = runs(found.rows)
+    return pa.record_batch({"row": found.rows[starts], "log": np.add.reduceat(logs[kinds], starts)})

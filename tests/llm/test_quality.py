@@ -121,6 +121,22 @@ def test_arrays_and_join_give_the_textbook_perplexity(spark, monkeypatch, tokeni
     assert_same_rows(model.perplexities(texts).select("key.doc_id", "perplexity"), expected)
 
 
+@pytest.mark.parametrize(("order", "tokens_at_once"), [(1, 10**6), (3, 400), (4, 10**6)])
+def test_counting_by_context_and_in_parts_changes_no_perplexity(
+    spark, monkeypatch, order, tokens_at_once
+):
+    rows = [*((n, prose(n % 15, 60)) for n in range(20)), (20, None)]
+    rows += [(n, "the of the a " * 7 + prose(n, 5)) for n in range(21, 55)]
+    texts = keyed_texts(documents(spark, rows))
+    whole = KneserNey.fit(texts, word_tokens, order, SHAPES)
+    monkeypatch.setattr(kneser_ney, "SMALL_VOCABULARY", 0)
+    monkeypatch.setattr(kneser_ney, "TASK_TOKENS", 50)
+    monkeypatch.setattr(kneser_ney, "MAX_TOKENS_AT_ONCE", tokens_at_once)
+    split = KneserNey.fit(texts, word_tokens, order, SHAPES)
+    assert whole.layout.common is None and len(split.layout.common) > 1
+    assert_same_rows(split.perplexities(texts), whole.perplexities(texts))
+
+
 @pytest.mark.parametrize("hashes_collide", [False, True])
 def test_repeated_phrases_are_compared_word_for_word(monkeypatch, hashes_collide):
     if hashes_collide:
