@@ -30,7 +30,9 @@ from shelfrank.llm.batches import (
 from shelfrank.llm.corpus import KEY_DDL, keyed_texts, or_empty, store, without
 from shelfrank.llm.folds import FAMILY_BIT, deal
 from shelfrank.llm.kneser_ney import ORDER, KneserNey
+from shelfrank.llm.ngrams import Tokenize
 from shelfrank.llm.word_classes import COMMON_SHARE, SHAPES, fit_word_classes, word_tokens
+from shelfrank.sources.scratch import only_result, scratch_scope
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
@@ -89,8 +91,10 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     texts = keyed_texts(docs, or_empty("lang"))
-    words = KneserNey.fit(texts, word_tokens, rules.order, SHAPES)
-    shapes = KneserNey.fit(texts, fit_word_classes(texts, rules.common_share), rules.order)
+    with scratch_scope(docs.sparkSession):
+        classes = fit_word_classes(texts, rules.common_share)
+    words = _perplexities(texts, word_tokens, rules.order, SHAPES)
+    shapes = _perplexities(texts, classes, rules.order)
     numbers = (f"{name} bigint" for name in (*MEASURES, "family"))
     ddl = ", ".join([KEY_DDL, "lang string", *numbers])
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -98,8 +102,8 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         texts.mapInArrow(_measure, ddl)
         .withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
         .withColumn("side", F.col("family").bitwiseAND(FAMILY_BIT))
-        .join(store(words.perplexities(texts)), "key")
-        .join(store(shapes.perplexities(texts)).withColumnsRenamed(_OF_SHAPES), "key")
+        .join(words, "key")
+        .join(shapes.withColumnsRenamed(_OF_SHAPES), "key")
     )
     passed = scored.where(~F.col("base_failed"))
     # A near copy that has left its family is known word for word, yet is no worse for that.
@@ -114,6 +118,15 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     return scored.join(bands, _BAND_KEY, "left").withColumn("kept", kept)
 
 
+def _perplexities(texts: DataFrame, tokenize: Tokenize, order: int, shapes: int = 1) -> DataFrame:
+    """The texts under a model of themselves, which does not stay on disk."""
+
+    def scored() -> DataFrame:
+        return KneserNey.fit(texts, tokenize, order, shapes).perplexities(texts)
+
+    return only_result(texts.sparkSession, scored)
+
+
 def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     """Each band's ``lower, upper``. The quartiles come from a histogram with steps of 0.1 percent.
 

@@ -69,6 +69,19 @@ def target(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "target"))
 
 
+@pytest.fixture
+def scratch_bytes(spark: SparkSession) -> Callable[[], int]:
+    """How much the test has added to the checkpoint folder."""
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.iterdir())
+
+    def added() -> int:
+        made = (path for folder in set(root.iterdir()) - before for path in folder.rglob("*"))
+        return sum(path.stat().st_size for path in made)
+
+    return added
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change settings of the session for one test."""

@@ -137,6 +137,12 @@ def test_counting_by_context_and_in_parts_changes_no_perplexity(
     assert_same_rows(split.perplexities(texts), whole.perplexities(texts))
 
 
+def test_the_models_do_not_stay_on_disk(spark, scratch_bytes):
+    rows = [(n, prose(n, 2_000)) for n in range(50)]
+    assert assess_quality(documents(spark, rows)).count() == len(rows)
+    assert scratch_bytes() < sum(len(text) for _, text in rows) / 4
+
+
 @pytest.mark.parametrize("hashes_collide", [False, True])
 def test_repeated_phrases_are_compared_word_for_word(monkeypatch, hashes_collide):
     if hashes_collide:
