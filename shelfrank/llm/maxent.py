@@ -36,6 +36,7 @@ from shelfrank.llm.batches import (
 )
 from shelfrank.llm.corpus import share, store
 from shelfrank.llm.word_counts import END_OF_TEXT
+from shelfrank.session import parallelism
 
 # One task trains the tree of a slot, so there is a slot for at most about this many tokens.
 TOKENS_PER_SLOT = 125_000
@@ -184,8 +185,10 @@ def _untrained(counts: DataFrame, settings: MaxentSettings) -> MaxentModel:
 
 def _updated(model: MaxentModel, texts: DataFrame, settings: MaxentSettings) -> MaxentModel:
     shared = share(texts.sparkSession, model)
+    # Each task sends two tables of the weights' size, so there is one per core and not per file.
     moves = store(
         texts.select("text")
+        .coalesce(parallelism(texts))
         .mapInArrow(partial(_gradient_sides, shared), "block int, sums binary")
         .repartition("block")
         .sortWithinPartitions("block")

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.llm import scoring, word_trees
+from shelfrank.llm import maxent, scoring, word_trees
 from shelfrank.llm.maxent import MaxentModel, MaxentSettings, read_tokens
 from shelfrank.llm.scoring import score_documents
 from tests.compare import assert_same_rows
@@ -99,3 +99,16 @@ def test_nothing_to_learn_from(spark):
     found = score_documents(documents(spark, [(1, "a b")]), F.lit(True), settings)
     assert_same_rows(found, [(1, True, 3, 0, 0, 0.0, -3 * math.log10(64))], tolerance=1e-6)
     assert score_documents(documents(spark, []), F.lit(False), settings).collect() == []
+
+
+def test_an_update_sends_one_gradient_per_core_however_many_partitions(spark, monkeypatch):
+    tasks, gradient_sides = spark.sparkContext.accumulator(0), maxent._gradient_sides
+
+    def counted(shared, batches):
+        tasks.add(1)
+        return gradient_sides(shared, batches)
+
+    monkeypatch.setattr(maxent, "_gradient_sides", counted)
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(40)]).repartition(12)
+    score_documents(docs, F.lit(False), MaxentSettings(classes=8, hash_bits=12, steps=1))
+    assert tasks.value == spark.sparkContext.defaultParallelism
