@@ -3,6 +3,8 @@
 Joining the ratings to themselves would make a row of every pair within every user's basket.
 Instead, products are dealt into blocks, a basket is sent once to each block that owns one of its
 products, and a task counts the partners of one product at a time and keeps only the best.
+In a basket a product is a 4-byte code, which also tells its number of raters. Blocks are worked
+off a few waves of tasks at a time, so only their baskets are on disk.
 
 Three things keep this balanced, and none of them changes the result:
 
@@ -14,45 +16,45 @@ Three things keep this balanced, and none of them changes the result:
 """
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import groups_of_equal, list_spans, list_values, runs, to_values
 from shelfrank.functions.numbers import hash_bucket, order_value
 from shelfrank.operators.joins import lookup_join, salted_join, spread
-from shelfrank.operators.ranking import top_per_group
+from shelfrank.operators.ranking import number_rows, top_per_group
 from shelfrank.operators.ratings import rated_pairs, trainable
 from shelfrank.session import parallelism
 from shelfrank.settings import LIST_LENGTH, ORDER_DECIMALS
-from shelfrank.sources.scratch import materialize
+from shelfrank.sources.scratch import materialize, settle
 
 MIN_SHARED_USERS = 2
 
-# A block visits about this many basket entries, and receives no more than it visits.
-MAX_BLOCK_VISITS = 16_000_000
+# A block visits about this many basket entries, and receives no more than it visits: 256 MB.
+MAX_BLOCK_VISITS = 64_000_000
 MIN_BLOCK_VISITS = 500_000
 
+# Blocks per core whose baskets are shuffled together.
+WAVES_AT_ONCE = 3
+
 # Products per chunk of a basket.
 CHUNK_PRODUCTS = 5_000
 
 _VISITS_PER_JOINED_ROW = 30
-_COUNTS_DDL = "product_id bigint, other_id bigint, shared bigint, bonus bigint, scale double"
+_COUNTS_DDL = "product_id bigint, other_code int, shared bigint, bonus bigint, scale double"
 
 
 def corating_neighbours(ratings: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """``product_id, pos, other_id, shared_users, sim``, by the cosine of the sets of raters."""
-    entries, products, blocks = basket_entries(materialize(rated_pairs(trainable(ratings))))
-    owned = entries.select("block", "user_id", "product_id", "is_split")
-    counts = (
-        owned.repartitionById(blocks, "block")
-        .groupBy("block")
-        .cogroup(_routed_chunks(entries).repartitionById(blocks, "reader").groupBy("reader"))
-        .applyInArrow(lambda own, chunks: _count_partners(own, chunks, length), _COUNTS_DDL)
-    )
+    entries, products, blocks = basket_entries(settle(rated_pairs(trainable(ratings))))
+    others = products.selectExpr("code AS other_code", "product_id AS other_id")
+    counts = _counts_by_block(entries, products, blocks, length)
+    counts = lookup_join(counts, others, "other_code").drop("other_code")
     among_busiest = products.where(F.bit_count("by_busiest") >= MIN_SHARED_USERS)
     if not among_busiest.isEmpty():
         counts = counts.unionByName(_partners_by_mask(among_busiest, length))
@@ -69,9 +71,10 @@ def corating_neighbours(ratings: DataFrame, length: int = LIST_LENGTH) -> DataFr
 def basket_entries(pairs: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """The rated pairs that are counted in blocks, the products, and the number of blocks.
 
-    A product has its ``raters``, and the busiest accounts among them as the bits ``by_busiest``.
-    A pair has these too, the ``block`` that counts it for its product, the ``chunk`` of its user's
-    basket, and whether the product ``is_split`` over blocks.
+    A product has its ``raters``, the busiest accounts among them as the bits ``by_busiest``, and a
+    ``code``, its place in the order of those two. A pair has the code, the ``block`` that counts it
+    for its product, the ``chunk`` of its user's basket, and whether the product ``is_split`` over
+    blocks.
     """
     size = F.col("size")
     activity = materialize(pairs.groupBy("user_id").agg(F.count("*").cast("double").alias("size")))
@@ -89,17 +92,42 @@ def basket_entries(pairs: DataFrame) -> tuple[DataFrame, DataFrame, int]:
         F.bit_or(F.coalesce(*bits, F.lit(0).cast("bigint"))).alias("by_busiest"),
         F.ceil(F.sum(F.when(~is_busiest, size)) / piece_visits).alias("pieces"),
     )
-    products = materialize(products.where(F.col("raters") >= MIN_SHARED_USERS))
+    products = settle(products.where(F.col("raters") >= MIN_SHARED_USERS))
+    products = number_rows(products, ["raters", "by_busiest", "product_id"], "code")
+    products = products.withColumn("code", F.col("code").cast("int"))
     piece = hash_bucket(F.col("pieces"), "user_id")
     entries = lookup_join(sized.where(~is_busiest & (size > 1)), products, "product_id").select(
         *pairs.columns,
-        "raters",
-        "by_busiest",
+        "code",
         (F.col("pieces") > 1).alias("is_split"),
         ((hash_bucket(blocks, "product_id") + piece) % blocks).alias("block"),
         hash_bucket(F.ceil(size / CHUNK_PRODUCTS), "product_id").alias("chunk"),
     )
-    return materialize(entries), products, blocks
+    return settle(entries), products, blocks
+
+
+def _counts_by_block(
+    entries: DataFrame, products: DataFrame, blocks: int, length: int
+) -> DataFrame:
+    # One row for each number of raters and mask, however many products have them.
+    kinds = products.groupBy("raters", "by_busiest").agg(F.min("code").alias("first_code"))
+    shared = entries.sparkSession.sparkContext.broadcast(kinds.toArrow().sort_by("first_code"))
+    routed = settle(_chunks(entries)).selectExpr("user_id", "codes", "explode(readers) AS reader")
+    at_once = min(blocks, WAVES_AT_ONCE * parallelism(entries))
+
+    def count(owned: pa.Table, chunks: pa.Table) -> pa.Table:
+        return _count_partners(owned, chunks, shared.value, length)
+
+    def counted(first: int) -> DataFrame:
+        owned, chunks = (
+            rows.where(F.col(block).between(first, first + at_once - 1))
+            .repartitionById(at_once, block)
+            .groupBy(block)
+            for rows, block in ((entries.drop("chunk"), "block"), (routed, "reader"))
+        )
+        return settle(owned.cogroup(chunks).applyInArrow(count, _COUNTS_DDL))
+
+    return reduce(DataFrame.union, map(counted, range(0, blocks, at_once)))
 
 
 def _busiest_accounts(activity: DataFrame) -> list[int]:
@@ -149,56 +177,49 @@ def _partners_by_mask(products: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _routed_chunks(entries: DataFrame) -> DataFrame:
-    """A copy of every chunk of a basket for each ``reader``, a block that needs the basket."""
-    content = F.collect_list(F.struct("product_id", "raters", "by_busiest"))
-    chunks = (
-        spread(entries, "user_id", "chunk")
-        .groupBy("user_id", "chunk")
-        .agg(
-            content.product_id.alias("products"),
-            content.raters.alias("raters"),
-            content.by_busiest.alias("by_busiest"),
-        )
-    )
-    readers = entries.select("user_id", F.col("block").alias("reader")).distinct()
-    return lookup_join(chunks, readers, "user_id").drop("chunk")
+def _chunks(entries: DataFrame) -> DataFrame:
+    """The ``codes`` of every chunk of a basket as bytes, and the blocks that need the basket."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            lists = np.split(list_values(batch["codes"]), list_spans(batch["codes"])[0][1:])
+            yield batch.set_column(1, "codes", pa.array(map(bytes, lists), pa.binary()))
+
+    by_chunk = spread(entries, "user_id", "chunk").groupBy("user_id", "chunk")
+    readers = entries.groupBy("user_id").agg(F.collect_set("block").alias("readers"))
+    chunks = lookup_join(by_chunk.agg(F.collect_list("code").alias("codes")), readers, "user_id")
+    chunks = spread(chunks, "user_id", "chunk").select("user_id", "codes", "readers")
+    return chunks.mapInArrow(packed, "user_id bigint, codes binary, readers array<int>")
 
 
-def _count_partners(owned: pa.Table, chunks: pa.Table, length: int) -> pa.Table:
+def _count_partners(owned: pa.Table, chunks: pa.Table, kinds: pa.Table, length: int) -> pa.Table:
     """Shared users per pair, for the block's own products.
 
     Of a whole product only the partners that can reach its list are returned. ``bonus`` is the
     busiest accounts' share, and ``scale`` is what turns shared users into a cosine.
     """
-    chunks = chunks.sort_by("user_id")
-    # Within the task, products go by small codes that index arrays.
-    encoded = pc.list_flatten(chunks["products"]).combine_chunks().dictionary_encode()
-    codes, product_ids = to_values(encoded.indices), to_values(encoded.dictionary)
-    raters, by_busiest = np.empty(len(product_ids)), np.empty(len(product_ids), dtype=np.int64)
-    raters[codes] = list_values(chunks["raters"])
-    by_busiest[codes] = list_values(chunks["by_busiest"])
-
-    users = to_values(chunks["user_id"])
-    first_chunks, _ = runs(users)
-    baskets = np.split(codes, list_spans(chunks["products"])[0][first_chunks[1:]])
-    basket_of = np.searchsorted(users[first_chunks], to_values(owned["user_id"]))
-    own_codes = to_values(pc.index_in(owned["product_id"], encoded.dictionary))
-    is_split = to_values(owned["is_split"])
+    raters, by_busiest, first_codes = map(to_values, kinds.columns)
+    raters = raters.astype(np.float64)
+    order = np.argsort(to_values(chunks["user_id"]))
+    users, packed = to_values(chunks["user_id"])[order], to_values(chunks["codes"])[order].tolist()
+    starts, lengths = runs(users)
+    baskets = [b"".join(packed[a:b]) for a, b in zip(starts, starts + lengths, strict=True)]
+    basket_of = np.searchsorted(users[starts], to_values(owned["user_id"]))
+    ids, codes, is_split = (to_values(owned[name]) for name in ("product_id", "code", "is_split"))
 
     found = []
-    for rows in groups_of_equal(own_codes):
-        product = own_codes[rows[0]]
-        visited = np.concatenate([baskets[at] for at in basket_of[rows]])
+    for rows in groups_of_equal(codes):
+        product = codes[rows[0]]
+        visited = np.frombuffer(b"".join([baskets[at] for at in basket_of[rows]]), np.int32)
         others, shared = np.unique(visited[visited != product], return_counts=True)
-        bonus = np.bitwise_count(by_busiest[others] & by_busiest[product]).astype(np.int64)
-        scale = np.sqrt(raters[others] * raters[product])
+        own, theirs = (np.searchsorted(first_codes, one, "right") - 1 for one in (product, others))
+        bonus = np.bitwise_count(by_busiest[theirs] & by_busiest[own]).astype(np.int64)
+        scale = np.sqrt(raters[theirs] * raters[own])
         kept = slice(None) if is_split[rows[0]] else _contenders(shared + bonus, scale, length)
-        columns = np.full(len(others), product), others, shared, bonus, scale
+        columns = np.full(len(others), ids[rows[0]]), others, shared, bonus, scale
         found.append([column[kept] for column in columns])
-    products, others, *figures = map(np.concatenate, zip(*found, strict=True))
-    names = ["product_id", "other_id", "shared", "bonus", "scale"]
-    return pa.table([product_ids[products], product_ids[others], *figures], names=names)
+    names = ["product_id", "other_code", "shared", "bonus", "scale"]
+    return pa.table([*map(np.concatenate, zip(*found, strict=True))], names=names)
 
 
 def _contenders(shared: np.ndarray, scale: np.ndarray, length: int) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Similarity without a model (shared raters, shared tags), and groups of similar products."""
 
 import random
+from unittest.mock import Mock
 
 import pytest
 
@@ -57,3 +58,16 @@ def test_components_follow_a_long_shuffled_chain_and_a_hub(spark):
     expected = [(member, -100) for member in range(-99, 200)]
     expected += [(member, 1_000) for member in [*range(1_001, 1_500), 9_000]]
     assert_same_rows(roots, expected)
+
+
+def test_corating_is_exact_when_its_blocks_are_shuffled_in_waves(spark, tmp_path, monkeypatch):
+    draw = random.Random(6)
+    rows = [(draw.randrange(150), draw.randrange(-40, 40) << 40, 4.0, 0) for _ in range(1_500)]
+    data_dir = write_tables(tmp_path, {"ratings": rows})
+    monkeypatch.setattr(corating, "MAX_BLOCK_VISITS", 2_000)
+    monkeypatch.setattr(corating, "MIN_BLOCK_VISITS", 100)
+    monkeypatch.setattr(corating, "WAVES_AT_ONCE", 1)
+    monkeypatch.setattr(corating, "settle", stored := Mock(wraps=corating.settle))
+    result = lists.corating_similarity(spark, data_dir)
+    assert assert_matches_sql(result, lists.CORATING_SIMILARITY_SQL, data_dir) > 1_000
+    assert sum("shared" in call.args[0].columns for call in stored.call_args_list) > 1
