@@ -1,5 +1,7 @@
 import os
+import time
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -16,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     options = {
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.local.dir": str(tmp_path_factory.mktemp("local")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "4",
         # Any join that loses its condition fails instead of running.
@@ -82,6 +85,28 @@ def scratch_bytes(spark: SparkSession) -> Callable[[], int]:
     return added
 
 
+@pytest.fixture
+def shuffle_bytes(spark: SparkSession) -> Callable[[], int]:
+    """The size of the shuffle files that the test has left behind."""
+
+    def sizes() -> dict[str, int]:
+        found = {}
+        for folder, _, names in os.walk(spark.conf.get("spark.local.dir")):
+            for name in names:
+                with suppress(FileNotFoundError):
+                    found[name] = Path(folder, name).stat().st_size
+        return {name: size for name, size in found.items() if name.startswith("shuffle_")}
+
+    before = sizes()
+
+    def added() -> int:
+        # Spark removes the files in the background.
+        time.sleep(2)
+        return sum(size for name, size in sizes().items() if name not in before)
+
+    return added
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change settings of the session for one test."""

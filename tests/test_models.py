@@ -240,3 +240,12 @@ def test_split_draws_copies_of_one_row_separately(spark):
 def test_settings_that_cannot_be_solved_are_refused():
     with pytest.raises(ValueError, match="must be positive"):
         AlsSettings(regularisation=0)
+
+
+def test_training_leaves_no_shuffled_vectors_on_disk(spark, shuffle_bytes):
+    users, rank = 2_000, 200
+    ratings = spark.range(2 * users).selectExpr(
+        "id div 2 AS user_id", "pmod(xxhash64(id), 300) AS product_id", "1d + id % 5 AS score"
+    )
+    assert als.fit(ratings, AlsSettings(rank, iterations=2)).users.count() == users
+    assert shuffle_bytes() < 4 * rank * users / 2
