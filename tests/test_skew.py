@@ -107,3 +107,9 @@ def test_plan_has_no_python_step_and_no_single_partition(spark, small_shop, conf
     plan = executed_plan(query(spark, small_shop.root))
     for unwanted in ("Python", "Arrow", "SinglePartition", "Broadcast", "Cartesian"):
         assert unwanted not in plan
+
+
+def test_replay_scores_from_stored_candidates_and_recent_ratings(spark, odd_shop, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = executed_plan(online.replay_point_in_time(spark, odd_shop.root))
+    assert plan.partition("== Initial Plan ==")[0].count("- Exchange") <= 10
