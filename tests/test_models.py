@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import islice
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -249,3 +250,14 @@ def test_training_leaves_no_shuffled_vectors_on_disk(spark, shuffle_bytes):
     )
     assert als.fit(ratings, AlsSettings(rank, iterations=2)).users.count() == users
     assert shuffle_bytes() < 4 * rank * users / 2
+
+
+def test_fits_that_fill_the_cores_run_one_at_a_time(spark, monkeypatch):
+    ratings = spark.range(400).selectExpr(
+        "id % 41 AS user_id", "id % 23 AS product_id", "1d + id % 5 AS score", "id AS ts"
+    )
+    monkeypatch.setattr(rating_blocks, "MAX_BLOCK_PAIRS", 50)
+    monkeypatch.setattr(tuning, "concurrently", run := Mock(wraps=tuning.concurrently))
+    _, results = tuning.grid_search(ratings, Grid((2,), (1.0, 0.1), iterations=1))
+    assert results.where("rmse > 0").count() == 2
+    assert run.call_args.args[2] == 1
