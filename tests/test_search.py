@@ -2,10 +2,13 @@
 
 import math
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from shelfrank.functions.arrays import to_lists
 from shelfrank.operators import search, tiles
 from shelfrank.plans import offline
 from shelfrank.plans.models import load_product_vectors
@@ -121,3 +124,20 @@ def test_products_lie_nearest_to_the_mean_of_their_own_cluster(spark, request, t
         settled += distances[cluster] <= min(distances.values())
     assert settled >= 0.9 * len(members)
     assert_same_rows(lists.cluster_products(spark, inputs.root), members)
+
+
+def test_a_tile_stops_at_the_items_too_short_to_enter_a_list(monkeypatch):
+    draw = np.random.default_rng(1)
+    queries = draw.normal(size=(1_000, 8))
+    items = draw.normal(size=(9_001, 8)) * draw.lognormal(0, 0.4, (9_001, 1))
+    scores = queries @ items.T
+    barred = np.argsort(-scores)[:, 1]
+    scores[np.arange(len(queries)), barred] = -np.inf
+    sides = (
+        pa.table({"id": range(len(side)), "features": to_lists(side)}) for side in (queries, items)
+    )
+    tile = tiles._Tile(*sides, pa.table({"id": range(len(queries)), "other_id": barred}), False)
+    monkeypatch.setattr(tiles, "_rough_scores", scored := Mock(wraps=tiles._rough_scores))
+    found = np.concatenate([part["other_id"] for part in tile.best(5, positive_only=False)])
+    assert found.tolist() == np.argsort(-scores)[:, :5].ravel().tolist()
+    assert sum(math.prod(map(len, call.args)) for call in scored.call_args_list) < scores.size / 2
