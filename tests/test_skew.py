@@ -113,3 +113,9 @@ def test_replay_scores_from_stored_candidates_and_recent_ratings(spark, odd_shop
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = executed_plan(online.replay_point_in_time(spark, odd_shop.root))
     assert plan.partition("== Initial Plan ==")[0].count("- Exchange") <= 10
+
+
+def test_backfill_shuffles_list_heads_without_their_similarities(spark, odd_shop, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = executed_plan(online.backfill_online_scores(spark, odd_shop.root))
+    assert "slice(ids" in plan and "slice(sims" not in plan
