@@ -9,15 +9,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfrank.operators import als, rating_blocks, tuning
+from shelfrank.operators import als, factors, rating_blocks, tuning
 from shelfrank.operators.ratings import random_split, trainable
 from shelfrank.plans import models as saved
 from shelfrank.queries import models
 from shelfrank.queries.inputs import Inputs
+from shelfrank.session import local_frame
 from shelfrank.settings import AlsSettings, Grid
 from tests import brute_force
 from tests.brute_force import assert_same_vectors, flipped, refit, triples, usable, vectors_of
-from tests.compare import assert_same_rows, sorted_rows
+from tests.compare import assert_same_rows, executed_plan, sorted_rows
 from tests.shop import write_tables
 
 PAST = f"ts IS NULL OR ts < {models.HOLDOUT_START}"
@@ -261,3 +262,22 @@ def test_fits_that_fill_the_cores_run_one_at_a_time(spark, monkeypatch):
     _, results = tuning.grid_search(ratings, Grid((2,), (1.0, 0.1), iterations=1))
     assert results.where("rmse > 0").count() == 2
     assert run.call_args.args[2] == 1
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_many_pairs_are_predicted_as_by_a_join_but_without_one(spark, monkeypatch, how):
+    draw = random.Random(3)
+
+    def vectors(ids):
+        rows = [(one, [draw.random() for _ in range(6)]) for one in ids]
+        return local_frame(spark, rows, "id bigint, features array<float>")
+
+    model = factors.FactorModel(vectors([*range(30), 7, None]), vectors([*range(20), 3]))
+    ids = [None, *range(33)]
+    rows = [(draw.choice(ids), draw.choice(["a", None]), draw.choice(ids)) for _ in range(900)]
+    pairs = local_frame(spark, rows, "user_id int, note string, product_id bigint")
+    joined = model.predict(pairs, how)
+    monkeypatch.setattr(factors, "MIN_TILED_VECTORS", 0)
+    tiled = model.predict(pairs, how)
+    assert "Join" not in executed_plan(tiled)
+    assert tiled.dtypes == joined.dtypes and Counter(tiled.collect()) == Counter(joined.collect())
