@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfrank.functions.arrays import to_lists
+from shelfrank.functions.arrays import to_lists, unit_rows
 from shelfrank.operators import search, tiles
 from shelfrank.plans import offline
 from shelfrank.plans.models import load_product_vectors
@@ -141,3 +141,48 @@ def test_a_tile_stops_at_the_items_too_short_to_enter_a_list(monkeypatch):
     found = np.concatenate([part["other_id"] for part in tile.best(5, positive_only=False)])
     assert found.tolist() == np.argsort(-scores)[:, :5].ravel().tolist()
     assert sum(math.prod(map(len, call.args)) for call in scored.call_args_list) < scores.size / 2
+
+
+def leaning_vectors(queries: int, items: int) -> tuple[np.ndarray, np.ndarray]:
+    """Queries that share one direction, but for some opposite ones, and items of equal norm."""
+    draw = np.random.default_rng(2)
+    leaning = 3 + draw.normal(size=(queries, 12)) / 4
+    leaning[::50] *= -1
+    return leaning, unit_rows(draw.normal(size=(items, 12)))
+
+
+def test_a_tile_stops_at_the_items_that_point_away_from_its_queries(monkeypatch):
+    queries, items = leaning_vectors(1_000, 9_001)
+    sides = [
+        pa.table({"id": range(len(side)), "features": to_lists(side)}) for side in (queries, items)
+    ]
+    tile = tiles._Tile(*sides, pa.table({}), False)
+    monkeypatch.setattr(tiles, "_rough_scores", scored := Mock(wraps=tiles._rough_scores))
+    found = np.concatenate([part["other_id"] for part in tile.best(5, positive_only=False)])
+    scores = queries @ items.T
+    assert found.tolist() == np.argsort(-scores)[:, :5].ravel().tolist()
+    assert sum(math.prod(map(len, call.args)) for call in scored.call_args_list) < scores.size / 4
+
+
+def test_bands_that_point_away_are_skipped_and_a_repeated_id_has_one_list(spark, monkeypatch):
+    queries, items = leaning_vectors(100, 800)
+    query_ids, pairs = [*range(99), 7], defaultdict(list)
+    for query, scores in zip(query_ids, queries @ items.T, strict=True):
+        pairs[query] += [(-float(score), item) for item, score in enumerate(scores)]
+    expected = [
+        (query, pos, item, -score)
+        for query, scored in pairs.items()
+        for pos, (score, item) in enumerate(sorted(scored)[:3], 1)
+    ]
+    searched, full_tiling = [], search.full_tiling
+
+    def counted_tiling(some, band, *more):
+        searched.append(some.count() * band.count())
+        return full_tiling(some, band, *more)
+
+    monkeypatch.setattr(search, "full_tiling", counted_tiling)
+    monkeypatch.setattr(tiles, "TILE_SIDE", 100)
+    rows = zip(query_ids, queries.tolist(), strict=True), enumerate(items.tolist())
+    sides = (local_frame(spark, side, "id bigint, features array<double>") for side in rows)
+    assert_same_rows(search.best_dot_products(*sides, 3), expected)
+    assert sum(searched) < len(queries) * len(items) / 4
