@@ -20,7 +20,7 @@ from shelfrank.functions.arrays import to_values
 from shelfrank.llm.batches import flat_bytes, hash_words
 from shelfrank.llm.corpus import store
 from shelfrank.llm.folds import FOLDS
-from shelfrank.llm.word_counts import count_words_by_fold
+from shelfrank.llm.word_counts import OTHER_WORDS, count_words_by_fold
 
 COMMON_SHARE = 1e-3
 # A common word also needs this share of the corpus, so there are at most a million of them
@@ -65,11 +65,12 @@ def fit_word_classes(texts: DataFrame, share: float = COMMON_SHARE) -> WordClass
 
     So however many copies a text has, they cannot make its rare words common (see ``folds``).
     """
-    counts = store(count_words_by_fold(texts))
+    counts = store(count_words_by_fold(texts, share))
     totals = counts.groupBy("lang", "fold").agg(F.sum("count").alias("total"))
     corpus = counts.agg(F.sum("count")).first()[0] or 0
     common = (
         counts.where(FOLDS * F.col("count") >= max(MIN_COUNT, CORPUS_SHARE * corpus))
+        .where(F.col("word") != F.lit(OTHER_WORDS))
         .join(totals, ["lang", "fold"])
         .where(F.col("count") >= share * F.col("total"))
         .groupBy("lang", "word")

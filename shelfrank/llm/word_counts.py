@@ -3,19 +3,28 @@
 Tasks add up their own words first, so a frequent word is one row per task in the shuffle.
 """
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import groups_of_equal, to_values
-from shelfrank.llm.batches import Batches, chunks, split_words, summed
+from shelfrank.llm.batches import Batches, Words, chunks, hash_words, split_words, summed
+from shelfrank.llm.corpus import share
 from shelfrank.llm.folds import FOLDS, deal
 
 # The end of a text is counted as this word, which no text can contain.
 END_OF_TEXT = b""
+# Nor can a word contain a space.
+OTHER_WORDS = b" "
+
+# If more words than this may be frequent, they are not broadcast and all words are counted apart.
+MAX_CANDIDATES = 200_000
 
 _FOLD_KEYS = ["lang", "fold", "word"]
 
@@ -26,10 +35,19 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def count_words_by_fold(texts: DataFrame) -> DataFrame:
-    """``lang, fold, word, count`` over ``lang, text`` without nulls. Words keep their case."""
+def count_words_by_fold(texts: DataFrame, least_share: float) -> DataFrame:
+    """``lang, fold, word, count`` over ``lang, text`` without nulls. Words keep their case.
+
+    Every word that is ``least_share`` of a language has its exact counts. Rarer ones may be
+    counted together as ``OTHER_WORDS``, which spares the shuffle nearly all of the vocabulary.
+    """
+    texts = texts.select("lang", "text")
+    # To be that share of a language, a word must be that share of it in some chunk of texts.
+    found = texts.mapInArrow(partial(_frequent_in_chunks, least_share), "hash bigint").distinct()
+    hashes = to_values(found.limit(MAX_CANDIDATES + 1).toArrow()["hash"])
+    candidates = share(texts.sparkSession, hashes if len(hashes) <= MAX_CANDIDATES else None)
     ddl = "lang string, fold bigint, word binary, count bigint"
-    counts = texts.select("lang", "text").mapInArrow(_count_by_fold, ddl)
+    counts = texts.mapInArrow(partial(_count_by_fold, candidates), ddl)
     return counts.groupBy(*_FOLD_KEYS).agg(F.sum("count").alias("count"))
 
 
@@ -44,15 +62,30 @@ def _count_tokens(batches: Batches) -> Batches:
     return summed(parts(), ["word"])
 
 
-def _count_by_fold(batches: Batches) -> Batches:
+def _by_language(batches: Batches) -> Iterator[tuple[pa.Scalar, Words]]:
+    for chunk in chunks(batches):
+        for rows in groups_of_equal(to_values(chunk["lang"].dictionary_encode().indices)):
+            yield chunk["lang"][rows[0]], split_words(chunk["text"].take(rows))
+
+
+def _frequent_in_chunks(least_share: float, batches: Batches) -> Batches:
+    for _, words in _by_language(batches):
+        is_frequent = np.bincount(words.codes) >= math.floor(least_share * len(words.codes))
+        hashes = hash_words(words.vocabulary.filter(is_frequent))
+        yield pa.record_batch({"hash": hashes.view(np.int64)})
+
+
+def _count_by_fold(candidates: Broadcast, batches: Batches) -> Batches:
     def parts() -> Iterator[pa.Table]:
-        for chunk in chunks(batches):
-            for rows in groups_of_equal(to_values(chunk["lang"].dictionary_encode().indices)):
-                words = split_words(chunk["text"].take(rows))
-                counts = np.bincount(FOLDS * words.codes + deal(words).folds)
-                seen = np.flatnonzero(counts)
-                lang = pa.repeat(chunk["lang"][rows[0]], len(seen))
-                columns = [lang, seen % FOLDS, words.vocabulary.take(seen // FOLDS), counts[seen]]
-                yield pa.table(columns, [*_FOLD_KEYS, "count"])
+        for lang, words in _by_language(batches):
+            vocabulary = pa.concat_arrays([words.vocabulary, pa.array([OTHER_WORDS])])
+            codes = words.codes
+            if candidates.value is not None:
+                is_own = np.isin(hash_words(words.vocabulary).view(np.int64), candidates.value)
+                codes = np.where(is_own[codes], codes, len(words.vocabulary))
+            counts = np.bincount(FOLDS * codes + deal(words).folds)
+            seen = np.flatnonzero(counts)
+            columns = [seen % FOLDS, vocabulary.take(seen // FOLDS), counts[seen]]
+            yield pa.table([pa.repeat(lang, len(seen)), *columns], [*_FOLD_KEYS, "count"])
 
     return summed(parts(), _FOLD_KEYS)
