@@ -37,6 +37,7 @@ from shelfrank.llm.batches import (
 from shelfrank.llm.corpus import share, store
 from shelfrank.llm.word_counts import END_OF_TEXT
 from shelfrank.session import parallelism
+from shelfrank.sources.scratch import scratch_scope
 
 # One task trains the tree of a slot, so there is a slot for at most about this many tokens.
 TOKENS_PER_SLOT = 125_000
@@ -44,6 +45,7 @@ TOKENS_PER_SLOT = 125_000
 _TOKENS_PER_BATCH = 2000
 # Gradients are added up in this many blocks of the weight table, by as many tasks at most.
 _BLOCKS = 1024
+_LARGE_SUM = 256
 _SCRAMBLER = 0x9E3779B1
 
 
@@ -157,7 +159,8 @@ def train_maxent(texts: DataFrame, counts: DataFrame, settings: MaxentSettings)
     model = _untrained(counts, settings)
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(settings.steps))
     for step in range(settings.passes * settings.steps):
-        model = _updated(model, texts.where(turn == step % settings.steps), settings)
+        with scratch_scope(texts.sparkSession):
+            model = _updated(model, texts.where(turn == step % settings.steps), settings)
     return model
 
 
@@ -217,15 +220,23 @@ def _checksums(words: pa.Array) -> np.ndarray:
 
 
 def _gradient_sides(shared: Broadcast, batches: Batches) -> Batches:
-    """A task's observed and expected counts. Each chunk is summed apart, so small terms count."""
+    """A task's observed and expected counts, in one table of the weights' size each.
+
+    Single precision loses small terms of a large sum. So after each chunk the few large sums are
+    set aside, and their places start again from zero.
+    """
     model = shared.value
-    totals, sums = (np.zeros((2, *model.weights.shape), np.float32) for _ in range(2))
+    sums = np.zeros((2, *model.weights.shape), np.float32)
+    flat, places, large = sums.ravel(), np.empty(0, np.int64), np.empty(0)
     for chunk in chunks(batches):
-        sums.fill(0)
         model.add_counts(read_tokens(chunk["text"]), *sums)
-        totals += sums
-    if totals.any():
-        for block, sides in enumerate(np.array_split(totals.reshape(2, -1), _BLOCKS, axis=1)):
+        full = np.flatnonzero(flat >= _LARGE_SUM)
+        places, numbers = np.unique(np.append(places, full), return_inverse=True)
+        large = np.bincount(numbers, np.append(large, flat[full]))
+        flat[full] = 0
+    flat[places] += large
+    if sums.any():
+        for block, sides in enumerate(np.array_split(sums.reshape(2, -1), _BLOCKS, axis=1)):
             yield pa.record_batch({"block": np.int32([block]), "sums": [sides.tobytes()]})
 
 
