@@ -45,7 +45,7 @@ from shelfrank.llm.ngrams import (
     token_counts,
 )
 from shelfrank.session import parallelism
-from shelfrank.sources.scratch import scratch_scope
+from shelfrank.sources.scratch import only_result, scratch_scope
 
 ORDER = 3
 # Discounts of counts 1, 2 and more, where the counts of counts give no usable estimate.
@@ -54,7 +54,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 MAX_BROADCAST_ENTRIES = 4_000_000
 # A task counts about this many tokens, and scores as many.
 TASK_TOKENS = 500_000
-# A corpus of more tokens is taken fold by fold, and a larger fold is scored in several parts.
+# A corpus of more tokens is taken fold by fold, and a larger fold in several parts.
 MAX_TOKENS_AT_ONCE = 8_000_000
 MAX_PARTS = 3
 # With no more distinct tokens than this, n-grams repeat so often that it pays to store them all.
@@ -75,7 +75,7 @@ class _Layout(NamedTuple):
     Attributes:
         common: the common tokens, or None if all are.
         rounds: the sets of folds that are counted, and scored, one after the other.
-        parts: of a fold that are scored one after the other.
+        parts: of a fold that are counted, and scored, one after the other.
         copies: of each shard of a fold, among which the tokens that it scores are divided.
     """
 
@@ -253,14 +253,25 @@ def _layout_for(counts: DataFrame, order: int) -> _Layout:
 
 
 def _count_shards(tokens: DataFrame, layout: _Layout) -> DataFrame:
+    def shared(folds: list[int], part: int) -> DataFrame:
+        send = folds, partial(_send_all, layout, part)
+        sent = map_grams(tokens, layout.order, PARCEL_DDL, send)
+        if layout.common is None:
+            return sent
+        return per_group(sent, len(folds) * layout.shards, partial(_count_local, layout))
+
     def counted(folds: list[int]) -> DataFrame:
+        if layout.common is None or layout.parts == 1:
+            sent = shared(folds, 0)
+        else:
+            parts = (store(shared(folds, part)) for part in range(layout.parts))
+            sent = reduce(DataFrame.union, parts)
         tasks = len(folds) * layout.shards
-        sent = map_grams(tokens, layout.order, PARCEL_DDL, (folds, partial(_send_all, layout)))
-        if layout.common is not None:
-            sent = per_group(sent, tasks * layout.parts, partial(_count_local, layout))
-        return store(per_group(sent, tasks, partial(_count_shared, layout), _SHARD_DDL))
+        return per_group(sent, tasks, partial(_count_shared, layout), _SHARD_DDL)
 
-    return reduce(DataFrame.union, map(counted, layout.rounds))
+    spark = tokens.sparkSession
+    shards = (only_result(spark, partial(counted, folds), store) for folds in layout.rounds)
+    return reduce(DataFrame.union, shards)
 
 
 def _added_rows(shards: DataFrame, column: str) -> DataFrame:
@@ -357,18 +368,22 @@ def _to_shards(layout: _Layout, fold: int, counted: np.ndarray) -> pa.RecordBatc
     return parcels(groups, counted, kind=len(counted) - 1)
 
 
-def _send_all(layout: _Layout, found: FoldGrams) -> pa.RecordBatch:
-    grams, counts = _added_up(found.fold, np.vstack([found.grams, np.ones_like(found.rows)]))
+def _send_all(layout: _Layout, part: int, found: FoldGrams) -> pa.RecordBatch:
+    grams = found.grams
+    if layout.common is not None and layout.parts > 1:
+        buckets = layout.buckets(grams, layout.is_rare(grams))
+        grams = grams.compress(buckets // layout.shards == part, axis=1)
+    grams, counts = _added_up(found.fold, np.vstack([grams, np.ones_like(grams[0])]))
     counted = np.vstack([grams, counts])
     if layout.common is None:
         return _to_shards(layout, found.fold, counted)
-    buckets = layout.buckets(grams, layout.is_rare(grams))
-    return parcels(found.fold * layout.parts * layout.shards + buckets, counted)
+    buckets = layout.buckets(grams, layout.is_rare(grams)) % layout.shards
+    return parcels(found.fold * layout.shards + buckets, counted)
 
 
 def _count_local(layout: _Layout, group: int, rows: pa.Table) -> Batches:
     """Pass on what a bucket adds to the shared n-grams, and the spectra of its local ones."""
-    fold, counted = group // (layout.parts * layout.shards), opened(rows, layout.order + 1)
+    fold, counted = group // layout.shards, opened(rows, layout.order + 1)
     spectra = []
     for length in range(layout.order, 0, -1):
         grams, counts = _added_up(fold, counted)

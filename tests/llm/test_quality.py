@@ -3,11 +3,13 @@ import random
 import re
 import string
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 import xxhash
 
+from shelfrank.functions.parcels import opened
 from shelfrank.llm import kneser_ney, quality
 from shelfrank.llm.batches import split_words
 from shelfrank.llm.corpus import keyed_texts
@@ -228,3 +230,13 @@ def test_a_widely_shared_passage_changes_no_verdict(spark, quoting):
 
 def test_no_documents(spark):
     assert assess_quality(documents(spark, [])).collect() == []
+
+
+def test_a_large_fold_is_counted_a_part_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "SMALL_VOCABULARY", 0)
+    monkeypatch.setattr(kneser_ney, "MAX_TOKENS_AT_ONCE", 100)
+    monkeypatch.setattr(kneser_ney, "per_group", shuffled := Mock(wraps=kneser_ney.per_group))
+    rows = [(n, " ".join(f"w{n}x{place}" for place in range(100))) for n in range(20)]
+    model = KneserNey.fit(keyed_texts(documents(spark, rows)).coalesce(1), word_tokens, 3, SHAPES)
+    first = opened(shuffled.call_args_list[0].args[0].toArrow(), 4)
+    assert model.layout.parts == 3 and 0 < first[-1].sum() < 20 * 101 / 4 / 2
