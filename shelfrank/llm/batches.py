@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from shelfrank.functions.arrays import runs, to_values
+from shelfrank.functions.memory import release_memory
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -31,6 +32,7 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
             yield batch.slice(start, length)
         # Workers outlive their tasks, and Arrow would keep the most that any of them has needed.
         pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import to_values
+from shelfrank.functions.memory import release_memory
 from shelfrank.functions.parcels import pack, unpack
-from shelfrank.llm.batches import Batches, split_words, with_ends
+from shelfrank.llm.batches import Batches, chunks, split_words, with_ends
 from shelfrank.llm.corpus import KEY_DDL, store
 from shelfrank.llm.folds import FOLDS, deal
 
@@ -66,36 +67,51 @@ def map_grams(
         for batch in batches:
             for row in batch.to_pylist():
                 yield from map(call, works, _decode(order, folds, **row))
+        release_memory()
 
     return tokens.drop("texts").mapInArrow(run, ddl)
 
 
 def _encode(tokenize: Tokenize, order: int, batches: Batches) -> Batches:
     for batch in filter(len, batches):
-        words = split_words(batch["text"])
-        tokens = np.append(tokenize(words.vocabulary), [START, END])
-        vocabulary, numbers = np.unique(tokens, return_inverse=True)
-        codes, bounds = with_ends(numbers[words.codes], words.bounds, numbers[-1])
-        folds, families = deal(words)
-        folds = np.insert(folds, words.bounds[1:], families % FOLDS).astype(np.uint8)
-        # The tokens that lead a text are in no fold.
-        leads = np.repeat(bounds[:-1], order - 1)
-        codes, folds = np.insert(codes, leads, numbers[-2]), np.insert(folds, leads, FOLDS)
-
-        # Frequent tokens get low codes, whose upper bytes compress well when they lie together.
-        counts = np.bincount(codes, minlength=len(vocabulary))
-        ranking = np.argsort(-counts)
-        planes = np.argsort(ranking).astype("<u4")[codes].view(np.uint8).reshape(-1, 4).T
-        texts = batch.drop_columns("text").append_column("tokens", pa.array(np.diff(bounds)))
-        yield pa.record_batch(
-            {
-                "texts": pa.ListArray.from_arrays([0, len(batch)], texts.to_struct_array()),
-                "first_row": batch["row"][:1],
-                "vocabulary": [pack(np.array([vocabulary[ranking], counts[ranking]]))],
-                "codes": [pack(np.vstack([folds, *planes]))],
-            }
-        )
-        pa.default_memory_pool().release_unused()
+        yield _stored_row(tokenize, order, batch)
+    release_memory()
+
+
+def _stored_row(tokenize: Tokenize, order: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Splitting takes many times a text's size, so a batch is coded chunk by chunk."""
+    coded = (_coded(tokenize, order, chunk["text"]) for chunk in chunks([batch]))
+    tokens, codes, folds, lengths = zip(*coded, strict=True)
+    vocabulary, numbers = np.unique(np.concatenate(tokens), return_inverse=True)
+    numbers = np.split(numbers.astype(np.int32), np.cumsum([*map(len, tokens)])[:-1])
+    codes = np.concatenate([*map(np.take, numbers, codes)])
+
+    # Frequent tokens get low codes, whose upper bytes compress well when they lie together.
+    counts = np.bincount(codes, minlength=len(vocabulary))
+    ranking = np.argsort(-counts)
+    planes = np.argsort(ranking).astype("<u4")[codes].view(np.uint8).reshape(-1, 4).T
+    texts = batch.drop_columns("text").append_column("tokens", pa.array(np.concatenate(lengths)))
+    return pa.record_batch(
+        {
+            "texts": pa.ListArray.from_arrays([0, len(batch)], texts.to_struct_array()),
+            "first_row": batch["row"][:1],
+            "vocabulary": [pack(np.array([vocabulary[ranking], counts[ranking]]))],
+            "codes": [pack(np.vstack([np.concatenate(folds), *planes]))],
+        }
+    )
+
+
+def _coded(tokenize: Tokenize, order: int, texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """A vocabulary, each token's place in it, each token's fold, and each text's length."""
+    words = split_words(texts)
+    tokens = np.append(tokenize(words.vocabulary), [START, END])
+    codes, bounds = with_ends(words.codes, words.bounds, len(tokens) - 1)
+    folds, families = deal(words)
+    folds = np.insert(folds, words.bounds[1:], families % FOLDS).astype(np.uint8)
+    # The tokens that lead a text are in no fold.
+    leads = np.repeat(bounds[:-1], order - 1)
+    codes, folds = np.insert(codes, leads, len(tokens) - 2), np.insert(folds, leads, FOLDS)
+    return tokens, codes, folds, np.diff(bounds)
 
 
 def _decode(

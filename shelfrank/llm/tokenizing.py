@@ -7,6 +7,7 @@ import json
 import struct
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,14 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from shelfrank.functions.arrays import to_values
-from shelfrank.llm.batches import as_bytes, flat_bytes, split_words
+from shelfrank.llm.batches import as_bytes, flat_bytes, hash_words, split_words
 from shelfrank.llm.corpus import share
 
 ID_TYPE = np.dtype("<u4")
-# A worker remembers the ids of this many words, in about 130 bytes each.
+# A worker remembers the ids of about this many words.
 REMEMBERED_WORDS = 1_300_000
+# This many stay in a dictionary, in about 130 bytes each. A shelf holds the others in far fewer.
+DICTIONARY_WORDS = 100_000
 
 # Words of these letters are neither changed nor split on their way to the tokenizer's model.
 _PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
@@ -29,6 +32,27 @@ _STOPS = b".,"
 _PROBE = "It's 42  WORDS,\tsaid Émile. größer\n\n(No., yes...) 'S a.b, İ 漢字 x\u0301 \u0301y \r\n"
 
 
+class _Shelf(NamedTuple):
+    """Words and their ids, by the ascending hashes of the words."""
+
+    hashes: np.ndarray
+    words: pa.Array
+    ids: pa.Array
+
+    @classmethod
+    def of(cls, entries: list[tuple[bytes, bytes]]) -> "_Shelf":
+        words, ids = (pa.array(column, pa.binary()) for column in zip(*entries, strict=True))
+        hashes = hash_words(words)
+        order = np.argsort(hashes)
+        return cls(hashes[order], words.take(order), ids.take(order))
+
+    def ids_of(self, words: pa.Array, hashes: np.ndarray) -> pa.Array:
+        """Null for a word that is not on the shelf."""
+        places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        places = pa.array(places, mask=self.hashes[places] != hashes)
+        return self.ids.take(pc.if_else(pc.equal(self.words.take(places), words), places, None))
+
+
 class TextEncoder:
     """Gives exactly the library's ids, without special tokens, followed by ``end_id``.
 
@@ -43,6 +67,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._end = np.array([end_id], ID_TYPE).tobytes()
         self._known: dict[bytes, bytes] = {}
+        self._shelves: list[_Shelf] = []
         settings = json.loads(definition)
         self._special = [token["content"].encode().lower() for token in settings["added_tokens"]]
         splitter = self._tokenizer.pre_tokenizer
@@ -74,18 +99,36 @@ class TextEncoder:
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
     def _word_by_word(self, texts: pa.Array) -> list[bytes]:
-        # The words met last are the least likely to come again.
-        while len(self._known) > REMEMBERED_WORDS:
-            self._known.popitem()
+        if len(self._known) > min(2 * DICTIONARY_WORDS, REMEMBERED_WORDS):
+            self._shelve()
         words = split_words(texts, lower=True)
         stems, stops = (self._ids_of(parts) for parts in _stems_and_stops(words.vocabulary))
         data, offsets = flat_bytes(pc.binary_join_element_wise(stems, stops, b"").take(words.codes))
         return [data[start:end].tobytes() for start, end in pairwise(offsets[words.bounds])]
 
+    def _shelve(self) -> None:
+        # The words met last are the least likely to come again.
+        kept = min(DICTIONARY_WORDS, REMEMBERED_WORDS)
+        latest = [self._known.popitem() for _ in range(len(self._known) - kept)]
+        room = REMEMBERED_WORDS - kept - sum(len(shelf.words) for shelf in self._shelves)
+        if room > 0:
+            self._shelves.append(_Shelf.of(latest[-room:]))
+
+    def _shelved(self, words: pa.Array) -> pa.Array:
+        # Searching in ascending order keeps a shelf's pages in the CPU cache.
+        hashes = hash_words(words)
+        order = np.argsort(hashes)
+        wanted = words.take(order), hashes[order]
+        ids = pc.coalesce(*(shelf.ids_of(*wanted) for shelf in self._shelves))
+        return ids.take(np.argsort(order))
+
     def _ids_of(self, words: pa.Array) -> pa.Array:
         encoded = words.dictionary_encode()
         distinct = as_bytes(encoded.dictionary)
         ids = pa.array(list(map(self._known.get, distinct)), pa.binary())
+        if self._shelves and ids.null_count:
+            shelved = self._shelved(encoded.dictionary.filter(ids.is_null()))
+            ids = pc.replace_with_mask(ids, ids.is_null(), shelved)
         unknown = distinct[to_values(ids.is_null())]
         learned = list(map(self._word, unknown))
         self._known.update(zip(unknown, learned, strict=True))

@@ -142,3 +142,16 @@ def test_partly_filled_sequences_of_different_groups_are_merged(spark):
         ends[row.sequence_id] = row.offset + row.length
     assert max(ends.values()) <= 500
     assert len(ends) == len({row.sequence_id for row in whole})
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_shelved_words_leave_the_dictionary_and_keep_their_ids(monkeypatch, hashes_collide):
+    monkeypatch.setattr(tokenizing, "DICTIONARY_WORDS", 20)
+    if hashes_collide:
+        monkeypatch.setattr(tokenizing, "hash_words", lambda words: np.zeros(len(words), "u8"))
+    definition = Path(vocabulary_file()).read_text(encoding="utf-8")
+    library, encoder = Tokenizer.from_str(definition), TextEncoder(definition, 9)
+    for text in [*(prose(number % 3, 300) for number in range(6)), ""]:
+        (found,) = encoder.encode(pa.array([text]))
+        assert unpacked(found) == [*library.encode(text, add_special_tokens=False).ids, 9]
+    assert len(encoder._known) <= 40 < sum(len(shelf.words) for shelf in encoder._shelves)
