@@ -160,7 +160,7 @@ def train_maxent(texts: DataFrame, counts: DataFrame, settings: MaxentSettings)
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(settings.steps))
     for step in range(settings.passes * settings.steps):
         with scratch_scope(texts.sparkSession):
-            model = _updated(model, texts.where(turn == step % settings.steps), settings)
+            _update(model, texts.where(turn == step % settings.steps), settings)
     return model
 
 
@@ -186,7 +186,8 @@ def _untrained(counts: DataFrame, settings: MaxentSettings) -> MaxentModel:
     return MaxentModel(frequent, masses, weights)
 
 
-def _updated(model: MaxentModel, texts: DataFrame, settings: MaxentSettings) -> MaxentModel:
+def _update(model: MaxentModel, texts: DataFrame, settings: MaxentSettings) -> None:
+    """Move the weights in place, fetching the moves partition by partition."""
     shared = share(texts.sparkSession, model)
     # Each task sends two tables of the weights' size, so there is one per core and not per file.
     moves = store(
@@ -198,11 +199,9 @@ def _updated(model: MaxentModel, texts: DataFrame, settings: MaxentSettings) ->
         .mapInArrow(partial(_moves, settings), "block int, move binary")
     )
     shared.destroy()
-    weights = model.weights.copy()
-    blocks = np.array_split(weights.ravel(), _BLOCKS)
-    for block, move in moves.collect():
+    blocks = np.array_split(model.weights.ravel(), _BLOCKS)
+    for block, move in moves.toLocalIterator(prefetchPartitions=True):
         blocks[block] += np.frombuffer(move, np.float32)
-    return replace(model, weights=weights)
 
 
 def _features(tokens: Words, slots: np.ndarray) -> np.ndarray:

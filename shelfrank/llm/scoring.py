@@ -73,7 +73,7 @@ def score_documents(
     )
 
 
-def _frequent_counts(counts: DataFrame) -> dict[bytes, int]:
+def _frequent_counts(counts: DataFrame) -> pa.Table:
     """The counts from the lowest power of two upwards that keeps them within the bounds."""
     short = counts.where(F.length("word") <= MAX_BROADCAST_WORD_BYTES)
     level = F.floor(F.log2("count"))
@@ -82,13 +82,13 @@ def _frequent_counts(counts: DataFrame) -> dict[bytes, int]:
         words += size
         if words <= MAX_BROADCAST_WORDS:
             lowest = value
-    table = short.where(level >= lowest).toArrow()
-    return dict(zip(to_values(table["word"]), to_values(table["count"]).tolist(), strict=True))
+    return short.where(level >= lowest).toArrow()
 
 
 def _score(shared: Broadcast, batches: Batches) -> Batches:
     """All of each score but the trees' gains and the counts of the listed ``rare`` words."""
-    model, frequent = shared.value
+    model, table = shared.value
+    frequent = dict(zip(to_values(table["word"]), to_values(table["count"]).tolist(), strict=True))
     for chunk in chunks(batches):
         tokens = read_tokens(chunk["text"])
         counts = np.fromiter(map(frequent.get, as_bytes(tokens.vocabulary), repeat(0)), np.int64)

@@ -34,3 +34,15 @@ def test_training_leaves_no_updates_on_disk(spark, scratch_bytes):
     settings = MaxentSettings(classes=8, hash_bits=12, steps=2)
     assert train_maxent(docs, count_tokens(docs), settings).weights.any()
     assert scratch_bytes() == 0
+
+
+def test_training_holds_the_weights_only_once(spark):
+    docs = documents(spark, [(number, prose(number, 20)) for number in range(10)]).coalesce(1)
+    counts, settings = count_tokens(docs), MaxentSettings(classes=8, hash_bits=19, steps=1)
+    tracemalloc.start()
+    try:
+        model = train_maxent(docs, counts, settings)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert model.weights.any() and peak < 1.5 * model.weights.nbytes
