@@ -142,12 +142,40 @@ class KneserNey:
     ) -> "KneserNey":
         """Count all rows of ``key, text``. A token's remainder by ``shapes`` is its shape."""
         tokens = store_tokens(texts, tokenize, order)
-        with scratch_scope(texts.sparkSession):
-            counts, known = store(token_counts(tokens)), np.zeros(shapes, np.int64)
-            by_shape = counts.where(F.col("token") != START).groupBy(F.pmod("token", F.lit(shapes)))
-            for shape, size in by_shape.count().collect():
-                known[shape] = size
-            layouts = [_layout_for(counts, order)]
+        return cls._counted(tokenize, texts, tokens, *_sized(tokens, order, shapes))
+
+    @classmethod
+    def own_perplexities(
+        cls, texts: DataFrame, tokenize: Tokenize, order: int = ORDER, shapes: int = 1
+    ) -> DataFrame:
+        """As ``fit`` and then ``perplexities`` of the same texts, with less of the model on disk.
+
+        A fold scores by its own counts alone, so these are removed before the next one is counted.
+        """
+        tokens = store_tokens(texts, tokenize, order)
+        layout, known = _sized(tokens, order, shapes)
+
+        def logs(*rounds: list[int]) -> DataFrame:
+            part = cls._counted(tokenize, texts, tokens, layout._replace(rounds=[*rounds]), known)
+            return part._logs(tokens)
+
+        if len(layout.rounds) == 1 or known.sum() <= SMALL_VOCABULARY:
+            return _per_key(tokens, logs(*layout.rounds))
+        spark = texts.sparkSession
+        sums = (only_result(spark, partial(logs, folds), store) for folds in layout.rounds)
+        return _per_key(tokens, reduce(DataFrame.union, sums))
+
+    @classmethod
+    def _counted(
+        cls,
+        tokenize: Tokenize,
+        texts: DataFrame,
+        tokens: DataFrame,
+        layout: _Layout,
+        known: np.ndarray,
+    ) -> "KneserNey":
+        """The model of the folds in the layout's rounds."""
+        order, shapes, layouts = layout.order, len(known), [layout]
         if known.sum() <= SMALL_VOCABULARY:
             layouts.insert(0, layouts[0]._replace(common=None))
         for layout in layouts:
@@ -170,11 +198,13 @@ class KneserNey:
         asked = self.tokens
         if texts is not self.texts:
             asked = store_tokens(texts, self.tokenize, self.layout.order)
-        totals, rounds = share(texts.sparkSession, self.totals), self._broadcast_rounds()
+        return _per_key(asked, self._logs(asked))
+
+    def _logs(self, asked: DataFrame) -> DataFrame:
+        """``row, log``: parts of the log probability of each stored text."""
+        totals, rounds = share(asked.sparkSession, self.totals), self._broadcast_rounds()
         sums = self._looked_up(asked, totals, rounds) if rounds else self._shuffled(asked, totals)
-        logs = reduce(DataFrame.union, sums).groupBy("row").agg(F.sum("log").alias("log"))
-        perplexity = F.exp(-F.sum("log") / F.sum("tokens")).alias("perplexity")
-        return asked.select(F.inline("texts")).join(logs, "row").groupBy("key").agg(perplexity)
+        return reduce(DataFrame.union, sums)
 
     def _broadcast_rounds(self) -> list[list[int]]:
         """The fewest sets of folds whose n-grams can all be broadcast, if there are such sets."""
@@ -236,6 +266,22 @@ def _fold_sets(count: int) -> list[list[int]]:
     return [folds.tolist() for folds in np.array_split(np.arange(FOLDS), count)]
 
 
+def _per_key(asked: DataFrame, logs: DataFrame) -> DataFrame:
+    sums = logs.groupBy("row").agg(F.sum("log").alias("log"))
+    perplexity = F.exp(-F.sum("log") / F.sum("tokens")).alias("perplexity")
+    return asked.select(F.inline("texts")).join(sums, "row").groupBy("key").agg(perplexity)
+
+
+def _sized(tokens: DataFrame, order: int, shapes: int) -> tuple[_Layout, np.ndarray]:
+    """The layout for a stored corpus, and its number of distinct tokens of each shape."""
+    with scratch_scope(tokens.sparkSession):
+        counts, known = store(token_counts(tokens)), np.zeros(shapes, np.int64)
+        by_shape = counts.where(F.col("token") != START).groupBy(F.pmod("token", F.lit(shapes)))
+        for shape, size in by_shape.count().collect():
+            known[shape] = size
+        return _layout_for(counts, order), known
+
+
 def _layout_for(counts: DataFrame, order: int) -> _Layout:
     """From ``token, count``. A token is common if it would fill half a task of each fold."""
     (total,) = counts.agg(F.zeroifnull(F.sum("count"))).first()

@@ -7,7 +7,7 @@ and shared passages are left to deduplication.
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -120,10 +120,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _perplexities(texts: DataFrame, tokenize: Tokenize, order: int, shapes: int = 1) -> DataFrame:
     """The texts under a model of themselves, which does not stay on disk."""
-
-    def scored() -> DataFrame:
-        return KneserNey.fit(texts, tokenize, order, shapes).perplexities(texts)
-
+    scored = partial(KneserNey.own_perplexities, texts, tokenize, order, shapes)
     return only_result(texts.sparkSession, scored)
 
 

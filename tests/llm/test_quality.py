@@ -3,7 +3,9 @@ import random
 import re
 import string
 from collections import Counter, defaultdict
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -240,3 +242,22 @@ def test_a_large_fold_is_counted_a_part_at_a_time(spark, monkeypatch):
     model = KneserNey.fit(keyed_texts(documents(spark, rows)).coalesce(1), word_tokens, 3, SHAPES)
     first = opened(shuffled.call_args_list[0].args[0].toArrow(), 4)
     assert model.layout.parts == 3 and 0 < first[-1].sum() < 20 * 101 / 4 / 2
+
+
+def test_a_folds_counts_are_removed_before_the_next_is_counted(spark, monkeypatch):
+    texts = keyed_texts(documents(spark, [(n, prose(n % 15, 60)) for n in range(20)])).coalesce(1)
+    expected = KneserNey.fit(texts, word_tokens, 3, SHAPES).perplexities(texts)
+    count_shards, files, left = kneser_ney._count_shards, [], []
+
+    def counted(tokens, layout):
+        left.append(sum(file.exists() for file in files))
+        shards = count_shards(tokens, layout)
+        files.extend(Path(urlparse(name).path) for name in shards.inputFiles())
+        assert files[-1].exists()
+        return shards
+
+    monkeypatch.setattr(kneser_ney, "SMALL_VOCABULARY", 0)
+    monkeypatch.setattr(kneser_ney, "MAX_TOKENS_AT_ONCE", 1_000)
+    monkeypatch.setattr(kneser_ney, "_count_shards", counted)
+    assert_same_rows(quality._perplexities(texts, word_tokens, 3, SHAPES), expected)
+    assert left == [0, 0, 0, 0]
