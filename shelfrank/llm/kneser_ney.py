@@ -31,7 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import runs, to_lists, to_values
-from shelfrank.functions.parcels import PARCEL_DDL, opened, pack, parcels, per_group
+from shelfrank.functions.hash_index import HashIndex
+from shelfrank.functions.parcels import PARCEL_DDL, opened, pack, parcels, per_group, portions
 from shelfrank.llm.batches import Batches, bounds_of, hash_pairs, number_distinct, ranges
 from shelfrank.llm.corpus import share, store
 from shelfrank.llm.folds import FOLDS, opposite
@@ -60,6 +61,8 @@ MAX_PARTS = 3
 # With no more distinct tokens than this, n-grams repeat so often that it pays to store them all.
 SMALL_VOCABULARY = 4_096
 
+# Scoring takes some hundred bytes a token, so a task scores about this many at a time.
+_PORTION_TOKENS = 50_000
 _COUNTS, _ASKED = 0, -1
 # Stands for the tokens of a context that no shared n-gram has.
 _RARE = END - 1
@@ -114,7 +117,7 @@ class _Totals(NamedTuple):
         base: by shape, the chance of a token for which all backs off.
     """
 
-    contexts: np.ndarray
+    contexts: HashIndex
     discounts: np.ndarray
     base: np.ndarray
 
@@ -190,7 +193,7 @@ class KneserNey:
         # A shape's share, with one added to each, is split among the known tokens and one unknown.
         base = (known + 1) / (known.sum() + shapes) / (known.sum() + 1)
         table = np.array([to_values(one) for one in contexts.toArrow().sort_by("key").columns])
-        totals = _Totals(table.astype(np.int64), cuts.reshape(FOLDS, order, -1), base)
+        totals = _Totals(HashIndex.of(table.astype(np.int64)), cuts.reshape(FOLDS, order, -1), base)
         return cls(tokenize, texts, tokens, layout, shards, totals)
 
     def perplexities(self, texts: DataFrame) -> DataFrame:
@@ -228,7 +231,7 @@ class KneserNey:
         for folds in rounds:
             counts = opened(self._shards_of(folds).toArrow(), 2)
             counts = counts.take(np.argsort(counts[0]), axis=1)
-            table = asked.sparkSession.sparkContext.broadcast(counts)
+            table = share(asked.sparkSession, HashIndex.of(counts))
             score, own = partial(_look_up, totals, table), [*map(opposite, folds)]
             yield store(map_grams(asked, self.layout.order, _LOGS_DDL, (own, score)))
             table.destroy()
@@ -368,29 +371,21 @@ def _spectrum(layout: _Layout, fold: int, length: int, counts: np.ndarray) -> li
     return [fold * layout.order + length - 1, *(np.sum(counts == n) for n in (1, 2, 3, 4))]
 
 
-def _find(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the hashes that are in the ascending first row, and their further rows."""
-    # Searching in ascending order keeps the table's pages in the CPU cache.
-    order = np.argsort(hashes if table.size else hashes[:0])
-    keys, wanted = np.ascontiguousarray(table[0]), hashes[order]
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    found = np.flatnonzero(keys[places] == wanted)
-    return order[found], table[1:].take(places[found], axis=1)
-
-
 def _interpolate(
     chances: np.ndarray,
     fold: int,
     grams: np.ndarray,
-    counts: np.ndarray,
-    contexts: np.ndarray,
+    counts: HashIndex,
+    contexts: HashIndex,
     totals: _Totals,
 ) -> None:
     """Add one length of n-grams to ``chances``: the probability so far, and the share left over."""
     cuts = totals.discounts[fold, len(grams) - 1]
     so_far, left = chances
-    known, (total, *kinds) = _find(contexts, _hashes(fold, grams[:-1]))
-    seen, (count,) = _find(counts, _hashes(fold, grams)[known])
+    hashes = _hashes(fold, grams[:-1])
+    known, (total, *kinds) = contexts.find(hashes)
+    hashes = hash_pairs(hashes[known].view(np.uint64), grams[-1][known].view(np.uint64))
+    seen, (count,) = counts.find(hashes.view(np.int64))
     unit = left[known] / total
     so_far[known[seen]] += unit[seen] * (count - cuts[np.minimum(count, 3)])
     left[known] = unit * sum(cut * kind for cut, kind in zip(cuts[1:], kinds, strict=True))
@@ -401,7 +396,7 @@ def _unscored(grams: np.ndarray) -> np.ndarray:
 
 
 def _final_logs(
-    chances: np.ndarray, fold: int, grams: np.ndarray, counts: np.ndarray, totals: _Totals
+    chances: np.ndarray, fold: int, grams: np.ndarray, counts: HashIndex, totals: _Totals
 ) -> np.ndarray:
     """The log probabilities, once the shared n-grams and the shapes are added to ``chances``."""
     for first in range(len(grams)):
@@ -491,30 +486,44 @@ def _send_asked(layout: _Layout, part: int, found: FoldGrams) -> pa.RecordBatch:
     return parcels(groups, np.vstack([found.grams.take(sent, axis=1), found.rows[sent]]), _ASKED)
 
 
-def _score_local(layout: _Layout, totals: Broadcast, group: int, rows: pa.Table) -> Batches:
-    """Count a bucket's local n-grams, and send its tokens to their shards with those chances."""
-    fold, learned = group // layout.shards, opened(rows, layout.order)
-    counted = np.vstack([learned, np.ones_like(learned[0])])
-    asked, (text_rows,) = np.split(opened(rows, layout.order + 1, _ASKED), [layout.order])
-    chances = _unscored(asked)
-    for length in range(layout.order, 1, -1):
+def _local_levels(
+    layout: _Layout, fold: int, rows: pa.Table
+) -> Iterator[tuple[HashIndex, HashIndex]]:
+    """The counts and the contexts of a bucket's local n-grams, from the longest down."""
+    counted = np.pad(opened(rows, layout.order), ((0, 1), (0, 0)), constant_values=1)
+    for _ in range(layout.order - 1):
         grams, counts = _added_up(fold, counted)
-        table = np.array([_hashes(fold, grams), counts])
-        contexts = _context_totals(fold, grams, counts)
-        _interpolate(chances, fold, asked[-length:], table, contexts, totals.value)
         counted = _continued(grams, counts).compress(layout.is_rare(grams[1:]).any(axis=0), axis=1)
-    asked[:-1][np.logical_or.accumulate(layout.is_rare(asked)[::-1])[::-1]] = _RARE
-    shards = _dealt(asked[-1], layout.shards)
-    copies = np.arange(len(shards)) % layout.copies[shards]
-    groups = _first_copies(layout)[fold * layout.shards + shards] + copies
-    yield parcels(groups, np.vstack([asked, text_rows, chances.view(np.int64)]), _ASKED)
+        contexts = HashIndex.of(_context_totals(fold, grams, counts))
+        yield HashIndex.of(np.array([_hashes(fold, grams), counts])), contexts
+
+
+def _score_local(layout: _Layout, totals: Broadcast, group: int, rows: pa.Table) -> Batches:
+    """Count a bucket's local n-grams, and send its tokens to their shards with those chances."""
+    fold = group // layout.shards
+    levels = list(_local_levels(layout, fold, rows))
+    # With many shards, small portions would leave only a few tokens to a parcel.
+    for portion in portions(rows, _ASKED, max(_PORTION_TOKENS, 100 * layout.shards)):
+        asked, text_rows = portion[:-1], portion[-1]
+        chances = _unscored(asked)
+        for first, level in enumerate(levels):
+            _interpolate(chances, fold, asked[first:], *level, totals.value)
+        asked[:-1][np.logical_or.accumulate(layout.is_rare(asked)[::-1])[::-1]] = _RARE
+        shards = _dealt(asked[-1], layout.shards)
+        copies = np.arange(len(shards)) % layout.copies[shards]
+        groups = _first_copies(layout)[fold * layout.shards + shards] + copies
+        yield parcels(groups, np.vstack([asked, text_rows, chances.view(np.int64)]), _ASKED)
 
 
 def _score_shared(layout: _Layout, totals: Broadcast, group: int, rows: pa.Table) -> Batches:
-    fold = group // int(layout.copies.sum())
-    grams, (text_rows,), chances = np.split(opened(rows, layout.order + 3, _ASKED), [-3, -2])
-    logs = _final_logs(chances.view(np.float64), fold, grams, opened(rows, 2), totals.value)
-    places, sums = _sums_by(text_rows, logs)
+    fold, counts = group // int(layout.copies.sum()), HashIndex.of(opened(rows, 2))
+    scored = [np.empty((2, 0), np.int64)]
+    for portion in portions(rows, _ASKED, _PORTION_TOKENS):
+        grams, (text_rows,), chances = np.split(portion, [-3, -2])
+        logs = _final_logs(chances.view(np.float64), fold, grams, counts, totals.value)
+        scored.append(np.array([text_rows, logs.view(np.int64)]))
+    text_rows, logs = np.hstack(scored)
+    places, sums = _sums_by(text_rows, logs.view(np.float64))
     records = np.array([text_rows[places], sums.view(np.int64)])
     yield parcels(_dealt(records[0], layout.shards), records)
 
