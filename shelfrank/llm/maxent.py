@@ -110,18 +110,24 @@ class MaxentModel:
             logs[found.tokens] += np.log10(chances, dtype=np.float64)
         return logs
 
-    def add_counts(self, tokens: Words, observed: np.ndarray, expected: np.ndarray) -> None:
-        """Add the two sides of the gradient to tables of the weights' shape and type."""
+    def add_counts(self, tokens: Words, observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        """Add the two sides of the gradient to tables of the weights' shape.
+
+        ``observed`` may hold bytes. Returns its flat places, once for each time they have wrapped.
+        """
         # Scattering costs the same per element of any type, so two choices go as one number.
         unit = np.float32 if expected.shape[1] % 2 else np.complex64
-        expected = expected.view(unit)
+        expected, flat, wrapped = expected.view(unit), observed.ravel(), []
         for found in self._choices(tokens, self.slots(tokens)):
             chances = found.probabilities.view(unit)
             columns = np.tile(np.arange(chances.shape[1]), len(chances))
             for rows in found.rows:
-                np.add.at(observed.ravel(), rows * observed.shape[1] + found.seen, np.float32(1))
                 places = np.repeat(rows * chances.shape[1], chances.shape[1]) + columns
                 np.add.at(expected.ravel(), places, chances.ravel())
+            places, times = np.unique_counts(found.rows * observed.shape[1] + found.seen)
+            flat[places] = totals = flat[places] + times
+            wrapped.append(np.repeat(places, (totals - flat[places]).astype(np.int64) >> 8))
+        return np.concatenate(wrapped)
 
     def slots(self, tokens: Words) -> np.ndarray:
         own = pc.index_in(tokens.vocabulary, pa.array(self.frequent, pa.binary()))
@@ -130,7 +136,7 @@ class MaxentModel:
         return np.where(own >= 0, own, shared)[tokens.codes]
 
     def _choices(self, tokens: Words, slots: np.ndarray) -> Iterator[Choices]:
-        features = _features(tokens, slots).view(np.int64)
+        features = _features(tokens, slots)
         classes, members = np.divmod(slots, len(self.masses))
         # Softmax 0 picks the class, and softmax c + 1 the slot within class c. The rows of one
         # feature for these lie next to each other.
@@ -208,35 +214,53 @@ def _features(tokens: Words, slots: np.ndarray) -> np.ndarray:
     """Per token: the last word, the last two, the second and third last, and the last slot."""
     hashes = hash_words(tokens.vocabulary)[tokens.codes]
     # The end of a text also stands for what comes before its start.
-    last, second, third = (earlier(hashes, tokens.bounds, back, hashes[-1]) for back in (1, 2, 3))
-    last_slot = earlier(slots + 1, tokens.bounds, 1, 0).view(np.uint64) * _SCRAMBLER >> 16
+    before = partial(earlier, hashes, tokens.bounds, start=hashes[-1])
     # Only a feature's low bits are used, so each distance takes other bits of a word's hash.
-    return np.array([last, hash_pairs(second, last), second >> 20, third >> 40, last_slot])
+    features = np.empty((5, len(slots)), np.uint32)
+    features[0] = before(1)
+    features[1] = hash_pairs(before(2), before(1))
+    features[2] = before(2) >> 20
+    features[3] = before(3) >> 40
+    features[4] = earlier(slots + 1, tokens.bounds, 1, 0).view(np.uint64) * _SCRAMBLER >> 16
+    return features
 
 
 def _checksums(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, as_bytes(words)), np.int64, len(words))
 
 
+def _large_places(sums: np.ndarray, span: int = 1 << 18) -> np.ndarray:
+    """Found a span at a time, as a mask over all sums would be another table."""
+    starts = range(0, len(sums), span)
+    return np.hstack([at + np.flatnonzero(sums[at : at + span] >= _LARGE_SUM) for at in starts])
+
+
 def _gradient_sides(shared: Broadcast, batches: Batches) -> Batches:
-    """A task's observed and expected counts, in one table of the weights' size each.
+    """A task's observed counts, in a table of bytes, and expected ones, in single precision.
 
-    Single precision loses small terms of a large sum. So after each chunk the few large sums are
-    set aside, and their places start again from zero.
+    A byte wraps, and single precision loses small terms of a large sum. So after each chunk the
+    few large sums are set aside, by their places in the two tables end to end.
     """
     model = shared.value
-    sums = np.zeros((2, *model.weights.shape), np.float32)
-    flat, places, large = sums.ravel(), np.empty(0, np.int64), np.empty(0)
+    observed, expected = (np.zeros(model.weights.shape, kind) for kind in (np.uint8, np.float32))
+    flat, places, large = expected.ravel(), np.empty(0, np.int64), np.empty(0)
     for chunk in chunks(batches):
-        model.add_counts(read_tokens(chunk["text"]), *sums)
-        full = np.flatnonzero(flat >= _LARGE_SUM)
-        places, numbers = np.unique(np.append(places, full), return_inverse=True)
-        large = np.bincount(numbers, np.append(large, flat[full]))
+        wrapped = model.add_counts(read_tokens(chunk["text"]), observed, expected)
+        full = _large_places(flat)
+        places, numbers = np.unique_inverse(np.concatenate([places, wrapped, flat.size + full]))
+        amounts = np.concatenate([large, np.full(len(wrapped), 1 << 8), flat[full]])
+        large = np.bincount(numbers, amounts)
         flat[full] = 0
-    flat[places] += large
-    if sums.any():
-        for block, sides in enumerate(np.array_split(sums.reshape(2, -1), _BLOCKS, axis=1)):
-            yield pa.record_batch({"block": np.int32([block]), "sums": [sides.tobytes()]})
+    if not (len(places) or observed.any()):
+        return
+    blocks = zip(*(np.array_split(side.ravel(), _BLOCKS) for side in (observed, flat)), strict=True)
+    (side_of, places), start = np.divmod(places, flat.size), 0
+    for block, pair in enumerate(blocks):
+        sides = np.array(pair, np.float32)
+        own = (places >= start) & (places < start + sides.shape[1])
+        sides[side_of[own], places[own] - start] += large[own]
+        start += sides.shape[1]
+        yield pa.record_batch({"block": np.int32([block]), "sums": [sides.tobytes()]})
 
 
 def _moves(settings: MaxentSettings, batches: Batches) -> Batches:

@@ -2,16 +2,16 @@
 
 import math
 from functools import partial
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import to_values
-from shelfrank.llm.batches import Batches, as_bytes, bounds_of, chunks
+from shelfrank.llm.batches import Batches, bounds_of, chunks
 from shelfrank.llm.corpus import document_id, or_empty, share, store
 from shelfrank.llm.maxent import MaxentSettings, read_tokens, train_maxent
 from shelfrank.llm.word_counts import count_tokens
@@ -87,11 +87,12 @@ def _frequent_counts(counts: DataFrame) -> pa.Table:
 
 def _score(shared: Broadcast, batches: Batches) -> Batches:
     """All of each score but the trees' gains and the counts of the listed ``rare`` words."""
-    model, table = shared.value
-    frequent = dict(zip(to_values(table["word"]), to_values(table["count"]).tolist(), strict=True))
+    model, frequent = shared.value
     for chunk in chunks(batches):
         tokens = read_tokens(chunk["text"])
-        counts = np.fromiter(map(frequent.get, as_bytes(tokens.vocabulary), repeat(0)), np.int64)
+        codes = pc.index_in(frequent["word"], tokens.vocabulary)
+        counts = np.zeros(len(tokens.vocabulary), np.int64)
+        counts[to_values(codes.drop_null())] = to_values(frequent["count"].filter(codes.is_valid()))
         is_rare = (counts == 0)[tokens.codes]
         rare_bounds = bounds_of(is_rare)[tokens.bounds]
         rare = tokens.vocabulary.take(tokens.codes[is_rare])

@@ -7,7 +7,7 @@ vocabulary.
 """
 
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,7 @@ from shelfrank.llm.corpus import share
 from shelfrank.llm.maxent import MaxentModel, read_tokens
 
 _TOKENS_PER_UPDATE = 256
+_FORKS_AT_ONCE = 8192
 _TOKEN = np.dtype([("digest", "i8"), ("word", "u8"), ("before", "u4", 3), ("held_out", "?")])
 
 
@@ -78,22 +79,29 @@ def _score_slot(rows: pa.Table, damping: float) -> pa.Table:
     features = hash_pairs(features, np.arange(len(features), dtype=np.uint64)[:, None])
     # There is a weight for every use of a feature in training.
     size = 1 << int(len(features) * bounds[-1]).bit_length()
-    places = features.view(np.int64).take(forks.tokens, axis=1)
-    places += forks.nodes
-    places &= size - 1
-
-    weights, curvatures = np.zeros(size, np.float32), np.full(size, damping, np.float32)
-    for start, end in pairwise(bounds):
-        used = places[:, start:end].ravel()
-        odds = forks.priors[start:end] + weights[used].reshape(len(features), -1).sum(axis=0)
+    # Each weight is followed by its curvature, so that one read from memory brings both.
+    weights = np.full(size, 1j * damping, np.complex64).view(np.float32)
+    curvatures = weights[1:]
+
+    def weighed(span: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the weights of some forks, and those forks' log odds."""
+        places = features.view(np.int64).take(forks.tokens[span], axis=1) + forks.nodes[span]
+        places = (places & size - 1) << 1
+        return places.ravel(), forks.priors[span] + weights.take(places).sum(axis=0)
+
+    for span in starmap(slice, pairwise(bounds)):
+        used, odds = weighed(span)
         chances = 0.5 + 0.5 * np.tanh(odds / 2)
         np.add.at(curvatures, used, np.tile(chances * (1 - chances), len(features)))
-        slopes = np.tile(forks.right[start:end] - chances, len(features))
-        np.add.at(weights, used, slopes / curvatures[used])
-
-    against = np.where(forks.right, np.float32(-1), np.float32(1))
-    odds = forks.priors + weights[places].sum(axis=0)
-    gains = np.logaddexp(0, against * forks.priors) - np.logaddexp(0, against * odds)
+        slopes = (forks.right[span] - chances) / curvatures.take(used).reshape(len(features), -1)
+        np.add.at(weights, used, slopes.ravel())
+
+    gains = np.empty(len(forks.tokens), np.float32)
+    for start in range(0, len(gains), _FORKS_AT_ONCE):
+        span = slice(start, start + _FORKS_AT_ONCE)
+        against, (_, odds) = 1 - 2 * forks.right[span].astype(np.float32), weighed(span)
+        by_counts = np.logaddexp(0, against * forks.priors[span])
+        gains[span] = by_counts - np.logaddexp(0, against * odds)
     gains = np.bincount(forks.tokens, gains, len(tokens)) / np.log(10)
     return pa.table({"digest": tokens["digest"].copy(), "gain": gains})
 

@@ -46,3 +46,20 @@ def test_training_holds_the_weights_only_once(spark):
     finally:
         tracemalloc.stop()
     assert model.weights.any() and peak < 1.5 * model.weights.nbytes
+
+
+def test_observed_counts_take_a_byte_each_and_stay_exact():
+    model = MaxentModel((), np.ones((8, 8)), np.zeros((1 << 19, 8), np.float32))
+    batch = pa.record_batch({"text": ["a " * 1_500, prose(1, 100)]})
+    once = np.zeros((2, *model.weights.shape), np.float32)
+    model.add_counts(read_tokens(batch["text"]), *once)
+    expected = np.array_split(50 * once[0].ravel(), 1024)
+    tracemalloc.start()
+    try:
+        rows = maxent._gradient_sides(SimpleNamespace(value=model), iter([batch] * 50))
+        for row, observed in zip(rows, expected, strict=True):
+            assert (np.frombuffer(row["sums"][0].as_py(), "f4", len(observed)) == observed).all()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert 50 * once[0].max() > 2**16 and peak < 1.75 * model.weights.nbytes
