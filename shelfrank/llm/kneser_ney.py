@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.arrays import runs, to_lists, to_values
@@ -46,7 +46,7 @@ from shelfrank.llm.ngrams import (
     token_counts,
 )
 from shelfrank.session import parallelism
-from shelfrank.sources.scratch import only_result, scratch_scope
+from shelfrank.sources.scratch import Iteration, only_result, scratch_scope
 
 ORDER = 3
 # Discounts of counts 1, 2 and more, where the counts of counts give no usable estimate.
@@ -78,7 +78,7 @@ class _Layout(NamedTuple):
     Attributes:
         common: the common tokens, or None if all are.
         rounds: the sets of folds that are counted, and scored, one after the other.
-        parts: of a fold that are counted, and scored, one after the other.
+        parts: of a fold that are counted one after the other.
         copies: of each shard of a fold, among which the tokens that it scores are divided.
     """
 
@@ -92,20 +92,48 @@ class _Layout(NamedTuple):
     def shards(self) -> int:
         return len(self.copies)
 
+    @property
+    def scoring_parts(self) -> int:
+        """Scoring shuffles about three times what counting does, so a split fold is split again."""
+        return self.parts**2
+
+    @property
+    def adders(self) -> int:
+        """The tasks that add up the scores of a part."""
+        return math.ceil(self.shards / self.parts)
+
     def is_rare(self, grams: np.ndarray) -> np.ndarray:
         """For each token of each context."""
-        contexts = grams[:-1]
-        if self.common is None:
-            return np.zeros(contexts.shape, bool)
-        is_common = pc.is_in(pa.array(contexts.ravel()), pa.array(self.common))
-        return ~to_values(is_common).reshape(contexts.shape)
-
-    def buckets(self, grams: np.ndarray, is_rare: np.ndarray) -> np.ndarray:
+        return ~self._is_common(grams[:-1])
+
+    def part_of(self, found: FoldGrams, part: int, parts: int) -> tuple[FoldGrams, np.ndarray]:
+        """The n-grams of one part, and whether each is local. Shared ones are dealt out evenly."""
+        by_code = _dealt(found.vocabulary, parts).astype(np.int8)
+        by_code[self._is_common(found.vocabulary)] = -1
+        dealt = np.full(len(found.places), -1, np.int8)
+        for back in range(1, self.order):
+            dealt += (dealt < 0) * (by_code.take(found.codes.take(found.places - back)) + 1)
+        keep = dealt == part
+        keep[np.flatnonzero(dealt < 0)[part::parts]] = True
+        return found.where(keep), dealt.compress(keep) >= 0
+
+    def buckets(self, grams: np.ndarray, parts: int) -> np.ndarray:
         """A part has as many buckets as there are shards. Shared n-grams are dealt out evenly."""
         owners = np.arange(grams.shape[1])
-        for tokens, decides in zip(grams, is_rare, strict=False):
+        for tokens, decides in zip(grams, self.is_rare(grams), strict=False):
             owners = np.where(decides, tokens, owners)
-        return _dealt(owners, self.parts * self.shards)
+        return _dealt(owners, parts * self.shards) % self.shards
+
+    def _is_common(self, tokens: np.ndarray) -> np.ndarray:
+        if self.common is None:
+            return np.ones(tokens.shape, bool)
+        # Their last bits rule out nearly all other tokens, at a fraction of the cost of a lookup.
+        may_be = np.zeros(1 << 16, bool)
+        may_be[self.common & 0xFFFF] = True
+        is_common = may_be.take(tokens & 0xFFFF)
+        places = np.flatnonzero(is_common)
+        is_common.put(places, to_values(pc.is_in(tokens.take(places), pa.array(self.common))))
+        return is_common
 
 
 class _Totals(NamedTuple):
@@ -237,22 +265,35 @@ class KneserNey:
             table.destroy()
 
     def _shuffled(self, asked: DataFrame, totals: Broadcast) -> Iterator[DataFrame]:
-        layout, order = self.layout, self.layout.order
+        """Each part adds to the sums of those before it, so a text gets one row per round."""
+        layout = self.layout
         for folds in layout.rounds:
-            tasks, own = len(folds) * layout.shards, [*map(opposite, folds)]
-            shards = self._shards_of(folds).mapInArrow(partial(_copy_shards, layout), PARCEL_DDL)
-            for part in range(layout.parts):
-                learn = folds, partial(_send_local, layout, part)
-                ask = own, partial(_send_asked, layout, part)
-                if asked is self.tokens:
-                    sent = map_grams(asked, order, PARCEL_DDL, learn, ask)
-                else:
-                    sent = map_grams(self.tokens, order, PARCEL_DDL, learn)
-                    sent = sent.union(map_grams(asked, order, PARCEL_DDL, ask))
-                sent = per_group(sent, tasks, partial(_score_local, layout, totals)).union(shards)
-                copies = len(folds) * int(layout.copies.sum())
-                sent = per_group(sent, copies, partial(_score_shared, layout, totals))
-                yield store(per_group(sent, layout.shards, _add_logs, _LOGS_DDL))
+            loop, sums = Iteration(asked.sparkSession), None
+            for part in range(layout.scoring_parts):
+                logs = self._scored_part(asked, totals, folds, part)
+                logs = logs if sums is None else logs.union(sums)
+                is_last = part + 1 == layout.scoring_parts
+                add, ddl = (_add_logs, _LOGS_DDL) if is_last else (_carry_logs, PARCEL_DDL)
+                with loop.step():
+                    sums = store(per_group(logs, layout.adders, add, ddl))
+            yield sums
+
+    def _scored_part(
+        self, asked: DataFrame, totals: Broadcast, folds: list[int], part: int
+    ) -> DataFrame:
+        """Parcels of text rows and what one part of the folds adds to their log probabilities."""
+        layout, order = self.layout, self.layout.order
+        learn = folds, partial(_send_local, layout, part)
+        ask = [*map(opposite, folds)], partial(_send_asked, layout, part)
+        if asked is self.tokens:
+            sent = map_grams(asked, order, PARCEL_DDL, learn, ask)
+        else:
+            sent = map_grams(self.tokens, order, PARCEL_DDL, learn)
+            sent = sent.union(map_grams(asked, order, PARCEL_DDL, ask))
+        sent = per_group(sent, len(folds) * layout.shards, partial(_score_local, layout, totals))
+        shards = self._shards_of(folds).withColumn("group", F.explode(_copy_groups(layout)))
+        copies = len(folds) * int(layout.copies.sum())
+        return per_group(sent.union(shards), copies, partial(_score_shared, layout, totals))
 
 
 def discounts(counts_of_counts: Sequence[int]) -> tuple[float, ...]:
@@ -410,16 +451,14 @@ def _to_shards(layout: _Layout, fold: int, counted: np.ndarray) -> pa.RecordBatc
 
 
 def _send_all(layout: _Layout, part: int, found: FoldGrams) -> pa.RecordBatch:
-    grams = found.grams
     if layout.common is not None and layout.parts > 1:
-        buckets = layout.buckets(grams, layout.is_rare(grams))
-        grams = grams.compress(buckets // layout.shards == part, axis=1)
-    grams, counts = _added_up(found.fold, np.vstack([grams, np.ones_like(grams[0])]))
-    counted = np.vstack([grams, counts])
+        found, _ = layout.part_of(found, part, layout.parts)
+    grams = found.grams()
+    places, counts = _sums_by(_hashes(found.fold, grams), np.ones_like(grams[0]))
+    counted = np.vstack([grams.take(places, axis=1), counts])
     if layout.common is None:
         return _to_shards(layout, found.fold, counted)
-    buckets = layout.buckets(grams, layout.is_rare(grams)) % layout.shards
-    return parcels(found.fold * layout.shards + buckets, counted)
+    return parcels(found.fold * layout.shards + layout.buckets(counted[:-1], layout.parts), counted)
 
 
 def _count_local(layout: _Layout, group: int, rows: pa.Table) -> Batches:
@@ -463,27 +502,23 @@ def _first_copies(layout: _Layout) -> np.ndarray:
     return bounds_of(np.tile(layout.copies, FOLDS))
 
 
-def _copy_shards(layout: _Layout, batches: Batches) -> Batches:
-    for batch in batches:
-        shards = to_values(batch["group"])
-        copies = layout.copies[shards % layout.shards]
-        groups = pa.array(ranges(_first_copies(layout)[shards], copies), pa.int32())
-        yield batch.take(np.repeat(np.arange(len(batch)), copies)).set_column(0, "group", groups)
+def _copy_groups(layout: _Layout) -> Column:
+    """The groups of all copies of the shard ``group``."""
+    firsts, shard = F.lit(_first_copies(layout).astype(np.int32)), F.col("group")
+    return F.sequence(firsts[shard], firsts[shard + 1] - 1)
 
 
 def _send_local(layout: _Layout, part: int, found: FoldGrams) -> pa.RecordBatch:
-    is_rare = layout.is_rare(found.grams)
-    buckets = layout.buckets(found.grams, is_rare)
-    sent = np.flatnonzero((buckets // layout.shards == part) & is_rare.any(axis=0))
-    groups = (found.fold - part) * layout.shards + buckets[sent]
-    return parcels(groups, found.grams.take(sent, axis=1))
+    found, is_local = layout.part_of(found, part, layout.scoring_parts)
+    grams = found.where(is_local).grams()
+    return parcels(found.fold * layout.shards + layout.buckets(grams, layout.scoring_parts), grams)
 
 
 def _send_asked(layout: _Layout, part: int, found: FoldGrams) -> pa.RecordBatch:
-    buckets = layout.buckets(found.grams, layout.is_rare(found.grams))
-    sent = np.flatnonzero(buckets // layout.shards == part)
-    groups = (opposite(found.fold) - part) * layout.shards + buckets[sent]
-    return parcels(groups, np.vstack([found.grams.take(sent, axis=1), found.rows[sent]]), _ASKED)
+    found, _ = layout.part_of(found, part, layout.scoring_parts)
+    grams = found.grams()
+    groups = opposite(found.fold) * layout.shards + layout.buckets(grams, layout.scoring_parts)
+    return parcels(groups, np.vstack([grams, found.rows()]), _ASKED)
 
 
 def _local_levels(
@@ -522,21 +557,30 @@ def _score_shared(layout: _Layout, totals: Broadcast, group: int, rows: pa.Table
         grams, (text_rows,), chances = np.split(portion, [-3, -2])
         logs = _final_logs(chances.view(np.float64), fold, grams, counts, totals.value)
         scored.append(np.array([text_rows, logs.view(np.int64)]))
-    text_rows, logs = np.hstack(scored)
-    places, sums = _sums_by(text_rows, logs.view(np.float64))
-    records = np.array([text_rows[places], sums.view(np.int64)])
-    yield parcels(_dealt(records[0], layout.shards), records)
+    records = _per_row(np.hstack(scored))
+    yield parcels(_dealt(records[0], layout.adders), records)
+
+
+def _per_row(records: np.ndarray) -> np.ndarray:
+    """Records of a text's row and the bits of a log, added up by row."""
+    places, sums = _sums_by(records[0], records[1].view(np.float64))
+    return np.array([records[0][places], sums.view(np.int64)])
+
+
+def _carry_logs(group: int, rows: pa.Table) -> Batches:
+    records = _per_row(opened(rows, 2))
+    yield parcels(np.full(records.shape[1], group), records)
 
 
 def _add_logs(_: int, rows: pa.Table) -> Batches:
-    text_rows, logs = opened(rows, 2)
-    places, sums = _sums_by(text_rows, logs.view(np.float64))
-    yield pa.record_batch({"row": text_rows[places], "log": sums})
+    text_rows, logs = _per_row(opened(rows, 2))
+    yield pa.record_batch({"row": text_rows, "log": logs.view(np.float64)})
 
 
 def _look_up(totals: Broadcast, table: Broadcast, found: FoldGrams) -> pa.RecordBatch:
-    kinds, firsts = number_distinct(_hashes(found.fold, found.grams))
-    grams = found.grams.take(firsts, axis=1)
+    grams, rows = found.grams(), found.rows()
+    kinds, firsts = number_distinct(_hashes(found.fold, grams))
+    grams = grams.take(firsts, axis=1)
     logs = _final_logs(_unscored(grams), opposite(found.fold), grams, table.value, totals.value)
-    starts, _ = runs(found.rows)
-    return pa.record_batch({"row": found.rows[starts], "log": np.add.reduceat(logs[kinds], starts)})
+    starts, _ = runs(rows)
+    return pa.record_batch({"row": rows[starts], "log": np.add.reduceat(logs[kinds], starts)})

@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.arrays import to_values
 from shelfrank.functions.memory import release_memory
 from shelfrank.functions.parcels import pack, unpack
 from shelfrank.llm.batches import Batches, chunks, split_words, with_ends
@@ -24,16 +23,38 @@ START, END = -1, -2
 
 _DDL = (
     f"texts array<struct<{KEY_DDL}, row bigint, tokens bigint>>, "
-    "first_row bigint, vocabulary binary, codes binary"
+    "first_row bigint, vocabulary binary, counts binary, codes binary"
 )
 
 
 class FoldGrams(NamedTuple):
-    """A column of ``grams`` for each token of a fold, and the row of its text."""
+    """The n-grams of one fold that end at some ``places`` among the ``codes`` of a batch.
+
+    Attributes:
+        vocabulary: the token of each code.
+        ends: the last place of each text.
+    """
 
     fold: int
-    grams: np.ndarray
-    rows: np.ndarray
+    places: np.ndarray
+    order: int
+    vocabulary: np.ndarray
+    codes: np.ndarray
+    first_row: int
+    ends: np.ndarray
+
+    def where(self, keep: np.ndarray) -> "FoldGrams":
+        return self._replace(places=self.places.compress(keep))
+
+    def grams(self) -> np.ndarray:
+        """A column of tokens for each n-gram."""
+        places = self.places + np.arange(1 - self.order, 1)[:, None]
+        return self.vocabulary.take(self.codes.take(places))
+
+    def rows(self) -> np.ndarray:
+        """The row of each n-gram's text."""
+        per_text = np.diff(np.searchsorted(self.places, self.ends, "right"), prepend=0)
+        return np.repeat(self.first_row + np.arange(len(self.ends)), per_text)
 
 
 def store_tokens(texts: DataFrame, tokenize: Tokenize, order: int) -> DataFrame:
@@ -47,10 +68,11 @@ def token_counts(tokens: DataFrame) -> DataFrame:
 
     def listed(batches: Batches) -> Batches:
         for batch in batches:
-            for packed in to_values(batch["vocabulary"]):
-                yield pa.record_batch([*unpack(packed)], ["token", "count"])
+            for row in batch.to_pylist():
+                columns = [_vocabulary(row["vocabulary"]), *unpack(row["counts"])]
+                yield pa.record_batch(columns, ["token", "count"])
 
-    counts = tokens.select("vocabulary").mapInArrow(listed, "token bigint, count bigint")
+    counts = tokens.select("vocabulary", "counts").mapInArrow(listed, "token bigint, count bigint")
     return counts.groupBy("token").agg(F.sum("count").alias("count"))
 
 
@@ -69,7 +91,7 @@ def map_grams(
                 yield from map(call, works, _decode(order, folds, **row))
         release_memory()
 
-    return tokens.drop("texts").mapInArrow(run, ddl)
+    return tokens.drop("texts", "counts").mapInArrow(run, ddl)
 
 
 def _encode(tokenize: Tokenize, order: int, batches: Batches) -> Batches:
@@ -88,14 +110,17 @@ def _stored_row(tokenize: Tokenize, order: int, batch: pa.RecordBatch) -> pa.Rec
 
     # Frequent tokens get low codes, whose upper bytes compress well when they lie together.
     counts = np.bincount(codes, minlength=len(vocabulary))
-    ranking = np.argsort(-counts)
+    ranking = np.argsort(-counts, kind="stable")
     planes = np.argsort(ranking).astype("<u4")[codes].view(np.uint8).reshape(-1, 4).T
+    # Tokens of equal count ascend, so the same holds for the steps between them.
+    steps = np.diff(vocabulary[ranking], prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T
     texts = batch.drop_columns("text").append_column("tokens", pa.array(np.concatenate(lengths)))
     return pa.record_batch(
         {
             "texts": pa.ListArray.from_arrays([0, len(batch)], texts.to_struct_array()),
             "first_row": batch["row"][:1],
-            "vocabulary": [pack(np.array([vocabulary[ranking], counts[ranking]]))],
+            "vocabulary": [pack(steps)],
+            "counts": [pack(counts[None, ranking])],
             "codes": [pack(np.vstack([np.concatenate(folds), *planes]))],
         }
     )
@@ -114,14 +139,16 @@ def _coded(tokenize: Tokenize, order: int, texts: pa.Array) -> tuple[np.ndarray,
     return tokens, codes, folds, np.diff(bounds)
 
 
+def _vocabulary(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.stack(unpack(packed, np.uint8), axis=1).view("<i8"))
+
+
 def _decode(
     order: int, folds: Sequence[int], first_row: int, vocabulary: bytes, codes: bytes
 ) -> Iterator[FoldGrams]:
     fold_of, *planes = unpack(codes, np.uint8)
-    tokens = unpack(vocabulary)[0].take(np.stack(planes, axis=1).view("<u4").ravel())
-    ends = np.flatnonzero(tokens == END)
+    tokens, numbers = _vocabulary(vocabulary), np.stack(planes, axis=1).view("<u4").ravel()
+    ends = np.flatnonzero(numbers == int(np.argmax(tokens == END)))
     for fold in folds:
         places = np.flatnonzero(fold_of == fold)
-        per_text = np.diff(np.searchsorted(places, ends, "right"), prepend=0)
-        rows = np.repeat(first_row + np.arange(len(ends)), per_text)
-        yield FoldGrams(fold, tokens.take(places + np.arange(1 - order, 1)[:, None]), rows)
+        yield FoldGrams(fold, places, order, tokens, numbers, first_row, ends)

@@ -1,16 +1,18 @@
 """What scoring under the n-gram model holds in memory and on disk."""
 
 import tracemalloc
+from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 
 from shelfrank.functions.parcels import opened, parcels
-from shelfrank.llm import kneser_ney
+from shelfrank.llm import kneser_ney, ngrams
 from shelfrank.llm.corpus import keyed_texts
 from shelfrank.llm.kneser_ney import KneserNey
 from shelfrank.llm.word_classes import SHAPES, word_tokens
+from tests.compare import assert_same_rows
 from tests.llm.samples import documents, prose
 
 
@@ -30,3 +32,32 @@ def test_a_task_scores_its_tokens_a_portion_at_a_time(spark):
             tracemalloc.stop()
         assert peak < 75 * len(asked) * len(groups)
     assert opened(rows, 2)[0].tolist() == list(range(9))
+
+
+def test_a_fold_scored_in_parts_gives_each_text_one_row(spark, monkeypatch):
+    rows = [(number, prose(number % 15, 200)) for number in range(20)]
+    texts = keyed_texts(documents(spark, rows)).coalesce(1)
+    monkeypatch.setattr(kneser_ney, "SMALL_VOCABULARY", 0)
+    whole = KneserNey.fit(texts, word_tokens, 3, SHAPES)
+
+    def logs(parts):
+        model = replace(whole, layout=whole.layout._replace(rounds=[[0]], parts=parts))
+        return model._logs(model.tokens).collect()
+
+    found = logs(3)
+    assert 0 < len(found) == len({text_row for text_row, _ in found})
+    assert_same_rows(found, logs(1))
+
+
+def test_a_scoring_part_shuffles_less_than_a_counting_part():
+    texts = [prose(number, 500) for number in range(40)]
+    batch = pa.record_batch({"key": range(40), "text": texts, "row": range(40)})
+    stored = ngrams._stored_row(word_tokens, 3, batch).select(["first_row", "vocabulary", "codes"])
+    (found,) = ngrams._decode(3, [0], **stored.to_pylist()[0])
+    common = word_tokens(pa.array([b"a", b"and", b"of", b"the"]))
+    layout = kneser_ney._Layout(3, common, [[0]], 3, np.ones(1, np.int64))
+    counted, learned, asked = (
+        max(send(layout, part, found).nbytes for part in range(layout.parts))
+        for send in (kneser_ney._send_all, kneser_ney._send_local, kneser_ney._send_asked)
+    )
+    assert learned + asked < counted
