@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from shelfrank.functions.arrays import runs, to_lists, to_values
 from shelfrank.functions.hash_index import HashIndex
 from shelfrank.functions.parcels import PARCEL_DDL, opened, pack, parcels, per_group, portions
-from shelfrank.llm.batches import Batches, bounds_of, hash_pairs, number_distinct, ranges
+from shelfrank.llm.batches import Batches, bounds_of, hash_pairs, number_distinct
 from shelfrank.llm.corpus import share, store
 from shelfrank.llm.folds import FOLDS, opposite
 from shelfrank.llm.ngrams import (
